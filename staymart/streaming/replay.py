@@ -1,0 +1,75 @@
+"""Feeding a stored table to a streaming query, to backfill its targets or to rehearse it before it goes live.
+
+The rows arrive in a watched folder in several waves. After each wave the query is started from its checkpoint,
+catches up and stops, as a scheduled incremental job does.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from staymart.model import ddl
+from staymart.sources.archive import unpack, with_archived_paths
+from staymart.sources.csv_files import watch_files
+from staymart.sources.storage import Folder, temporary_folder
+
+WAVES = 3
+Flow = Callable[[DataFrame], DataStreamWriter]
+
+
+def catch_up(writer: DataStreamWriter, checkpoint: Folder) -> None:
+    """Process everything that has arrived since the query last ran, then stop."""
+    writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start().awaitTermination()
+
+
+def watch_rows(folder: Folder, columns: Mapping[str, str]) -> DataFrame:
+    """The rows of the Parquet files that arrive at any depth of a folder."""
+    return folder.spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True).parquet(folder.pattern)
+
+
+def replay_rows(rows: DataFrame, columns: Mapping[str, str], flow: Flow, waves: int = WAVES) -> None:
+    """Run ``flow`` over a stream of all ``rows``, which have the declared ``columns``."""
+    with temporary_folder(rows.sparkSession, "replay") as folder:
+        inbox = (folder / "inbox").make()
+        writer = flow(watch_rows(inbox, columns))
+        for number, wave in enumerate(_deal(rows, folder / "waves", waves)):
+            wave.rename(inbox / f"wave-{number}")
+            catch_up(writer, folder / "checkpoint")
+
+
+def replay_files(archive: DataFrame, flow: Flow, waves: int = WAVES) -> None:
+    """Run ``flow`` over a stream of all CSV files in an archive table."""
+    spark = archive.sparkSession
+    with temporary_folder(spark, "replay") as folder:
+        inbox = (folder / "inbox").make()
+        writer = flow(with_archived_paths(watch_files(inbox)))
+        for wave in _deal(archive, folder / "waves", waves):
+            unpack(spark.read.schema(archive.schema).parquet(wave.pattern), inbox)
+            catch_up(writer, folder / "checkpoint")
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings to the queries started inside the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _deal(rows: DataFrame, folder: Folder, waves: int) -> list[Folder]:
+    """Deal all rows out in turn, so that waves are even, and neither time order nor copies stay together."""
+    dealt = rows.selectExpr("*", f"pmod(monotonically_increasing_id(), {waves}) AS wave")
+    dealt.write.parquet(folder.path, partitionBy="wave")
+    return [folder / name for name in folder.names() if name.startswith("wave=")]
