@@ -19,14 +19,20 @@ def overflows(number: str, kind: DecimalType) -> str:
 
 
 def to_decimal(number: str, kind: DecimalType) -> str:
-    """A double's shortest decimal form rounded half away from zero; null if ``kind`` can't hold it.
+    """A double's shortest decimal form rounded half away from zero; null if ``kind`` can't hold it."""
+    return f"try_cast({number} AS {kind.simpleString()})"
 
-    This equals ``try_cast``, which prints and reparses every value. The shortest form reaches a halfway
-    point exactly when the double reaches the double nearest to that point, so one comparison decides.
+
+def to_decimal_quickly(number: str, kind: DecimalType) -> str:
+    """:func:`to_decimal` for any double but NaN, without printing and reparsing it.
+
+    The shortest form reaches a halfway point exactly when the double reaches the double nearest to that point,
+    so one comparison decides. This takes less than half the time but ten times the bytecode; a stage with too
+    many of them outgrows what the JVM is willing to compile.
     """
-    below = f"floor(abs({number}) * 1e{kind.scale})"
-    units = f"signum({number}) * (double({below}) + int(abs({number}) >= ({below} + 0.5D) / 1e{kind.scale}))"
-    return _from_units(f"try_cast({units} AS bigint)", kind)
+    below = f"rint(abs({number}) * 1e{kind.scale} - 0.5D)"
+    units = f"signum({number}) * ({below} + double(abs({number}) >= ({below} + 0.5D) / 1e{kind.scale}))"
+    return _from_units(f"floor({units})", kind)
 
 
 def rounded_ratio(numerator: str, denominator: str, kind: DecimalType) -> str:
@@ -59,4 +65,4 @@ def _unit(kind: DecimalType) -> Decimal:
 
 
 def _from_units(units: str, kind: DecimalType) -> str:
-    return f"CAST(try_cast({units} AS decimal({kind.precision},0)) * {_unit(kind):f} AS {kind.simpleString()})"
+    return to_decimal(f"try_cast({units} AS decimal({kind.precision},0)) * {_unit(kind):f}", kind)

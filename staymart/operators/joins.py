@@ -14,6 +14,8 @@ from staymart.functions import named
 from staymart.operators.parallel import shuffle_partitions
 
 _MOST_HOT_KEYS = 1000
+# Salts are hashed to partitions; many small slices even out where few large ones would collide.
+_SALTS_PER_PARTITION = 32
 
 
 class Lookup:
@@ -23,10 +25,10 @@ class Lookup:
     joined through a shuffle in which the hot keys of the other side are salted.
     """
 
-    def __init__(self, table: DataFrame):
-        row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+    def __init__(self, table: DataFrame, size: int | None = None):
+        """``size`` spares the measuring job if the caller has already summed :func:`row_bytes`."""
         self.table = table
-        self.row_count, self.size = table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").collect()[0]
+        self.size = table.selectExpr(f"coalesce(sum({row_bytes(table)}), 0)").collect()[0][0] if size is None else size
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """``rows`` joined with the table; ``how`` is inner, left, left_semi or left_anti."""
@@ -41,7 +43,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` over all partitions.
+    """A shuffle join that spreads each hot key of ``rows`` in proportion to its share.
 
     A sketch of the keys finds those that would fill a partition alone. Their rows are salted with the number
     of the partition they come from, which also separates identical rows and stays the same when a task is
@@ -51,12 +53,13 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     kinds = dict(rows.dtypes)
     key = f"xxhash64({', '.join(f'try_cast(`{name}` AS {kinds[name]})' for name in on)})"
     total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key}, {_MOST_HOT_KEYS})").collect()[0]
-    hot = [f"{item}L" for item, count in commonest if count * partitions > total]
+    hot = {item: _SALTS_PER_PARTITION * partitions * n // total for item, n in commonest if n * partitions > total}
     if not hot:
         return rows.join(table, list(on), how)
-    is_hot = f"{key} IN ({', '.join(hot)})"
-    salted = rows.withColumn("_salt", F.expr(f"IF({is_hot}, pmod(spark_partition_id(), {partitions}), 0)"))
-    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {partitions - 1}, 0)))"))
+    per_key = ", ".join(f"{item}L, {count}" for item, count in hot.items())
+    salts = f"IF({key} IN ({', '.join(f'{item}L' for item in hot)}), map({per_key})[{key}], 1)"
+    salted = rows.withColumn("_salt", F.expr(f"pmod(spark_partition_id(), {salts})"))
+    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
@@ -79,6 +82,11 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def row_bytes(table: DataFrame) -> str:
+    """An expression for the size of one row in memory."""
+    return " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+
+
 def _bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
         return f"8L + coalesce(octet_length({value}), 0)"

@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 
 from staymart.functions import named
 from staymart.functions.grid import cell_key, z_order
-from staymart.operators.joins import Lookup, lookup
+from staymart.operators.joins import Lookup, lookup, row_bytes
+from staymart.operators.parallel import shuffle_partitions
 from staymart.operators.ranking import over
 from staymart.sources.storage import checkpoint
 
-CELLS_PER_DEGREE = 16
+CELLS_PER_DEGREE = 64
 LONGEST_SHORTLIST = 32
 
 _LEVELS = 10
 _LEAF_PLACES = 64
 _ROOT = 1
-_BOXES_PER_TASK = 2_000
+_BOXES_PER_TASK = 1_000
 _LOCATED = "lat IS NOT NULL AND lng IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lng)"
 _EXTENT = {"south": "min(lat)", "north": "max(lat)", "west": "min(lng)", "east": "max(lng)"}
 
@@ -59,14 +60,15 @@ class PlaceTree:
         in_cells = points.withColumn("_cell", F.expr(f"IF({_LOCATED}, {cell_key(y, x)}, NULL)"))
         cells = checkpoint(in_cells.where(_LOCATED).groupBy("_cell").agg(*named(**_EXTENT)))
         cell_count = cells.count()
-        shortlists = Lookup(checkpoint(self._shortlists(cells, cell_count)))
+        shortlists = checkpoint(self._shortlists(cells, cell_count))
+        listed, size = shortlists.selectExpr("count(*)", f"sum({row_bytes(shortlists)})").collect()[0]
 
         distance = f"{_squared('lat - place.lat')} + {_squared('lng - place.lng')}"
         closest = f"array_min(transform(_shortlist, place -> struct({distance}, place.id AS id))).id"
-        placed = shortlists.join(in_cells, ["_cell"]).withColumn(
+        placed = Lookup(shortlists, size).join(in_cells, ["_cell"]).withColumn(
             "place_id", F.expr(f"IF(size(_shortlist) = 1, _shortlist[0].id, {closest})")
         )
-        if shortlists.row_count < cell_count:
+        if listed < cell_count:
             placed = self._place_one_by_one(placed)
         return placed.select(*points.columns, "place_id")
 
@@ -93,7 +95,8 @@ class PlaceTree:
     ) -> DataFrame:
         """One row per box and place (``node``) that may be the nearest for a point in that box."""
         # Every box fans out to some hundred rows, which partition sizes in bytes wouldn't foresee.
-        found = boxes.repartition(1 + box_count // _BOXES_PER_TASK, *key).selectExpr(
+        tasks = min(1 + box_count // _BOXES_PER_TASK, shuffle_partitions(boxes.sparkSession))
+        found = boxes.repartition(tasks, *key).selectExpr(
             *key, *[f"{side} AS own_{side}" for side in _EXTENT], f"{_ROOT}L AS node"
         )
         for _ in range(self._levels):

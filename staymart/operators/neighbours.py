@@ -38,18 +38,18 @@ def summarize_neighbours(
     others = {"neighbour_id": "other_id", "neighbour_value": "other_value", "neighbour_rank": "place - 1"}
     summarized = materialize(
         _pairs_in_reach(seated, by)
-        .withColumn("place", F.expr(f"row_number() {over(['id'], 'other_id != id, distance, other_id')}"))
+        .withColumn("place", F.expr(f"row_number() {over(['id'], 'distance, other_id')}"))
         .where(f"place <= {k + 1}")
         .select("*", *named(**{name: f"IF(place > 1, {source}, NULL)" for name, source in others.items()}))
-        .groupBy("id", "value", "seat", *site)
-        .agg(*named(**summaries))
+        .groupBy("id")
+        .agg(*named(value="max(IF(place = 1, other_value, NULL))", **summaries))
     )
 
     # The other points on a crowded spot have the same neighbours as the one in its last seat.
-    last_seats = summarized.where(f"seat = {k + 1}").selectExpr(*site, "id AS last_seated", *summaries)
-    standing = lookup(points, last_seats, site, "inner").where("id > last_seated")
-    result = ["id", "value", *summaries]
-    return summarized.select(*result).unionByName(standing.select(*result).distinct())
+    last_seats = seated.where(f"seat = {k + 1}").select("id", *site).join(summarized.drop("value"), "id")
+    crowded = materialize(last_seats.withColumnRenamed("id", "last_seated"))
+    standing = lookup(points, crowded, site, "inner").where("id > last_seated")
+    return summarized.unionByName(standing.select(*summarized.columns).distinct())
 
 
 def _with_reach(points: DataFrame, by: Sequence[str], k: int, radius: int) -> DataFrame:
@@ -77,7 +77,7 @@ def _pairs_in_reach(points: DataFrame, by: Sequence[str]) -> DataFrame:
     probes = (
         points.selectExpr("*", f"explode({touched['y']}) AS cell_y")
         .selectExpr("*", f"explode({touched['x']}) AS cell_x")
-        .selectExpr(*points.columns, f"{cell_key('cell_y', 'cell_x')} AS cell")
+        .selectExpr(*by, "id", "y", "x", "reach", "level", f"{cell_key('cell_y', 'cell_x')} AS cell")
     )
     residents = points.selectExpr(
         *by,
@@ -89,6 +89,7 @@ def _pairs_in_reach(points: DataFrame, by: Sequence[str]) -> DataFrame:
         salted_join(residents, probes, ["cell", "level", *by], "inner")
         .withColumn("distance", F.expr(_length("other_y - y", "other_x - x")))
         .where("distance <= reach")
+        .selectExpr("id", "other_id", "other_value", "IF(id = other_id, -1, distance) AS distance")
     )
 
 

@@ -22,8 +22,9 @@ TASK = f"shiftright({SLOT}, 33)"
 
 
 class Run(NamedTuple):
-    """Consecutive slots written by one task."""
+    """Consecutive slots written by one task. Runs are numbered in the order of their sections, then tasks."""
 
+    section: int
     task: int
     first_slot: int
     length: int
@@ -34,20 +35,20 @@ def with_slots(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SLOT, F.monotonically_increasing_id())
 
 
-def close_gaps(stored: DataFrame, runs: Iterable[Run], name: str, start: int) -> DataFrame:
+def close_gaps(stored: DataFrame, runs: Iterable[Run], name: str, start: int, section: str = "0") -> DataFrame:
     """Turn the slots of ``stored``, which form ``runs``, into the column ``name`` counting from ``start``."""
     shifts = []
     for run in sorted(runs):
-        shifts.append({"_task": run.task, "_shift": start - run.first_slot})
+        shifts.append({"_section": run.section, "_task": run.task, "_shift": start - run.first_slot})
         start += run.length
-    # Two numbers per task: less than Spark's own list of the stored files.
-    per_task = F.broadcast(from_records(stored.sparkSession, shifts, "_task bigint, _shift bigint"))
-    shifted = stored.withColumn("_task", F.expr(TASK)).join(per_task, "_task")
-    return shifted.withColumn(name, F.expr(f"{SLOT} + _shift")).drop(SLOT, "_task", "_shift")
+    # Three numbers per stored file: less than Spark's own list of these files.
+    per_run = F.broadcast(from_records(stored.sparkSession, shifts, "_section bigint, _task bigint, _shift bigint"))
+    shifted = stored.join(per_run, F.expr(f"_section = {section} AND _task = {TASK}"))
+    return shifted.withColumn(name, F.expr(f"{SLOT} + _shift")).drop(SLOT, *per_run.columns)
 
 
 def number_rows(rows: DataFrame, name: str, order_by: Iterable[Column | str], start: int = 0) -> DataFrame:
     """Number the rows consecutively in the given order, which should tell all rows apart."""
     stored = materialize(with_slots(rows.orderBy(*order_by)))
     runs = stored.groupBy(F.expr(TASK)).agg(*named(first_slot=f"min({SLOT})", length="count(*)"))
-    return close_gaps(stored, [Run(*run) for run in runs.collect()], name, start)
+    return close_gaps(stored, [Run(0, *run) for run in runs.collect()], name, start)

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from staymart.functions import literal, named
 from staymart.functions.numbers import nan_to_null
-from staymart.operators.quantiles import double_quantiles
+from staymart.operators.quantiles import describe_doubles
 from staymart.operators.ranking import over
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -61,20 +61,9 @@ def null_counts(rows: DataFrame) -> DataFrame:
 def describe_numeric(rows: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
     numbers = _as_doubles(rows)
-    moments = per_column(
-        numbers,
-        numbers.columns,
-        {
-            "value_count": "count({0})",
-            "mean_value": "avg({0})",
-            "std_value": "stddev_samp({0})",
-            "min_value": "min({0})",
-            "max_value": "max({0})",
-        },
-    )
-    values = numbers.unpivot([], numbers.columns, "column_name", "value")
-    quartiles = double_quantiles(values, ["column_name"], "value", QUARTILES)
-    return moments.join(quartiles, "column_name", "left").select(
+    values = numbers.select(F.posexplode(F.array(*numbers.columns)).alias("at", "value"))
+    described = _column_names(numbers).join(describe_doubles(values, ["at"], "value", QUARTILES), "at", "left")
+    return described.fillna({"value_count": 0}).select(
         "column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
     )
 
@@ -100,8 +89,7 @@ def describe_categorical(rows: DataFrame) -> DataFrame:
     """Count, distinct count and commonest value of every column as text; ties go to the smallest value."""
     counts = _as_labels(rows).dropna().groupBy("column_name", "label_value").agg(*named(n="count(*)"))
     # A column without values still gets its row.
-    names = f"explode(array({', '.join(map(literal, rows.columns))})) AS column_name"
-    placeholders = rows.sparkSession.sql(f"SELECT {names}, string(NULL) AS label_value, 0L AS n")
+    placeholders = _column_names(rows).selectExpr("column_name", "string(NULL) AS label_value", "0L AS n")
     return (
         counts.unionByName(placeholders)
         .groupBy("column_name")
@@ -180,6 +168,11 @@ def head_and_tail(rows: DataFrame, order: str, n: int) -> DataFrame:
     return without_nan(head.unionByName(tail))
 
 
+def _column_names(rows: DataFrame) -> DataFrame:
+    names = ", ".join(map(literal, rows.columns))
+    return rows.sparkSession.sql(f"SELECT posexplode(array({names})) AS (at, column_name)")
+
+
 def _as_doubles(rows: DataFrame) -> DataFrame:
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     return without_nan(rows.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in numeric]))

@@ -16,9 +16,10 @@ from staymart.operators.joins import lookup
 from staymart.operators.ranking import over, running_totals, sum_before
 from staymart.sources.storage import checkpoint
 
-SORTABLE_ROWS = 200_000
+SORTABLE_ROWS = 1_000_000
 _SLICES = 4096
 _ENDS = ("floor", "ceil")
+_SPAN = {"n": "count(*)", "_low": "min(_value)", "_high": "max(_value)"}
 
 
 def decimal_quantiles(
@@ -37,44 +38,60 @@ def decimal_quantiles(
     return spans.groupBy(*by).agg(*named(**(totals or {}), **_interpolated(value, fractions)))
 
 
-def double_quantiles(
+def describe_doubles(
     rows: DataFrame,
     by: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
     sortable_rows: int = SORTABLE_ROWS,
 ) -> DataFrame:
-    """Quantiles of a double column without NaN, whose values may all differ. ``by`` holds no nulls.
+    """Count, mean, sample deviation, extremes and quantiles of doubles, which may all differ but aren't NaN.
 
-    A histogram on a logarithmic scale shows which spans of values hold the wanted positions. Further scans
-    slice those spans until each has one value or at most ``sortable_rows``, and only these get sorted.
+    A histogram on a logarithmic scale gives the moments and shows which spans of values hold the wanted
+    positions. Further scans slice those spans until each has one value or at most ``sortable_rows``, and only
+    these get sorted. ``by`` holds no nulls.
     """
-    values = rows.selectExpr(*by, f"double({value}) AS _value").where("_value IS NOT NULL")
+    values = rows.selectExpr(*by, f"{value} AS _value").where("_value IS NOT NULL")
     # 32 buckets per power of two; the offset keeps the smallest double's bucket above zero's.
-    magnitude = "IF(_value = 0, 0, signum(_value) * floor(32 * (log2(abs(_value)) + 1100)))"
-    measures = named(n="count(*)", _low="min(_value)", _high="max(_value)")
-    histogram = values.groupBy(*by, *named(_bucket=magnitude)).agg(*measures)
-    spans = histogram.selectExpr(
-        "* EXCEPT (_bucket)", f"{sum_before('n', by, '_low')} AS n_before", f"sum(n) {over(by)} AS n_total"
+    magnitude = "IF(_value = 0, 0, IF(_value < 0, -1, 1) * floor(32 * (log2(abs(_value)) + 1100)))"
+    histogram = checkpoint(
+        values.groupBy(*by, *named(_bucket=magnitude))
+        .agg(*named(**_SPAN, _mean="avg(_value)", _variance="var_pop(_value)"))
+        .select(
+            "*",
+            *named(n_before=sum_before("n", by, "_low"), n_total=f"sum(n) {over(by)}"),
+            *named(_overall=f"sum(n * _mean) {over(by)} / sum(n) {over(by)}"),
+        )
+    )
+    moments = histogram.groupBy(*by).agg(
+        *named(
+            value_count="sum(n)",
+            mean_value="max(_overall)",
+            std_value="sqrt(try_divide(sum(n * (_variance + pow(_mean - _overall, 2))), sum(n) - 1))",
+            min_value="min(_low)",
+            max_value="max(_high)",
+        )
     )
 
     wanted = " OR ".join(_holds(end, fraction) for fraction in fractions.values() for end in _ENDS)
-    settled = False
-    while not settled:
-        spans = checkpoint(spans.where(wanted))
-        settled = spans.where(f"_low < _high AND n > {sortable_rows}").isEmpty()
-        share = "try_divide(_value - _low, _high - _low)"
-        piece = f"IF(n <= {sortable_rows} OR _low = _high, _value, floor({share} * {_SLICES}))"
-        spans = (
-            lookup(values, spans, by, "inner")
-            .where("_value BETWEEN _low AND _high")
-            .groupBy(*by, "n_total", *named(_start="n_before", _piece=piece))
-            .agg(*measures)
-            .selectExpr(
-                "* EXCEPT (_start, _piece)", f"_start + {sum_before('n', [*by, '_start'], '_low')} AS n_before"
-            )
-        )
-    return spans.groupBy(*by).agg(*named(**_interpolated("_low", fractions)))
+    spans = histogram.where(wanted).select(*by, *_SPAN, "n_before", "n_total")
+    while spans.where(f"_low < _high AND n > {sortable_rows}").count():
+        spans = checkpoint(_sliced(spans, values, by, sortable_rows).where(wanted))
+    quantiles = _sliced(spans, values, by, sortable_rows).groupBy(*by).agg(*named(**_interpolated("_low", fractions)))
+    return moments.join(quantiles, list(by))
+
+
+def _sliced(spans: DataFrame, values: DataFrame, by: Sequence[str], sortable_rows: int) -> DataFrame:
+    """Each span of several values cut into its distinct values if it is small, else into even slices."""
+    piece = f"IF(n <= {sortable_rows}, _value, floor((_value - _low) / (_high - _low) * {_SLICES}))"
+    pieces = (
+        lookup(values, spans.where("_low < _high"), by, "inner")
+        .where("_value >= _low AND _value <= _high")
+        .groupBy(*by, "n_total", *named(_start="n_before", _piece=piece))
+        .agg(*named(**_SPAN))
+        .selectExpr("* EXCEPT (_start, _piece)", f"_start + {sum_before('n', [*by, '_start'], '_low')} AS n_before")
+    )
+    return spans.where("_low = _high").unionByName(pieces)
 
 
 def _position(fraction: float) -> str:

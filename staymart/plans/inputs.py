@@ -12,13 +12,13 @@ from staymart.plans.warehouse.schema import CITY, COUNTRY
 from staymart.plans.warehouse.staging import facts
 from staymart.plans.warehouse.store import Warehouse
 from staymart.sources.archive import unpack
-from staymart.sources.storage import Folder, scratch_folder
+from staymart.sources.storage import Folder, scratch_root
 from staymart.sources.tables import Outputs, read_table, read_tables
 
 
 def landing_folder(spark: SparkSession, data_dir: str, archive: str) -> Folder:
     """The files archived in the table ``archive``, laid out in a scratch folder."""
-    return unpack(read_table(spark, data_dir, archive), scratch_folder(spark, "landing"))
+    return unpack(read_table(spark, data_dir, archive), scratch_root(spark).until_exit("landing"))
 
 
 def geocoder_of(spark: SparkSession, data_dir: str) -> Geocoder:
@@ -60,4 +60,5 @@ def seeded_warehouse(
 def rebuilt_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     """A new warehouse loaded with all of ``staged_listings``."""
     warehouse = Warehouse(Outputs(spark, output_dir) / "warehouse")
-    return rebuild(warehouse, read_table(spark, data_dir, "staged_listings"))
+    rebuild(warehouse, read_table(spark, data_dir, "staged_listings"))
+    return warehouse

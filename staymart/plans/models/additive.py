@@ -26,36 +26,34 @@ _RIDGE = 1e-4
 
 @dataclass(frozen=True)
 class Scale:
-    """What the training rows say about one numeric expression."""
+    """What the training rows say about one column of doubles."""
 
-    expression: str
-    count: int
-    mean: float
-    deviation: float
-    low: float
-    high: float
+    column: str
+    count: int = 0
+    mean: float = 0.0
+    deviation: float = 0.0
+    low: float = 0.0
+    high: float = 0.0
 
     def clamped(self, value: str) -> str:
         """A non-null value, moved into the training range."""
-        return f"least(greatest(double({value}), {_double(self.low)}), {_double(self.high)})"
+        return f"least(greatest({value}, {_double(self.low)}), {_double(self.high)})"
 
     @property
     def standardized(self) -> str:
-        """The expression with mean 0 and variance 1; 0 where it is null, and everywhere if it is constant."""
+        """The column with mean 0 and variance 1; 0 where it is null, and everywhere if it is constant."""
         if self.low == self.high:
             return "0D"
-        scaled = f"({self.clamped(self.expression)} - {_double(self.mean)}) / {_double(self.deviation)}"
-        return f"IF(({self.expression}) IS NULL, 0D, {scaled})"
+        filled = self.clamped(f"coalesce({self.column}, {_double(self.mean)})")
+        return f"({filled} - {_double(self.mean)}) * {_double(1 / self.deviation)}"
 
 
-def measure(rows: DataFrame, expressions: Sequence[str]) -> list[Scale]:
-    """The scale of each expression, from one scan."""
-    values = rows.selectExpr(*[f"double({expression}) AS _{at}" for at, expression in enumerate(expressions)])
-    statistics = ("count", "avg", "stddev_pop", "min", "max")
-    summary = values.selectExpr(
-        *[f"struct({', '.join(f'coalesce({name}({column}), 0)' for name in statistics)})" for column in values.columns]
-    )
-    return [Scale(expression, *found) for expression, found in zip(expressions, summary.collect()[0])]
+def measure(rows: DataFrame, columns: Sequence[str]) -> list[Scale]:
+    """The scale of each column, from one scan."""
+    values = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (at, value)").where("value IS NOT NULL")
+    statistics = [F.expr(f"{name}(value)") for name in ("count", "avg", "stddev_pop", "min", "max")]
+    found = {row[0]: row[1:] for row in values.groupBy("at").agg(*statistics).collect()}
+    return [Scale(column, *found.get(at, ())) for at, column in enumerate(columns)]
 
 
 @dataclass(frozen=True)
@@ -75,33 +73,38 @@ class AdditiveModel:
         terms = [f"{name}_term" for name in (*self.feature_terms, *self.group_terms)]
         return scored.selectExpr("*", f"{' + '.join([_double(self.intercept), *terms])} AS score")
 
-    def with_group(self, training: DataFrame, name: str, labels: Sequence[str]) -> AdditiveModel:
-        """The model plus an effect per group of ``labels``: the shrunken mean of what it gets wrong there."""
-        effect = f"sum({self.target.expression} - score) / (count(*) + {PRIOR_ROWS})"
-        effects = Lookup(checkpoint(self.score(training).groupBy(*labels).agg(*named(effect=effect))))
-        return replace(self, group_terms={**self.group_terms, name: (labels, effects)})
+    def with_groups(self, training: DataFrame, groups: Mapping[str, Sequence[str]]) -> AdditiveModel:
+        """The model plus, for each list of labels in turn, the shrunken mean of what is still wrong per group."""
+        all_labels = dict.fromkeys(label for labels in groups.values() for label in labels)
+        sums = named(n="count(*)", error=f"sum({self.target.column} - score)")
+        errors, terms = checkpoint(self.score(training).groupBy(*all_labels).agg(*sums)), {}
+        for name, labels in groups.items():
+            effects = errors.groupBy(*labels).agg(*named(effect=f"sum(error) / (sum(n) + {PRIOR_ROWS})"))
+            terms[name] = labels, (found := Lookup(checkpoint(effects)))
+            errors = found.join(errors, labels).selectExpr(*all_labels, "n", "error - n * effect AS error")
+        return replace(self, group_terms={**self.group_terms, **terms})
 
 
-def fit_linear(training: DataFrame, target: str, features: Mapping[str, str]) -> AdditiveModel:
+def fit_linear(training: DataFrame, target: str, features: Sequence[str]) -> AdditiveModel:
     """Least squares on the features, solved from one pass over the rows."""
     return _fit(training, target, features, LinearRegression(solver="normal", regParam=_RIDGE))
 
 
-def fit_logistic(training: DataFrame, target: str, features: Mapping[str, str]) -> AdditiveModel:
+def fit_logistic(training: DataFrame, target: str, features: Sequence[str]) -> AdditiveModel:
     """Logistic regression of a boolean on the features; the score is in log-odds."""
     return _fit(training, target, features, LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4))
 
 
 def _fit(
-    training: DataFrame, target: str, features: Mapping[str, str], learner: LinearRegression | LogisticRegression
+    training: DataFrame, target: str, features: Sequence[str], learner: LinearRegression | LogisticRegression
 ) -> AdditiveModel:
-    outcome, *scales = measure(training, [target, *features.values()])
+    outcome, *scales = measure(training, [target, *features])
     inputs = [scale.standardized for scale in scales]
     if outcome.low == outcome.high:
         intercept, coefficients = outcome.mean, [0.0] * len(inputs)
     else:
         vector = array_to_vector(F.expr(f"array({', '.join(inputs)})"))
-        fitted = learner.fit(training.select(vector.alias("features"), *named(label=f"double({target})")))
+        fitted = learner.fit(training.select(vector.alias("features"), *named(label=target)))
         intercept, coefficients = fitted.intercept, fitted.coefficients.toArray().tolist()
     terms = {name: f"{_double(weight)} * {value}" for name, weight, value in zip(features, coefficients, inputs)}
     return AdditiveModel(outcome, intercept, terms)

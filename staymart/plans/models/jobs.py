@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart.plans.inputs import staged_facts
 from staymart.plans.models import markets, predictions
-from staymart.plans.warehouse import staging
-from staymart.sources.storage import materialize
 from staymart.sources.tables import Outputs, read_table
 
 
@@ -28,7 +26,7 @@ def listing_segments(spark: SparkSession, data_dir: str, segments: int = 6) -> D
 
 def predict_listing_price(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate what each listing of the newest batch should cost, going by the earlier batches."""
-    training, newest = _split(spark, data_dir, keep="price > 0")
+    training, newest = predictions.PRICES.split(read_table(spark, data_dir, "staged_listings"))
     model = predictions.fit_prices(training)
     Outputs(spark, output_dir).publish("price_model_errors", predictions.price_errors(model, training, newest))
     return predictions.explain_prices(model, newest).select("stage_id", "price", "predicted_price")
@@ -36,13 +34,13 @@ def predict_listing_price(spark: SparkSession, data_dir: str, output_dir: str |
 
 def explain_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each predicted price into factors for location, room, host, country indicators and day type."""
-    training, newest = _split(spark, data_dir, keep="price > 0")
+    training, newest = predictions.PRICES.split(read_table(spark, data_dir, "staged_listings"))
     return predictions.explain_prices(predictions.fit_prices(training), newest)
 
 
 def predict_superhost(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score how much each listing of the newest batch looks like a superhost's."""
-    training, newest = _split(spark, data_dir)
+    training, newest = predictions.SUPERHOSTS.split(read_table(spark, data_dir, "staged_listings"))
     model = predictions.fit_superhosts(training)
     scored = predictions.superhost_probabilities(model, newest)
     errors = predictions.errors(scored, "int(host_is_superhost)", "superhost_probability", f"{model.target.mean!r}D")
@@ -52,19 +50,9 @@ def predict_superhost(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def impute_satisfaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the rating of unrated listings, and of the newest batch, whose own ratings test the estimate."""
-    training, others = _split(spark, data_dir, learn_from=f"{predictions.RATING} IS NOT NULL")
+    training, others = predictions.RATINGS.split(read_table(spark, data_dir, "staged_listings"))
     model = predictions.fit_ratings(training)
     estimated = predictions.estimated_ratings(model, others)
     errors = predictions.errors(estimated, "known_satisfaction", "estimated_satisfaction", f"{model.target.mean!r}D")
     Outputs(spark, output_dir).publish("satisfaction_model_errors", errors)
     return estimated
-
-
-def _split(
-    spark: SparkSession, data_dir: str, keep: str = "true", learn_from: str = "true"
-) -> tuple[DataFrame, DataFrame]:
-    """The kept listings, each once: those of earlier batches that can be learnt from, and all others."""
-    staged = read_table(spark, data_dir, "staged_listings")
-    listings = materialize(staging.facts(staged).where(keep).distinct())
-    trains = f"batch_no < {staging.newest_batch(staged)} AND {learn_from}"
-    return listings.where(trains), listings.where(f"NOT ({trains})")

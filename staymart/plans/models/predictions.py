@@ -2,43 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from staymart.functions import named
 from staymart.model import INDICATORS
 from staymart.operators.joins import lookup
 from staymart.plans.models.additive import AdditiveModel, fit_linear, fit_logistic
-from staymart.sources.storage import checkpoint
+from staymart.plans.warehouse import staging
+from staymart.sources.storage import checkpoint, materialize
 
 RATING = "guest_satisfaction_overall"
 
 
-def _logged(measure: str) -> str:
-    """A long-tailed measure on a logarithmic scale; null if it is negative."""
-    return f"IF({measure} >= 0, log1p({measure}), NULL)"
+@dataclass(frozen=True)
+class Problem:
+    """What to predict from what, as expressions over facts, and which of their columns to keep as well."""
 
+    target: str
+    features: Mapping[str, str]
+    kept: Sequence[str]
+
+    def split(self, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each loadable listing once: those of earlier batches with a known ``target``, and all others."""
+        values = {name: f"double({value})" for name, value in {"target": self.target, **self.features}.items()}
+        examples = staging.facts(staged).select("stage_id", "batch_no", *self.kept, *named(**values))
+        listings = materialize(examples.distinct())
+        trains = f"batch_no < {staging.newest_batch(staged)} AND target IS NOT NULL"
+        return listings.where(trains), listings.where(f"NOT ({trains})")
 
-_ROOM = {
-    "capacity": _logged("person_capacity"),
-    "bedrooms": _logged("bedrooms"),
-    "shared": "room_shared",
-    "private": "room_private",
-}
-_SURROUNDINGS = {name: _logged(name) for name in ("dist", "metro_dist", "attr_index", "rest_index")}
-_HOST = {
-    "superhost": "host_is_superhost",
-    "multi": "is_multi_listing",
-    "business": "is_business_listing",
-    "cleanliness": "cleanliness_rating",
-    "rating": RATING,
-}
+
+def _logs(*measures: str) -> dict[str, str]:
+    """Long-tailed measures on a logarithmic scale."""
+    return {f"log_{measure}": f"log1p({measure})" for measure in measures}
+
+
+_ROOM = _logs("person_capacity", "bedrooms") | {"shared": "room_shared", "private": "room_private"}
+_HOST = {"multi": "is_multi_listing", "business": "is_business_listing", "cleanliness": "cleanliness_rating"}
 
 # The price model's features and groups, by the aspect of a listing that they describe.
 PRICE_FEATURES = {
-    "location": _SURROUNDINGS,
+    "location": _logs("dist", "metro_dist", "attr_index", "rest_index"),
     "room": _ROOM,
-    "host": _HOST,
-    "indicators": {name: _logged(name) for name in INDICATORS},
+    "host": _HOST | {"superhost": "host_is_superhost", "rating": RATING},
+    "indicators": _logs(*INDICATORS),
     "day_type": {"weekend": "day_type = 'weekend'"},
 }
 PRICE_GROUPS = {
@@ -46,39 +55,51 @@ PRICE_GROUPS = {
     "room": {"room_type": ["room_type"]},
 }
 
+# The logarithm of a price that isn't positive is null, so such a listing is never learnt from.
+PRICES = Problem(
+    target="ln(price)",
+    features={name: value for aspect in PRICE_FEATURES.values() for name, value in aspect.items()},
+    kept=["price", "country", "city", "room_type"],
+)
+# The last few rating points matter most, hence the distances from the top marks.
+SUPERHOSTS = Problem(
+    target="host_is_superhost",
+    features=_HOST | {"rating": RATING, "rating_gap": f"log1p(100 - {RATING})"},
+    kept=["host_is_superhost"],
+)
+RATINGS = Problem(
+    target=RATING,
+    features=_HOST | _logs("price") | {"superhost": "host_is_superhost", "gap": "log1p(10 - cleanliness_rating)"},
+    kept=[RATING],
+)
+
 
 def fit_prices(training: DataFrame) -> AdditiveModel:
     """A model of log price. Countries and cities get what their indicators and listings leave unexplained."""
-    features = {name: value for aspect in PRICE_FEATURES.values() for name, value in aspect.items()}
-    model = fit_linear(training, "ln(price)", features)
-    for groups in PRICE_GROUPS.values():
-        for name, labels in groups.items():
-            model = model.with_group(training, name, labels)
-    return model
+    groups = {name: labels for aspect in PRICE_GROUPS.values() for name, labels in aspect.items()}
+    return fit_linear(training, "target", list(PRICES.features)).with_groups(training, groups)
 
 
 def explain_prices(model: AdditiveModel, listings: DataFrame) -> DataFrame:
-    """Each listing's predicted price as a base price times one factor per aspect."""
+    """Each positively priced listing's predicted price as a base price times one factor per aspect."""
     factors = {
         f"{aspect}_factor": f"exp({' + '.join(f'{name}_term' for name in (*features, *PRICE_GROUPS.get(aspect, ())))})"
         for aspect, features in PRICE_FEATURES.items()
     }
     explanation = named(predicted_price="exp(score)", base_price=f"exp({model.intercept!r}D)", **factors)
-    return model.score(listings).select("stage_id", "price", *explanation)
+    return model.score(listings.where("price > 0")).select("stage_id", "price", *explanation)
 
 
 def price_errors(model: AdditiveModel, training: DataFrame, test: DataFrame) -> DataFrame:
     """The root mean squared log error of the model, and of the mean per country and room type."""
     key = ["country", "room_type"]
-    means = checkpoint(training.groupBy(*key).agg(*named(usual="avg(ln(price))")))
-    baseline = f"coalesce(usual, {model.target.mean!r}D)"
-    return errors(lookup(model.score(test), means, key), "ln(price)", "score", baseline)
+    means = checkpoint(training.groupBy(*key).agg(*named(usual="avg(target)")))
+    return errors(lookup(model.score(test), means, key), "target", "score", f"coalesce(usual, {model.target.mean!r}D)")
 
 
 def fit_superhosts(training: DataFrame) -> AdditiveModel:
-    """A model of the odds of being a superhost. The last few rating points matter most."""
-    features = {name: value for name, value in _HOST.items() if name != "superhost"}
-    return fit_logistic(training, "host_is_superhost", features | {"rating_gap": _logged(f"100 - {RATING}")})
+    """A model of the odds of being a superhost."""
+    return fit_logistic(training, "target", list(SUPERHOSTS.features))
 
 
 def superhost_probabilities(model: AdditiveModel, listings: DataFrame) -> DataFrame:
@@ -89,10 +110,8 @@ def superhost_probabilities(model: AdditiveModel, listings: DataFrame) -> DataFr
 
 
 def fit_ratings(training: DataFrame) -> AdditiveModel:
-    """A model of guest satisfaction from the host's other traits, the room and the price."""
-    features = {name: value for name, value in _HOST.items() if name != "rating"}
-    features |= _ROOM | {"price": _logged("price"), "cleanliness_gap": _logged("10 - cleanliness_rating")}
-    return fit_linear(training, RATING, features)
+    """A model of guest satisfaction."""
+    return fit_linear(training, "target", list(RATINGS.features))
 
 
 def estimated_ratings(model: AdditiveModel, listings: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from staymart.functions.numbers import nan_to_null
 from staymart.functions.text import folded
 from staymart.model import COST_INDICATORS, HAPPINESS_INDICATORS
 from staymart.operators.joins import stack
-from staymart.operators.quantiles import double_quantiles
-from staymart.sources.storage import checkpoint
+from staymart.operators.quantiles import describe_doubles
+from staymart.sources.storage import materialize
 
 
 def spread_per_file(geocoded: DataFrame) -> DataFrame:
@@ -57,15 +57,12 @@ def colliding_spellings(listings: DataFrame) -> DataFrame:
 def scraped_against_published(page_values: DataFrame, cost: DataFrame, happiness: DataFrame) -> DataFrame:
     """Per country and indicator, the range and median of the pages' values beside the downloaded value."""
     key = ["country", "indicator_name"]
-    values = checkpoint(page_values.select(*key, "value"))
-    ranges = values.groupBy(*key).agg(*named(page_count="count(*)", min_value="min(value)", max_value="max(value)"))
+    scraped = describe_doubles(materialize(page_values.select(*key, "value")), key, "value", {"median_value": 0.5})
     downloads = stack(
         ranking.unpivot(named(country="lower(country)"), list(indicators), "indicator_name", "value")
         for ranking, indicators in ((cost, COST_INDICATORS), (happiness, HAPPINESS_INDICATORS))
     )
     published = downloads.groupBy(*key).agg(*named(published_value=f"avg({nan_to_null('value')})"))
-    return (
-        ranges.join(double_quantiles(values, key, "value", {"median_value": 0.5}), key)
-        .join(published, key, "left")
-        .select(*key, "page_count", "min_value", "median_value", "max_value", "published_value")
+    return scraped.join(published, key, "left").selectExpr(
+        *key, "value_count AS page_count", "min_value", "median_value", "max_value", "published_value"
     )

@@ -87,7 +87,8 @@ def files_to_price_report(
     outputs = Outputs(spark, output_dir)
     master.build(master_sources(spark, data_dir, listing_dir, indicator_dir), outputs)
     staged = outputs.publish("staging", staging.on_arrival(master.read_export(outputs), batch_no=1))
-    warehouse = loading.rebuild(Warehouse(outputs / "warehouse"), staged)
+    warehouse = Warehouse(outputs / "warehouse")
+    loading.rebuild(warehouse, staged)
     report, _ = concurrently(
         spark,
         lambda: outputs.publish("price_by_city_day_type", standard.price_by_city_day_type(warehouse)),

@@ -29,7 +29,7 @@ def comparables(facts: DataFrame, k: int, degrees: float) -> DataFrame:
     alike = ["room_type", "day_type"]
     points = facts.dropna(subset=["lat", "lng"]).select(
         *alike,
-        *named(id="stage_id", y=f"bigint(lat * {_UNITS_PER_DEGREE})", x=f"bigint(lng * {_UNITS_PER_DEGREE})"),
+        *named(id="stage_id", y=f"int(lat * {_UNITS_PER_DEGREE})", x=f"int(lng * {_UNITS_PER_DEGREE})"),
         *named(value="price"),
     )
     summaries = {

@@ -13,7 +13,7 @@ from staymart.operators.quantiles import decimal_quantiles
 from staymart.operators.ranking import running_totals, top_distinct
 from staymart.plans.reports.standard import PRICE_PER_GUEST
 from staymart.plans.warehouse.schema import CITY
-from staymart.sources.storage import checkpoint
+from staymart.sources.storage import checkpoint, materialize
 
 # The measures whose relation to price is reported.
 PRICE_FACTORS = (
@@ -110,18 +110,21 @@ def rank_correlations(facts: DataFrame, measures: Sequence[str] = PRICE_FACTORS)
         """Twice the distance of a value's mean rank from the middle rank; zero for a constant."""
         return f"double(2 * {n}_before + {n} - {n}_total)"
 
+    # Ranks don't depend on the unit, so whole numbers are scaled down until they fit the common type.
+    kinds = dict(facts.dtypes)
+    common = {name: f"CAST({name} {'* 0.0001' if kinds[name] == 'int' else ''} AS decimal(10,4))" for name in measures}
+    rows = materialize(facts.select("country", "price", *named(**common)))
+
     counts = {f"{measure}_n": f"count({measure})" for measure in measures}
-    prices = running_totals(facts.groupBy("country", "price").agg(*named(**counts)), ["country"], "price", list(counts))
+    prices = running_totals(rows.groupBy("country", "price").agg(*named(**counts)), ["country"], "price", list(counts))
     price_ranks = prices.selectExpr("country", "price", *[f"{centred_rank(n)} AS {n}_rank" for n in counts])
 
-    pairs = ", ".join(
-        f"{at}, CAST({measure} AS decimal(14,4)), {measure}_n_rank" for at, measure in enumerate(measures)
-    )
+    pairs = ", ".join(f"{at}, {measure}, {measure}_n_rank" for at, measure in enumerate(measures))
     per_value = (
-        lookup(facts.select("country", "price", *measures), checkpoint(price_ranks), ["country", "price"], "inner")
+        lookup(rows, materialize(price_ranks), ["price", "country"], "inner")
         .selectExpr("country", f"stack({len(measures)}, {pairs}) AS (measure, value, y)")
         # A missing value weighs nothing, but keeps its country and measure in the result.
-        .selectExpr("country", "measure", "coalesce(value, 0) AS value", "int(value IS NOT NULL) AS n", "y")
+        .selectExpr("country", "measure", "coalesce(value, 0BD) AS value", "int(value IS NOT NULL) AS n", "y")
         .groupBy("country", "measure", "value")
         .agg(*named(n="sum(n)", y="sum(n * y)", yy="sum(n * y * y)"))
     )

@@ -49,7 +49,7 @@ class StagedFacts:
         return groups.agg(*named(**{name: f"sum({value})" for name, value in sums.items()}))
 
     def countries(self) -> DataFrame:
-        return staging.countries(staging.sound_rows(self.staged))
+        return staging.earliest_indicators(staging.sound_rows(self.staged))
 
 
 def price_by_city_day_type(facts: Facts) -> DataFrame:

@@ -7,33 +7,43 @@ changes or is costly to recompute.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from staymart.functions import named
 from staymart.model import INDICATORS, STAGED_COLUMNS
 from staymart.operators.numbering import SLOT, TASK, Run, close_gaps, with_slots
 from staymart.plans.warehouse import staging
 from staymart.plans.warehouse.schema import FACT_KEY
-from staymart.sources.storage import temporary_folder
+from staymart.sources.storage import scratch_root
 
 
 @dataclass(frozen=True)
-class Delivery:
-    """The rows that are loaded together. ``name`` identifies them to the warehouse across restarts."""
+class Deliveries:
+    """Numbered sets of rows, each loaded as a unit. The warehouse knows a delivery by series and number."""
 
-    name: str
+    series: str
     rows: DataFrame
     tallies: Sequence[Row]
-    batch_no: int | None = None
 
-    def count(self, verdict: str | None = None, of: str = "length") -> int:
-        """The rows with a verdict, or all; ``of`` can narrow that to the incomplete or overflowing ones."""
-        return sum(tally[of] for tally in self.tallies if verdict in (None, tally.verdict))
+    @property
+    def numbers(self) -> list[int]:
+        return sorted({tally.delivery for tally in self.tallies})
+
+    def name(self, number: int) -> str:
+        return f"{self.series}-{number}"
+
+    def only(self, numbers: Collection[int]) -> Deliveries:
+        tallies = [tally for tally in self.tallies if tally.delivery in numbers]
+        return Deliveries(self.series, self.rows.where(F.col("delivery").isin(list(numbers))), tallies)
+
+    def count(self, number: int, verdict: str | None = None, of: str = "length") -> int:
+        """A delivery's rows with a verdict, or all; ``of`` narrows them to the incomplete or overflowing ones."""
+        return sum(tally[of] for tally in self.tallies if tally.delivery == number and verdict in (None, tally.verdict))
 
     @property
     def sound(self) -> DataFrame:
@@ -42,58 +52,45 @@ class Delivery:
     @property
     def rejected(self) -> DataFrame:
         """The rows that give no fact, as they were staged, with their reasons."""
-        return staging.with_reasons(self.rows.where("verdict != 'loadable'").select("as_staged.*"))
+        return staging.with_reasons(self.rows.where("verdict != 'loadable'").select("delivery", "as_staged.*"))
 
     def numbered_facts(self, first_key: int) -> DataFrame:
-        """The loadable rows with consecutive fact keys."""
-        runs = [Run(tally.task, tally.first_slot, tally.length) for tally in self.tallies if tally.verdict == "loadable"]
-        return close_gaps(self.rows.where("verdict = 'loadable'"), runs, FACT_KEY, first_key)
-
-
-@contextmanager
-def as_batches(staged: DataFrame) -> Iterator[list[Delivery]]:
-    """One delivery per ``batch_no``, in ascending order; usable until the block ends."""
-    with _checked(staged, "batch_no") as (rows, tallies):
-        yield [
-            Delivery(f"batch-{number}", rows.where(f"delivery = {number}"), tallies[number], number)
-            for number in sorted(tallies)
+        """The loadable rows with consecutive fact keys, delivery after delivery."""
+        runs = [
+            Run(tally.delivery, tally.task, tally.first_slot, tally.length)
+            for tally in self.tallies
+            if tally.verdict == "loadable"
         ]
+        return close_gaps(self.rows.where("verdict = 'loadable'"), runs, FACT_KEY, first_key, section="delivery")
 
 
 @contextmanager
-def as_delivery(staged: DataFrame, name: str) -> Iterator[Delivery]:
-    """All of ``staged`` as one delivery; usable until the block ends."""
-    with _checked(staged, "0") as (rows, tallies):
-        yield Delivery(name, rows, tallies[0])
-
-
-@contextmanager
-def _checked(staged: DataFrame, delivery: str) -> Iterator[tuple[DataFrame, dict[int, list[Row]]]]:
+def checked(staged: DataFrame, series: str = "batch", number: int | None = None) -> Iterator[Deliveries]:
+    """One delivery per ``batch_no``, or all rows as the delivery ``number``; usable until the block ends."""
     split = ["delivery", "verdict"]
     judged = staged.select(
         *STAGED_COLUMNS,
         *named(
-            delivery=f"int({delivery})",
+            delivery=f"bigint({'batch_no' if number is None else number})",
             verdict=staging.VERDICT,
             incomplete=staging.INCOMPLETE,
             overflowing=staging.OVERFLOWING,
         ),
     )
     # The sort that the partitioned write needs anyway also gives each part of a task consecutive slots.
-    checked = with_slots(judged.sortWithinPartitions(*split)).selectExpr(
+    copy = with_slots(judged.sortWithinPartitions(*split)).selectExpr(
         SLOT,
         "stage_id",
         "batch_no",
-        *staging.CONFORMED,
+        *staging.conformed(quickly=staging.LONG_MEASURES),
         *INDICATORS,
         "incomplete",
         "overflowing",
         f"IF(verdict = 'loadable', NULL, struct({', '.join(STAGED_COLUMNS)})) AS as_staged",
         *split,
     )
-    with temporary_folder(staged.sparkSession, "deliveries") as folder:
-        checked.write.parquet(folder.path, partitionBy=split)
-        rows = staged.sparkSession.read.schema(checked.schema).parquet(folder.pattern)
+    with scratch_root(staged.sparkSession).temporary("deliveries") as folder:
+        rows = folder.store(copy, partition_by=split)
         per_task = rows.groupBy(*split, *named(task=TASK)).agg(
             *named(
                 first_slot=f"min({SLOT})",
@@ -102,8 +99,5 @@ def _checked(staged: DataFrame, delivery: str) -> Iterator[tuple[DataFrame, dict
                 overflowing="count_if(overflowing)",
             )
         )
-        tallies = defaultdict(list)
-        # At most one row per file written, like the file list that Spark itself keeps.
-        for tally in per_task.collect():
-            tallies[tally.delivery].append(tally)
-        yield rows, tallies
+        # At most one tally per file written, like the file list that Spark itself keeps.
+        yield Deliveries(series, rows, per_task.collect())

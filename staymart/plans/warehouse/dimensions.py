@@ -2,59 +2,108 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staymart.functions import named
 from staymart.model import INDICATORS
 from staymart.operators.constraints import ConstraintViolation
+from staymart.operators.joins import Lookup, row_bytes, stack
 from staymart.operators.numbering import number_rows
 from staymart.operators.parallel import concurrently
-from staymart.plans.warehouse import staging
-from staymart.plans.warehouse.schema import COUNTRY, FACT_DIMENSIONS, Dimension
+from staymart.plans.warehouse.schema import COUNTRY, DIMENSIONS, Dimension
 from staymart.plans.warehouse.store import Warehouse
-from staymart.sources.storage import checkpoint
+from staymart.sources.storage import Folder, checkpoint
+from staymart.sources.tables import Draft
 
-# Up to this many new members are numbered by one task and stored as one file.
+# Up to this many new members of a dimension are numbered by one task.
 ONE_TASK_MEMBERS = 500_000
 
 
-def insert_all(warehouse: Warehouse, sound: DataFrame) -> dict[str, int]:
-    """Insert the unseen members of all five dimensions, parents first; return how many each got."""
+class Merge:
+    """The unseen members of some deliveries, keyed and written, but not yet part of the dimensions.
 
-    def insert(dimension: Dimension) -> dict[str, int]:
-        parents = insert(dimension.parent) if dimension.parent else {}
-        return parents | {dimension.name: insert_unseen(warehouse, dimension, staging.members(sound, dimension))}
+    One aggregation matches all deliveries against all dimensions. A new member belongs to the first delivery
+    that names it, takes the attributes of its earliest row, and is keyed in the order of delivery and natural
+    key, so committing the deliveries in turn gives what merging them one by one would.
+    """
 
-    added = concurrently(warehouse.spark, *[partial(insert, dimension) for dimension in FACT_DIMENSIONS])
-    return {name: count for counts in added for name, count in counts.items()}
-
-
-def insert_unseen(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> int:
-    """Append those of the distinct ``members`` that aren't stored yet, and return their number."""
-    table = warehouse.tables[dimension.name]
-    stored = table.read()
-    if parent := dimension.parent:
-        members = members.join(warehouse.members(parent).select(parent.key, *parent.labels), parent.labels)
-    values = [name for name in dimension.columns if name != dimension.key]
-    merged = checkpoint(
-        members.select(*values)
-        .unionByName(stored.select(dimension.key, *dimension.natural_key), allowMissingColumns=True)
-        .groupBy(*dimension.natural_key)
-        .agg(
-            *named(stored_key=f"max({dimension.key})", copies=f"count({dimension.key})"),
-            *named(**{name: f"max({name})" for name in dimension.attributes}),
-        )
-    )
-    summary = merged.selectExpr("count_if(copies = 0)", "count_if(copies > 1)", "coalesce(max(stored_key), 0)")
-    unseen, repeated, last_key = summary.collect()[0]
-    if repeated:
-        raise ConstraintViolation(f"{dimension.name} holds {repeated} members more than once")
-    if unseen:
-        table.append(_with_keys(merged.where("copies = 0"), dimension, unseen, last_key).select(*dimension.columns))
-    return unseen
+    def __init__(
+        self, warehouse: Warehouse, sound: DataFrame, drafts: Folder, dimensions: Sequence[Dimension] = DIMENSIONS
+    ):
+        self._warehouse = warehouse
+        self._members = checkpoint(_match(warehouse, sound, dimensions))
+        labels = self._members.drop("dimension", "key", "copies", "delivery", "earliest", "conflicting")
+        summary = named(n="count(*)", last_key="max(key)", copies="max(copies)", size=f"sum({row_bytes(labels)})")
+        self._tallies = self._members.groupBy("dimension", "delivery").agg(*summary).collect()
+        if repeating := {tally.dimension for tally in self._tallies if tally.copies > 1}:
+            raise ConstraintViolation(f"a member is stored more than once in {sorted(repeating)}")
+
+        self._drafts: dict[Dimension, Draft] = {}
+        parents = {dimension.parent for dimension in dimensions}
+        leaves = [dimension for dimension in dimensions if dimension not in parents]
+        concurrently(warehouse.spark, *[partial(self._write, dimension, drafts) for dimension in leaves])
+
+    @property
+    def deliveries(self) -> list[int]:
+        """The deliveries that bring a new member, in order."""
+        return sorted({tally.delivery for tally in self._tallies} - {None})
+
+    @property
+    def conflicting_countries(self) -> DataFrame:
+        """The new countries whose rows disagree on the indicators."""
+        return self.unseen(COUNTRY).where("conflicting").select("country")
+
+    def unseen(self, dimension: Dimension) -> DataFrame:
+        """The labels of a dimension's new members, with the ``delivery`` that brings each."""
+        return self._members.where(f"dimension = '{dimension.name}' AND key IS NULL")
+
+    def added(self, dimension: Dimension, delivery: int) -> int:
+        return sum(tally.n for tally in self._of(dimension) if tally.delivery == delivery)
+
+    def keys(self, dimension: Dimension) -> Lookup:
+        """The key of every stored and new member, to be looked up by labels."""
+        stored = self._members.where(f"dimension = '{dimension.name}' AND key IS NOT NULL")
+        keys = stored.selectExpr(f"key AS {dimension.key}", *dimension.labels)
+        if draft := self._drafts.get(dimension):
+            parent = dimension.parent
+            new = self.keys(parent).join(draft.rows, [parent.key]) if parent else draft.rows
+            keys = keys.unionByName(new.select(*keys.columns))
+        return Lookup(keys, size=sum(tally.size for tally in self._of(dimension)))
+
+    def commit(self, delivery: int) -> None:
+        """Add one delivery's members to the dimensions, parents first."""
+        for dimension in DIMENSIONS:
+            if self.added(dimension, delivery):
+                self._drafts[dimension].commit(delivery)
+
+    def _write(self, dimension: Dimension, drafts: Folder) -> None:
+        attributes = [f"CAST(earliest.{name} AS {kind}) AS {name}" for name, kind in dimension.attributes.items()]
+        unseen = self.unseen(dimension).selectExpr("delivery", *dimension.labels, *attributes)
+        if parent := dimension.parent:
+            self._write(parent, drafts)
+            unseen = self.keys(parent).join(unseen, parent.labels, "inner")
+        if count := sum(tally.n for tally in self._of(dimension) if tally.delivery is not None):
+            last_key = next((tally.last_key for tally in self._of(dimension) if tally.delivery is None), 0)
+            keyed = _numbered(unseen, dimension.key, ["delivery", *dimension.natural_key], last_key + 1, count)
+            table, rows = self._warehouse.tables[dimension.name], keyed.select(*dimension.columns, "delivery")
+            self._drafts[dimension] = Draft(table, rows, "delivery", drafts / dimension.name)
+
+    def _of(self, dimension: Dimension) -> list[Row]:
+        return [tally for tally in self._tallies if tally.dimension == dimension.name]
+
+
+def insert_unseen(warehouse: Warehouse, sound: DataFrame, *dimensions: Dimension) -> Merge:
+    """Add the unseen members that sound rows name to some dimensions, batch by batch, without loading facts."""
+    with warehouse.folder.temporary("drafts") as drafts:
+        merge = Merge(warehouse, sound.withColumn("delivery", F.col("batch_no")), drafts, dimensions)
+        for batch_no in merge.deliveries:
+            merge.commit(batch_no)
+    warehouse.refresh()
+    return merge
 
 
 def mark_new(warehouse: Warehouse, dimension: Dimension, before: DataFrame) -> DataFrame:
@@ -64,27 +113,77 @@ def mark_new(warehouse: Warehouse, dimension: Dimension, before: DataFrame) -> D
 
 
 def upsert_countries(warehouse: Warehouse, newest: DataFrame) -> DataFrame:
-    """Overwrite stored indicators with the non-null ones of ``newest`` and add unseen countries.
+    """Overwrite stored indicators with the non-null ones of ``newest`` and add unseen countries, in one step.
 
     Returns the dimension afterwards, with each member's ``merge_action``.
     """
     table = warehouse.tables[COUNTRY.name]
-    before = table.read()
     offered = newest.selectExpr("country", *[f"{name} AS newest_{name}" for name in INDICATORS])
-    refreshed = [f"coalesce(newest_{name}, {name}) AS {name}" for name in INDICATORS]
-    table.replace(before.join(offered, "country", "left").selectExpr(COUNTRY.key, "country", *refreshed))
-    insert_unseen(warehouse, COUNTRY, newest)
+    refreshed = {name: f"coalesce(newest_{name}, {name})" for name in INDICATORS}
+    same = " AND ".join(f"{name} <=> {value}" for name, value in refreshed.items())
+    action = f"CASE WHEN {COUNTRY.key} IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END"
+    both = table.read().join(offered, "country", "full")
+    merged = checkpoint(both.select(COUNTRY.key, "country", *named(**refreshed, merge_action=action)))
+
+    unseen = f"{COUNTRY.key} IS NULL"
+    count, last_key = merged.selectExpr(f"count_if({unseen})", f"coalesce(max({COUNTRY.key}), 0)").collect()[0]
+    inserted = _numbered(merged.where(unseen), COUNTRY.key, ["country"], last_key + 1, count)
+    table.replace(merged.where(f"NOT {unseen}").unionByName(inserted).select(*COUNTRY.columns))
     warehouse.register()
-
-    values = f"struct({', '.join(INDICATORS)})"
-    action = f"CASE WHEN old IS NULL THEN 'inserted' WHEN old <=> {values} THEN 'unchanged' ELSE 'updated' END"
-    compared = table.read().join(before.selectExpr(COUNTRY.key, f"{values} AS old"), COUNTRY.key, "left")
-    return compared.selectExpr(*COUNTRY.columns, f"{action} AS merge_action")
+    actions = merged.select("country", "merge_action")
+    return table.read().join(actions, "country").select(*COUNTRY.columns, "merge_action")
+
+
+def _match(warehouse: Warehouse, sound: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """One row per dimension and member: its stored ``key``, or else its first ``delivery`` and ``earliest`` row."""
+    labels = [label for dimension in dimensions for label in dimension.own_labels]
+    attributes = [name for dimension in dimensions for name in dimension.attributes]
+    arrival = ["delivery", "batch_no"]
+    sets = [[*arrival, *dimension.labels, *dimension.attributes] for dimension in dimensions]
+    # Children come first, since their sets include their parents' labels.
+    names = " ".join(
+        f"WHEN grouping({dimension.labels[0]}) = 0"
+        f" THEN IF({' OR '.join(f'{label} IS NULL' for label in dimension.labels)}, NULL, '{dimension.name}')"
+        for dimension in reversed(dimensions)
+    )
+    # The only pass over all rows, and a plain hash aggregation.
+    offered = (
+        sound.groupingSets(sets, *arrival, *labels, *attributes)
+        .agg(*named(dimension=f"CASE {names} END", stage_id="min(stage_id)"))
+        .where("dimension IS NOT NULL")
+        .selectExpr(
+            "dimension",
+            *labels,
+            f"struct({', '.join([*arrival, 'stage_id', *attributes])}) AS origin",
+            f"array({', '.join(attributes)}) AS attributes",
+        )
+    )
+    stored = [
+        warehouse.members(dimension).selectExpr(
+            f"'{dimension.name}' AS dimension",
+            *dimension.labels,
+            f"{dimension.key} AS key",
+            f"{dimension.labels[-1]} IS NOT NULL AS resolves",
+        )
+        for dimension in dimensions
+    ]
+    return (
+        stack([offered, *stored])
+        .groupBy("dimension", *labels)
+        .agg(
+            *named(
+                key="max(key)",
+                copies="count_if(resolves)",
+                delivery="IF(count(key) = 0, min(origin).delivery, NULL)",
+                earliest="min(origin)",
+                conflicting="min(attributes) != max(attributes)",
+            )
+        )
+    )
 
 
-def _with_keys(members: DataFrame, dimension: Dimension, count: int, last_key: int) -> DataFrame:
-    """Number new members in the order of their natural key, so that a rebuild gives the same keys."""
+def _numbered(members: DataFrame, key: str, order: Sequence[str], first_key: int, count: int) -> DataFrame:
     if count > ONE_TASK_MEMBERS:
-        return number_rows(members, dimension.key, dimension.natural_key, last_key + 1)
-    in_order = members.coalesce(1).sortWithinPartitions(*dimension.natural_key)
-    return in_order.withColumn(dimension.key, F.expr(f"monotonically_increasing_id() + {last_key + 1}"))
+        return number_rows(members, key, order, first_key)
+    in_order = members.coalesce(1).sortWithinPartitions(*order)
+    return in_order.withColumn(key, F.expr(f"monotonically_increasing_id() + {first_key}"))

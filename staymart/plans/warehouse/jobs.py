@@ -10,7 +10,6 @@ import uuid
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staymart.functions import literal, named
 from staymart.model import ddl
@@ -18,10 +17,9 @@ from staymart.operators.joins import stack
 from staymart.operators.parallel import concurrently
 from staymart.plans.inputs import rebuilt_warehouse, seeded_warehouse
 from staymart.plans.warehouse import dimensions, integrity, layout, loading, staging
-from staymart.plans.warehouse.deliveries import as_batches
+from staymart.plans.warehouse.deliveries import checked
 from staymart.plans.warehouse.schema import CITY, COUNTRY, DAY_TYPE, HOST, LABELS, ROOM_TYPE, TABLES, Dimension
 from staymart.plans.warehouse.store import Warehouse
-from staymart.sources.storage import checkpoint
 from staymart.sources.tables import Outputs, from_records, read_table
 
 _TOTAL_PRICE = "CAST(coalesce(total_price, 0) AS decimal(20,2)) AS total_price"
@@ -53,34 +51,28 @@ def create_star_schema(
 def load_dim_country(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add unseen countries with their earliest indicators, and report those staged with several sets."""
     outputs = Outputs(spark, output_dir)
-    warehouse, countries = concurrently(
-        spark,
-        lambda: Warehouse(outputs / "warehouse").create({COUNTRY: read_table(spark, data_dir, "stored_countries")}),
-        lambda: checkpoint(staging.countries(_sound_rows(spark, data_dir))),
-    )
+    warehouse = seeded_warehouse(spark, data_dir, outputs.folder.path)
     before = warehouse.countries()
-    dimensions.insert_unseen(warehouse, COUNTRY, countries)
-    conflicting = countries.where("indicator_sets > 1").join(before, "country", "left_anti")
+    merge = dimensions.insert_unseen(warehouse, _sound_rows(spark, data_dir), COUNTRY)
     conflicts, _ = concurrently(
         spark,
-        lambda: outputs.publish("conflicting_countries", conflicting.select("country", "indicator_sets")),
+        lambda: outputs.publish("conflicting_countries", merge.conflicting_countries),
         lambda: integrity.require(integrity.dimension_checks(warehouse, COUNTRY)),
     )
-    members = dimensions.mark_new(warehouse, COUNTRY, before).join(conflicts, "country", "left")
-    return members.selectExpr(*COUNTRY.columns, "is_new", "indicator_sets IS NOT NULL AS has_conflict")
+    members = dimensions.mark_new(warehouse, COUNTRY, before)
+    flagged = members.join(conflicts.selectExpr("country", "true AS has_conflict"), "country", "left")
+    return flagged.select(*COUNTRY.columns, "is_new", "has_conflict").fillna({"has_conflict": False})
 
 
 def load_dim_city(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add unseen countries, then unseen cities under their countries' keys."""
-    warehouse, sound = seeded_warehouse(spark, data_dir, output_dir), _sound_rows(spark, data_dir)
+    """Add unseen countries, then unseen cities under their keys; report cities whose country key leads nowhere."""
+    outputs = Outputs(spark, output_dir)
+    warehouse = seeded_warehouse(spark, data_dir, outputs.folder.path)
     before = warehouse.read(CITY.name)
-    for dimension in (COUNTRY, CITY):
-        dimensions.insert_unseen(warehouse, dimension, staging.members(sound, dimension))
-    members = dimensions.mark_new(warehouse, CITY, before)
-    # Cities that came without a country are reported, but only a new one fails the load.
-    orphans = Outputs(spark, warehouse.folder.path).publish("cities_without_country", members.where("country IS NULL"))
-    integrity.require(orphans.selectExpr("'dim_city'", "'refers_to_dim_country'", "count_if(is_new) AS violations"))
-    return members.select(*CITY.columns, "country", "is_new")
+    dimensions.insert_unseen(warehouse, _sound_rows(spark, data_dir), COUNTRY, CITY)
+    members = dimensions.mark_new(warehouse, CITY, before).select(*CITY.columns, "country", "is_new")
+    outputs.publish("cities_without_country", members.where("country IS NULL"))
+    return members
 
 
 def load_dim_room_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,13 +92,8 @@ def load_dim_day_type(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def upsert_country_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the country dimension's indicators up to date, which insert-only loads never do."""
-    folder = Outputs(spark, output_dir) / "warehouse"
-    warehouse, newest = concurrently(
-        spark,
-        lambda: Warehouse(folder).create({COUNTRY: read_table(spark, data_dir, "stored_countries")}),
-        lambda: checkpoint(staging.newest_indicators(_sound_rows(spark, data_dir))),
-    )
-    members = dimensions.upsert_countries(warehouse, newest)
+    warehouse = seeded_warehouse(spark, data_dir, output_dir)
+    members = dimensions.upsert_countries(warehouse, staging.newest_indicators(_sound_rows(spark, data_dir)))
     integrity.require(integrity.dimension_checks(warehouse, COUNTRY))
     return members
 
@@ -120,15 +107,12 @@ def build_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Rebuild and verify the star schema; return the facts' count and total price per set of members."""
-    outputs, staged = Outputs(spark, output_dir), read_table(spark, data_dir, "staged_listings")
-    conflicting = staging.countries(staging.sound_rows(staged)).where("indicator_sets > 1")
-    warehouse, _ = concurrently(
-        spark,
-        lambda: loading.rebuild(Warehouse(outputs / "warehouse", namespace or _unused_namespace()), staged),
-        lambda: outputs.publish("conflicting_countries", conflicting.select("country", "indicator_sets")),
-    )
+    outputs, staged = Outputs(spark, output_dir), _staged(spark, data_dir)
+    warehouse = Warehouse(outputs / "warehouse", namespace or _unused_namespace())
+    conflicting = loading.rebuild(warehouse, staged)
     concurrently(
         spark,
+        lambda: outputs.publish("conflicting_countries", conflicting),
         lambda: integrity.require(integrity.all_checks(warehouse)),
         lambda: outputs.publish("reconciliation", integrity.reconciliation(warehouse, staged)),
     )
@@ -139,11 +123,11 @@ def build_warehouse(
 def append_warehouse_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the batches one after another, and return what each of them added."""
     warehouse = seeded_warehouse(spark, data_dir, output_dir)
-    with as_batches(read_table(spark, data_dir, "staged_listings")) as batches:
-        receipts = [loading.load(warehouse, batch) for batch in batches]
+    with checked(_staged(spark, data_dir)) as batches:
+        receipts = loading.load(warehouse, batches)
     records = [
         asdict(receipt)
-        | {"quarantined_rows": receipt.unsound_rows}
+        | {"batch_no": receipt.number, "quarantined_rows": receipt.unsound_rows}
         | {column: receipt.new_members[dimension.name] for column, dimension in _NEW_MEMBERS.items()}
         for receipt in receipts
     ]
@@ -154,16 +138,17 @@ def append_warehouse_batches(spark: SparkSession, data_dir: str, output_dir: str
 def load_batches_all_or_nothing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load only the batches that break no constraint at all, and say why the others were refused."""
     warehouse = seeded_warehouse(spark, data_dir, output_dir)
-    country_count, records = warehouse.countries().count(), []
-    with as_batches(read_table(spark, data_dir, "staged_listings")) as batches:
-        for batch in batches:
-            objections, facts_added = loading.objections(warehouse, batch), 0
-            if not objections:
-                receipt = loading.load(warehouse, batch)
-                facts_added = receipt.facts_added
-                country_count += receipt.new_members[COUNTRY.name]
-            outcome = {"accepted": not objections, "facts_added": facts_added, "country_count": country_count}
-            records.append({"batch_no": batch.batch_no} | asdict(objections) | outcome)
+    country_count = warehouse.countries().count()
+    with checked(_staged(spark, data_dir)) as batches:
+        objections = loading.objections(warehouse, batches)
+        accepted = batches.only([number for number in batches.numbers if not objections[number]])
+        receipts = {receipt.number: receipt for receipt in loading.load(warehouse, accepted)}
+    records = []
+    for number, found in objections.items():
+        receipt = receipts.get(number)
+        country_count += receipt.new_members[COUNTRY.name] if receipt else 0
+        outcome = {"accepted": not found, "facts_added": receipt.facts_added if receipt else 0}
+        records.append({"batch_no": number, **asdict(found), **outcome, "country_count": country_count})
     return from_records(
         spark,
         records,
@@ -178,20 +163,20 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str |
     Returns the stored facts' count and total price per batch and country.
     """
     folder = Outputs(spark, output_dir) / "warehouse"
-    with as_batches(read_table(spark, data_dir, "staged_listings")) as batches:
-        interrupted = Warehouse(folder).create()
-        for batch in batches[:-1]:
-            loading.load(interrupted, batch)
-        for batch in batches[-1:]:
-            loading.load_members(interrupted, batch)
+    with checked(_staged(spark, data_dir)) as batches:
+        with loading.prepared(Warehouse(folder).create(), batches) as interrupted:
+            for number in batches.numbers:
+                interrupted.commit_members(number)
+                if number != batches.numbers[-1]:
+                    interrupted.commit_facts(number)
 
         # Each new Warehouse knows only what is stored: the first finishes the load, the second skips it all.
         for warehouse in (Warehouse(folder), Warehouse(folder)):
-            receipts = [loading.load(warehouse, batch) for batch in batches]
+            receipts = loading.load(warehouse, batches)
 
-    batch_numbers = from_records(spark, [asdict(receipt) for receipt in receipts], "delivery string, batch_no int")
+    numbers = from_records(spark, [asdict(receipt) for receipt in receipts], "delivery string, number int")
     totals = warehouse.totals(["delivery", "country"], listing_count="1", total_price="price")
-    return totals.join(batch_numbers, "delivery").selectExpr("batch_no", "country", "listing_count", _TOTAL_PRICE)
+    return totals.join(numbers, "delivery").selectExpr("number AS batch_no", "country", "listing_count", _TOTAL_PRICE)
 
 
 def clustered_fact_write(
@@ -218,17 +203,18 @@ def clustered_fact_write(
 
 
 def _load_in_batch_order(spark: SparkSession, data_dir: str, output_dir: str | None, dimension: Dimension) -> DataFrame:
-    """One scan finds each member's first batch; only batches that bring a member need a merge."""
     warehouse = Warehouse(Outputs(spark, output_dir) / "warehouse").create()
-    members = checkpoint(staging.members(_sound_rows(spark, data_dir), dimension))
-    for batch_no in sorted(members.selectExpr("collect_set(first_batch)").collect()[0][0]):
-        dimensions.insert_unseen(warehouse, dimension, members.where(F.col("first_batch") <= batch_no))
-    stored = warehouse.read(dimension.name).join(members, dimension.labels)
-    return stored.select(*dimension.columns, "first_batch")
+    merge = dimensions.insert_unseen(warehouse, _sound_rows(spark, data_dir), dimension)
+    stored = warehouse.read(dimension.name).join(merge.unseen(dimension), dimension.labels)
+    return stored.selectExpr(*dimension.columns, "delivery AS first_batch")
+
+
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "staged_listings")
 
 
 def _sound_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.sound_rows(read_table(spark, data_dir, "staged_listings"))
+    return staging.sound_rows(_staged(spark, data_dir))
 
 
 def _unused_namespace() -> str:

@@ -1,29 +1,104 @@
 """Loading deliveries into the warehouse.
 
-A load writes the quarantine and the dimensions first and its facts last. The earlier steps change nothing
-when repeated, and the facts appear together with the receipt, so after a failure at any point the same
-delivery can simply be offered again.
+The Spark work is done once for all deliveries, however many there are, and leaves drafts. The deliveries are
+then committed one after another: quarantine and dimensions first, facts last. The earlier steps change nothing
+when repeated and the facts appear together with their receipt, so after a failure at any point the same
+deliveries can simply be offered again.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from staymart.operators.joins import Lookup
+from staymart.functions import named
+from staymart.model import INDICATORS
+from staymart.operators.constraints import ConstraintViolation
 from staymart.operators.parallel import concurrently
-from staymart.plans.warehouse import dimensions, staging
-from staymart.plans.warehouse.deliveries import Delivery, as_delivery
+from staymart.plans.warehouse.deliveries import Deliveries, checked
+from staymart.plans.warehouse.dimensions import Merge
 from staymart.plans.warehouse.layout import CLUSTER_ORDER
-from staymart.plans.warehouse.schema import FACT_COLUMNS, FACT_DIMENSIONS, Dimension
+from staymart.plans.warehouse.schema import DIMENSIONS, FACT_COLUMNS, FACT_DIMENSIONS, FACTS
 from staymart.plans.warehouse.store import Receipt, Warehouse
+from staymart.sources.storage import Folder, checkpoint
+from staymart.sources.tables import Draft
 
 log = logging.getLogger(__name__)
 
 
+class Load:
+    """Deliveries written as drafts, to be committed in ascending order."""
+
+    def __init__(self, warehouse: Warehouse, deliveries: Deliveries, drafts: Folder):
+        self._warehouse, self._deliveries = warehouse, deliveries
+        self.merge, self._rejected = concurrently(
+            warehouse.spark,
+            lambda: Merge(warehouse, deliveries.sound, drafts),
+            lambda: Draft(warehouse.quarantine, deliveries.rejected, "delivery", drafts / "quarantine"),
+        )
+        facts = deliveries.numbered_facts(warehouse.last_fact_key + 1)
+        for dimension in FACT_DIMENSIONS:
+            facts = self.merge.keys(dimension).join(facts, dimension.labels, "inner")
+        in_order = facts.select(*FACT_COLUMNS, "delivery").sortWithinPartitions("delivery", *CLUSTER_ORDER)
+        self._facts = Draft(warehouse.tables[FACTS], in_order, "delivery", drafts / FACTS)
+        self._written = dict(self._facts.rows.groupBy("delivery").count().collect())
+
+    def commit(self, number: int) -> None:
+        self.commit_members(number)
+        self.commit_facts(number)
+
+    def commit_members(self, number: int) -> None:
+        """The first half of a commit: the delivery's quarantined rows and new members."""
+        self._rejected.commit(number, self._deliveries.name(number))
+        self.merge.commit(number)
+
+    def commit_facts(self, number: int) -> None:
+        """The second half: its facts and its receipt, provided that every loadable row became a fact."""
+        deliveries, written = self._deliveries, self._written.get(number, 0)
+        if written != (loadable := deliveries.count(number, "loadable")):
+            raise ConstraintViolation(f"{deliveries.name(number)} gave {written} facts for {loadable} loadable rows")
+        receipt = Receipt(
+            delivery=deliveries.name(number),
+            number=number,
+            staged_rows=deliveries.count(number),
+            unsound_rows=deliveries.count(number, "unsound"),
+            unlabelled_rows=deliveries.count(number, "unlabelled"),
+            new_members={dimension.name: self.merge.added(dimension, number) for dimension in DIMENSIONS},
+            facts_added=written,
+            facts_total=self._warehouse.last_fact_key + written,
+        )
+        self._warehouse.commit_facts(self._facts, receipt)
+        log.info("loaded %s", receipt)
+
+
+@contextmanager
+def prepared(warehouse: Warehouse, deliveries: Deliveries) -> Iterator[Load]:
+    """A :class:`Load` whose uncommitted drafts are discarded when the block ends."""
+    with warehouse.folder.temporary("drafts") as drafts:
+        yield Load(warehouse, deliveries, drafts)
+    warehouse.refresh()
+
+
+def load(warehouse: Warehouse, deliveries: Deliveries) -> list[Receipt]:
+    """Load the deliveries that aren't loaded yet, and return the receipts of all."""
+    if pending := [number for number in deliveries.numbers if deliveries.name(number) not in warehouse.receipts]:
+        with prepared(warehouse, deliveries.only(pending)) as ready:
+            for number in pending:
+                ready.commit(number)
+    return [warehouse.receipts[deliveries.name(number)] for number in deliveries.numbers]
+
+
+def rebuild(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """Replace the warehouse's content with one load of all staged rows; return the conflicting countries."""
+    with checked(staged, "rebuild", 1) as deliveries, prepared(warehouse.create(), deliveries) as ready:
+        ready.commit(1)
+    return ready.merge.conflicting_countries
+
+
 @dataclass(frozen=True)
 class Objections:
     """What a database that enforces the warehouse's constraints would reject in a delivery."""
@@ -36,68 +111,25 @@ class Objections:
         return bool(self.null_rows or self.overflow_rows or self.conflicting_countries)
 
 
-def load(warehouse: Warehouse, delivery: Delivery) -> Receipt:
-    """Load a delivery, unless one of that name is loaded already."""
-    if receipt := warehouse.receipts.get(delivery.name):
-        log.info("%s is already loaded", delivery.name)
-        return receipt
-    return load_facts(warehouse, delivery, load_members(warehouse, delivery))
-
-
-def rebuild(warehouse: Warehouse, staged: DataFrame) -> Warehouse:
-    """Replace the warehouse's content with one load of all staged rows."""
-    with as_delivery(staged, "rebuild") as delivery:
-        load(warehouse.create(), delivery)
-    return warehouse
-
-
-def load_members(warehouse: Warehouse, delivery: Delivery) -> dict[str, int]:
-    """The first half of a load: quarantine the rejected rows and insert unseen members."""
-
-    def quarantine() -> None:
-        if delivery.count() > delivery.count("loadable"):
-            warehouse.quarantine.append(delivery.rejected, delivery.name)
-
-    added, _ = concurrently(warehouse.spark, lambda: dimensions.insert_all(warehouse, delivery.sound), quarantine)
-    return added
-
-
-def load_facts(warehouse: Warehouse, delivery: Delivery, new_members: dict[str, int]) -> Receipt:
-    """The second half of a load: swap labels for keys and append the facts, numbered after the last one."""
-    last_key = warehouse.last_fact_key
-    receipt = Receipt(
-        delivery=delivery.name,
-        batch_no=delivery.batch_no,
-        staged_rows=delivery.count(),
-        unsound_rows=delivery.count("unsound"),
-        unlabelled_rows=delivery.count("unlabelled"),
-        new_members=new_members,
-        facts_added=delivery.count("loadable"),
-        facts_total=last_key + delivery.count("loadable"),
-    )
-    facts = resolve_keys(warehouse, delivery.numbered_facts(last_key + 1)).select(*FACT_COLUMNS)
-    warehouse.append_facts(facts.sortWithinPartitions(*CLUSTER_ORDER), receipt)
-    log.info("loaded %s", receipt)
-    return receipt
-
-
-def resolve_keys(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Add the four dimension keys to labelled rows, dropping those that name an unknown member."""
-
-    def keys(dimension: Dimension) -> Lookup:
-        return Lookup(warehouse.members(dimension).select(dimension.key, *dimension.labels))
-
-    lookups = concurrently(warehouse.spark, *[partial(keys, dimension) for dimension in FACT_DIMENSIONS])
-    for dimension, members in zip(FACT_DIMENSIONS, lookups):
-        rows = members.join(rows, dimension.labels, "inner")
-    return rows
-
-
-def objections(warehouse: Warehouse, delivery: Delivery) -> Objections:
-    """Check a delivery strictly, without writing anything."""
-    conflicting = staging.countries(delivery.rows).where("indicator_sets > 1")
-    return Objections(
-        null_rows=delivery.count(of="incomplete"),
-        overflow_rows=delivery.count(of="overflowing"),
-        conflicting_countries=conflicting.join(warehouse.countries(), "country", "left_anti").count(),
+def objections(warehouse: Warehouse, deliveries: Deliveries) -> dict[int, Objections]:
+    """Check each delivery strictly, as if those before it without objections were loaded. Writes nothing."""
+    editions = deliveries.rows.where("country IS NOT NULL").select("delivery", "country", *INDICATORS).distinct()
+    # Per unseen country, the deliveries that name it and those of them that disagree with themselves.
+    unseen = checkpoint(
+        editions.groupBy("country", "delivery")
+        .agg(*named(editions="count(*)"))
+        .groupBy("country")
+        .agg(*named(named_in="collect_list(delivery)", torn_in="collect_list(IF(editions > 1, delivery, NULL))"))
+        .join(warehouse.countries(), "country", "left_anti")
     )
+    doubtful = {row[0] for row in unseen.selectExpr("explode(torn_in)").distinct().collect()}
+    found: dict[int, Objections] = {}
+    for number in deliveries.numbers:
+        accepted = ", ".join(str(earlier) for earlier in found if not found[earlier])
+        conflicting = unseen.where(f"array_contains(torn_in, {number}) AND NOT arrays_overlap(named_in, array({accepted}))")
+        found[number] = Objections(
+            null_rows=deliveries.count(number, of="incomplete"),
+            overflow_rows=deliveries.count(number, of="overflowing"),
+            conflicting_countries=conflicting.count() if number in doubtful else 0,
+        )
+    return found

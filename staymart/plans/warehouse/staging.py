@@ -6,14 +6,14 @@ dimension members. It is *loadable* if it also has all four labels; each loadabl
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from staymart.functions import named
-from staymart.functions.numbers import overflows, to_decimal
+from staymart.functions.numbers import overflows, to_decimal, to_decimal_quickly
 from staymart.model import INDICATORS, LABEL_LENGTHS, MASTER_COLUMNS, MEASURE_TYPES
-from staymart.plans.warehouse.schema import COUNTRY, LABELS, MEASURES, Dimension, staged_name
+from staymart.plans.warehouse.schema import LABELS, MEASURES, staged_name
 
 REQUIRED_VALUES = ("real_sum", "room_shared", "room_private", "host_is_superhost")
 REQUIRED_LABELS = ("country", "city", "room_type", "day_type")
@@ -36,14 +36,19 @@ LOADABLE = f"NOT ({UNLABELLED} OR {INCOMPLETE} OR {OVERFLOWING})"
 VERDICT = f"CASE WHEN NOT {SOUND} THEN 'unsound' WHEN {UNLABELLED} THEN 'unlabelled' ELSE 'loadable' END"
 
 _HOST_FLAGS = {"is_multi_listing": "multi <=> 1", "is_business_listing": "biz <=> 1"}
-# The labels and measures of a fact, from a staged row.
-CONFORMED = [
-    *[f"{_HOST_FLAGS.get(label, label)} AS {label}" for label in LABELS],
-    *[
-        f"{to_decimal(source, MEASURE_TYPES[source])} AS {measure}" if source in MEASURE_TYPES else measure
-        for measure, source in zip(MEASURES, map(staged_name, MEASURES))
-    ],
-]
+
+# The measures that arrive with a double's full 17 digits, which are the slow ones to round.
+LONG_MEASURES = ("price", "dist", "metro_dist", "attr_index", "attr_index_norm", "rest_index", "rest_index_norm")
+
+
+def conformed(quickly: Collection[str] = ("price",)) -> list[str]:
+    """The labels and the rounded measures of a fact, as expressions over a staged row."""
+
+    def rounded(measure: str) -> str:
+        source, convert = staged_name(measure), to_decimal_quickly if measure in quickly else to_decimal
+        return f"{convert(source, MEASURE_TYPES[source])} AS {measure}" if source in MEASURE_TYPES else measure
+
+    return [*[f"{_HOST_FLAGS.get(label, label)} AS {label}" for label in LABELS], *map(rounded, MEASURES)]
 
 
 def on_arrival(master: DataFrame, batch_no: int) -> DataFrame:
@@ -68,59 +73,37 @@ def facts(staged: DataFrame) -> DataFrame:
 
 
 def with_reasons(rejected: DataFrame) -> DataFrame:
-    """Staged rows with their ``verdict`` and the names of their ``null_columns`` and ``overflow_columns``."""
+    """Rows that aren't loadable, with their ``null_columns``, ``overflow_columns`` and ``verdict``."""
 
     def names_where(tests: Mapping[str, str]) -> str:
         return "concat_ws(',', " + ", ".join(f"IF({tests[name]}, '{name}', NULL)" for name in sorted(tests)) + ")"
 
     nulls = {name: f"{name} IS NULL" for name in REQUIRED_VALUES + REQUIRED_LABELS}
-    return rejected.select(
-        "*", *named(verdict=VERDICT, null_columns=names_where(nulls), overflow_columns=names_where(OVERFLOWS))
-    )
-
-
-def members(sound: DataFrame, dimension: Dimension) -> DataFrame:
-    """The distinct members that sound rows name, with their attributes and their ``first_batch``."""
-    if dimension is COUNTRY:
-        return countries(sound)
-    named_rows = sound.dropna(subset=dimension.labels)
-    return named_rows.groupBy(*dimension.labels).agg(*named(first_batch="min(batch_no)"))
+    reasons = rejected.select("*", *named(null_columns=names_where(nulls), overflow_columns=names_where(OVERFLOWS)))
+    return reasons.selectExpr("*", f"IF({INCOMPLETE} OR overflow_columns != '', 'unsound', 'unlabelled') AS verdict")
 
 
-def countries(rows: DataFrame) -> DataFrame:
-    """Each country with the rounded indicators of its earliest row, and its number of ``indicator_sets``."""
-    # Two steps keep the pass over all rows a plain hash aggregation.
-    per_batch = rows.where("country IS NOT NULL").groupBy("country", *INDICATORS, "batch_no")
-    editions = (
-        per_batch.agg(*named(stage_id="min(stage_id)"))
-        .groupBy("country", *INDICATORS)
-        .agg(*named(arrival="min(struct(batch_no, stage_id))"))
-    )
-    earliest = editions.groupBy("country").agg(
-        *named(earliest=f"min(struct(arrival, {', '.join(INDICATORS)}))", indicator_sets="count(*)")
-    )
-    return earliest.selectExpr(
-        "country",
-        *[f"{to_decimal(f'earliest.{name}', kind)} AS {name}" for name, kind in INDICATORS.items()],
-        "earliest.arrival.batch_no AS first_batch",
-        "indicator_sets",
-    )
+def earliest_indicators(sound: DataFrame) -> DataFrame:
+    """Each country with the rounded indicators of its earliest row, as an insert-only load keeps them."""
+    earliest = f"min(struct(batch_no, first_id, {', '.join(INDICATORS)}))"
+    return _indicators(sound, {name: f"{earliest}.{name}" for name in INDICATORS})
 
 
 def newest_indicators(sound: DataFrame) -> DataFrame:
     """Each country with the latest non-null value of each indicator, rounded."""
-    editions = (
-        sound.where("country IS NOT NULL")
-        .groupBy("country", *INDICATORS, "batch_no")
-        .agg(*named(stage_id="max(stage_id)"))
-    )
-    latest = {name: f"max_by({name}, struct(batch_no, stage_id)) FILTER (WHERE {name} IS NOT NULL)" for name in INDICATORS}
+    latest = "max_by({0}, struct(batch_no, last_id)) FILTER (WHERE {0} IS NOT NULL)"
+    return _indicators(sound, {name: latest.format(name) for name in INDICATORS})
+
+
+def _indicators(sound: DataFrame, choices: Mapping[str, str]) -> DataFrame:
+    # Two steps keep the pass over all rows a plain hash aggregation.
+    editions = sound.where("country IS NOT NULL").groupBy("country", *INDICATORS, "batch_no")
     return (
-        editions.groupBy("country")
-        .agg(*named(**latest))
-        .selectExpr("country", *[f"{to_decimal(name, kind)} AS {name}" for name, kind in INDICATORS.items()])
+        editions.agg(*named(first_id="min(stage_id)", last_id="max(stage_id)"))
+        .groupBy("country")
+        .agg(*named(**{name: to_decimal(choices[name], kind) for name, kind in INDICATORS.items()}))
     )
 
 
 def _conformed(staged: DataFrame) -> DataFrame:
-    return staged.selectExpr("stage_id", "batch_no", "scraped_at", *CONFORMED, *INDICATORS)
+    return staged.selectExpr("stage_id", "batch_no", "scraped_at", *conformed(), *INDICATORS)

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 
 from staymart.functions import literal, named
 from staymart.model import STAGED_COLUMNS, ddl
-from staymart.operators.constraints import ConstraintViolation
-from staymart.operators.joins import lookup
+from staymart.operators.joins import Lookup
 from staymart.operators.parallel import concurrently
 from staymart.plans.warehouse.schema import COUNTRY, FACT_DIMENSIONS, FACT_KEY, FACTS, LABELS, MEASURES, TABLES, Dimension
 from staymart.sources.storage import Folder
-from staymart.sources.tables import Table, committing
+from staymart.sources.tables import Draft, Table
 
 _RECEIPT = "_receipt.json"
 _QUARANTINE_COLUMNS = STAGED_COLUMNS | {"verdict": "string", "null_columns": "string", "overflow_columns": "string"}
@@ -27,7 +26,7 @@ class Receipt:
     """The record of a finished load. It is stored with the load's facts and appears together with them."""
 
     delivery: str
-    batch_no: int | None
+    number: int
     staged_rows: int
     unsound_rows: int
     unlabelled_rows: int
@@ -74,9 +73,14 @@ class Warehouse:
                 self.spark.sql(f"DROP TABLE {qualified}")
             self.spark.sql(
                 f"CREATE TABLE {qualified} ({table.schema}) USING parquet"
-                f" OPTIONS (recursiveFileLookup true) LOCATION {literal(table.location.path)}"
+                f" OPTIONS (recursiveFileLookup true) LOCATION {literal(table.location.pattern)}"
             )
 
+    def refresh(self) -> None:
+        """Let SQL users of this session see what has been appended."""
+        for name in self.tables if self.namespace else ():
+            self.spark.catalog.refreshTable(self.qualified(name))
+
     def qualified(self, name: str) -> str:
         """A table's name in SQL."""
         return f"`{self.namespace}`.{name}"
@@ -96,10 +100,10 @@ class Warehouse:
 
     def labelled_facts(self) -> DataFrame:
         """Every fact with the labels that its keys lead to."""
+        members = [self.members(dimension).select(dimension.key, *dimension.labels) for dimension in FACT_DIMENSIONS]
         rows = self.read(FACTS)
-        for dimension in FACT_DIMENSIONS:
-            labels = self.members(dimension).select(dimension.key, *dimension.labels)
-            rows = lookup(rows, labels, [dimension.key], "inner")
+        for labels in concurrently(self.spark, *[partial(Lookup, table) for table in members]):
+            rows = labels.join(rows, labels.table.columns[:1], "inner")
         return rows.select(FACT_KEY, *LABELS, *MEASURES)
 
     def totals(self, by: Sequence[str], **sums: str) -> DataFrame:
@@ -132,16 +136,7 @@ class Warehouse:
     def last_fact_key(self) -> int:
         return max((receipt.facts_total for receipt in self.receipts.values()), default=0)
 
-    def append_facts(self, facts: DataFrame, receipt: Receipt) -> None:
-        """Add a delivery's facts and its receipt in one step, if as many were written as the receipt says."""
-        table = self.tables[FACTS]
-        with committing(table.location / receipt.delivery) as draft:
-            facts.write.parquet(draft.path)
-            written = self.spark.read.schema(table.schema).parquet(f"{draft.pattern}/*.parquet").count()
-            if written != receipt.facts_added:
-                raise ConstraintViolation(f"{receipt.delivery}: {written} facts for {receipt.facts_added} loadable rows")
-            draft.write_note(_RECEIPT, json.dumps(asdict(receipt)))
+    def commit_facts(self, draft: Draft, receipt: Receipt) -> None:
+        """Add a delivery's drafted facts and its receipt in one step."""
+        draft.commit(receipt.number, receipt.delivery, {_RECEIPT: json.dumps(asdict(receipt))})
         self.receipts[receipt.delivery] = receipt
-        if self.namespace:
-            for name in self.tables:
-                self.spark.catalog.refreshTable(self.qualified(name))

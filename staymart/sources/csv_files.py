@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from staymart.functions import literal, named
 from staymart.functions.text import FIELD_PATTERNS, matches_whole, read_as
 from staymart.model import ddl
+from staymart.sources.csv_pieces import read_in_pieces
 from staymart.sources.storage import Folder
 from staymart.sources.tables import committing, current_version, next_version
 
+PIECE_BYTES = 16 * 2**20
+
 # Field texts that stand for a missing value when types are inferred.
 MISSING_MARKERS = ("", "NA", "NaN", "n/a")
 
@@ -37,16 +41,23 @@ _EXPORT_DIALECT = {
 _RECORDS_PER_EXPORT_FILE = 500_000
 
 
-def read_files(folder: Folder, name_pattern: str = "*.csv") -> DataFrame:
-    """``file_path`` (relative) and ``csv_text`` of the matching files at any depth of a folder."""
-    reader = folder.spark.read.options(**_text_options(name_pattern))
-    return _with_paths(reader.format("text").load(folder.pattern), folder)
+def read_files(folder: Folder, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """``file_path`` (relative) and ``csv_text`` of the CSV files at any depth of a folder.
+
+    A file larger than ``piece_bytes`` gives several rows, each with the header and some of the records.
+    """
+    return texts_of(_scan(folder.spark.read, folder, piece_bytes), piece_bytes)
+
+
+def watch_files(folder: Folder) -> DataFrame:
+    """A stream of the CSV files that arrive, however old they look. :func:`texts_of` reads an increment."""
+    return _scan(folder.spark.readStream.option("maxFileAge", "36500d"), folder, PIECE_BYTES)
 
 
-def watch_files(folder: Folder, name_pattern: str = "*.csv") -> DataFrame:
-    """:func:`read_files` as a stream. A new file counts however old its modification time is."""
-    reader = folder.spark.readStream.options(maxFileAge="36500d", **_text_options(name_pattern))
-    return _with_paths(reader.format("text").load(folder.pattern), folder)
+def texts_of(scanned: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """``file_path`` and ``csv_text`` of scanned files, of which the large ones are still to be read."""
+    whole, large = scanned.where("is_read").select("file_path", "csv_text"), scanned.where("NOT is_read")
+    return whole.unionByName(read_in_pieces(large, piece_bytes)) if large.count() else whole
 
 
 def typed_records(files: DataFrame, columns: Mapping[str, str], headers: Mapping[str, str]) -> DataFrame:
@@ -120,14 +131,17 @@ def import_csv(folder: Folder, columns: Mapping[str, str], headers: Mapping[str,
     return reader.csv(current_version(folder).pattern, schema).toDF(*columns)
 
 
-def _text_options(name_pattern: str) -> dict[str, object]:
-    return {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": name_pattern}
-
-
-def _with_paths(texts: DataFrame, folder: Folder) -> DataFrame:
-    # Spark reports a file's path as a URI, in which a plus sign stands for itself.
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return texts.selectExpr(f"substring({path}, {len(folder.path) + 2}) AS file_path", "value AS csv_text")
+def _scan(reader: DataFrameReader | DataStreamReader, folder: Folder, piece_bytes: int) -> DataFrame:
+    files = (
+        reader.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .load(folder.pattern, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    )
+    described = [f"substring(path, {len(folder.path) + 2}) AS file_path", "path", "length"]
+    small, large = files.where(f"length <= {piece_bytes}"), files.where(f"length > {piece_bytes}")
+    return small.selectExpr(*described, "true AS is_read", "string(content) AS csv_text").unionByName(
+        large.selectExpr(*described, "false AS is_read", "string(NULL) AS csv_text")
+    )
 
 
 def _headed(files: DataFrame) -> DataFrame:

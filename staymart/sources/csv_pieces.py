@@ -1,0 +1,105 @@
+"""Large CSV files cut into pieces that are files of their own: the header plus a run of whole records.
+
+A line break inside quotes doesn't end a record, so a task can't just start reading anywhere. Each block of
+lines is therefore read twice. The first pass finds whether it ends inside quotes, for both ways it might
+begin; chaining these answers tells every block how it really begins, and the second pass cuts accordingly.
+"""
+
+from __future__ import annotations
+
+import codecs
+import io
+import re
+import sys
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from staymart.operators.parallel import shuffle_partitions
+from staymart.operators.ranking import over
+
+# Executors get this module's functions with their tasks and needn't have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A quoted part that is closed, or a quote in the middle of a field.
+_QUOTES = rb'(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])"'
+_ALL_CLOSED = re.compile(rb'(?:[^"]++|' + _QUOTES + rb")*+")
+_WHOLE_RECORD = re.compile(rb'(?:[^"\n]++|' + _QUOTES + rb")*+(?:\n|\Z)")
+
+
+def read_in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """``file_path`` and ``csv_text`` of the pieces of files given by ``file_path``, ``path`` and ``length``."""
+    partitions = shuffle_partitions(files.sparkSession)
+    starts = files.selectExpr("file_path", "path", f"explode(sequence(0L, length - 1, {piece_bytes}L)) AS start")
+    blocks = starts.selectExpr("*", f"start + {piece_bytes} AS stop").repartition(partitions, "path", "start")
+    probed = blocks.mapInArrow(_probe, f"{blocks.schema.toDDL()}, from_outside int, from_inside int")
+
+    # A block keeps the state, flips it, or ends in the same state however it begins.
+    earlier = over(["path"], "start", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    last_certain = f"last(IF(from_outside = from_inside, from_outside - flips, NULL), true) {earlier}"
+    return (
+        probed.selectExpr("*", f"count_if(from_outside > from_inside) {earlier} AS flips")
+        .selectExpr(*blocks.columns, f"pmod(coalesce({last_certain}, 0) + flips, 2) = 1 AS starts_inside")
+        .repartition(partitions, "path", "start")
+        .mapInArrow(_cut, "file_path string, csv_text string")
+    )
+
+
+def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        endings = {"from_outside": [], "from_inside": []}
+        for block in batch.to_pylist():
+            with _open(block["path"]) as file:
+                _, lines = _header_and_lines(file, block["start"], block["stop"])
+            endings["from_outside"].append(int(_ends_inside(lines)))
+            endings["from_inside"].append(int(_ends_inside(b'"' + lines)))
+        for name, values in endings.items():
+            batch = batch.append_column(name, pa.array(values, pa.int32()))
+        yield batch
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A record belongs to the block in which it starts."""
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        with _open(block["path"]) as file:
+            header, lines = _header_and_lines(file, block["start"], block["stop"])
+            if block["starts_inside"]:
+                foreign = _WHOLE_RECORD.match(b'"' + lines)
+                lines = lines[foreign.end() - 1 :] if foreign else b""
+            text = (header + _completed(lines, file)).decode(errors="replace")
+        yield pa.record_batch({"file_path": [block["file_path"]], "csv_text": [text]})
+
+
+def _open(path: str) -> io.BufferedReader:
+    store, location = FileSystem.from_uri(quote(path, safe=":/@"))
+    return io.BufferedReader(store.open_input_file(location))
+
+
+def _header_and_lines(file: io.BufferedReader, start: int, stop: int) -> tuple[bytes, bytes]:
+    """The file's header, and those lines after it that begin between two byte offsets."""
+    line = file.readline().removeprefix(codecs.BOM_UTF8)
+    while line and not line.strip(b" \r\n"):
+        line = file.readline()
+    header = _completed(line, file)
+    if start > file.tell():
+        file.seek(start - 1)
+        file.readline()
+    size = stop - file.tell()
+    return header, file.read(size - 1) + file.readline() if size > 0 else b""
+
+
+def _completed(lines: bytes, file: io.BufferedReader) -> bytes:
+    """``lines`` with as many more from the file as their last record needs."""
+    parts, inside = [lines], _ends_inside(lines)
+    while inside and (line := file.readline()):
+        parts.append(line)
+        inside = _ends_inside(b'"' + line)
+    return b"".join(parts)
+
+
+def _ends_inside(lines: bytes) -> bool:
+    return not _ALL_CLOSED.fullmatch(lines)

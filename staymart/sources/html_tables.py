@@ -23,12 +23,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CELL = pa.struct({"tag": pa.string(), "text": pa.string()})
 _TABLE = pa.struct({"table_idx": pa.int32(), "table_class": pa.string(), "rows": pa.list_(pa.list_(_CELL))})
-_CHARACTERS_PER_BATCH = 4_000_000
+_CHARACTERS_PER_BATCH = 500_000
 
 _TAG_REST = r"""(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _TOKEN = re.compile(
     rf"""(?P<text>(?:[^<]++|<(?![a-z!?/]))*+)
-    (?: <(?P<tag>/?(?:t[dhr]|table|tbody|thead|tfoot|caption|colgroup|col))(?P<attributes>{_TAG_REST})>
+    (?: <td(?:>|{_TAG_REST}>)(?P<plain_cell>[^<&]++)</td>
+      | <(?P<tag>/?(?:t[dhr]|table|tbody|thead|tfoot|caption|colgroup|col))(?P<attributes>{_TAG_REST})>
       | <(?P<opaque>script|style|textarea|title|template|xmp|iframe|noembed|noframes){_TAG_REST}>
         (?P<content>.*?)(?=</(?P=opaque)[\s/>]|\Z)
       | </?[a-z][^\s/>]*+(?:{_TAG_REST}>?|\Z)
@@ -98,6 +99,14 @@ class _Table:
             self.end_cell()
             self.row, self.section = None, tag
 
+    def add_plain_cell(self, text: str) -> None:
+        """The common case in one step: a closed ``td`` that holds nothing but text."""
+        if self.cell or self.row is None:
+            self.meet("td")
+            self.cell = None
+        self.texts.append(text)
+        self.row.append(("td", text.strip()))
+
     def end_cell(self) -> None:
         if self.cell:
             self.row.append((self.cell, "".join(self.texts[self.cell_start :]).strip()))
@@ -114,24 +123,27 @@ def _parse_page(page: str) -> list[_Table]:
         if nesting:
             nesting[-1].texts.append("".join(table.texts))
 
-    for text, tag, attributes, opaque, content in _TOKEN.findall(page.replace("\r\n", "\n").replace("\r", "\n")):
+    page = page.replace("\r\n", "\n").replace("\r", "\n")
+    for text, plain_cell, tag, attributes, opaque, content in _TOKEN.findall(page):
         if text and nesting:
             # A browser moves text that stands between cells to just before its table.
             stray = len(nesting) > 1 and not nesting[-1].takes_content() and not text.isspace()
             nesting[-2 if stray else -1].texts.append(_decode(text) if "&" in text else text)
-        if content and nesting and (opaque := opaque.lower()) != "template":
-            nesting[-1].texts.append(_decode(content) if opaque in ("textarea", "title") else content)
-        if not tag:
-            continue
-        if (tag := tag.lower()) == "table":
+        if tag and (tag := tag.lower()) == "table":
             if nesting and not nesting[-1].takes_content():
                 end_table()
             tables.append(_Table(attributes))
             nesting.append(tables[-1])
-        elif nesting and tag == "/table":
+        elif not nesting:
+            continue
+        elif plain_cell:
+            nesting[-1].add_plain_cell(plain_cell)
+        elif tag == "/table":
             end_table()
-        elif nesting:
+        elif tag:
             nesting[-1].meet(tag)
+        elif content and (opaque := opaque.lower()) != "template":
+            nesting[-1].texts.append(_decode(content) if opaque in ("textarea", "title") else content)
     while nesting:
         end_table()
     return tables

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,34 +65,39 @@ class Folder:
         finally:
             stream.close()
 
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write ``rows`` into the folder as Parquet, and return what it then holds."""
+        rows.write.parquet(self.path, mode="append", partitionBy=list(partition_by) or None)
+        return self.spark.read.schema(rows.schema).parquet(self.pattern)
 
-def new_folder(spark: SparkSession, purpose: str) -> Folder:
-    """An unused folder name in the shared checkpoint folder."""
-    return Folder(spark, f"{_checkpoint_root(spark)}/staymart/{purpose}-{uuid.uuid4().hex}")
+    def unused(self, purpose: str) -> Folder:
+        """A name inside this folder that nobody has used."""
+        return self / f"{purpose}-{uuid.uuid4().hex}"
 
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator[Folder]:
+        """A new folder inside this one, which is removed when the block ends."""
+        folder = self.unused(purpose).make()
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """An empty :func:`new_folder` that is removed when the application ends."""
-    folder = new_folder(spark, purpose).make()
-    folder._fs.deleteOnExit(folder._path)
-    return folder
+    def until_exit(self, purpose: str) -> Folder:
+        """A new folder inside this one, which is removed when the application ends."""
+        folder = self.unused(purpose).make()
+        self._fs.deleteOnExit(folder._path)
+        return folder
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
-    """A :func:`new_folder` that is removed when the block ends."""
-    folder = new_folder(spark, purpose)
-    try:
-        yield folder
-    finally:
-        folder._fs.delete(folder._path, True)
+def scratch_root(spark: SparkSession) -> Folder:
+    """This library's part of the shared checkpoint folder."""
+    return Folder(spark, f"{_checkpoint_root(spark)}/staymart")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a large intermediate result once, as Parquet that lasts until the application ends."""
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder.path, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
+    return scratch_root(rows.sparkSession).until_exit("rows").store(rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

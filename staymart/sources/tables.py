@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import logging
 import re
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staymart.sources.storage import Folder, new_folder
+from staymart.operators.parallel import concurrently
+from staymart.sources.storage import Folder, scratch_root
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order of their names."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names])
 
 
 def from_records(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
@@ -44,9 +45,9 @@ def from_records(spark: SparkSession, records: Sequence[Mapping[str, object]], s
 @contextmanager
 def committing(target: Folder) -> Iterator[Folder]:
     """A hidden folder to write to, which becomes ``target`` if the block succeeds."""
-    draft = target / f"../_draft-{uuid.uuid4().hex}"
-    yield draft
-    draft.make().rename(target)
+    with (target / "..").temporary("_draft") as hidden:
+        yield hidden / "output"
+        (hidden / "output").rename(target)
 
 
 def current_version(folder: Folder) -> Folder:
@@ -95,9 +96,9 @@ class Table:
             rows.write.parquet(draft.path, partitionBy=list(self.partitioned_by) or None)
         self.schema = self.schema or rows.schema
 
-    def append(self, rows: DataFrame, part: str | None = None) -> None:
-        """Add all of ``rows`` or none. A named ``part`` is added once, however often it is offered."""
-        target = self.location / (part or uuid.uuid4().hex)
+    def append(self, rows: DataFrame, part: str) -> None:
+        """Add all of ``rows`` or none. A ``part`` of one name is added once, however often it is offered."""
+        target = self.location / part
         if not target.exists():
             with committing(target) as draft:
                 rows.write.parquet(draft.path)
@@ -110,11 +111,28 @@ class Table:
         self.replace(newest.select(*key, "newest.*").select(*stored.columns))
 
 
+class Draft:
+    """Rows written in one job for a table, to be appended to it later, one value of a column at a time."""
+
+    def __init__(self, table: Table, rows: DataFrame, split_by: str, folder: Folder):
+        self._table, self._split_by, self._folder = table, split_by, folder
+        self.rows = folder.store(rows, partition_by=[split_by])
+
+    def commit(self, value: int, part: str | None = None, notes: Mapping[str, str] | None = None) -> None:
+        """Append the rows with that value, and small text files with them. A named ``part`` is added once."""
+        source, location = self._folder / f"{self._split_by}={value}", self._table.location
+        for name, text in (notes or {}).items():
+            source.write_note(name, text)
+        target = location / part if part else location.unused("part")
+        if source.exists() and not target.exists():
+            source.rename(target)
+
+
 class Outputs:
     """The folder that a job writes its tables to: the given one, or a new one in the checkpoint folder."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
-        self.folder = Folder(spark, output_dir) if output_dir else new_folder(spark, "output")
+        self.folder = Folder(spark, output_dir) if output_dir else scratch_root(spark).unused("output")
 
     def __truediv__(self, name: str) -> Folder:
         return self.folder / name

@@ -20,8 +20,9 @@ from staymart.plans.cleaning.listings import overlong_records, stacked_listings
 from staymart.plans.rankings.extraction import page_values
 from staymart.plans.reports.standard import AVG_PRICE
 from staymart.plans.warehouse import loading, staging
-from staymart.plans.warehouse.deliveries import as_delivery
+from staymart.plans.warehouse.deliveries import checked
 from staymart.plans.warehouse.store import Warehouse
+from staymart.sources.csv_files import texts_of
 from staymart.sources.tables import Table
 
 # State with one entry per row ever seen has to live on disk, not on the heap.
@@ -37,10 +38,11 @@ def stack_files(files: DataFrame, stacked: Table, quarantine: Table) -> DataStre
     """Append the records of arriving listing files to ``stacked``, and over-long ones to ``quarantine``."""
 
     def append(arrived: DataFrame, increment: int) -> None:
+        texts = texts_of(arrived)
         concurrently(
             arrived.sparkSession,
-            lambda: stacked.append(stacked_listings(arrived), _name(increment)),
-            lambda: quarantine.append(overlong_records(arrived), _name(increment)),
+            lambda: stacked.append(stacked_listings(texts), _name(increment)),
+            lambda: quarantine.append(overlong_records(texts), _name(increment)),
         )
 
     return files.writeStream.foreachBatch(append)
@@ -59,7 +61,7 @@ def load_warehouse(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Load each increment of staged rows as one delivery."""
 
     def load(arrived: DataFrame, increment: int) -> None:
-        with as_delivery(arrived, _name(increment)) as delivery:
+        with checked(arrived, "increment", increment) as delivery:
             loading.load(warehouse, delivery)
 
     return staged.writeStream.foreachBatch(load)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from staymart.model import ddl
 from staymart.sources.archive import unpack, with_archived_paths
 from staymart.sources.csv_files import watch_files
-from staymart.sources.storage import Folder, temporary_folder
+from staymart.sources.storage import Folder, scratch_root
 
 WAVES = 3
 Flow = Callable[[DataFrame], DataStreamWriter]
@@ -33,7 +33,7 @@ def watch_rows(folder: Folder, columns: Mapping[str, str]) -> DataFrame:
 
 def replay_rows(rows: DataFrame, columns: Mapping[str, str], flow: Flow, waves: int = WAVES) -> None:
     """Run ``flow`` over a stream of all ``rows``, which have the declared ``columns``."""
-    with temporary_folder(rows.sparkSession, "replay") as folder:
+    with scratch_root(rows.sparkSession).temporary("replay") as folder:
         inbox = (folder / "inbox").make()
         writer = flow(watch_rows(inbox, columns))
         for number, wave in enumerate(_deal(rows, folder / "waves", waves)):
@@ -44,7 +44,9 @@ def replay_rows(rows: DataFrame, columns: Mapping[str, str], flow: Flow, waves:
 def replay_files(archive: DataFrame, flow: Flow, waves: int = WAVES) -> None:
     """Run ``flow`` over a stream of all CSV files in an archive table."""
     spark = archive.sparkSession
-    with temporary_folder(spark, "replay") as folder:
+    # Spark would look up each new file in a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with scratch_root(spark).temporary("replay") as folder, with_settings(spark, listing):
         inbox = (folder / "inbox").make()
         writer = flow(with_archived_paths(watch_files(inbox)))
         for wave in _deal(archive, folder / "waves", waves):

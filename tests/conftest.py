@@ -69,7 +69,7 @@ def frame(spark) -> Callable[[str, list], DataFrame]:
     """Builds a DataFrame from a flat schema and tuples."""
 
     def build(schema: str, rows: list) -> DataFrame:
-        names = [column.split()[0] for column in schema.split(", ")]
+        names = [column.split()[0].strip("`") for column in schema.split(", ")]
         return from_records(spark, [dict(zip(names, row)) for row in rows], schema)
 
     return build
