@@ -1,3 +1 @@
 """Staymart: rental-listing files to a star schema and its price reports, on Spark."""
-
-__version__ = "0.1.0"

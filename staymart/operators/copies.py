@@ -1,0 +1,24 @@
+"""Dropping repeated rows from a stream in which one row may be repeated without end."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per value of the non-null column ``key``.
+
+    In a stream, ``dropDuplicates`` shuffles every copy to the one task that holds its key's state. Dropping
+    the copies within each Arrow batch first leaves that task one in thousands.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key], return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])

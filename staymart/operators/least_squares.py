@@ -37,7 +37,7 @@ def grouped_regression(
     """
     scales = [10 ** rows.schema[column].dataType.scale for column in effects.values()]
     xs = [f"_x{at}" for at in range(len(effects))]
-    units = [f"floor(double({column}) * {scale} + 0.5D) AS {x}" for column, scale, x in zip(effects.values(), scales, xs)]
+    units = [f"floor(double({name}) * {scale} + 0.5D) AS {x}" for name, scale, x in zip(effects.values(), scales, xs)]
     terms = ["1L", *xs]
     products = [f"sum(CAST({min(a, b)} * {max(a, b)} AS decimal(28,0)))" for a in terms for b in terms]
     sums = (

@@ -72,11 +72,10 @@ def _with_reach(points: DataFrame, by: Sequence[str], k: int, radius: int) -> Da
 
 def _pairs_in_reach(points: DataFrame, by: Sequence[str]) -> DataFrame:
     levels = points.selectExpr("collect_set(level)").collect()[0][0] or [0]
-    span = "ceil(sqrt(reach))"
-    touched = {axis: f"sequence(shiftright({axis} - {span}, level), shiftright({axis} + {span}, level))" for axis in "yx"}
+    touched = "sequence(shiftright({0} - ceil(sqrt(reach)), level), shiftright({0} + ceil(sqrt(reach)), level))"
     probes = (
-        points.selectExpr("*", f"explode({touched['y']}) AS cell_y")
-        .selectExpr("*", f"explode({touched['x']}) AS cell_x")
+        points.selectExpr("*", f"explode({touched.format('y')}) AS cell_y")
+        .selectExpr("*", f"explode({touched.format('x')}) AS cell_x")
         .selectExpr(*by, "id", "y", "x", "reach", "level", f"{cell_key('cell_y', 'cell_x')} AS cell")
     )
     residents = points.selectExpr(

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from staymart.functions import named
+from staymart.functions import literal, named
 from staymart.model import COST_INDICATORS, FILE_HEADERS, HAPPINESS_INDICATORS
 from staymart.operators.joins import stack
 from staymart.sources.csv_files import read_files, require_headers, typed_records
@@ -51,7 +51,7 @@ def countries_without_score(
         [
             listing_counts,
             cost.selectExpr("country", "country IS NOT NULL AS in_cost"),
-            happiness.selectExpr("country", "country IS NOT NULL AS in_happiness", "happiness_score IS NULL AS unscored"),
+            happiness.select("country", *named(in_happiness="country IS NOT NULL", unscored="happiness_score IS NULL")),
             proxies.selectExpr("target_country AS country", "target_country IS NOT NULL AS has_proxy"),
         ]
     )
@@ -64,6 +64,32 @@ def countries_without_score(
     )
 
 
+def likely_names(listing_counts: DataFrame, rankings: Mapping[str, DataFrame]) -> DataFrame:
+    """Per country of ``listing_counts`` and ranking that lacks it, that ranking's closest name, if any.
+
+    Names are compared without case, outer blanks and official additions such as ", Republic of", and may
+    then differ by one edit. Two such names are equal once at most one letter is left out of each, which makes
+    the search an equi-join.
+    """
+
+    def with_variants(names: DataFrame, name: str) -> DataFrame:
+        core = f"{name}_core"
+        shortened = f"transform(sequence(1, length({core}) + 1), at -> overlay({core} PLACING '' FROM at FOR 1))"
+        cores = names.selectExpr("*", f"lower(trim(split({name}, '[,(]')[0])) AS {core}")
+        return cores.selectExpr("*", f"explode(array_distinct({shortened})) AS variant")
+
+    listed = stack(rows.selectExpr(f"{literal(name)} AS ranking", "country") for name, rows in rankings.items())
+    wanted = listing_counts.dropna().selectExpr("*", f"explode(array({', '.join(map(literal, rankings))})) AS ranking")
+    missing = with_variants(wanted.join(listed, ["country", "ranking"], "left_anti"), "country")
+    offered = with_variants(listed.distinct().withColumnRenamed("country", "offer"), "offer")
+    edits = "levenshtein(country_core, offer_core)"
+    return (
+        missing.join(offered, ["ranking", "variant"], "left")
+        .groupBy("country", "ranking", "listing_count")
+        .agg(*named(suggested_name=f"min(IF({edits} <= 1, struct({edits}, offer), NULL)).offer"))
+    )
+
+
 def _ranking(files: DataFrame, path: str, headers: Mapping[str, str]) -> DataFrame:
     columns = {name: "string" if name == "country" else "double" for name in headers}
     records = typed_records(files.where(files.file_path == path), columns, headers)

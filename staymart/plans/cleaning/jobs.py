@@ -13,7 +13,7 @@ from staymart.operators.parallel import concurrently, spread
 from staymart.plans.cleaning import geocoding, indicators, master, proxies
 from staymart.plans.inputs import geocoder_of, landing_folder, master_sources
 from staymart.sources.archive import with_archived_paths
-from staymart.sources.csv_files import read_files
+from staymart.sources.csv_files import inferred_records, read_files
 from staymart.sources.tables import Outputs, read_table, read_tables
 
 
@@ -23,6 +23,11 @@ def ingest_listing_files(spark: SparkSession, data_dir: str, output_dir: str | N
     return master.ingest(files, Outputs(spark, output_dir))
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack the landing files without a declared schema, to see the columns that ingestion would drop."""
+    return with_archived_paths(inferred_records(read_files(landing_folder(spark, data_dir, "listing_files"))))
+
+
 def number_stacked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the stacked listings one gapless index across all files, by path and then position in the file."""
     rows = read_table(spark, data_dir, "raw_listings").select("source_path", "row_no", "row_id")
@@ -56,10 +61,15 @@ def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries whose listings get no happiness score, with the likely cause and whether a proxy exists."""
-    raw, *others = read_tables(spark, data_dir, "raw_listings", "cost_of_living", "happiness", "country_proxies")
-    located = geocoder_of(spark, data_dir).geocode(raw.select("lat", "lng"))
-    listing_counts = located.groupBy("country").agg(*named(listing_count="count(*)"))
-    return indicators.countries_without_score(listing_counts, *others)
+    others = read_tables(spark, data_dir, "cost_of_living", "happiness", "country_proxies")
+    return indicators.countries_without_score(_listings_per_country(spark, data_dir), *others)
+
+
+def suggest_country_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each country with listings that a ranking lacks, the name it most likely goes by there."""
+    names = ("cost_of_living", "happiness")
+    rankings = dict(zip(names, read_tables(spark, data_dir, *names)))
+    return indicators.likely_names(_listings_per_country(spark, data_dir), rankings)
 
 
 def backfill_proxy_countries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,9 +88,7 @@ def recode_enclaves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_master_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest, geocode, enrich and backfill the landing files, and export the result as CSV."""
-    outputs = Outputs(spark, output_dir)
-    master.build(master_sources(spark, data_dir), outputs)
-    return master.read_export(outputs)
+    return master.build(master_sources(spark, data_dir), Outputs(spark, output_dir))
 
 
 def export_and_stage_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,3 +96,8 @@ def export_and_stage_master(spark: SparkSession, data_dir: str, output_dir: str
     outputs = Outputs(spark, output_dir)
     master.export(spread(read_table(spark, data_dir, "staged_listings")), outputs)
     return outputs.publish("staging", master.read_export(outputs))
+
+
+def _listings_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    located = geocoder_of(spark, data_dir).geocode(read_table(spark, data_dir, "raw_listings").select("lat", "lng"))
+    return located.groupBy("country").agg(*named(listing_count="count(*)"))

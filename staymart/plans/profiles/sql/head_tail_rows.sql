@@ -1,5 +1,7 @@
 SELECT table_end, (row_number() OVER (PARTITION BY table_end ORDER BY row_id))::INTEGER AS ordinal,
-    CASE WHEN typeof(COLUMNS(* EXCLUDE (table_end))) != 'DOUBLE' OR COLUMNS(* EXCLUDE (table_end))::VARCHAR NOT LIKE '%nan'
+    CASE
+        WHEN typeof(COLUMNS(* EXCLUDE (table_end))) != 'DOUBLE'
+            OR COLUMNS(* EXCLUDE (table_end))::VARCHAR NOT LIKE '%nan'
         THEN COLUMNS(* EXCLUDE (table_end))
     END
 FROM (

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from staymart.functions import named
 from staymart.functions.numbers import nan_to_null
 from staymart.functions.text import folded
-from staymart.model import COST_INDICATORS, HAPPINESS_INDICATORS
-from staymart.operators.joins import stack
+from staymart.model import COST_INDICATORS, HAPPINESS_INDICATORS, INDICATORS
+from staymart.operators.joins import Lookup, stack
+from staymart.operators.nearest_place import PlaceTree
 from staymart.operators.quantiles import describe_doubles
+from staymart.operators.ranking import over
+from staymart.plans.cleaning.listings import with_day_type
 from staymart.sources.storage import materialize
 
 
@@ -35,6 +38,51 @@ def spread_per_file(geocoded: DataFrame) -> DataFrame:
     )
 
 
+def misplaced_listings(listings: DataFrame, places: DataFrame, degrees: float) -> DataFrame:
+    """The listings over ``degrees`` from every place, which geocoding names all the same, and the likely cause."""
+    tree = PlaceTree(places)
+    spots = Lookup(places.selectExpr("place_id", "lat AS place_lat", "lng AS place_lng"))
+
+    def with_distance(points: DataFrame, name: str) -> DataFrame:
+        placed = spots.join(tree.nearest(points), ["place_id"], "inner")
+        return placed.selectExpr(*points.columns, f"hypot(lat - place_lat, lng - place_lng) AS {name}")
+
+    far = materialize(with_distance(listings.select("row_id", "lat", "lng"), "distance").where(f"distance > {degrees}"))
+    swapped = with_distance(far.selectExpr("row_id", "lng AS lat", "lat AS lng", "distance"), "if_swapped")
+    cause = f"CASE WHEN lat = 0 AND lng = 0 THEN 'zero' WHEN if_swapped <= {degrees} THEN 'swapped' ELSE 'remote' END"
+    return swapped.selectExpr("row_id", "lng AS lat", "lat AS lng", "distance", f"{cause} AS likely_cause")
+
+
+def doubtful_day_types(listings: DataFrame) -> DataFrame:
+    """The source files whose own name, read without regard to case, doesn't bear out the day type they get."""
+    name = "lower(substring_index(source_path, '/', -1))"
+    files = listings.groupBy("source_path").agg(*named(listing_count="count(*)"))
+    return (
+        with_day_type(files, "source_path")
+        .selectExpr("*", f"regexp_substr({name}, 'weekday|weekend') AS named_day_type")
+        .where("day_type IS DISTINCT FROM named_day_type")
+    )
+
+
+def indicator_changes(sound: DataFrame) -> DataFrame:
+    """Each batch whose usual value of a country's indicator differs from that of the batch before.
+
+    The usual value is the commonest non-null one, on a tie the smallest. Insert-only loads ignore all of these.
+    """
+    key = ["country", "indicator_name"]
+    editions = sound.dropna(subset="country").groupBy("country", "batch_no", *INDICATORS).agg(*named(n="count(*)"))
+    return (
+        editions.unpivot(["country", "batch_no", "n"], list(INDICATORS), "indicator_name", "value")
+        .dropna()
+        .groupBy(*key, "batch_no", "value")
+        .agg(*named(n="sum(n)"))
+        .groupBy(*key, "batch_no")
+        .agg(*named(new_value="min(struct(-n, value)).value"))
+        .selectExpr(*key, "batch_no", f"lag(new_value) {over(key, 'batch_no')} AS old_value", "new_value")
+        .where("old_value != new_value")
+    )
+
+
 def colliding_spellings(listings: DataFrame) -> DataFrame:
     """Cities written in several ways that differ only in case or trailing spaces, with the usual way."""
     spellings = listings.dropna(subset=["city", "country"]).groupBy("city", "country").agg(*named(n="count(*)"))

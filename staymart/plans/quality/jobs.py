@@ -12,6 +12,8 @@ from staymart.plans.quality import audits, checks
 from staymart.plans.rankings.extraction import page_values
 from staymart.plans.warehouse import integrity, staging
 from staymart.plans.warehouse.schema import CITY, COUNTRY, DAY_TYPE, HOST, ROOM_TYPE
+from staymart.plans.warehouse.store import Warehouse
+from staymart.sources.storage import Folder
 from staymart.sources.tables import Outputs, read_table, read_tables
 
 
@@ -62,6 +64,27 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str, output_dir: str | N
     return integrity.reconciliation(warehouse, read_table(spark, data_dir, "staged_listings"))
 
 
+def check_warehouse_integrity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count the violations of every key and not-null rule in a stored warehouse, or in a freshly loaded one."""
+    warehouse = Warehouse(Folder(spark, warehouse_dir)) if warehouse_dir else rebuilt_warehouse(spark, data_dir, None)
+    return integrity.all_checks(warehouse)
+
+
+def audit_day_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that the path rule probably tags wrongly, such as those named ``Weekdays``."""
+    return audits.doubtful_day_types(read_table(spark, data_dir, "raw_listings"))
+
+
+def audit_coordinates(spark: SparkSession, data_dir: str, degrees: float = 0.5) -> DataFrame:
+    """Find the listings far from any place, and say whether their coordinates are zero, swapped or just remote."""
+    return audits.misplaced_listings(*read_tables(spark, data_dir, "raw_listings", "places"), degrees)
+
+
+def audit_indicator_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which batch each country's indicators changed, and so where the country dimension went stale."""
+    return audits.indicator_changes(staging.sound_rows(read_table(spark, data_dir, "staged_listings")))
+
+
 def audit_geocoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per source file where its listings were placed; outliers are enclaves or bad coordinates."""
     points = read_table(spark, data_dir, "raw_listings").select("source_path", "lat", "lng")

@@ -91,7 +91,7 @@ def _table_rows(tables: DataFrame, rankings: Sequence[Ranking], indicators: Sequ
             " NULL)"
         )
 
-    number = first_number("get(cells, at)")
+    keep_last = f"(last, at) -> coalesce({first_number('get(cells, at)')}, last)"
     return (
         tables.selectExpr(
             "page_id", "table_idx", "rows", f"inline(array_compact(array({', '.join(map(reading, rankings))})))"
@@ -105,6 +105,6 @@ def _table_rows(tables: DataFrame, rankings: Sequence[Ranking], indicators: Sequ
             "table_idx",
             "row_idx",
             "IF(size(cells) > last_needed, lower(cells[country_pos]), '') AS country",
-            *[f"aggregate({name}, double(NULL), (last, at) -> coalesce({number}, last)) AS {name}" for name in indicators],
+            *[f"aggregate({name}, double(NULL), {keep_last}) AS {name}" for name in indicators],
         )
     )

@@ -17,7 +17,8 @@ from staymart.sources.storage import checkpoint
 
 def indicator_correlations(facts: Facts) -> DataFrame:
     """Per indicator, its correlation with the countries' mean prices, each country weighing the same."""
-    prices = facts.totals(["country"], **PRICE_SUMS).selectExpr("country", "double(total_price / listing_count) AS price")
+    totals = facts.totals(["country"], **PRICE_SUMS)
+    prices = totals.selectExpr("country", "double(total_price / listing_count) AS price")
     price = "IF({0} IS NULL, NULL, price)"
     varies = f"min({{0}}) < max({{0}}) AND min({price}) < max({price})"
     correlation = f"try_divide(covar_pop({{0}}, price), stddev_pop({{0}}) * stddev_pop({price}))"

@@ -1,4 +1,7 @@
-"""Jobs that report on prices. Those that write nothing answer straight from ``staged_listings``."""
+"""Jobs that report on prices.
+
+Those that write nothing answer straight from ``staged_listings``, or from the warehouse in ``warehouse_dir``.
+"""
 
 from __future__ import annotations
 
@@ -16,37 +19,38 @@ from staymart.plans.inputs import master_sources, rebuilt_warehouse, staged_fact
 from staymart.plans.reports import countries, locations, moments, prices, standard
 from staymart.plans.warehouse import integrity, loading, staging
 from staymart.plans.warehouse.store import Warehouse
+from staymart.sources.storage import Folder
 from staymart.sources.tables import Outputs, Table, read_table
 
 
-def price_by_city_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_by_city_day_type(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank city names by their average price on each day type."""
-    return standard.price_by_city_day_type(_facts(spark, data_dir))
+    return standard.price_by_city_day_type(_facts(spark, data_dir, warehouse_dir))
 
 
-def price_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_by_room_type(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank room types by their average price."""
-    return standard.price_by_room_type(_facts(spark, data_dir))
+    return standard.price_by_room_type(_facts(spark, data_dir, warehouse_dir))
 
 
-def superhost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def superhost_comparison(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show whether superhosts charge more and are rated better than other hosts."""
-    return standard.superhost_comparison(_facts(spark, data_dir))
+    return standard.superhost_comparison(_facts(spark, data_dir, warehouse_dir))
 
 
-def country_price_vs_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_price_vs_indicators(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank countries by average price, with their cost of living, happiness and GDP alongside."""
-    return standard.country_price_vs_indicators(_facts(spark, data_dir))
+    return standard.country_price_vs_indicators(_facts(spark, data_dir, warehouse_dir))
 
 
-def price_per_guest_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_per_guest_by_city(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank city names by what one guest pays on average."""
-    return standard.price_per_guest_by_city(_facts(spark, data_dir))
+    return standard.price_per_guest_by_city(_facts(spark, data_dir, warehouse_dir))
 
 
-def distance_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_price_correlation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Correlate price with distance from the centre in each city; below zero, central listings cost more."""
-    return standard.distance_price_correlation(_facts(spark, data_dir))
+    return standard.distance_price_correlation(_facts(spark, data_dir, warehouse_dir))
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,8 +89,8 @@ def files_to_price_report(
     ``listing_dir`` and ``indicator_dir`` name folders of CSV files to read in place of the archived ones.
     """
     outputs = Outputs(spark, output_dir)
-    master.build(master_sources(spark, data_dir, listing_dir, indicator_dir), outputs)
-    staged = outputs.publish("staging", staging.on_arrival(master.read_export(outputs), batch_no=1))
+    listings = master.build(master_sources(spark, data_dir, listing_dir, indicator_dir), outputs)
+    staged = outputs.publish("staging", staging.on_arrival(listings, batch_no=1))
     warehouse = Warehouse(outputs / "warehouse")
     loading.rebuild(warehouse, staged)
     report, _ = concurrently(
@@ -107,14 +111,14 @@ def city_price_moments(spark: SparkSession, data_dir: str, output_dir: str | Non
     return summary.read().drop("last_batch")
 
 
-def country_indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_indicator_correlations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show whether countries with dearer listings are also costlier, richer or happier."""
-    return countries.indicator_correlations(_facts(spark, data_dir))
+    return countries.indicator_correlations(_facts(spark, data_dir, warehouse_dir))
 
 
-def cost_adjusted_city_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_adjusted_city_prices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank cities by how cheap their listings are for their country's cost of living."""
-    return countries.cost_adjusted_prices(_facts(spark, data_dir))
+    return countries.cost_adjusted_prices(_facts(spark, data_dir, warehouse_dir))
 
 
 def weekend_premium_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,5 +176,7 @@ def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.estimated_locations(staged_facts(spark, data_dir))
 
 
-def _facts(spark: SparkSession, data_dir: str) -> standard.StagedFacts:
+def _facts(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> standard.Facts:
+    if warehouse_dir:
+        return Warehouse(Folder(spark, warehouse_dir))
     return standard.StagedFacts(read_table(spark, data_dir, "staged_listings"))

@@ -1,5 +1,5 @@
 WITH countries AS (
-    SELECT COLUMNS(* EXCLUDE (country, indicator_sets))::DOUBLE
+    SELECT COLUMNS(* EXCLUDE (country, first_batch, indicator_sets))::DOUBLE
     FROM {{staged_countries}}
     JOIN (SELECT country, avg(price) AS price FROM {{facts}} GROUP BY country) USING (country)
     UNION ALL BY NAME

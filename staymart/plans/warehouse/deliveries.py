@@ -1,17 +1,17 @@
 """Staged rows, checked and counted, ready to be loaded.
 
-The source is read exactly once, into a scratch copy that is split by delivery and verdict. Every step of a
-load then reads only the rows and columns it needs, and all steps see the same rows even if the source
-changes or is costly to recompute.
+The source is read exactly once, into a scratch copy. Every step of a load then reads only the columns it
+needs, and all steps see the same rows even if the source changes or is costly to recompute.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions import named
@@ -21,6 +21,18 @@ from staymart.plans.warehouse import staging
 from staymart.plans.warehouse.schema import FACT_KEY
 from staymart.sources.storage import scratch_root
 
+BATCHES = "batch"
+
+# What is counted for each delivery.
+_COUNTS = {
+    "staged": "true",
+    "loadable": "verdict = 'loadable'",
+    "unlabelled": "verdict = 'unlabelled'",
+    "unsound": "verdict = 'unsound'",
+    "incomplete": "incomplete",
+    "overflowing": "overflowing",
+}
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -28,22 +40,17 @@ class Deliveries:
 
     series: str
     rows: DataFrame
-    tallies: Sequence[Row]
+    counts: Mapping[int, Counter[str]]
+    loadable_runs: Sequence[Run]
 
     @property
     def numbers(self) -> list[int]:
-        return sorted({tally.delivery for tally in self.tallies})
-
-    def name(self, number: int) -> str:
-        return f"{self.series}-{number}"
+        return sorted(self.counts)
 
     def only(self, numbers: Collection[int]) -> Deliveries:
-        tallies = [tally for tally in self.tallies if tally.delivery in numbers]
-        return Deliveries(self.series, self.rows.where(F.col("delivery").isin(list(numbers))), tallies)
-
-    def count(self, number: int, verdict: str | None = None, of: str = "length") -> int:
-        """A delivery's rows with a verdict, or all; ``of`` narrows them to the incomplete or overflowing ones."""
-        return sum(tally[of] for tally in self.tallies if tally.delivery == number and verdict in (None, tally.verdict))
+        counts = {number: self.counts[number] for number in numbers}
+        runs = [run for run in self.loadable_runs if run.section in counts]
+        return Deliveries(self.series, self.rows.where(F.col("delivery").isin(list(counts))), counts, runs)
 
     @property
     def sound(self) -> DataFrame:
@@ -52,52 +59,50 @@ class Deliveries:
     @property
     def rejected(self) -> DataFrame:
         """The rows that give no fact, as they were staged, with their reasons."""
-        return staging.with_reasons(self.rows.where("verdict != 'loadable'").select("delivery", "as_staged.*"))
+        rejected = self.rows.where("verdict != 'loadable'").select("delivery", "as_staged.*")
+        # Left where they are, they would become one tiny file per task.
+        return staging.with_reasons(rejected.hint("rebalance", "delivery"))
 
     def numbered_facts(self, first_key: int) -> DataFrame:
         """The loadable rows with consecutive fact keys, delivery after delivery."""
-        runs = [
-            Run(tally.delivery, tally.task, tally.first_slot, tally.length)
-            for tally in self.tallies
-            if tally.verdict == "loadable"
-        ]
-        return close_gaps(self.rows.where("verdict = 'loadable'"), runs, FACT_KEY, first_key, section="delivery")
+        loadable = self.rows.where(_COUNTS["loadable"])
+        return close_gaps(loadable, self.loadable_runs, FACT_KEY, first_key, section="delivery")
 
 
 @contextmanager
-def checked(staged: DataFrame, series: str = "batch", number: int | None = None) -> Iterator[Deliveries]:
+def checked(staged: DataFrame, series: str = BATCHES, number: int | None = None) -> Iterator[Deliveries]:
     """One delivery per ``batch_no``, or all rows as the delivery ``number``; usable until the block ends."""
-    split = ["delivery", "verdict"]
-    judged = staged.select(
-        *STAGED_COLUMNS,
-        *named(
-            delivery=f"bigint({'batch_no' if number is None else number})",
-            verdict=staging.VERDICT,
-            incomplete=staging.INCOMPLETE,
-            overflowing=staging.OVERFLOWING,
-        ),
-    )
-    # The sort that the partitioned write needs anyway also gives each part of a task consecutive slots.
-    copy = with_slots(judged.sortWithinPartitions(*split)).selectExpr(
+    with scratch_root(staged.sparkSession).temporary("deliveries") as folder:
+        rows = folder.store(_judged(staged, "batch_no" if number is None else str(number)))
+        tallies = rows.groupBy("delivery", *named(task=TASK)).agg(
+            *named(first_slot=f"min(IF({_COUNTS['loadable']}, {SLOT}, NULL))"),
+            *named(**{name: f"count_if({condition})" for name, condition in _COUNTS.items()}),
+        )
+        counts, runs = defaultdict(Counter), []
+        # One tally per delivery in each file written, so about as many as Spark's own file list has entries.
+        for tally in tallies.collect():
+            counts[tally.delivery].update({name: tally[name] for name in _COUNTS})
+            if tally.loadable:
+                runs.append(Run(tally.delivery, tally.task, tally.first_slot, tally.loadable))
+        yield Deliveries(series, rows, dict(counts), runs)
+
+
+def _judged(staged: DataFrame, delivery: str) -> DataFrame:
+    """All rows in warehouse form with their verdict; the rejected ones also as they were staged."""
+    flags = named(delivery=f"bigint({delivery})", incomplete=staging.INCOMPLETE, overflowing=staging.OVERFLOWING)
+    verdict = f"IF(incomplete OR overflowing, 'unsound', IF({staging.UNLABELLED}, 'unlabelled', 'loadable'))"
+    judged = staged.select(*STAGED_COLUMNS, *flags).withColumn("verdict", F.expr(verdict))
+    # Sorted like this, each delivery's loadable rows get consecutive slots within a task.
+    in_runs = judged.sortWithinPartitions(F.expr("IF(verdict = 'loadable', delivery, NULL)"))
+    return with_slots(in_runs).selectExpr(
         SLOT,
+        "delivery",
+        "verdict",
+        "incomplete",
+        "overflowing",
         "stage_id",
         "batch_no",
         *staging.conformed(quickly=staging.LONG_MEASURES),
         *INDICATORS,
-        "incomplete",
-        "overflowing",
         f"IF(verdict = 'loadable', NULL, struct({', '.join(STAGED_COLUMNS)})) AS as_staged",
-        *split,
     )
-    with scratch_root(staged.sparkSession).temporary("deliveries") as folder:
-        rows = folder.store(copy, partition_by=split)
-        per_task = rows.groupBy(*split, *named(task=TASK)).agg(
-            *named(
-                first_slot=f"min({SLOT})",
-                length="count(*)",
-                incomplete="count_if(incomplete)",
-                overflowing="count_if(overflowing)",
-            )
-        )
-        # At most one tally per file written, like the file list that Spark itself keeps.
-        yield Deliveries(series, rows, per_task.collect())

@@ -48,7 +48,8 @@ def reconciliation(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """One row: staged rows, stored facts, and the quarantined rows by the first reason that applies."""
     first_gap = " ".join(f"WHEN {label} IS NULL THEN 'no_{label}'" for label in REQUIRED_LABELS)
     reasons = ["unsound", *[f"no_{label}" for label in REQUIRED_LABELS]]
-    rejected = warehouse.quarantine.read().select(*named(reason=f"IF(verdict = 'unsound', verdict, CASE {first_gap} END)"))
+    first_reason = f"CASE WHEN verdict = 'unsound' THEN verdict {first_gap} END"
+    rejected = warehouse.quarantine.read().select(*named(reason=first_reason))
     return side_by_side(
         staged.selectExpr("count(*) AS silver_row_count"),
         warehouse.read(FACTS).selectExpr("count(*) AS gold_row_count"),

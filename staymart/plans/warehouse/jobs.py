@@ -1,12 +1,14 @@
 """Jobs that create and load the star schema from ``staged_listings``.
 
-Each starts a warehouse in the folder ``warehouse`` of its output, either empty or with the dimensions that an
-earlier system left in ``stored_countries`` and ``stored_cities``.
+The warehouse lies in the folder ``warehouse`` of a job's output. ``load_new_batches`` continues the one it finds
+there. The others start anew, either empty or with the dimensions that an earlier system left in
+``stored_countries`` and ``stored_cities``.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from staymart.plans.inputs import rebuilt_warehouse, seeded_warehouse
 from staymart.plans.warehouse import dimensions, integrity, layout, loading, staging
 from staymart.plans.warehouse.deliveries import checked
 from staymart.plans.warehouse.schema import CITY, COUNTRY, DAY_TYPE, HOST, LABELS, ROOM_TYPE, TABLES, Dimension
-from staymart.plans.warehouse.store import Warehouse
+from staymart.plans.warehouse.store import Receipt, Warehouse
 from staymart.sources.tables import Outputs, from_records, read_table
 
 _TOTAL_PRICE = "CAST(coalesce(total_price, 0) AS decimal(20,2)) AS total_price"
@@ -123,16 +125,19 @@ def build_warehouse(
 def append_warehouse_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the batches one after another, and return what each of them added."""
     warehouse = seeded_warehouse(spark, data_dir, output_dir)
-    with checked(_staged(spark, data_dir)) as batches:
-        receipts = loading.load(warehouse, batches)
-    records = [
-        asdict(receipt)
-        | {"batch_no": receipt.number, "quarantined_rows": receipt.unsound_rows}
-        | {column: receipt.new_members[dimension.name] for column, dimension in _NEW_MEMBERS.items()}
-        for receipt in receipts
-    ]
-    counts = ["staged_rows", "quarantined_rows", *_NEW_MEMBERS, "facts_added", "facts_total"]
-    return from_records(spark, records, ddl({"batch_no": "int"} | dict.fromkeys(counts, "bigint")))
+    return _load_log(spark, loading.load_new_batches(warehouse, _staged(spark, data_dir)))
+
+
+def load_new_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """The routine load: keep the warehouse in ``output_dir`` and add the batches it doesn't have yet."""
+    warehouse = Warehouse(Outputs(spark, output_dir) / "warehouse", namespace)
+    if warehouse.exists():
+        warehouse.register()
+    else:
+        warehouse.create()
+    return _load_log(spark, loading.load_new_batches(warehouse, _staged(spark, data_dir)))
 
 
 def load_batches_all_or_nothing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -172,11 +177,10 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str |
 
         # Each new Warehouse knows only what is stored: the first finishes the load, the second skips it all.
         for warehouse in (Warehouse(folder), Warehouse(folder)):
-            receipts = loading.load(warehouse, batches)
+            loading.load(warehouse, batches)
 
-    numbers = from_records(spark, [asdict(receipt) for receipt in receipts], "delivery string, number int")
     totals = warehouse.totals(["delivery", "country"], listing_count="1", total_price="price")
-    return totals.join(numbers, "delivery").selectExpr("number AS batch_no", "country", "listing_count", _TOTAL_PRICE)
+    return totals.selectExpr("int(delivery) AS batch_no", "country", "listing_count", _TOTAL_PRICE)
 
 
 def clustered_fact_write(
@@ -209,6 +213,17 @@ def _load_in_batch_order(spark: SparkSession, data_dir: str, output_dir: str | N
     return stored.selectExpr(*dimension.columns, "delivery AS first_batch")
 
 
+def _load_log(spark: SparkSession, receipts: Sequence[Receipt]) -> DataFrame:
+    records = [
+        asdict(receipt)
+        | {"batch_no": receipt.number, "quarantined_rows": receipt.unsound_rows}
+        | {column: receipt.new_members[dimension.name] for column, dimension in _NEW_MEMBERS.items()}
+        for receipt in receipts
+    ]
+    counts = ["staged_rows", "quarantined_rows", *_NEW_MEMBERS, "facts_added", "facts_total"]
+    return from_records(spark, records, ddl({"batch_no": "int"} | dict.fromkeys(counts, "bigint")))
+
+
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staged_listings")
 

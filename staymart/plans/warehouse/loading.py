@@ -14,16 +14,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staymart.functions import named
 from staymart.model import INDICATORS
 from staymart.operators.constraints import ConstraintViolation
 from staymart.operators.parallel import concurrently
-from staymart.plans.warehouse.deliveries import Deliveries, checked
+from staymart.plans.warehouse.deliveries import BATCHES, Deliveries, checked
 from staymart.plans.warehouse.dimensions import Merge
 from staymart.plans.warehouse.layout import CLUSTER_ORDER
 from staymart.plans.warehouse.schema import DIMENSIONS, FACT_COLUMNS, FACT_DIMENSIONS, FACTS
-from staymart.plans.warehouse.store import Receipt, Warehouse
+from staymart.plans.warehouse.store import Receipt, Warehouse, part_name
 from staymart.sources.storage import Folder, checkpoint
 from staymart.sources.tables import Draft
 
@@ -53,20 +54,20 @@ class Load:
 
     def commit_members(self, number: int) -> None:
         """The first half of a commit: the delivery's quarantined rows and new members."""
-        self._rejected.commit(number, self._deliveries.name(number))
+        self._rejected.commit(number, part_name(self._deliveries.series, number))
         self.merge.commit(number)
 
     def commit_facts(self, number: int) -> None:
         """The second half: its facts and its receipt, provided that every loadable row became a fact."""
-        deliveries, written = self._deliveries, self._written.get(number, 0)
-        if written != (loadable := deliveries.count(number, "loadable")):
-            raise ConstraintViolation(f"{deliveries.name(number)} gave {written} facts for {loadable} loadable rows")
+        counts, written = self._deliveries.counts[number], self._written.get(number, 0)
+        if written != counts["loadable"]:
+            raise ConstraintViolation(f"delivery {number} gave {written} facts for {counts['loadable']} loadable rows")
         receipt = Receipt(
-            delivery=deliveries.name(number),
+            series=self._deliveries.series,
             number=number,
-            staged_rows=deliveries.count(number),
-            unsound_rows=deliveries.count(number, "unsound"),
-            unlabelled_rows=deliveries.count(number, "unlabelled"),
+            staged_rows=counts["staged"],
+            unsound_rows=counts["unsound"],
+            unlabelled_rows=counts["unlabelled"],
             new_members={dimension.name: self.merge.added(dimension, number) for dimension in DIMENSIONS},
             facts_added=written,
             facts_total=self._warehouse.last_fact_key + written,
@@ -85,17 +86,25 @@ def prepared(warehouse: Warehouse, deliveries: Deliveries) -> Iterator[Load]:
 
 def load(warehouse: Warehouse, deliveries: Deliveries) -> list[Receipt]:
     """Load the deliveries that aren't loaded yet, and return the receipts of all."""
-    if pending := [number for number in deliveries.numbers if deliveries.name(number) not in warehouse.receipts]:
+    if pending := sorted(set(deliveries.numbers) - set(warehouse.loaded(deliveries.series))):
         with prepared(warehouse, deliveries.only(pending)) as ready:
             for number in pending:
                 ready.commit(number)
-    return [warehouse.receipts[deliveries.name(number)] for number in deliveries.numbers]
+    receipts = warehouse.loaded(deliveries.series)
+    return [receipts[number] for number in deliveries.numbers]
+
+
+def load_new_batches(warehouse: Warehouse, staged: DataFrame) -> list[Receipt]:
+    """Load the batches that aren't loaded yet, skipping the others already in the scan; return their receipts."""
+    with checked(staged.where(~F.col("batch_no").isin(list(warehouse.loaded(BATCHES))))) as batches:
+        return load(warehouse, batches)
 
 
 def rebuild(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Replace the warehouse's content with one load of all staged rows; return the conflicting countries."""
     with checked(staged, "rebuild", 1) as deliveries, prepared(warehouse.create(), deliveries) as ready:
-        ready.commit(1)
+        for number in deliveries.numbers:
+            ready.commit(number)
     return ready.merge.conflicting_countries
 
 
@@ -126,10 +135,11 @@ def objections(warehouse: Warehouse, deliveries: Deliveries) -> dict[int, Object
     found: dict[int, Objections] = {}
     for number in deliveries.numbers:
         accepted = ", ".join(str(earlier) for earlier in found if not found[earlier])
-        conflicting = unseen.where(f"array_contains(torn_in, {number}) AND NOT arrays_overlap(named_in, array({accepted}))")
+        still_unseen = unseen.where(f"NOT arrays_overlap(named_in, array({accepted}))")
+        conflicting = still_unseen.where(f"array_contains(torn_in, {number})")
         found[number] = Objections(
-            null_rows=deliveries.count(number, of="incomplete"),
-            overflow_rows=deliveries.count(number, of="overflowing"),
+            null_rows=deliveries.counts[number]["incomplete"],
+            overflow_rows=deliveries.counts[number]["overflowing"],
             conflicting_countries=conflicting.count() if number in doubtful else 0,
         )
     return found

@@ -1,4 +1,4 @@
--- Sound rows in their warehouse types. Going through text rounds a double's shortest decimal form.
+-- Sound rows in their warehouse types. Going through text gives a double's shortest decimal form.
 SELECT stage_id, batch_no, scraped_at, loadable,
     country, city, room_type, room_shared, room_private, host_is_superhost,
     coalesce(multi = 1, false) AS is_multi_listing,

@@ -33,7 +33,6 @@ UNLABELLED = "(" + " OR ".join(f"{name} IS NULL" for name in REQUIRED_LABELS) +
 
 SOUND = f"NOT ({INCOMPLETE} OR {OVERFLOWING})"
 LOADABLE = f"NOT ({UNLABELLED} OR {INCOMPLETE} OR {OVERFLOWING})"
-VERDICT = f"CASE WHEN NOT {SOUND} THEN 'unsound' WHEN {UNLABELLED} THEN 'unlabelled' ELSE 'loadable' END"
 
 _HOST_FLAGS = {"is_multi_listing": "multi <=> 1", "is_business_listing": "biz <=> 1"}
 

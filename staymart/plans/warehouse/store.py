@@ -13,7 +13,16 @@ from staymart.functions import literal, named
 from staymart.model import STAGED_COLUMNS, ddl
 from staymart.operators.joins import Lookup
 from staymart.operators.parallel import concurrently
-from staymart.plans.warehouse.schema import COUNTRY, FACT_DIMENSIONS, FACT_KEY, FACTS, LABELS, MEASURES, TABLES, Dimension
+from staymart.plans.warehouse.schema import (
+    COUNTRY,
+    FACT_DIMENSIONS,
+    FACT_KEY,
+    FACTS,
+    LABELS,
+    MEASURES,
+    TABLES,
+    Dimension,
+)
 from staymart.sources.storage import Folder
 from staymart.sources.tables import Draft, Table
 
@@ -25,7 +34,7 @@ _QUARANTINE_COLUMNS = STAGED_COLUMNS | {"verdict": "string", "null_columns": "st
 class Receipt:
     """The record of a finished load. It is stored with the load's facts and appears together with them."""
 
-    delivery: str
+    series: str
     number: int
     staged_rows: int
     unsound_rows: int
@@ -35,6 +44,11 @@ class Receipt:
     facts_total: int
 
 
+def part_name(series: str, number: int) -> str:
+    """The folder that holds a delivery's rows within a table."""
+    return f"{series}_{number}"
+
+
 class Warehouse:
     """Six Parquet tables and a quarantine. With a ``namespace``, the six are also offered to SQL users."""
 
@@ -44,7 +58,7 @@ class Warehouse:
         self.namespace = namespace
         self.tables = {name: Table(folder / name, ddl(columns)) for name, columns in TABLES.items()}
         self.quarantine = Table(folder / "quarantine", ddl(_QUARANTINE_COLUMNS))
-        self._receipts: dict[str, Receipt] | None = None
+        self._receipts: list[Receipt] | None = None
 
     def create(self, members: Mapping[Dimension, DataFrame] | None = None) -> Warehouse:
         """Replace all tables with empty ones, or with the given ``members``. Facts go first, so none dangles."""
@@ -107,36 +121,43 @@ class Warehouse:
         return rows.select(FACT_KEY, *LABELS, *MEASURES)
 
     def totals(self, by: Sequence[str], **sums: str) -> DataFrame:
-        """Sum expressions over the facts, grouped by labels or by the ``delivery`` that brought them.
+        """Sum expressions over the facts, grouped by labels or by the number of the ``delivery`` that brought them.
 
         Facts are summed by their keys first, so only those sums meet the dimensions, and a hot member is a
         single row of the join.
         """
         dimensions = [dimension for dimension in FACT_DIMENSIONS if set(dimension.labels) & set(by)]
-        delivery = named(delivery="split_part(_metadata.file_path, '/', -2)") if "delivery" in by else []
+        file = named(file="_metadata.file_path") if "delivery" in by else []
         summed = (
             self.read(FACTS)
-            .groupBy(*delivery, *[dimension.key for dimension in dimensions])
+            .groupBy(*file, *[dimension.key for dimension in dimensions])
             .agg(*named(**{name: f"sum({value})" for name, value in sums.items()}))
         )
+        if file:
+            summed = summed.selectExpr("*", "bigint(split_part(split_part(file, '/', -2), '_', -1)) AS delivery")
         for dimension in dimensions:
             summed = summed.join(self.members(dimension).select(dimension.key, *dimension.labels), dimension.key)
         return summed.groupBy(*by).agg(*named(**{name: f"sum({name})" for name in sums}))
 
     @property
-    def receipts(self) -> dict[str, Receipt]:
-        """The finished loads by delivery name, read from storage on first use."""
+    def receipts(self) -> list[Receipt]:
+        """The finished loads, read from storage on first use."""
         if self._receipts is None:
             facts = self.tables[FACTS].location
             parts = [name for name in facts.names() if not name.startswith(("_", "."))]
-            self._receipts = {name: Receipt(**json.loads((facts / name).read_note(_RECEIPT))) for name in parts}
+            self._receipts = [Receipt(**json.loads(facts.read_note(f"{part}/{_RECEIPT}"))) for part in parts]
         return self._receipts
 
+    def loaded(self, series: str) -> dict[int, Receipt]:
+        """The receipts of one series of deliveries, by number."""
+        return {receipt.number: receipt for receipt in self.receipts if receipt.series == series}
+
     @property
     def last_fact_key(self) -> int:
-        return max((receipt.facts_total for receipt in self.receipts.values()), default=0)
+        return max((receipt.facts_total for receipt in self.receipts), default=0)
 
     def commit_facts(self, draft: Draft, receipt: Receipt) -> None:
         """Add a delivery's drafted facts and its receipt in one step."""
-        draft.commit(receipt.number, receipt.delivery, {_RECEIPT: json.dumps(asdict(receipt))})
-        self.receipts[receipt.delivery] = receipt
+        receipts = self.receipts
+        draft.commit(receipt.number, part_name(receipt.series, receipt.number), {_RECEIPT: json.dumps(asdict(receipt))})
+        receipts.append(receipt)

@@ -8,6 +8,7 @@ Our own exports have one known header and go through Spark's reader and writer.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader
@@ -21,6 +22,7 @@ from staymart.sources.storage import Folder
 from staymart.sources.tables import committing, current_version, next_version
 
 PIECE_BYTES = 16 * 2**20
+MOST_INFERRED_COLUMNS = 1000
 
 # Field texts that stand for a missing value when types are inferred.
 MISSING_MARKERS = ("", "NA", "NaN", "n/a")
@@ -68,18 +70,16 @@ def typed_records(files: DataFrame, columns: Mapping[str, str], headers: Mapping
     record has more fields than the header; then it is the record's text.
     """
     positions = {
-        f"{name}_at": f"int(array_position(header, {literal(headers.get(name, name))})) - 1" for name in columns
+        f"position_{at}": f"int(array_position(header, {literal(headers.get(name, name))})) - 1"
+        for at, name in enumerate(columns)
     }
+    values = [f"{read_as(f'get(fields, {at})', columns[name])} AS `{name}`" for name, at in zip(columns, positions)]
     return (
         _headed(files)
         .select("file_path", "records", *named(width="size(header)", **positions))
         .selectExpr("file_path", "width", *positions, "explode(slice(records, 2, size(records))) AS record")
         .selectExpr("*", f"{_fields('record')} AS fields")
-        .selectExpr(
-            "file_path",
-            *[f"{read_as(f'get(fields, {name}_at)', kind)} AS {name}" for name, kind in columns.items()],
-            "IF(size(fields) > width, record, NULL) AS overlong_record",
-        )
+        .selectExpr("file_path", *values, "IF(size(fields) > width, record, NULL) AS overlong_record")
     )
 
 
@@ -117,6 +117,27 @@ def infer_schemas(files: DataFrame) -> DataFrame:
     )
 
 
+def inferred_records(files: DataFrame) -> DataFrame:
+    """The well-formed records with every column that any file has, typed to suit its values in all files."""
+    summary = named(kinds="collect_set(inferred_type)", at="avg(ordinal)")
+    per_header = infer_schemas(files).groupBy("header_name").agg(*summary)
+    found = per_header.orderBy("at", "header_name").take(MOST_INFERRED_COLUMNS + 1)
+    if len(found) > MOST_INFERRED_COLUMNS:
+        raise ValueError(f"over {MOST_INFERRED_COLUMNS} different headers; some files probably have none")
+    columns, headers = {}, {}
+    for header, kinds, _ in found:
+        name = column_name(header)
+        while name in (*columns, "file_path", "overlong_record"):
+            name += "_"
+        columns[name], headers[name] = _common_type(set(kinds) - {"empty"}), header
+    return typed_records(files, columns, headers).where("overlong_record IS NULL").drop("overlong_record")
+
+
+def column_name(header: str) -> str:
+    """A header in lower case with underscores: "Rent Index" gives rent_index and "realSum" real_sum."""
+    return re.sub(r"\W+|(?<=[a-z])(?=[A-Z])", "_", header).strip("_").lower() or "unnamed"
+
+
 def export_csv(rows: DataFrame, folder: Folder, headers: Mapping[str, str]) -> None:
     """Replace the export kept in ``folder``: headed files, doubled quotes, null as an empty field."""
     with committing(next_version(folder)) as draft:
@@ -144,6 +165,12 @@ def _scan(reader: DataFrameReader | DataStreamReader, folder: Folder, piece_byte
     )
 
 
+def _common_type(kinds: set[str]) -> str:
+    if kinds == {"bigint", "double"}:
+        return "double"
+    return kinds.pop() if len(kinds) == 1 else "string"
+
+
 def _headed(files: DataFrame) -> DataFrame:
     """Each file as its non-blank ``records`` and the ``header`` fields of the first of them."""
     text = "IF(startswith(csv_text, '\\uFEFF'), substring(csv_text, 2), csv_text)"

@@ -154,7 +154,7 @@ def _decode(text: str) -> str:
         return html.unescape(text)
     except ValueError:
         # Python refuses to convert a character number with thousands of digits.
-        return html.unescape(re.sub(r"&#[0-9]{100,};?", "�", text))
+        return html.unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text))
 
 
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from staymart.functions import named
+from staymart.operators.copies import drop_copies
 from staymart.operators.joins import Lookup
 from staymart.operators.parallel import concurrently
 from staymart.plans.cleaning.geocoding import Geocoder, enrich
@@ -69,7 +70,7 @@ def load_warehouse(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def drop_resent(staged: DataFrame, passed: Table) -> DataStreamWriter:
     """Append each ``stage_id`` once. Start it under :data:`LARGE_STATE_SETTINGS`."""
-    first_copies = staged.dropDuplicates(["stage_id"])
+    first_copies = drop_copies(staged, "stage_id")
     return first_copies.writeStream.format("parquet").option("path", passed.location.path)
 
 

@@ -24,7 +24,8 @@ def stream_listing_files(spark: SparkSession, data_dir: str, output_dir: str | N
     outputs = Outputs(spark, output_dir)
     stacked = _empty(outputs, "stacked_listings", {"file_path": "string", **LISTING_COLUMNS, "day_type": "string"})
     quarantine = _empty(outputs, "overlong_records", {"file_path": "string", "overlong_record": "string"})
-    replay_files(read_table(spark, data_dir, "listing_files"), lambda files: flows.stack_files(files, stacked, quarantine))
+    archive = read_table(spark, data_dir, "listing_files")
+    replay_files(archive, lambda files: flows.stack_files(files, stacked, quarantine))
     per_file = stacked.read().groupBy("file_path", "day_type")
     return per_file.agg(*named(listing_count="count(*)", priced_count="count(real_sum)", max_price="max(real_sum)"))
 

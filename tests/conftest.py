@@ -53,7 +53,7 @@ def empty(spark, data_root, tmp_path_factory) -> Dataset:
     return Dataset(spark, made_up.write_tables(folder, made_up.empty_tables(), like=data_root / "sf0.001"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def dataset(request) -> Dataset:
     return request.getfixturevalue(request.param)
 

@@ -17,7 +17,7 @@ from staymart.model import COST_INDICATORS, INDICATORS, LISTING_COLUMNS, MASTER_
 
 def csv_records(text: str) -> tuple[list[str], list[list[str]]]:
     """A file's header and its records that aren't longer than the header."""
-    records = [record for record in csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")) if record]
+    records = [record for record in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if record]
     header = records[0] if records else []
     return header, [record for record in records[1:] if len(record) <= len(header)]
 

@@ -18,7 +18,7 @@ class Dataset:
         self.folder = folder
         self.database = duckdb.connect()
         for path in folder.glob("*.parquet"):
-            self.database.register(path.stem, pq.read_table(path))
+            self.database.execute(f"CREATE TABLE {path.stem} AS FROM read_parquet(?)", [str(path)])
 
     def run(self, job: Callable[..., DataFrame], *args: object, **options: object) -> DataFrame:
         return job(self.spark, str(self.folder), *args, **options)
@@ -28,4 +28,4 @@ class Dataset:
 
     def defined(self, name: str) -> duckdb.DuckDBPyRelation:
         """The result of one of the library's SQL definitions."""
-        return self.database.sql(definitions.statement(name))
+        return self.database.cursor().sql(definitions.statement(name))

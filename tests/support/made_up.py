@@ -20,7 +20,7 @@ COUNTRIES = {"VE": "Veldrovia", "ES": "Éskundia", "TO": "Tol d'Urrask", "EN": "
 CITIES = [
     ("Orrowmere", "VE", 33.2, -154.7),
     ("Orrowmere", "ES", -0.004, 0.003),
-    ("Port, \"Old\" Town", "TO", 2.558, 40.958),
+    ('Port, "Old" Town', "TO", 2.558, 40.958),
     ("Citadel", "EN", 33.24, -154.76),
     ("Звельдорн", "NO", -51.0, 179.99),
 ]
@@ -39,7 +39,7 @@ ODD_VALUES = {
 }
 ODD_STAGED_VALUES = {
     "day_type": ["Weekend", "holiday", "", "public holiday"],
-    "city": ["", "orrowmere", "Orrowmere  ", " Orrowmere", "Éze", "Éze", "ÉZE", "#1\\", "c" * 101],
+    "city": ["", "orrowmere", "Orrowmere  ", " Orrowmere", "E\u0301ze", "Éze", "ÉZE", "#1\\", "c" * 101],
     "country": ["", "veldrovia", "Veldrovia ", "Ｚ", "😀"],
     "attr_index": [math.inf, -math.inf],
     "gdp_per_capita": [41250.0, 1.0005, math.nan],
@@ -83,12 +83,14 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """All twelve input tables."""
     rng = random.Random(seed)
     ranked = ["Veldrovia", "Éskundia", "Éskundia", "Tol d'Urrask", "veldrovia", None]
+    values = [1.5, 6.25, 60.5, None, math.nan]
     cost, happiness = (
-        [{"country": name} | {key: rng.choice([1.5, 6.25, 60.5, None, math.nan]) for key in INDICATORS} for name in names]
+        [{"country": name} | {key: rng.choice(values) for key in INDICATORS} for name in names]
         for names in ([*ranked, "Nowhere"], ranked)
     )
     places = [(name, cc, lat + rng.gauss(0, 0.02), lng) for name, cc, lat, lng in CITIES * 3]
-    places += [("Twin", "ve", 0.0, 0.0), ("Twin", "VE", 0.0, -0.0), (None, None, -60.0, 30.0), ("Lost", "VE", None, 1.0)]
+    places += [("Twin", "ve", 0.0, 0.0), ("Twin", "VE", 0.0, -0.0)]
+    places += [(None, None, -60.0, 30.0), ("Lost", "VE", None, 1.0)]
     return {
         "staged_listings": _staged(rng),
         "raw_listings": _raw(rng),
@@ -126,7 +128,8 @@ def _spoil(rng: random.Random, row: dict, odd: dict[str, list], columns: list[st
 
 def _home(rng: random.Random) -> dict:
     city, code, lat, lng = rng.choice(CITIES[:1] * 3 + CITIES)
-    measures = {name: round(rng.uniform(0, 9), rng.choice([0, 5])) for name, k in LISTING_COLUMNS.items() if k == "double"}
+    doubles = [name for name, kind in LISTING_COLUMNS.items() if kind == "double"]
+    measures = {name: round(rng.uniform(0, 9), rng.choice([0, 5])) for name in doubles}
     return listing(**measures) | {
         "real_sum": rng.choice([100.0, rng.lognormvariate(5, 0.6)]),
         "room_type": rng.choice(["Entire home", "Shared room"]),
@@ -175,7 +178,7 @@ def _csv(records: list[list], line_end: str = "\n", quoting: int = csv.QUOTE_MIN
 
 
 def _files(rng: random.Random) -> list[dict]:
-    texts = {"empty.csv": "", "blank.csv": "﻿\r\n\n", "header_only.csv": ",realSum"}
+    texts = {"empty.csv": "", "blank.csv": "\ufeff\r\n\n", "header_only.csv": ",realSum"}
     for path in FILE_PATHS:
         columns = ["", *rng.sample([*LISTING_COLUMNS, "city", "dist"], 20)]
         records = [[], ["realSum" if name == "real_sum" else name for name in columns]]
@@ -184,7 +187,7 @@ def _files(rng: random.Random) -> list[dict]:
             fields = [row.get(name) for name in columns]
             records.append(rng.choice([fields] * 12 + [[], fields[:7], [*fields, ""], [*fields, "a", "b"]]))
         dialect = rng.choice(["\n", "\r\n"]), rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        texts[path] = rng.choice(["", "﻿"]) + _csv(records, *dialect).removesuffix(rng.choice(["", dialect[0]]))
+        texts[path] = rng.choice(["", "\ufeff"]) + _csv(records, *dialect).removesuffix(rng.choice(["", dialect[0]]))
     return [{"file_path": path, "modified_at": START, "csv_text": text} for path, text in texts.items()]
 
 

@@ -1,7 +1,6 @@
 """From landing files to the master dataset. The files written out here are made up for the tests."""
 
 import csv
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from staymart.plans.cleaning import indicators, jobs, proxies
 from staymart.plans.profiles.jobs import infer_csv_schemas
 from staymart.plans.reports.jobs import files_to_price_report
 from staymart.sources.archive import unpack
+from staymart.sources.csv_files import inferred_records
 from staymart.sources.tables import Table, read_tables
 from tests.support import brute_force, made_up
 from tests.support.compare import assert_same_rows
@@ -28,6 +28,21 @@ def test_inferred_schemas(dataset):
     assert_same_rows(dataset.run(infer_csv_schemas), brute_force.inferred_schemas(dataset.table("listing_files")))
 
 
+def test_scan_without_a_schema_keeps_every_record(dataset):
+    scanned = dataset.run(jobs.csv_scan).collect()
+    declared = brute_force.stacked_listings(dataset.table("listing_files"))
+    assert_same_rows([(row.file_path, row.room_type) for row in scanned], [(row[0], row[2]) for row in declared])
+
+
+def test_scan_without_a_schema_widens_types_and_conforms_names(frame):
+    files = [("a", ",realSum,Rent Index,ok\n0,1,n/a,TRUE\n"), ("b", "real_sum,realSum,Rent Index,ok\n,2.5,3,4\n")]
+    scanned = inferred_records(frame(FILES, files))
+    assert scanned.schema.simpleString() == (
+        "struct<file_path:string,unnamed:bigint,real_sum:string,real_sum_:double,rent_index:bigint,ok:string>"
+    )
+    assert_same_rows(scanned, [("a", 0, None, 1.0, None, "TRUE"), ("b", None, None, 2.5, 3, "4")])
+
+
 def test_indicator_downloads(dataset):
     expected = brute_force.downloaded_indicators(dataset.table("indicator_files"))
     assert_same_rows(dataset.run(jobs.prepare_country_indicators), expected)
@@ -73,7 +88,8 @@ def test_master_dataset(dataset, folder):
 
 
 def test_export_survives_a_round_trip_and_a_rerun_replaces_it(dataset, tmp_path):
-    expected = [[None if row[name] == "" else row[name] for name in MASTER_COLUMNS] for row in dataset.table("staged_listings")]
+    staged = dataset.table("staged_listings")
+    expected = [[None if row[name] == "" else row[name] for name in MASTER_COLUMNS] for row in staged]
     for _ in range(2):
         result = dataset.run(jobs.export_and_stage_master, str(tmp_path))
     assert sorted(map(repr, map(list, result.collect()))) == sorted(map(repr, expected))
@@ -85,8 +101,9 @@ def test_export_survives_a_round_trip_and_a_rerun_replaces_it(dataset, tmp_path)
     assert_same_rows(records, [(row[1] or "", row[0] is not None) for row in expected])
 
 
-def test_files_to_price_report(spark, dataset, tmp_path: Path):
-    rows = [dict(zip(MASTER_COLUMNS, row), stage_id=at, batch_no=1) for at, row in enumerate(brute_force.master_rows(dataset.table))]
+def test_files_to_price_report(spark, dataset, tmp_path):
+    master = brute_force.master_rows(dataset.table)
+    rows = [dict(zip(MASTER_COLUMNS, row), stage_id=at, batch_no=1) for at, row in enumerate(master)]
     as_staged = Dataset(spark, made_up.write_tables(tmp_path, {"staged_listings": rows}, like=dataset.folder))
     expected = as_staged.defined("price_by_city_day_type").fetchall()
     assert list(map(tuple, dataset.run(files_to_price_report).collect())) == expected

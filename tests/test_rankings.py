@@ -27,9 +27,9 @@ BROKEN_PAGES = {
     "<table><td>1 < 2 <3 <img alt='</td>' src=\">\">&lt;b&gt;": [(0, 0, 0, "1 < 2 <3 <b>")],
     "<table><td>a<!-- <td> -->b<!-->c<!-- <td>cut": [(0, 0, 0, "abc")],
     "<table><td><SCRIPT>'<td>&amp;'</script >a<template><td>b</template>": [(0, 0, 0, "'<td>&amp;'a")],
-    "<table><td> &nbsp;a\r\nb&am<b>p;\n<td class='cut": [(0, 0, 0, "a\nb&amp;")],
+    "<table><td>\u2003&nbsp;a\r\nb&am<b>p;\n<td class='cut": [(0, 0, 0, "a\nb&amp;")],
     "<table><td/>a<track><tdx>b<a href=": [(0, 0, 0, "ab")],
-    "<table><td>&#" + "9" * 5000 + ";&#xD800;": [(0, 0, 0, "��")],
+    "<table><td>&#" + "9" * 5000 + ";&#xD800;": [(0, 0, 0, "\ufffd\ufffd")],
 }
 
 

@@ -25,7 +25,7 @@ def test_any_text_is_read_as_the_standard_library_reads_it(frame, folder, piece_
     # Deliberately garbled: stray and unclosed quotes, and quoted line breaks across the ends of pieces.
     pieces = ["x", "é", ",", ",", "\n", "\r\n", ',"x\ny\r\n,z",', '\n"""\n"\n', ',x"y,']
     bodies = ["".join(rng.choices(pieces, k=80)) + rng.choice(["", '\n"open\nend']) for _ in range(25)]
-    header = '﻿\n"a",b,"c\nc"\r\n'
+    header = '\ufeff\n"a",b,"c\nc"\r\n'
     unpack(frame(FILES, [(f"{at}.csv", header + body) for at, body in enumerate(bodies)]), folder)
 
     expected = [

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from staymart import definitions
@@ -7,8 +9,21 @@ from staymart.catalog import JOBS
 from tests.support.compare import assert_same_rows
 
 
+@pytest.fixture(scope="module")
+def answers(dataset, request):
+    """Both answers for each selected job. A small job mostly waits for Spark, so several run at a time."""
+
+    def answer(name: str) -> list[tuple[list[str], list]]:
+        result, expected = dataset.run(JOBS[name]), dataset.defined(name)
+        return [(result.columns, result.collect()), (expected.columns, expected.fetchall())]
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(answer, name) for name in dict.fromkeys(selected)}
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in definitions.names()])
-def test_job_matches_its_definition(name, dataset):
-    result, expected = dataset.run(JOBS[name]), dataset.defined(name)
-    assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
+def test_job_matches_its_definition(answers, name):
+    (columns, rows), (expected_columns, expected_rows) = answers[name].result()
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)

@@ -53,7 +53,8 @@ def test_file_stream(dataset):
 
 def test_page_stream(dataset):
     pages = sorted(dataset.table("ranking_pages"), key=lambda page: (page["fetched_at"], page["page_id"]))
-    latest = {(country, name): (value, page["page_id"]) for page, country, name, value in brute_force.page_values(pages)}
+    values = brute_force.page_values(pages)
+    latest = {(country, name): (value, page["page_id"]) for page, country, name, value in values}
     assert_same_rows(dataset.run(jobs.stream_latest_page_indicators), [key + found for key, found in latest.items()])
 
 

@@ -7,7 +7,9 @@ import pytest
 
 from staymart.model import STAGED_COLUMNS, ddl
 from staymart.operators.constraints import ConstraintViolation
+from staymart.plans.quality.jobs import check_warehouse_integrity
 from staymart.plans.reports import standard
+from staymart.plans.reports.jobs import price_by_room_type
 from staymart.plans.warehouse import dimensions, integrity, jobs, layout, loading, staging
 from staymart.plans.warehouse.deliveries import checked
 from staymart.plans.warehouse.schema import CITY, COUNTRY, DAY_TYPE, DIMENSIONS, FACTS, TABLES
@@ -15,7 +17,9 @@ from staymart.plans.warehouse.store import Receipt, Warehouse
 from staymart.sources.storage import Folder
 from staymart.sources.tables import read_table
 from staymart.streaming.replay import with_settings
+from tests.support import made_up
 from tests.support.compare import assert_same_rows, plan_of
+from tests.support.datasets import Dataset
 
 
 @pytest.fixture
@@ -88,6 +92,17 @@ def test_batches_together_load_like_batches_one_by_one(staged, folder, monkeypat
     assert_same_rows(countries, [(1, "B", Decimal("1.01")), (2, "A", Decimal("1.00"))])
 
 
+def test_the_routine_load_adds_only_new_batches(spark, awkward, tmp_path):
+    early = [row for row in awkward.table("staged_listings") if row["batch_no"] < 10]
+    yesterday = Dataset(spark, made_up.write_tables(tmp_path, {"staged_listings": early}, like=awkward.folder))
+    output, stored = str(tmp_path / "out"), str(tmp_path / "out" / "warehouse")
+    for data, new_batches in ((yesterday, [-1, 2]), (awkward, [10]), (awkward, [])):
+        assert [row.batch_no for row in data.run(jobs.load_new_batches, output).collect()] == new_batches
+    assert_same_rows(yesterday.run(price_by_room_type, stored), awkward.defined("price_by_room_type").fetchall())
+    checks = yesterday.run(check_warehouse_integrity, stored).collect()
+    assert len(checks) == 22 and not any(check.violations for check in checks)
+
+
 def test_rows_sent_under_a_new_name_add_facts_but_no_members(staged, warehouse):
     load(warehouse, staged({}, {}))
     before = content(warehouse)
