@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions import named
+from staymart.operators.joins import Lookup
 from staymart.sources.storage import materialize
 from staymart.sources.tables import from_records
 
@@ -41,9 +42,9 @@ def close_gaps(stored: DataFrame, runs: Iterable[Run], name: str, start: int, se
     for run in sorted(runs):
         shifts.append({"_section": run.section, "_task": run.task, "_shift": start - run.first_slot})
         start += run.length
-    # Three numbers per stored file: less than Spark's own list of these files.
-    per_run = F.broadcast(from_records(stored.sparkSession, shifts, "_section bigint, _task bigint, _shift bigint"))
-    shifted = stored.join(per_run, F.expr(f"_section = {section} AND _task = {TASK}"))
+    per_run = from_records(stored.sparkSession, shifts, "_section bigint, _task bigint, _shift bigint")
+    in_runs = stored.select("*", *named(_section=f"bigint({section})", _task=TASK))
+    shifted = Lookup(per_run, size=3 * 8 * len(shifts)).join(in_runs, ["_section", "_task"], "inner")
     return shifted.withColumn(name, F.expr(f"{SLOT} + _shift")).drop(SLOT, *per_run.columns)
 
 

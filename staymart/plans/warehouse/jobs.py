@@ -168,17 +168,16 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str |
     Returns the stored facts' count and total price per batch and country.
     """
     folder = Outputs(spark, output_dir) / "warehouse"
-    with checked(_staged(spark, data_dir)) as batches:
-        with loading.prepared(Warehouse(folder).create(), batches) as interrupted:
-            for number in batches.numbers:
-                interrupted.commit_members(number)
-                if number != batches.numbers[-1]:
-                    interrupted.commit_facts(number)
-
-        # Each new Warehouse knows only what is stored: the first finishes the load, the second skips it all.
-        for warehouse in (Warehouse(folder), Warehouse(folder)):
-            loading.load(warehouse, batches)
-
+    staged = _staged(spark, data_dir)
+    with checked(staged) as batches, loading.prepared(Warehouse(folder).create(), batches) as interrupted:
+        for number in batches.numbers:
+            interrupted.commit_members(number)
+            if number != batches.numbers[-1]:
+                interrupted.commit_facts(number)
+
+    # Each new Warehouse knows only what is stored: the first finishes the load, the second skips it all.
+    for warehouse in (Warehouse(folder), Warehouse(folder)):
+        loading.load_new_batches(warehouse, staged)
     totals = warehouse.totals(["delivery", "country"], listing_count="1", total_price="price")
     return totals.selectExpr("int(delivery) AS batch_no", "country", "listing_count", _TOTAL_PRICE)
 

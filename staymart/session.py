@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,7 @@ SETTINGS = {
     # Applies to measured sizes only; estimated sizes keep Spark's lower default.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a call site for every column operation triples the time it takes to build a plan.
+    # Recording a call site for every column operation makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -23,3 +24,19 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("staymart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings to the queries started inside the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

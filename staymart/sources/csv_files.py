@@ -21,7 +21,7 @@ from staymart.sources.csv_pieces import read_in_pieces
 from staymart.sources.storage import Folder
 from staymart.sources.tables import committing, current_version, next_version
 
-PIECE_BYTES = 16 * 2**20
+PIECE_BYTES = 4 * 2**20
 MOST_INFERRED_COLUMNS = 1000
 
 # Field texts that stand for a missing value when types are inferred.

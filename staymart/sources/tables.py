@@ -36,6 +36,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names])
 
 
+def watch_rows(folder: Folder, schema: str) -> DataFrame:
+    """A stream of the rows of the Parquet files that arrive at any depth of a folder."""
+    return folder.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder.pattern)
+
+
 def from_records(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
     """A few bookkeeping records as a DataFrame. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -1,8 +1,8 @@
 """Streaming queries, ready to be given a checkpoint location and a trigger.
 
-Spark may offer an increment again after a failure. Appends are named after their increment and happen once;
-upserts keep the newest row per key, so repeating one changes nothing. A target table therefore belongs to one
-checkpoint. No flow has a watermark, because no row is ever too late to count.
+Spark may offer an increment again after a failure. Appends are named after their query and increment and
+happen once; upserts keep the newest row per key, so repeating one changes nothing. No flow has a watermark,
+because no row is ever too late to count.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from staymart.plans.rankings.extraction import page_values
 from staymart.plans.reports.standard import AVG_PRICE
 from staymart.plans.warehouse import loading, staging
 from staymart.plans.warehouse.deliveries import checked
-from staymart.plans.warehouse.store import Warehouse
+from staymart.plans.warehouse.store import Warehouse, part_name
 from staymart.sources.csv_files import texts_of
 from staymart.sources.tables import Table
 
@@ -42,8 +42,8 @@ def stack_files(files: DataFrame, stacked: Table, quarantine: Table) -> DataStre
         texts = texts_of(arrived)
         concurrently(
             arrived.sparkSession,
-            lambda: stacked.append(stacked_listings(texts), _name(increment)),
-            lambda: quarantine.append(overlong_records(texts), _name(increment)),
+            lambda: stacked.append(stacked_listings(texts), part_name(_series(arrived), increment)),
+            lambda: quarantine.append(overlong_records(texts), part_name(_series(arrived), increment)),
         )
 
     return files.writeStream.foreachBatch(append)
@@ -53,7 +53,7 @@ def enrich_listings(raw: DataFrame, geocoder: Geocoder, indicators: Lookup, enri
     """Geocode and enrich arriving raw listings, and append them to ``enriched``."""
 
     def append(arrived: DataFrame, increment: int) -> None:
-        enriched.append(enrich(arrived, geocoder, indicators), _name(increment))
+        enriched.append(enrich(arrived, geocoder, indicators), part_name(_series(arrived), increment))
 
     return raw.select("row_id", "source_path", "lat", "lng").writeStream.foreachBatch(append)
 
@@ -62,7 +62,7 @@ def load_warehouse(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Load each increment of staged rows as one delivery."""
 
     def load(arrived: DataFrame, increment: int) -> None:
-        with checked(arrived, "increment", increment) as delivery:
+        with checked(arrived, _series(arrived), increment) as delivery:
             loading.load(warehouse, delivery)
 
     return staged.writeStream.foreachBatch(load)
@@ -107,5 +107,6 @@ def _average_prices(facts: DataFrame, by: Sequence[str], report: Table) -> DataS
     return averages.writeStream.outputMode("update").foreachBatch(upsert)
 
 
-def _name(increment: int) -> str:
-    return f"increment-{increment}"
+def _series(increment: DataFrame) -> str:
+    """The running query's id, which lasts as long as its checkpoint and so as long as its numbering."""
+    return f"stream-{increment.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"

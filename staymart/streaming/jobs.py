@@ -1,101 +1,108 @@
-"""Jobs that replay an input table through a streaming query, with restarts, and return what it wrote."""
+"""Jobs that bring a streaming query up to date and return what it has written.
 
-from __future__ import annotations
+With ``inbox_dir``, a job processes what has arrived there since its last run into the same ``output_dir``,
+which no other job should write to. Without it, the job starts afresh and replays its input table.
+"""
 
-from collections.abc import Mapping
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.functions import named
-from staymart.model import INDICATORS, LISTING_COLUMNS, PAGE_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS, ddl
+from staymart.model import INDICATORS, LISTING_COLUMNS, PAGE_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
 from staymart.operators.joins import Lookup
 from staymart.plans.cleaning.indicators import merge_indicators
 from staymart.plans.inputs import geocoder_of, seeded_warehouse
 from staymart.plans.warehouse.dimensions import mark_new
 from staymart.plans.warehouse.schema import CITY, FACTS
+from staymart.plans.warehouse.store import Warehouse
+from staymart.session import with_settings
 from staymart.sources.storage import checkpoint
-from staymart.sources.tables import Outputs, Table, read_table, read_tables
+from staymart.sources.tables import read_tables
 from staymart.streaming import flows
-from staymart.streaming.replay import replay_files, replay_rows, with_settings
+from staymart.streaming.feeds import StreamJob
 
 
-def stream_listing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_listing_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Ingest each listing file once as it lands; return what was stacked from each."""
-    outputs = Outputs(spark, output_dir)
-    stacked = _empty(outputs, "stacked_listings", {"file_path": "string", **LISTING_COLUMNS, "day_type": "string"})
-    quarantine = _empty(outputs, "overlong_records", {"file_path": "string", "overlong_record": "string"})
-    archive = read_table(spark, data_dir, "listing_files")
-    replay_files(archive, lambda files: flows.stack_files(files, stacked, quarantine))
+    job = StreamJob("stack_files", "listing_files", spark, data_dir, output_dir, inbox_dir)
+    stacked = job.table("stacked_listings", {"file_path": "string", **LISTING_COLUMNS, "day_type": "string"})
+    quarantine = job.table("overlong_records", {"file_path": "string", "overlong_record": "string"})
+    job.feed.files(lambda files: flows.stack_files(files, stacked, quarantine))
     per_file = stacked.read().groupBy("file_path", "day_type")
     return per_file.agg(*named(listing_count="count(*)", priced_count="count(real_sum)", max_price="max(real_sum)"))
 
 
-def stream_geocode_enrich(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_geocode_enrich(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Give raw listings their place and indicators as they arrive; return the enriched table."""
-    raw, cost, happiness = read_tables(spark, data_dir, "raw_listings", "cost_of_living", "happiness")
-    geocoder, indicators = geocoder_of(spark, data_dir), Lookup(checkpoint(merge_indicators(cost, happiness)))
+    job = StreamJob("enrich_listings", "raw_listings", spark, data_dir, output_dir, inbox_dir)
+    geocoder = geocoder_of(spark, data_dir)
+    indicators = Lookup(checkpoint(merge_indicators(*read_tables(spark, data_dir, "cost_of_living", "happiness"))))
     columns = {"row_id": "bigint", "day_type": "string", "city": "string", "country": "string"}
-    enriched = _empty(Outputs(spark, output_dir), "enriched_listings", columns | dict.fromkeys(INDICATORS, "double"))
-    replay_rows(raw, RAW_COLUMNS, lambda stream: flows.enrich_listings(stream, geocoder, indicators, enriched))
+    enriched = job.table("enriched_listings", columns | dict.fromkeys(INDICATORS, "double"))
+    job.feed.rows(RAW_COLUMNS, lambda raw: flows.enrich_listings(raw, geocoder, indicators, enriched))
     return enriched.read()
 
 
-def stream_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_warehouse_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Feed the star schema as staged rows arrive; return every city with its facts' count and total price."""
-    warehouse = seeded_warehouse(spark, data_dir, output_dir)
+    job = StreamJob("load_warehouse", "staged_listings", spark, data_dir, output_dir, inbox_dir)
+    warehouse = Warehouse(job.outputs / "warehouse")
+    if not (job.feed.continues and warehouse.exists()):
+        warehouse = seeded_warehouse(spark, data_dir, job.outputs.folder.path)
     before = warehouse.read(CITY.name)
-    replay_rows(_staged(spark, data_dir), STAGED_COLUMNS, lambda stream: flows.load_warehouse(stream, warehouse))
+    job.feed.rows(STAGED_COLUMNS, lambda staged: flows.load_warehouse(staged, warehouse))
     totals = warehouse.read(FACTS).groupBy(CITY.key).agg(*named(n="count(*)", total="sum(price)"))
-    return (
-        mark_new(warehouse, CITY, before)
-        .join(totals, CITY.key, "left")
-        .select(
-            CITY.key,
-            *CITY.labels,
-            "is_new",
-            *named(listing_count="coalesce(n, 0)", total_price="coalesce(total, 0)"),
-        )
-    )
-
-
-def stream_drop_resent_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    cities = mark_new(warehouse, CITY, before).join(totals, CITY.key, "left")
+    measures = named(listing_count="coalesce(n, 0)", total_price="coalesce(total, 0)")
+    return cities.select(CITY.key, *CITY.labels, "is_new", *measures)
+
+
+def stream_drop_resent_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Pass each staged row on once, however much later its copy arrives, so that it gives one fact."""
-    passed = _empty(Outputs(spark, output_dir), "unique_listings", STAGED_COLUMNS)
+    job = StreamJob("drop_resent", "staged_listings", spark, data_dir, output_dir, inbox_dir)
+    passed = job.table("unique_listings", STAGED_COLUMNS)
     with with_settings(spark, flows.LARGE_STATE_SETTINGS):
-        replay_rows(_staged(spark, data_dir), STAGED_COLUMNS, lambda stream: flows.drop_resent(stream, passed))
+        job.feed.rows(STAGED_COLUMNS, lambda staged: flows.drop_resent(staged, passed))
     return passed.read().select("stage_id", "batch_no", "city", "country", "day_type", "real_sum")
 
 
-def stream_price_by_city_day_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_price_by_city_day_type(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Keep the report of average prices per city and day type current as staged rows arrive."""
+    job = StreamJob("city_prices", "staged_listings", spark, data_dir, output_dir, inbox_dir)
     columns = {"city": "string", "day_type": "string", "avg_price": "decimal(10,2)", "listing_count": "bigint"}
-    report = _empty(Outputs(spark, output_dir), "price_by_city_day_type", columns)
-    replay_rows(_staged(spark, data_dir), STAGED_COLUMNS, lambda stream: flows.city_prices(stream, report))
+    report = job.table("price_by_city_day_type", columns)
+    job.feed.rows(STAGED_COLUMNS, lambda staged: flows.city_prices(staged, report))
     return report.read()
 
 
-def stream_weekly_country_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_weekly_country_prices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Keep listings and average prices per country and week current, also for rows that arrive weeks late."""
+    job = StreamJob("weekly_prices", "staged_listings", spark, data_dir, output_dir, inbox_dir)
     columns = {"week_start": "date", "country": "string", "listing_count": "bigint", "avg_price": "decimal(10,2)"}
-    report = _empty(Outputs(spark, output_dir), "weekly_country_prices", columns)
-    replay_rows(_staged(spark, data_dir), STAGED_COLUMNS, lambda stream: flows.weekly_prices(stream, report))
+    report = job.table("weekly_country_prices", columns)
+    job.feed.rows(STAGED_COLUMNS, lambda staged: flows.weekly_prices(staged, report))
     return report.read()
 
 
-def stream_latest_page_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_page_indicators(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Keep every country's freshest scraped indicators as pages arrive, in whatever order."""
+    job = StreamJob("latest_indicators", "ranking_pages", spark, data_dir, output_dir, inbox_dir)
     columns = {"country": "string", "indicator_name": "string", "latest_value": "double", "page_id": "bigint"}
-    latest = _empty(Outputs(spark, output_dir), "latest_indicators", columns | {"fetched_at": "timestamp_ntz"})
-    pages = read_table(spark, data_dir, "ranking_pages")
-    replay_rows(pages, PAGE_COLUMNS, lambda stream: flows.latest_indicators(stream, latest))
+    latest = job.table("latest_indicators", columns | {"fetched_at": "timestamp_ntz"})
+    job.feed.rows(PAGE_COLUMNS, lambda pages: flows.latest_indicators(pages, latest))
     return latest.read().select(*columns)
-
-
-def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "staged_listings")
-
-
-def _empty(outputs: Outputs, name: str, columns: Mapping[str, str]) -> Table:
-    table = Table(outputs / name, ddl(columns))
-    table.start_empty()
-    return table

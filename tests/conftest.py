@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.model import STAGED_COLUMNS, ddl
-from staymart.session import get_session
+from staymart.session import get_session, with_settings
 from staymart.sources.storage import Folder
 from staymart.sources.tables import from_records
-from staymart.streaming.replay import with_settings
 from tests.support import made_up
 from tests.support.datasets import Dataset
 
@@ -26,7 +25,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # Far from UTC, so that a result that depends on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = get_session("local[*]", settings)
+    # Each task gets a second attempt, as on a cluster.
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -14,7 +14,7 @@ from staymart.operators.joins import lookup
 from staymart.operators.nearest_place import PlaceTree
 from staymart.operators.neighbours import summarize_neighbours
 from staymart.operators.numbering import number_rows
-from staymart.streaming.replay import with_settings
+from staymart.session import with_settings
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 

@@ -9,8 +9,8 @@ from pyspark import cloudpickle
 
 from staymart.catalog import JOBS
 from staymart.operators import areas, least_squares
+from staymart.session import with_settings
 from staymart.sources import archive, csv_pieces, html_tables
-from staymart.streaming.replay import with_settings
 from tests.support.compare import plan_of
 
 # HotSpot interprets a longer method instead of compiling it, which makes a stage about ten times slower.

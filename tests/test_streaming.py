@@ -4,15 +4,12 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from staymart.model import LISTING_COLUMNS, STAGED_COLUMNS, ddl
-from staymart.plans.warehouse.schema import FACTS
+from staymart.plans.warehouse import loading
 from staymart.plans.warehouse.store import Warehouse
-from staymart.sources.csv_files import watch_files
-from staymart.sources.storage import Folder
 from staymart.sources.tables import Table
-from staymart.streaming import flows, jobs
-from staymart.streaming.replay import catch_up, watch_rows
+from staymart.streaming import jobs
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 
@@ -58,26 +55,35 @@ def test_page_stream(dataset):
     assert_same_rows(dataset.run(jobs.stream_latest_page_indicators), [key + found for key, found in latest.items()])
 
 
-def test_a_file_counts_once_however_old_it_looks(spark, folder, tmp_path):
+def test_a_file_counts_once_however_old_it_looks(empty, folder, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    stacked = Table(folder / "stacked", ddl({"file_path": "string", **LISTING_COLUMNS}))
-    quarantine = Table(folder / "quarantine")
-    stacked.start_empty()
-    quarantine.start_empty()
     for name, modified in (("new.csv", 1_700_000_000), ("old.csv", 1_000_000_000)):
         (inbox / name).write_text("realSum\n5\n6,7\n")
         os.utime(inbox / name, (modified, modified))
-        catch_up(flows.stack_files(watch_files(Folder(spark, inbox)), stacked, quarantine), folder / "checkpoint")
-    assert_same_rows(stacked.read().select("file_path", "real_sum"), [("new.csv", 5.0), ("old.csv", 5.0)])
-    assert_same_rows(quarantine.read(), [("new.csv", "6,7"), ("old.csv", "6,7")])
-
-
-def test_an_increment_offered_again_adds_nothing(staged, folder):
-    staged({}, {"real_sum": None}).write.parquet((folder / "inbox").path)
-    Warehouse(folder / "warehouse").create()
-    # A second checkpoint that never saw the first increment complete offers it again.
-    for attempt in ("first", "second"):
-        warehouse = Warehouse(folder / "warehouse")
-        catch_up(flows.load_warehouse(watch_rows(folder / "inbox", STAGED_COLUMNS), warehouse), folder / attempt)
-    assert (warehouse.read(FACTS).count(), warehouse.quarantine.read().count()) == (1, 1)
+        stacked = empty.run(jobs.stream_listing_files, folder.path, str(inbox))
+    assert_same_rows(stacked, [("new.csv", "weekend", 1, 1, 5.0), ("old.csv", "weekend", 1, 1, 5.0)])
+    assert_same_rows(Table(folder / "overlong_records").read(), [("new.csv", "6,7"), ("old.csv", "6,7")])
+
+
+def test_an_increment_offered_again_after_a_failure_adds_nothing(empty, staged, folder, monkeypatch):
+    inbox, load = (folder / "inbox").path, loading.load
+    staged({}, {"real_sum": None}).write.parquet(inbox)
+
+    def load_then_fail(*arguments) -> None:
+        load(*arguments)
+        raise OSError("stopped before the checkpoint")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="before the checkpoint"):
+        patched.setattr(loading, "load", load_then_fail)
+        empty.run(jobs.stream_warehouse_load, folder.path, inbox)
+    (city,) = empty.run(jobs.stream_warehouse_load, folder.path, inbox).collect()
+    assert city.listing_count == Warehouse(folder / "warehouse").quarantine.read().count() == 1
+
+
+def test_a_live_stream_continues_a_replayed_table(awkward, folder, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "live.csv").write_text("realSum\n5\n")
+    replayed = awkward.run(jobs.stream_listing_files, folder.path).collect()
+    continued = awkward.run(jobs.stream_listing_files, folder.path, str(tmp_path / "inbox"))
+    assert_same_rows(continued, [*replayed, ("live.csv", "weekend", 1, 1, 5.0)])

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from staymart.model import STAGED_COLUMNS, ddl
 from staymart.operators.constraints import ConstraintViolation
@@ -14,9 +15,9 @@ from staymart.plans.warehouse import dimensions, integrity, jobs, layout, loadin
 from staymart.plans.warehouse.deliveries import checked
 from staymart.plans.warehouse.schema import CITY, COUNTRY, DAY_TYPE, DIMENSIONS, FACTS, TABLES
 from staymart.plans.warehouse.store import Receipt, Warehouse
+from staymart.session import with_settings
 from staymart.sources.storage import Folder
 from staymart.sources.tables import read_table
-from staymart.streaming.replay import with_settings
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.datasets import Dataset
@@ -132,6 +133,20 @@ def test_a_load_that_fails_while_committing_can_be_repeated(staged, warehouse, m
     assert restarted.quarantine.read().count() == 1
 
 
+def test_tasks_that_fail_and_rerun_in_another_order_lose_and_double_nothing(staged, warehouse):
+    def unreliable(batches):
+        task = TaskContext.get()
+        for batch in batches:
+            yield batch[::-1] if task.attemptNumber() else batch
+        if task.partitionId() % 2 and not task.attemptNumber():
+            raise OSError("executor lost")
+
+    rows = staged(*[{"bedrooms": at, "batch_no": at % 2} for at in range(400)]).repartition(4)
+    load(warehouse, rows.mapInArrow(unreliable, rows.schema))
+    keys, bedrooms = zip(*warehouse.read(FACTS).select("listing_key", "bedrooms").collect())
+    assert sorted(keys) == list(range(1, 401)) and sorted(bedrooms) == list(range(400))
+
+
 def test_quarantined_rows_are_kept_whole(staged, warehouse):
     rows = staged({"real_sum": 1e9, "room_shared": None, "day_type": "public holiday"}, {"city": None, "dist": 1 / 3})
     load(warehouse, rows)
