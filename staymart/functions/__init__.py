@@ -6,6 +6,8 @@ in one call. Pass the result to ``selectExpr``, ``where`` or :func:`named`.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,12 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def summed(terms: Mapping[str, str] | Sequence[str]) -> list[Column]:
+    """The sums of named expressions, or of columns under their own names."""
+    pairs = terms.items() if isinstance(terms, Mapping) else zip(terms, terms)
+    return named(**{name: f"sum({term})" for name, term in pairs})
+
+
 def literal(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.functions import named
-from staymart.sources.storage import materialize
+from staymart.functions import summed
 
 
 def over(by: Sequence[str], order: str = "", frame: str = "") -> str:
@@ -27,15 +26,17 @@ def running_totals(values: DataFrame, by: Sequence[str], value: str, weights: Se
 
     ``values`` has one row per group and non-null decimal ``value``. Its leading digits name a bucket: one
     window runs inside each bucket and another over the buckets' sums. For a value of p digits neither window
-    has more than 2 * 10^(p/2) rows, whatever the size of the group. ``values`` is computed once and stored.
+    has more than 2 * 10^(p/2) rows, whatever the size of the group.
+
+    ``values`` is read twice. Spark reuses its shuffle if it has no aggregates besides the weights.
     """
     kind = values.schema[value].dataType
     bucket_width = 10.0 ** (kind.precision // 2 - kind.scale)
-    bucketed = materialize(values).selectExpr("*", f"floor(double({value}) / {bucket_width!r}D) AS _bucket")
+    bucketed = values.selectExpr("*", f"floor(double({value}) / {bucket_width!r}D) AS _bucket")
     # Each bucket gets an opening row without a value, which carries the weight of all earlier buckets.
     openings = (
         bucketed.groupBy(*by, "_bucket")
-        .agg(*named(**{weight: f"sum({weight})" for weight in weights}))
+        .agg(*summed(weights))
         .selectExpr(
             *by,
             "_bucket",

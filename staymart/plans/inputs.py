@@ -57,8 +57,12 @@ def seeded_warehouse(
     return warehouse.create({COUNTRY: countries, CITY: cities})
 
 
-def rebuilt_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
-    """A new warehouse loaded with all of ``staged_listings``."""
+def loaded_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None, warehouse_dir: str | None = None
+) -> Warehouse:
+    """The warehouse in ``warehouse_dir``, or else a new one loaded with all of ``staged_listings``."""
+    if warehouse_dir:
+        return Warehouse(Folder(spark, warehouse_dir))
     warehouse = Warehouse(Outputs(spark, output_dir) / "warehouse")
     rebuild(warehouse, read_table(spark, data_dir, "staged_listings"))
     return warehouse

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from staymart.operators.constraints import orphan_counts
 from staymart.operators.parallel import concurrently
-from staymart.plans.inputs import geocoder_of, rebuilt_warehouse
+from staymart.plans.inputs import geocoder_of, loaded_warehouse
 from staymart.plans.quality import audits, checks
 from staymart.plans.rankings.extraction import page_values
 from staymart.plans.warehouse import integrity, staging
 from staymart.plans.warehouse.schema import CITY, COUNTRY, DAY_TYPE, HOST, ROOM_TYPE
-from staymart.plans.warehouse.store import Warehouse
-from staymart.sources.storage import Folder
 from staymart.sources.tables import Outputs, read_table, read_tables
 
 
@@ -58,16 +56,17 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_orphans.unionByName(checks.fact_orphans(usage, members))
 
 
-def reconcile_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the warehouse, then account for every staged row that didn't become a fact."""
-    warehouse = rebuilt_warehouse(spark, data_dir, output_dir)
+def reconcile_row_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Account for every staged row that is no fact in a stored warehouse, or in a freshly loaded one."""
+    warehouse = loaded_warehouse(spark, data_dir, output_dir, warehouse_dir)
     return integrity.reconciliation(warehouse, read_table(spark, data_dir, "staged_listings"))
 
 
 def check_warehouse_integrity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the violations of every key and not-null rule in a stored warehouse, or in a freshly loaded one."""
-    warehouse = Warehouse(Folder(spark, warehouse_dir)) if warehouse_dir else rebuilt_warehouse(spark, data_dir, None)
-    return integrity.all_checks(warehouse)
+    return integrity.all_checks(loaded_warehouse(spark, data_dir, None, warehouse_dir))
 
 
 def audit_day_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,13 @@ from staymart.sources.storage import checkpoint
 
 def indicator_correlations(facts: Facts) -> DataFrame:
     """Per indicator, its correlation with the countries' mean prices, each country weighing the same."""
-    totals = facts.totals(["country"], **PRICE_SUMS)
-    prices = totals.selectExpr("country", "double(total_price / listing_count) AS price")
+    totals = facts.totals_with_indicators(["country"], **PRICE_SUMS)
+    prices = totals.selectExpr(*INDICATORS, "double(total_price / listing_count) AS price")
     price = "IF({0} IS NULL, NULL, price)"
     varies = f"min({{0}}) < max({{0}}) AND min({price}) < max({price})"
     correlation = f"try_divide(covar_pop({{0}}, price), stddev_pop({{0}}) * stddev_pop({price}))"
     statistics = {"country_count": "count({0})", "price_correlation": f"IF({varies}, {correlation}, NULL)"}
-    correlations = per_column(prices.join(facts.countries(), "country"), list(INDICATORS), statistics)
+    correlations = per_column(prices, list(INDICATORS), statistics)
     return correlations.withColumnRenamed("column_name", "indicator_name")
 
 
@@ -31,11 +31,8 @@ def cost_adjusted_prices(facts: Facts) -> DataFrame:
     """Each city's mean price at a cost of living index of 100, ranked from the cheapest."""
     index = "IF(cost_of_living_index > 0, cost_of_living_index, NULL)"
     adjusted = rounded_ratio("100 * total_price", f"listing_count * {index}", DecimalType(16, 2))
-    cities = checkpoint(
-        facts.totals(CITY.labels, **PRICE_SUMS)
-        .join(facts.countries(), "country")
-        .selectExpr(*CITY.labels, "listing_count", f"{adjusted} AS adjusted_price")
-    )
+    totals = facts.totals_with_indicators(CITY.labels, **PRICE_SUMS)
+    cities = checkpoint(totals.selectExpr(*CITY.labels, "listing_count", f"{adjusted} AS adjusted_price"))
     ties = cities.where("adjusted_price IS NOT NULL").groupBy("adjusted_price").agg(*named(n="count(*)"))
     ranks = running_totals(ties, [], "adjusted_price", ["n"])
     return cities.join(ranks, "adjusted_price", "left").selectExpr(*cities.columns, "int(n_before + 1) AS price_rank")

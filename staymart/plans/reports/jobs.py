@@ -1,6 +1,7 @@
 """Jobs that report on prices.
 
-Those that write nothing answer straight from ``staged_listings``, or from the warehouse in ``warehouse_dir``.
+Given a ``warehouse_dir``, a job answers from the warehouse there. Otherwise it answers straight from
+``staged_listings``, or first loads a new warehouse with them if it needs stored tables.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from staymart.functions import literal, named
 from staymart.operators.joins import stack
 from staymart.operators.parallel import concurrently
 from staymart.plans.cleaning import master
-from staymart.plans.inputs import master_sources, rebuilt_warehouse, staged_facts
+from staymart.plans.inputs import loaded_warehouse, master_sources, staged_facts
 from staymart.plans.reports import countries, locations, moments, prices, standard
 from staymart.plans.warehouse import integrity, loading, staging
 from staymart.plans.warehouse.store import Warehouse
@@ -53,15 +54,19 @@ def distance_price_correlation(spark: SparkSession, data_dir: str, warehouse_dir
     return standard.distance_price_correlation(_facts(spark, data_dir, warehouse_dir))
 
 
-def warehouse_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the warehouse and count the rows of its six tables."""
-    return standard.warehouse_row_counts(rebuilt_warehouse(spark, data_dir, output_dir))
+def warehouse_row_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Count the rows of the loaded warehouse's six tables."""
+    return standard.warehouse_row_counts(loaded_warehouse(spark, data_dir, output_dir, warehouse_dir))
 
 
-def publish_analysis_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the warehouse once and publish the seven standard reports from it; return a summary of each."""
+def publish_analysis_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Publish the seven standard reports from one loaded warehouse; return a summary of each."""
     outputs = Outputs(spark, output_dir)
-    warehouse = rebuilt_warehouse(spark, data_dir, outputs.folder.path)
+    warehouse = loaded_warehouse(spark, data_dir, outputs.folder.path, warehouse_dir)
 
     def publish(report: Callable[[Warehouse], DataFrame], measure: str) -> DataFrame:
         return outputs.publish(report.__name__, report(warehouse)).select(

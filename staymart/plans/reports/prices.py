@@ -120,7 +120,7 @@ def rank_correlations(facts: DataFrame, measures: Sequence[str] = PRICE_FACTORS)
     price_ranks = prices.selectExpr("country", "price", *[f"{centred_rank(n)} AS {n}_rank" for n in counts])
 
     pairs = ", ".join(f"{at}, {measure}, {measure}_n_rank" for at, measure in enumerate(measures))
-    per_value = (
+    per_value = materialize(
         lookup(rows, materialize(price_ranks), ["price", "country"], "inner")
         .selectExpr("country", f"stack({len(measures)}, {pairs}) AS (measure, value, y)")
         # A missing value weighs nothing, but keeps its country and measure in the result.

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from staymart.functions import named
+from staymart.functions import named, summed
 from staymart.functions.numbers import rounded_ratio
-from staymart.model import MEASURE_TYPES, PRICE
+from staymart.model import INDICATORS, MEASURE_TYPES, PRICE
 from staymart.operators.joins import side_by_side
 from staymart.plans.reports import moments
 from staymart.plans.warehouse import staging
 from staymart.plans.warehouse.schema import CITY, COUNTRY, DAY_TYPE, FACTS, HOST, ROOM_TYPE
 from staymart.plans.warehouse.store import Warehouse
+from staymart.sources.storage import checkpoint
 
 PRICE_SUMS = {"listing_count": "1", "total_price": "price"}
 AVG_PRICE = rounded_ratio("total_price", "listing_count", PRICE)
@@ -34,8 +35,8 @@ class Facts(Protocol):
     def totals(self, by: Sequence[str], **sums: str) -> DataFrame:
         """Sums of expressions over the facts, grouped by labels."""
 
-    def countries(self) -> DataFrame:
-        """One row per country with its indicators."""
+    def totals_with_indicators(self, by: Sequence[str], **sums: str) -> DataFrame:
+        """:meth:`totals` by labels that include the country, with that country's indicators."""
 
 
 @dataclass(frozen=True)
@@ -45,11 +46,16 @@ class StagedFacts:
     staged: DataFrame
 
     def totals(self, by: Sequence[str], **sums: str) -> DataFrame:
-        groups = staging.facts(self.staged).groupBy(*by)
-        return groups.agg(*named(**{name: f"sum({value})" for name, value in sums.items()}))
+        return staging.facts(self.staged).groupBy(*by).agg(*summed(sums))
 
-    def countries(self) -> DataFrame:
-        return staging.earliest_indicators(staging.sound_rows(self.staged))
+    def totals_with_indicators(self, by: Sequence[str], **sums: str) -> DataFrame:
+        # One scan serves both: all sound rows decide the indicators, and the loadable ones are summed.
+        sound = staging.sound_rows(self.staged).withColumn("loadable", F.expr(f"NOT {staging.UNLABELLED}"))
+        editions = checkpoint(
+            sound.groupBy(*by, *INDICATORS, "batch_no", "loadable").agg(*named(stage_id="min(stage_id)"), *summed(sums))
+        )
+        totals = editions.where("loadable").groupBy(*by).agg(*summed(list(sums)))
+        return totals.join(staging.earliest_indicators(editions), "country")
 
 
 def price_by_city_day_type(facts: Facts) -> DataFrame:
@@ -74,8 +80,7 @@ def country_price_vs_indicators(facts: Facts) -> DataFrame:
     """Each country's cost of living, happiness and GDP beside its average price, highest price first."""
     shown = ["country", "cost_of_living_index", "happiness_score", "gdp_per_capita"]
     return (
-        facts.totals(["country"], **PRICE_SUMS)
-        .join(facts.countries(), "country")
+        facts.totals_with_indicators(["country"], **PRICE_SUMS)
         .selectExpr(*shown, f"{AVG_PRICE} AS avg_listing_price", "listing_count")
         .orderBy(F.desc("avg_listing_price"), "country")
     )

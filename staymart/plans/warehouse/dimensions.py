@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 
 from staymart.functions import named
 from staymart.model import INDICATORS
-from staymart.operators.constraints import ConstraintViolation
 from staymart.operators.joins import Lookup, row_bytes, stack
 from staymart.operators.numbering import number_rows
 from staymart.operators.parallel import concurrently
@@ -19,6 +19,8 @@ from staymart.plans.warehouse.store import Warehouse
 from staymart.sources.storage import Folder, checkpoint
 from staymart.sources.tables import Draft
 
+log = logging.getLogger(__name__)
+
 # Up to this many new members of a dimension are numbered by one task.
 ONE_TASK_MEMBERS = 500_000
 
@@ -36,11 +38,12 @@ class Merge:
     ):
         self._warehouse = warehouse
         self._members = checkpoint(_match(warehouse, sound, dimensions))
-        labels = self._members.drop("dimension", "key", "copies", "delivery", "earliest", "conflicting")
-        summary = named(n="count(*)", last_key="max(key)", copies="max(copies)", size=f"sum({row_bytes(labels)})")
+        size = row_bytes(self._members.select("key", *_labels(dimensions)))
+        summary = named(n="count(*)", last_key="max(key)", copies="max(copies)", size=f"sum({size})")
+        # The stored members are tallied under a null delivery.
         self._tallies = self._members.groupBy("dimension", "delivery").agg(*summary).collect()
         if repeating := {tally.dimension for tally in self._tallies if tally.copies > 1}:
-            raise ConstraintViolation(f"a member is stored more than once in {sorted(repeating)}")
+            log.warning("%s store some member twice; its facts get its highest key", sorted(repeating))
 
         self._drafts: dict[Dimension, Draft] = {}
         parents = {dimension.parent for dimension in dimensions}
@@ -62,6 +65,7 @@ class Merge:
         return self._members.where(f"dimension = '{dimension.name}' AND key IS NULL")
 
     def added(self, dimension: Dimension, delivery: int) -> int:
+        """How many members a delivery brings to a dimension."""
         return sum(tally.n for tally in self._of(dimension) if tally.delivery == delivery)
 
     def keys(self, dimension: Dimension) -> Lookup:
@@ -136,7 +140,30 @@ def upsert_countries(warehouse: Warehouse, newest: DataFrame) -> DataFrame:
 
 def _match(warehouse: Warehouse, sound: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """One row per dimension and member: its stored ``key``, or else its first ``delivery`` and ``earliest`` row."""
-    labels = [label for dimension in dimensions for label in dimension.own_labels]
+    stored = [
+        warehouse.members(dimension).selectExpr(
+            f"'{dimension.name}' AS dimension", *dimension.labels, f"{dimension.key} AS key"
+        )
+        for dimension in dimensions
+    ]
+    return (
+        stack([_named_members(sound, dimensions), *stored])
+        .groupBy("dimension", *_labels(dimensions))
+        .agg(
+            *named(
+                key="max(key)",
+                copies="count(key)",
+                delivery="IF(count(key) = 0, min(origin).delivery, NULL)",
+                earliest="min(origin)",
+                conflicting="min(attributes) != max(attributes)",
+            )
+        )
+    )
+
+
+def _named_members(sound: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Each member once per batch and set of attributes. The only pass over all rows, and a hash aggregation."""
+    labels = _labels(dimensions)
     attributes = [name for dimension in dimensions for name in dimension.attributes]
     arrival = ["delivery", "batch_no"]
     sets = [[*arrival, *dimension.labels, *dimension.attributes] for dimension in dimensions]
@@ -146,8 +173,7 @@ def _match(warehouse: Warehouse, sound: DataFrame, dimensions: Sequence[Dimensio
         f" THEN IF({' OR '.join(f'{label} IS NULL' for label in dimension.labels)}, NULL, '{dimension.name}')"
         for dimension in reversed(dimensions)
     )
-    # The only pass over all rows, and a plain hash aggregation.
-    offered = (
+    return (
         sound.groupingSets(sets, *arrival, *labels, *attributes)
         .agg(*named(dimension=f"CASE {names} END", stage_id="min(stage_id)"))
         .where("dimension IS NOT NULL")
@@ -158,32 +184,14 @@ def _match(warehouse: Warehouse, sound: DataFrame, dimensions: Sequence[Dimensio
             f"array({', '.join(attributes)}) AS attributes",
         )
     )
-    stored = [
-        warehouse.members(dimension).selectExpr(
-            f"'{dimension.name}' AS dimension",
-            *dimension.labels,
-            f"{dimension.key} AS key",
-            f"{dimension.labels[-1]} IS NOT NULL AS resolves",
-        )
-        for dimension in dimensions
-    ]
-    return (
-        stack([offered, *stored])
-        .groupBy("dimension", *labels)
-        .agg(
-            *named(
-                key="max(key)",
-                copies="count_if(resolves)",
-                delivery="IF(count(key) = 0, min(origin).delivery, NULL)",
-                earliest="min(origin)",
-                conflicting="min(attributes) != max(attributes)",
-            )
-        )
-    )
+
+
+def _labels(dimensions: Sequence[Dimension]) -> list[str]:
+    return [label for dimension in dimensions for label in dimension.own_labels]
 
 
 def _numbered(members: DataFrame, key: str, order: Sequence[str], first_key: int, count: int) -> DataFrame:
     if count > ONE_TASK_MEMBERS:
         return number_rows(members, key, order, first_key)
-    in_order = members.coalesce(1).sortWithinPartitions(*order)
+    in_order = members.repartition(1).sortWithinPartitions(*order)
     return in_order.withColumn(key, F.expr(f"monotonically_increasing_id() + {first_key}"))

@@ -1,8 +1,8 @@
 """Jobs that create and load the star schema from ``staged_listings``.
 
 The warehouse lies in the folder ``warehouse`` of a job's output. ``load_new_batches`` continues the one it finds
-there. The others start anew, either empty or with the dimensions that an earlier system left in
-``stored_countries`` and ``stored_cities``.
+there, and a job given a ``warehouse_dir`` works on that one. Otherwise a job starts anew, either empty or with
+the dimensions that an earlier system left in ``stored_countries`` and ``stored_cities``.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from staymart.functions import literal, named
 from staymart.model import ddl
 from staymart.operators.joins import stack
 from staymart.operators.parallel import concurrently
-from staymart.plans.inputs import rebuilt_warehouse, seeded_warehouse
+from staymart.plans.inputs import loaded_warehouse, seeded_warehouse
 from staymart.plans.warehouse import dimensions, integrity, layout, loading, staging
 from staymart.plans.warehouse.deliveries import checked
 from staymart.plans.warehouse.schema import CITY, COUNTRY, DAY_TYPE, HOST, LABELS, ROOM_TYPE, TABLES, Dimension
 from staymart.plans.warehouse.store import Receipt, Warehouse
+from staymart.sources.storage import Folder
 from staymart.sources.tables import Outputs, from_records, read_table
 
 _TOTAL_PRICE = "CAST(coalesce(total_price, 0) AS decimal(20,2)) AS total_price"
@@ -92,9 +93,14 @@ def load_dim_day_type(spark: SparkSession, data_dir: str, output_dir: str | None
     return _load_in_batch_order(spark, data_dir, output_dir, DAY_TYPE)
 
 
-def upsert_country_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_country_indicators(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Bring the country dimension's indicators up to date, which insert-only loads never do."""
-    warehouse = seeded_warehouse(spark, data_dir, output_dir)
+    if warehouse_dir:
+        warehouse = Warehouse(Folder(spark, warehouse_dir))
+    else:
+        warehouse = seeded_warehouse(spark, data_dir, output_dir)
     members = dimensions.upsert_countries(warehouse, staging.newest_indicators(_sound_rows(spark, data_dir)))
     integrity.require(integrity.dimension_checks(warehouse, COUNTRY))
     return members
@@ -102,7 +108,7 @@ def upsert_country_indicators(spark: SparkSession, data_dir: str, output_dir: st
 
 def load_fact_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load one numbered fact per loadable row, and return the stored facts with their keys spelled out."""
-    return rebuilt_warehouse(spark, data_dir, output_dir).labelled_facts()
+    return loaded_warehouse(spark, data_dir, output_dir).labelled_facts()
 
 
 def build_warehouse(
@@ -183,10 +189,14 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def clustered_fact_write(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, city: str = "Orrowmere"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    city: str = "Orrowmere",
 ) -> DataFrame:
     """Cluster the fact table by its dimension keys, and answer one typical lookup per key from it."""
-    warehouse = rebuilt_warehouse(spark, data_dir, output_dir)
+    warehouse = loaded_warehouse(spark, data_dir, output_dir, warehouse_dir)
     facts = layout.cluster_facts(warehouse)
     conditions = {
         CITY: f"city = {literal(city)}",

@@ -47,7 +47,8 @@ def conformed(quickly: Collection[str] = ("price",)) -> list[str]:
         source, convert = staged_name(measure), to_decimal_quickly if measure in quickly else to_decimal
         return f"{convert(source, MEASURE_TYPES[source])} AS {measure}" if source in MEASURE_TYPES else measure
 
-    return [*[f"{_HOST_FLAGS.get(label, label)} AS {label}" for label in LABELS], *map(rounded, MEASURES)]
+    labels = [f"{_HOST_FLAGS[label]} AS {label}" if label in _HOST_FLAGS else label for label in LABELS]
+    return [*labels, *map(rounded, MEASURES)]
 
 
 def on_arrival(master: DataFrame, batch_no: int) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from staymart.functions import literal, named
+from staymart.functions import literal, named, summed
 from staymart.model import STAGED_COLUMNS, ddl
 from staymart.operators.joins import Lookup
 from staymart.operators.parallel import concurrently
@@ -128,16 +128,16 @@ class Warehouse:
         """
         dimensions = [dimension for dimension in FACT_DIMENSIONS if set(dimension.labels) & set(by)]
         file = named(file="_metadata.file_path") if "delivery" in by else []
-        summed = (
-            self.read(FACTS)
-            .groupBy(*file, *[dimension.key for dimension in dimensions])
-            .agg(*named(**{name: f"sum({value})" for name, value in sums.items()}))
-        )
+        totals = self.read(FACTS).groupBy(*file, *[dimension.key for dimension in dimensions]).agg(*summed(sums))
         if file:
-            summed = summed.selectExpr("*", "bigint(split_part(split_part(file, '/', -2), '_', -1)) AS delivery")
+            totals = totals.selectExpr("*", "bigint(split_part(split_part(file, '/', -2), '_', -1)) AS delivery")
         for dimension in dimensions:
-            summed = summed.join(self.members(dimension).select(dimension.key, *dimension.labels), dimension.key)
-        return summed.groupBy(*by).agg(*named(**{name: f"sum({name})" for name in sums}))
+            totals = totals.join(self.members(dimension).select(dimension.key, *dimension.labels), dimension.key)
+        return totals.groupBy(*by).agg(*summed(list(sums)))
+
+    def totals_with_indicators(self, by: Sequence[str], **sums: str) -> DataFrame:
+        """:meth:`totals` by labels that include the country, with that country's stored indicators."""
+        return self.totals(by, **sums).join(self.countries().drop(COUNTRY.key), "country")
 
     @property
     def receipts(self) -> list[Receipt]:

@@ -35,6 +35,12 @@ def test_listings_are_not_shuffled_to_meet_small_tables(sample, name):
     assert "_listings" in lines[scan] and not any("Exchange" in line for line in lines[:scan])
 
 
+def test_exact_medians_scan_the_listings_once(sample):
+    bands = sample.run(JOBS["price_by_distance_band"])
+    bands.collect()
+    assert plan_of(bands).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_best_values_are_cut_down_before_the_first_shuffle(sample):
     plan = plan_of(sample.run(JOBS["best_value_listings"]))
     assert "WindowGroupLimit" in plan[plan.rindex("Exchange") :]

@@ -10,7 +10,7 @@ from staymart.model import STAGED_COLUMNS, ddl
 from staymart.operators.constraints import ConstraintViolation
 from staymart.plans.quality.jobs import check_warehouse_integrity
 from staymart.plans.reports import standard
-from staymart.plans.reports.jobs import price_by_room_type
+from staymart.plans.reports.jobs import price_by_room_type, warehouse_row_counts
 from staymart.plans.warehouse import dimensions, integrity, jobs, layout, loading, staging
 from staymart.plans.warehouse.deliveries import checked
 from staymart.plans.warehouse.schema import CITY, COUNTRY, DAY_TYPE, DIMENSIONS, FACTS, TABLES
@@ -100,6 +100,10 @@ def test_the_routine_load_adds_only_new_batches(spark, awkward, tmp_path):
     for data, new_batches in ((yesterday, [-1, 2]), (awkward, [10]), (awkward, [])):
         assert [row.batch_no for row in data.run(jobs.load_new_batches, output).collect()] == new_batches
     assert_same_rows(yesterday.run(price_by_room_type, stored), awkward.defined("price_by_room_type").fetchall())
+    refreshed = awkward.run(jobs.upsert_country_indicators, warehouse_dir=stored)
+    assert {row.merge_action for row in refreshed.collect()} == {"updated", "unchanged"}
+    counts = yesterday.run(warehouse_row_counts, warehouse_dir=stored)
+    assert_same_rows(counts, awkward.defined("warehouse_row_counts").fetchall())
     checks = yesterday.run(check_warehouse_integrity, stored).collect()
     assert len(checks) == 22 and not any(check.violations for check in checks)
 
@@ -182,8 +186,15 @@ def test_damage_to_stored_tables_is_found(frame, staged, warehouse):
     checks = integrity.all_checks(warehouse)
     expected = [(FACTS, rule, 1) for rule in ("not_null", "unique_key", "refers_to_dim_city")]
     assert_same_rows(checks.where("violations > 0"), [*expected, (DAY_TYPE.name, "unique_member", 1)])
-    with pytest.raises(ConstraintViolation, match="more than once"):
-        load(warehouse, staged({"batch_no": 2}))
+    with pytest.raises(ConstraintViolation, match="dim_day_type unique_member: 1"):
+        integrity.require(checks)
+
+
+def test_a_member_stored_twice_does_not_double_its_facts(frame, staged, warehouse, caplog):
+    warehouse.create({DAY_TYPE: frame(ddl(DAY_TYPE.columns), [(1, "weekday"), (2, "weekday")])})
+    load(warehouse, staged({}))
+    assert_same_rows(warehouse.read(FACTS).select(DAY_TYPE.key), [(2,)])
+    assert "dim_day_type" in caplog.text
 
 
 def test_clustered_facts_let_a_key_filter_skip_files(spark, staged, tmp_path, monkeypatch):
