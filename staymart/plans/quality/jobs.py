@@ -18,9 +18,10 @@ from staymart.sources.tables import Outputs, read_table, read_tables
 def quarantine_staged_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the staged rows into a clean table and a quarantine; return why each was quarantined."""
     outputs, staged = Outputs(spark, output_dir), read_table(spark, data_dir, "staged_listings")
+    rejected = staged.where(f"NOT {staging.LOADABLE}").hint("rebalance")
     quarantined, _ = concurrently(
         spark,
-        lambda: outputs.publish("quarantine", staging.with_reasons(staged.where(f"NOT {staging.LOADABLE}"))),
+        lambda: outputs.publish("quarantine", staging.with_reasons(rejected)),
         lambda: outputs.publish("clean_listings", staged.where(staging.LOADABLE)),
     )
     return quarantined.select("stage_id", "batch_no", "verdict", "null_columns", "overflow_columns")

@@ -19,10 +19,14 @@ from staymart.model import INDICATORS, STAGED_COLUMNS
 from staymart.operators.numbering import SLOT, TASK, Run, close_gaps, with_slots
 from staymart.plans.warehouse import staging
 from staymart.plans.warehouse.schema import FACT_KEY
+from staymart.session import with_settings
 from staymart.sources.storage import scratch_root
 
 BATCHES = "batch"
 
+# Fused into one method, the code for rows this wide takes the JVM longer to compile than to run.
+_WIDE_ROWS = {"spark.sql.codegen.maxFields": str(len(STAGED_COLUMNS) - 1)}
+
 # What is counted for each delivery.
 _COUNTS = {
     "staged": "true",
@@ -73,7 +77,8 @@ class Deliveries:
 def checked(staged: DataFrame, series: str = BATCHES, number: int | None = None) -> Iterator[Deliveries]:
     """One delivery per ``batch_no``, or all rows as the delivery ``number``; usable until the block ends."""
     with scratch_root(staged.sparkSession).temporary("deliveries") as folder:
-        rows = folder.store(_judged(staged, "batch_no" if number is None else str(number)))
+        with with_settings(staged.sparkSession, _WIDE_ROWS):
+            rows = folder.store(_judged(staged, "batch_no" if number is None else str(number)))
         tallies = rows.groupBy("delivery", *named(task=TASK)).agg(
             *named(first_slot=f"min(IF({_COUNTS['loadable']}, {SLOT}, NULL))"),
             *named(**{name: f"count_if({condition})" for name, condition in _COUNTS.items()}),

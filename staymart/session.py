@@ -29,10 +29,11 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings to the queries started inside the block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    # Settings already in force are left alone, so overlapping blocks can't restore each other's values.
+    before = {key: old for key, value in settings.items() if (old := spark.conf.get(key, None)) != value}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in before:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in before.items():

@@ -108,6 +108,13 @@ def test_the_routine_load_adds_only_new_batches(spark, awkward, tmp_path):
     assert len(checks) == 22 and not any(check.violations for check in checks)
 
 
+def test_inserting_members_again_adds_none(staged, warehouse):
+    sound = staging.sound_rows(staged({}, {"batch_no": 3, "country": "Elsewhere"}, {"batch_no": 4}))
+    for batches_with_members in ([1, 3], []):
+        assert dimensions.insert_unseen(warehouse, sound, COUNTRY, CITY).deliveries == batches_with_members
+        assert_same_rows(warehouse.read(CITY.name), [(1, "Orrowmere", 1), (2, "Orrowmere", 2)])
+
+
 def test_rows_sent_under_a_new_name_add_facts_but_no_members(staged, warehouse):
     load(warehouse, staged({}, {}))
     before = content(warehouse)
