@@ -23,6 +23,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(scan: DataFrame) -> int:
+    """As many shuffle partitions as a scan has splits or the cluster has cores, but no more than the session's."""
+    spark = scan.sparkSession
+    return min(max(scan.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side. All have ended when this returns or raises."""
     with ThreadPoolExecutor(len(actions)) as pool:

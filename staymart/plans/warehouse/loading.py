@@ -101,9 +101,9 @@ def load_new_batches(warehouse: Warehouse, staged: DataFrame) -> list[Receipt]:
 
 
 def rebuild(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Replace the warehouse's content with one load of all staged rows; return the conflicting countries."""
-    with checked(staged, "rebuild", 1) as deliveries, prepared(warehouse.create(), deliveries) as ready:
-        for number in deliveries.numbers:
+    """Replace the warehouse's content with all staged batches; return the countries with conflicting indicators."""
+    with checked(staged) as batches, prepared(warehouse.create(), batches) as ready:
+        for number in batches.numbers:
             ready.commit(number)
     return ready.merge.conflicting_countries
 

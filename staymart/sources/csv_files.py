@@ -21,6 +21,7 @@ from staymart.sources.csv_pieces import read_in_pieces
 from staymart.sources.storage import Folder
 from staymart.sources.tables import committing, current_version, next_version
 
+CSV_NAMES = "*.csv"
 PIECE_BYTES = 4 * 2**20
 MOST_INFERRED_COLUMNS = 1000
 
@@ -43,17 +44,17 @@ _EXPORT_DIALECT = {
 _RECORDS_PER_EXPORT_FILE = 500_000
 
 
-def read_files(folder: Folder, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """``file_path`` (relative) and ``csv_text`` of the CSV files at any depth of a folder.
+def read_files(folder: Folder, names: str = CSV_NAMES, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """``file_path`` (relative) and ``csv_text`` of the files that match the glob ``names`` at any depth of a folder.
 
     A file larger than ``piece_bytes`` gives several rows, each with the header and some of the records.
     """
-    return texts_of(_scan(folder.spark.read, folder, piece_bytes), piece_bytes)
+    return texts_of(_scan(folder.spark.read, folder, names, piece_bytes), piece_bytes)
 
 
-def watch_files(folder: Folder) -> DataFrame:
+def watch_files(folder: Folder, names: str = CSV_NAMES) -> DataFrame:
     """A stream of the CSV files that arrive, however old they look. :func:`texts_of` reads an increment."""
-    return _scan(folder.spark.readStream.option("maxFileAge", "36500d"), folder, PIECE_BYTES)
+    return _scan(folder.spark.readStream.option("maxFileAge", "36500d"), folder, names, PIECE_BYTES)
 
 
 def texts_of(scanned: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -104,32 +105,28 @@ def infer_schemas(files: DataFrame) -> DataFrame:
         .selectExpr("file_path", "record_no", "posexplode(IF(size(fields) <= width, fields, NULL)) AS (at, field)")
     )
     is_value = f"record_no > 0 AND field NOT IN ({', '.join(map(literal, MISSING_MARKERS))})"
-    suitable = " ".join(
-        f"WHEN bool_and(IF({is_value}, {matches_whole('field', pattern)}, true)) THEN '{kind}'"
-        for kind, pattern in FIELD_PATTERNS.items()
-    )
-    return fields.groupBy("file_path", *named(ordinal="at + 1")).agg(
-        *named(
-            header_name="collect_set(IF(record_no = 0, field, NULL))[0]",
-            value_count=f"count_if({is_value})",
-            inferred_type=f"CASE WHEN count_if({is_value}) = 0 THEN 'empty' {suitable} ELSE 'string' END",
-        )
+    tests = " ".join(f"WHEN {matches_whole('field', shape)} THEN '{kind}'" for kind, shape in FIELD_PATTERNS.items())
+    classes = named(name="IF(record_no = 0, field, NULL)", kind=f"IF({is_value}, CASE {tests} ELSE 'string' END, NULL)")
+    # Counting first keeps the pass over all fields a plain hash aggregation.
+    counts = fields.groupBy("file_path", "at", *classes).agg(*named(n="count(*)"))
+    return counts.groupBy("file_path", *named(ordinal="at + 1")).agg(
+        *named(header_name="max(name)", value_count="sum(IF(kind IS NULL, 0, n))", inferred_type=_common_type("kind"))
     )
 
 
 def inferred_records(files: DataFrame) -> DataFrame:
     """The well-formed records with every column that any file has, typed to suit its values in all files."""
-    summary = named(kinds="collect_set(inferred_type)", at="avg(ordinal)")
+    summary = named(kind=_common_type("nullif(inferred_type, 'empty')"), at="avg(ordinal)")
     per_header = infer_schemas(files).groupBy("header_name").agg(*summary)
     found = per_header.orderBy("at", "header_name").take(MOST_INFERRED_COLUMNS + 1)
     if len(found) > MOST_INFERRED_COLUMNS:
         raise ValueError(f"over {MOST_INFERRED_COLUMNS} different headers; some files probably have none")
     columns, headers = {}, {}
-    for header, kinds, _ in found:
+    for header, kind, _ in found:
         name = column_name(header)
         while name in (*columns, "file_path", "overlong_record"):
             name += "_"
-        columns[name], headers[name] = _common_type(set(kinds) - {"empty"}), header
+        columns[name], headers[name] = "string" if kind == "empty" else kind, header
     return typed_records(files, columns, headers).where("overlong_record IS NULL").drop("overlong_record")
 
 
@@ -152,11 +149,11 @@ def import_csv(folder: Folder, columns: Mapping[str, str], headers: Mapping[str,
     return reader.csv(current_version(folder).pattern, schema).toDF(*columns)
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, folder: Folder, piece_bytes: int) -> DataFrame:
+def _scan(reader: DataFrameReader | DataStreamReader, folder: Folder, names: str, piece_bytes: int) -> DataFrame:
     files = (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(folder.pattern, recursiveFileLookup=True, pathGlobFilter="*.csv")
+        .load(folder.pattern, recursiveFileLookup=True, pathGlobFilter=names)
     )
     described = [f"substring(path, {len(folder.path) + 2}) AS file_path", "path", "length"]
     small, large = files.where(f"length <= {piece_bytes}"), files.where(f"length > {piece_bytes}")
@@ -165,10 +162,12 @@ def _scan(reader: DataFrameReader | DataStreamReader, folder: Folder, piece_byte
     )
 
 
-def _common_type(kinds: set[str]) -> str:
-    if kinds == {"bigint", "double"}:
-        return "double"
-    return kinds.pop() if len(kinds) == 1 else "string"
+def _common_type(kind: str) -> str:
+    """An aggregate that names the narrowest type covering all the non-null type names in ``kind``."""
+    return (
+        f"CASE WHEN count({kind}) = 0 THEN 'empty' WHEN min({kind}) = max({kind}) THEN min({kind})"
+        f" WHEN bool_and({kind} IN ('bigint', 'double')) THEN 'double' ELSE 'string' END"
+    )
 
 
 def _headed(files: DataFrame) -> DataFrame:

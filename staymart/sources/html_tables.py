@@ -26,6 +26,8 @@ _TABLE = pa.struct({"table_idx": pa.int32(), "table_class": pa.string(), "rows":
 _CHARACTERS_PER_BATCH = 500_000
 
 _TAG_REST = r"""(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+# Text and the markup after it: a plain data cell, a tag that shapes tables, an element whose content isn't
+# markup, any other tag, a comment, a declaration, or the end of the page.
 _TOKEN = re.compile(
     rf"""(?P<text>(?:[^<]++|<(?![a-z!?/]))*+)
     (?: <td(?:>|{_TAG_REST}>)(?P<plain_cell>[^<&]++)</td>
@@ -80,6 +82,7 @@ class _Table:
         return bool(self.cell) or self.section == "caption"
 
     def meet(self, tag: str) -> None:
+        """Follow a cell, row or section tag. An end tag that matches nothing open is ignored."""
         if tag == "td" or tag == "th":
             self.end_cell()
             if self.row is None:
@@ -114,6 +117,7 @@ class _Table:
 
 
 def _parse_page(page: str) -> list[_Table]:
+    """A page's tables in the order of their start tags."""
     tables: list[_Table] = []
     nesting: list[_Table] = []
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from staymart.model import ddl
+from staymart.operators.parallel import partitions_for
 from staymart.session import with_settings
 from staymart.sources.archive import unpack, with_archived_paths
 from staymart.sources.csv_files import watch_files
@@ -70,7 +71,9 @@ class Replay:
     def _in_waves(self, deliver: Callable[[Folder, Folder], object], run: Callable[[Inbox], None]) -> None:
         # Dealing the rows out in turn makes even waves, in which neither time order nor copies stay together.
         dealt = self._table.selectExpr("*", f"pmod(monotonically_increasing_id(), {self._waves}) AS wave")
-        with scratch_root(dealt.sparkSession).temporary("replay") as folder:
+        # Adaptive execution can't merge the partitions of a stateful query, so a small table asks for few.
+        settings = {"spark.sql.shuffle.partitions": str(partitions_for(self._table))}
+        with scratch_root(dealt.sparkSession).temporary("replay") as folder, with_settings(folder.spark, settings):
             waves, inbox = folder / "waves", (folder / "inbox").make()
             dealt.write.parquet(waves.path, partitionBy="wave")
             for name in waves.names():

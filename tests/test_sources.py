@@ -34,7 +34,7 @@ def test_any_text_is_read_as_the_standard_library_reads_it(frame, folder, piece_
         for record in csv.reader(io.StringIO(body, newline=""))
         if record
     ]
-    files = csv_files.read_files(folder, piece_bytes)
+    files = csv_files.read_files(folder, piece_bytes=piece_bytes)
     records = csv_files.typed_records(files, COLUMNS, {"c": "c\nc"})
     assert_same_rows(records.withColumn("overlong_record", F.isnotnull("overlong_record")), expected)
     assert (files.count() > len(bodies)) == (piece_bytes < 100)
@@ -45,6 +45,7 @@ def test_archived_paths_stay_inside_their_folder(spark, frame, tmp_path):
     folder = unpack(frame(FILES, files), Folder(spark, tmp_path / "landing"))
     assert [path.name for path in tmp_path.iterdir()] == ["landing"]
     assert_same_rows(with_archived_paths(csv_files.read_files(folder)), files)
+    assert_same_rows(with_archived_paths(csv_files.read_files(folder, names="u*")), files[:1])
 
 
 def test_an_export_with_other_headers_is_refused(frame, folder):

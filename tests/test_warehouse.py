@@ -108,6 +108,12 @@ def test_the_routine_load_adds_only_new_batches(spark, awkward, tmp_path):
     assert len(checks) == 22 and not any(check.violations for check in checks)
 
 
+def test_a_routine_load_after_a_rebuild_skips_the_rebuilt_batches(staged, warehouse):
+    loading.rebuild(warehouse, staged({}))
+    (receipt,) = loading.load_new_batches(Warehouse(warehouse.folder), staged({}, {"batch_no": 2}))
+    assert (receipt.number, receipt.facts_total, warehouse.read(FACTS).count()) == (2, 2, 2)
+
+
 def test_inserting_members_again_adds_none(staged, warehouse):
     sound = staging.sound_rows(staged({}, {"batch_no": 3, "country": "Elsewhere"}, {"batch_no": 4}))
     for batches_with_members in ([1, 3], []):
