@@ -50,21 +50,29 @@ class Folder:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def write_note(self, name: str, text: str) -> None:
-        """Put a small new text file into the folder."""
+    def write_bytes(self, name: str, data: bytes) -> None:
+        """Put a small new file into the folder."""
         stream = self._fs.create(self._as_path(self._path, name), False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
 
-    def read_note(self, name: str) -> str:
+    def read_bytes(self, name: str, offset: int = 0, size: int | None = None) -> bytes:
+        """A small file of the folder, or a small range of a large one."""
         stream = self._fs.open(self._as_path(self._path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.seek(offset)
+            return bytes(stream.readAllBytes() if size is None else stream.readNBytes(size))
         finally:
             stream.close()
 
+    def write_note(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def read_note(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` into the folder as Parquet, and return what it then holds."""
         rows.write.parquet(self.path, mode="append", partitionBy=list(partition_by) or None)
