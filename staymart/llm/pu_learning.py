@@ -12,8 +12,9 @@ from typing import NamedTuple
 import numpy as np
 
 _RIDGE = 1e-5
-# Ramps that rise from 0 to 1 between two distances from the mean of the positives, in standard deviations.
-_RAMPS = ((1.5, 4.0), (4.0, 10.0), (10.0, 30.0))
+# Ramps that rise from 0 to 1 between two distances from the mean of the positives, in standard deviations. They
+# start beyond ordinary variation, which few positives would otherwise teach the model to reject.
+_RAMPS = ((3.0, 6.0), (6.0, 12.0), (12.0, 30.0))
 _LEAST_DEVIATION = 0.002
 # The shares of the positives that the candidate thresholds of the prior estimate accept.
 _ACCEPTED_SHARES = np.linspace(0.3, 0.99, 70)
