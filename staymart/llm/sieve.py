@@ -29,8 +29,12 @@ class Sieve:
         self._bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {field}) & 63))" for field in _BIT_FIELDS)
         self._words = self.keys.groupBy(*named(_word=self._word)).agg(*named(_set=f"bit_or({self._bits})"))
 
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: whether the row's key may be in the set."""
+        probed = rows.join(F.broadcast(self._words), F.expr(f"{self._word} = _word"), "left")
+        return probed.withColumn(name, F.expr(f"(({self._bits}) & ~coalesce(_set, 0L)) = 0")).drop("_word", "_set")
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the set, and those whose key certainly isn't."""
-        probed = rows.join(F.broadcast(self._words), F.expr(f"{self._word} = _word"), "left")
-        passes = F.expr(f"(({self._bits}) & ~coalesce(_set, 0L)) = 0")
-        return probed.where(passes).drop("_word", "_set"), probed.where(~passes).drop("_word", "_set")
+        marked = self.mark(rows, "_passes")
+        return marked.where("_passes").drop("_passes"), marked.where("NOT _passes").drop("_passes")

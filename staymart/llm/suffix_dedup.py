@@ -3,12 +3,12 @@
 One suffix array over a corpus would shuffle many times its size. Suffixes are instead dealt to tasks by the
 anchors of their windows (see :mod:`staymart.llm.anchors`), and only if that anchor occurs twice:
 
-1. The documents are hashed into shards. Each shard reports four bytes per distinct anchor, and learns which of
-   them the corpus has once, repeatedly, or so often that they are *crowded*.
-2. Shards ship one copy of each segment with a repeated anchor. Those with a crowded one are shipped window by
-   window and dealt by their whole content, so boilerplate can't overload a task.
-3. Tasks sort the suffixes of their segments by bucket-pointer refinement. In each final bucket, every window that
-   isn't from the earliest document is removed.
+1. The documents are dealt into shards, those that begin alike together. Each shard reports four bytes per distinct
+   anchor, and learns which of them occur once, only in this shard, in several, or so often that they are *crowded*.
+2. Shards ship one copy of each segment whose anchor other shards have too. Those with a crowded anchor are shipped
+   window by window and dealt by their whole content, so boilerplate can't overload a task.
+3. The suffixes of the segments are sorted by bucket-pointer refinement, where they arrive or else in their own
+   shard. In each final bucket, every window that isn't from the earliest document is removed.
 4. The shards cut out the removed bytes.
 
 Hashes only decide where bytes are compared, so the result is exact. The texts are shuffled once.
@@ -16,26 +16,32 @@ Hashes only decide where bytes are compared, so the result is exact. The texts a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from staymart.functions import named
 from staymart.llm import arrays
 from staymart.llm.anchors import Segments, find_segments
 from staymart.llm.bucket_pointers import sort_suffixes
 from staymart.llm.corpus import texts
+from staymart.llm.sieve import Sieve
+from staymart.sources.storage import checkpoint
 
 WINDOW = 50
 SHARD_BYTES = 4 << 20
 CROWDED_SEGMENTS = 10_000
 
-_UNIQUE, _REPEATED, _CROWDED = range(3)
+_UNIQUE, _LOCAL, _SHARED, _CROWDED = range(4)
+_OPENING_BYTES = 64
 _SHARDS_PER_TASK = 4
+_SEGMENTS_AT_ONCE = 10_000
+_ORDER = ("key", "text", "doc_id")
 _NO_ID = np.iinfo(np.int64).max
 _SHIPPED = pa.schema(
     {
@@ -60,12 +66,7 @@ def remove_repeats(
     """
     if window < 8:
         raise ValueError("the window must have at least 8 bytes")
-    rows = texts(docs)
-    n_shards = (rows.selectExpr("sum(length(text) + 64L)").first()[0] or 0) // shard_bytes + 1
-    n_tasks = max(n_shards // _SHARDS_PER_TASK, min(n_shards, docs.sparkSession.sparkContext.defaultParallelism))
-    sharded = rows.withColumn("shard", F.expr(f"int(pmod(xxhash64(doc_id, text), {n_shards}))"))
-    shards = sharded.repartition(n_tasks, "shard").groupBy("shard")
-
+    shards, n_shards = _deal_into_shards(texts(docs), shard_bytes)
     reports = shards.applyInArrow(
         lambda shard: _report_anchors(_Shard(shard), window, n_desks=n_shards),
         "desk int, shard int, tags binary, counts binary",
@@ -80,13 +81,27 @@ def remove_repeats(
     removals = (
         shipped.withColumn("key", F.expr("coalesce(key, hash(text))"))
         .repartition("key")
-        .sortWithinPartitions("key", "text", "doc_id")
+        .sortWithinPartitions(*_ORDER)
         .mapInArrow(partial(_find_removals, window), "shard int, start int, size int")
     )
     result = f"doc_id bigint, n_bytes bigint, removed {arrays.SPANS}, kept binary"
     return shards.cogroup(removals.groupBy("shard")).applyInArrow(_cut_out, result)
 
 
+def _deal_into_shards(rows: DataFrame, shard_bytes: int) -> tuple[GroupedData, int]:
+    """Copies and most near copies begin alike, and settle their repeats without a shuffle if they share a shard.
+
+    A family of such documents that would fill much of a shard is scattered instead.
+    """
+    rows = rows.withColumn("opening", F.xxhash64(F.substring("text", 1, _OPENING_BYTES)))
+    families = checkpoint(rows.groupBy("opening").agg(*named(size="sum(length(text) + 64L)")))
+    n_shards = (families.selectExpr("sum(size)").first()[0] or 0) // shard_bytes + 1
+    n_tasks = max(n_shards // _SHARDS_PER_TASK, min(n_shards, rows.sparkSession.sparkContext.defaultParallelism))
+    marked = Sieve(families.where(f"size > {shard_bytes // 4}").select("opening")).mark(rows, "scattered")
+    shard = f"int(pmod(IF(scattered, xxhash64(doc_id, text), opening), {n_shards})) AS shard"
+    return marked.selectExpr("doc_id", "text", shard).repartition(n_tasks, "shard").groupBy("shard"), n_shards
+
+
 class _Shard:
     """The texts of a shard laid end to end, in an order that is the same whenever the shard is read."""
 
@@ -125,7 +140,8 @@ def _judge_anchors(reports: pa.Table, crowded: int) -> pa.Table:
     tags, offsets = arrays.flat_bytes(reports["tags"])
     tag = _dense_ranks(tags.view(np.uint32))
     totals = np.bincount(tag, arrays.flat_bytes(reports["counts"])[0].view(np.uint16))
-    verdicts = np.select([totals > crowded, totals > 1], [_CROWDED, _REPEATED], _UNIQUE).astype(np.uint8)
+    cases = [totals > crowded, np.bincount(tag) > 1, totals > 1]
+    verdicts = np.select(cases, [_CROWDED, _SHARED, _LOCAL], _UNIQUE).astype(np.uint8)
     answers = arrays.binary_column(verdicts[tag], offsets // 4)
     return reports.select(["shard", "desk"]).append_column("verdicts", answers)
 
@@ -134,19 +150,22 @@ def _ship_segments(shard: _Shard, answers: pa.Table, window: int, n_desks: int)
     """Find the shard's segments again, which is cheaper than storing them, and pass on those that may repeat."""
     segments = find_segments(shard.data, shard.offsets, window)
     verdict = arrays.flat_bytes(answers.sort_by("desk")["verdicts"])[0][_dense_ranks(_addresses(segments, n_desks))]
-    batches = []
-    for kind, longest in ((_REPEATED, window), (_CROWDED, 1)):
+
+    def batches(kind: int, longest: int) -> Iterator[pa.RecordBatch]:
         chosen = segments.take(verdict == kind)
         for part in arrays.slices(-(-chosen.count // longest) * window, SHARD_BYTES):
-            batches += _one_copy_each(shard, chosen.take(part).cut(longest), window, by_anchor=kind == _REPEATED)
-    return pa.Table.from_batches(batches, _SHIPPED)
+            yield from _one_copy_each(shard, chosen.take(part).cut(longest), window, by_anchor=kind != _CROWDED)
 
+    local = pa.Table.from_batches(batches(_LOCAL, window), _SHIPPED).sort_by([(name, "ascending") for name in _ORDER])
+    settled = [
+        _settled(shard, spans["start"].to_numpy(), spans["size"].to_numpy())
+        for spans in _find_removals(window, local.to_batches(_SEGMENTS_AT_ONCE))
+    ]
+    return pa.Table.from_batches([*settled, *batches(_SHARED, window), *batches(_CROWDED, 1)], _SHIPPED)
 
-def _one_copy_each(shard: _Shard, segments: Segments, window: int, by_anchor: bool) -> list[pa.RecordBatch]:
-    """Each distinct segment with its places in the earliest document, and rows without text for the other places.
 
-    The other places are removed whatever the rest of the corpus holds.
-    """
+def _one_copy_each(shard: _Shard, segments: Segments, window: int, by_anchor: bool) -> list[pa.RecordBatch]:
+    """Each distinct segment with its places in the earliest document. Its other places are settled."""
     sizes, doc_ids = segments.count + window - 1, shard.doc_ids_at(segments.start)
     copies = arrays.binary_column(shard.data[arrays.ranges(segments.start, sizes)], arrays.offsets_of(sizes))
     distinct = copies.dictionary_encode()
@@ -156,17 +175,24 @@ def _one_copy_each(shard: _Shard, segments: Segments, window: int, by_anchor: bo
     earliest = doc_ids[order] == doc_ids[first][text]
     places = arrays.list_column(segments.start[order[earliest]], arrays.offsets_of(np.bincount(text[earliest])))
     keys = (segments.anchor[first] >> 32).astype(np.int32) if by_anchor else pa.nulls(len(first))
-    open_cases = [keys, distinct.dictionary, doc_ids[first], pa.repeat(shard.number, len(first)), places, sizes[first]]
-
+    columns = [keys, distinct.dictionary, doc_ids[first], pa.repeat(shard.number, len(first)), places, sizes[first]]
     later = order[~earliest]
-    starts, ends = arrays.merge_spans(segments.start[later], segments.start[later] + sizes[later], shard.offsets)
+    return [_shipped(columns), _settled(shard, segments.start[later], sizes[later])]
+
+
+def _settled(shard: _Shard, starts: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """Spans that are removed whatever the rest of the corpus holds, as rows without text."""
+    starts, ends = arrays.merge_spans(starts, starts + sizes, shard.offsets)
     numbers, nothing = pa.repeat(shard.number, len(starts)), pa.nulls(len(starts))
     one_place_each = arrays.list_column(starts, np.arange(len(starts) + 1))
-    settled = [numbers, nothing, nothing, numbers, one_place_each, ends - starts]
-    return [pa.record_batch(columns, _SHIPPED.names).cast(_SHIPPED) for columns in (open_cases, settled)]
+    return _shipped([numbers, nothing, nothing, numbers, one_place_each, ends - starts])
+
+
+def _shipped(columns: list) -> pa.RecordBatch:
+    return pa.record_batch(columns, _SHIPPED.names).cast(_SHIPPED)
 
 
-def _find_removals(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_removals(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream through sorted segments. Later copies of one leave at once, so only distinct ones are held."""
     held = []
     for batch in batches:

@@ -58,7 +58,7 @@ def test_odd_rows_borders_and_boilerplate(documents):
     borders = [passage[:30], passage[30:60], passage[:60], f"<{passage[:49]}>", f"<{passage[:50]}>", passage[60:] * 2]
     docs = [
         *ODD_DOCS,
-        *enumerate([*borders, "a" * 3000, "b" + "a" * 70, "é" * 40, "xé" * 40, "é" * 26, LONG_TEXT[-500:]], start=20),
+        *enumerate([*borders, "a" * 3000, "b" + "a" * 70, "é" * 40, "xé" * 40, "é" * 26, LONG_TEXT[-500:]], 20),
         *[(doc_id, f"{prose(doc_id, 9)} {prose(0, 30)} {prose(doc_id + 500, 9)}") for doc_id in range(100, 160)],
     ]
     assert_same_rows(plain(remove_repeats(documents(docs), shard_bytes=30_000, crowded=20)), brute_force(docs, 50))
