@@ -68,15 +68,20 @@ def table_cells(pages: DataFrame) -> DataFrame:
 
 
 class _Table:
-    """A table being read, which implies omitted tags the way a browser does."""
+    """A table being read, which implies omitted tags the way a browser does.
 
-    def __init__(self, attributes: str):
+    All tables of a page add to one list of ``texts``. A cell that holds other tables is only a slice of that list
+    until it is asked for, so deep nesting doesn't repeat the same text in memory.
+    """
+
+    def __init__(self, attributes: str, texts: list[str]):
         classes = ("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == "class")
         self.css_class = next(map(_decode, classes), None)
-        self.rows: list[list[tuple[str, str]]] = []
-        self.texts: list[str] = []
+        self.rows: list[list[tuple[str, str | slice]]] = []
+        self.texts, self.strays, self.place_before = texts, [], len(texts)
+        texts.append("")
         self.section = self.row = self.cell = None
-        self.cell_start = 0
+        self.cell_start, self.has_nested = 0, False
 
     def takes_content(self) -> bool:
         return bool(self.cell) or self.section == "caption"
@@ -112,31 +117,42 @@ class _Table:
 
     def end_cell(self) -> None:
         if self.cell:
-            self.row.append((self.cell, "".join(self.texts[self.cell_start :]).strip()))
+            content = slice(self.cell_start, len(self.texts))
+            self.row.append((self.cell, content if self.has_nested else self._text(content)))
             self.cell = None
 
+    def finished_rows(self) -> list[list[tuple[str, str]]]:
+        if not self.has_nested:
+            return self.rows
+        return [[(tag, self._text(content)) for tag, content in row] for row in self.rows]
+
+    def _text(self, content: str | slice) -> str:
+        return content if isinstance(content, str) else "".join(self.texts[content]).strip()
+
 
 def _parse_page(page: str) -> list[_Table]:
     """A page's tables in the order of their start tags."""
     tables: list[_Table] = []
     nesting: list[_Table] = []
+    texts: list[str] = []
 
     def end_table() -> None:
         table = nesting.pop()
         table.end_cell()
-        if nesting:
-            nesting[-1].texts.append("".join(table.texts))
+        texts[table.place_before] = "".join(table.strays)
 
     page = page.replace("\r\n", "\n").replace("\r", "\n")
     for text, plain_cell, tag, attributes, opaque, content in _TOKEN.findall(page):
         if text and nesting:
             # A browser moves text that stands between cells to just before its table.
             stray = len(nesting) > 1 and not nesting[-1].takes_content() and not text.isspace()
-            nesting[-2 if stray else -1].texts.append(_decode(text) if "&" in text else text)
+            (nesting[-1].strays if stray else texts).append(_decode(text) if "&" in text else text)
         if tag and (tag := tag.lower()) == "table":
             if nesting and not nesting[-1].takes_content():
                 end_table()
-            tables.append(_Table(attributes))
+            if nesting:
+                nesting[-1].has_nested = True
+            tables.append(_Table(attributes, texts))
             nesting.append(tables[-1])
         elif not nesting:
             continue
@@ -147,7 +163,7 @@ def _parse_page(page: str) -> list[_Table]:
         elif tag:
             nesting[-1].meet(tag)
         elif content and (opaque := opaque.lower()) != "template":
-            nesting[-1].texts.append(_decode(content) if opaque in ("textarea", "title") else content)
+            texts.append(_decode(content) if opaque in ("textarea", "title") else content)
     while nesting:
         end_table()
     return tables
@@ -162,15 +178,23 @@ def _decode(text: str) -> str:
 
 
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches end by the text they hold, also within a page: nested tables repeat theirs in every outer cell."""
     for batch in batches:
         tables, owners, characters = [], [], 0
         for position, stored in enumerate(batch["html"]):
             page = stored.as_buffer().to_pybytes().decode(errors="replace")
+            characters += len(page)
             for table_idx, table in enumerate(_parse_page(page)):
-                tables.append((table_idx, table.css_class, table.rows))
+                rows = table.finished_rows()
+                tables.append((table_idx, table.css_class, rows))
                 owners.append(position)
-            characters += len(page)
-            if tables and (characters >= _CHARACTERS_PER_BATCH or position == batch.num_rows - 1):
-                parsed = pa.RecordBatch.from_struct_array(pa.array(tables, _TABLE))
-                yield parsed.append_column("page_id", batch["page_id"].take(owners))
-                tables, owners, characters = [], [], 0
+                characters += sum(len(text) for row in rows for _, text in row) if table.has_nested else 0
+                if characters >= _CHARACTERS_PER_BATCH:
+                    yield _as_batch(tables, batch["page_id"].take(owners))
+                    tables, owners, characters = [], [], 0
+        if tables:
+            yield _as_batch(tables, batch["page_id"].take(owners))
+
+
+def _as_batch(tables: list[tuple], page_ids: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(tables, _TABLE)).append_column("page_id", page_ids)

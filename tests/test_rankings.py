@@ -3,12 +3,14 @@
 import statistics
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from staymart.functions.text import first_number
 from staymart.model import COST_INDICATORS, HAPPINESS_INDICATORS, INDICATORS
 from staymart.plans.quality.jobs import audit_scraped_indicators
 from staymart.plans.rankings import extraction, jobs
+from staymart.sources import html_tables
 from staymart.sources.html_tables import table_cells
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, plan_of
@@ -137,3 +139,12 @@ def test_the_two_rankings_follow_their_own_rules(frame):
 
 def test_both_rankings_share_one_parse(sample):
     assert plan_of(sample.run(jobs.merge_scraped_indicators)).count("MapInArrow") == 1
+
+
+def test_a_deeply_nested_page_is_parsed_whole_in_several_batches():
+    depth, text = 1500, "x" * 10
+    page = pa.record_batch({"page_id": [7], "html": [f"<table><td>{text}" * depth]})
+    batches = list(html_tables._parse_pages([page]))
+    assert len(batches) > 10 and max(batch.nbytes for batch in batches) < 600_000
+    cells = [table["rows"][0][0]["text"] for batch in batches for table in batch.to_pylist()]
+    assert cells == [text * nested for nested in range(depth, 0, -1)]
