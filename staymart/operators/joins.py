@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -12,6 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from staymart.functions import named
 from staymart.operators.parallel import shuffle_partitions
+from staymart.session import byte_setting
 
 _MOST_HOT_KEYS = 1000
 # Salts are hashed to partitions; many small slices even out where few large ones would collide.
@@ -30,9 +30,13 @@ class Lookup:
         self.table = table
         self.size = table.selectExpr(f"coalesce(sum({row_bytes(table)}), 0)").collect()[0][0] if size is None else size
 
+    @property
+    def is_broadcast(self) -> bool:
+        return self.size <= broadcast_threshold(self.table.sparkSession)
+
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """``rows`` joined with the table; ``how`` is inner, left, left_semi or left_anti."""
-        if self.size <= broadcast_threshold(rows.sparkSession):
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.table), list(on), how)
         return salted_join(rows, self.table, on, how)
 
@@ -76,10 +80,8 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
 
 def broadcast_threshold(spark: SparkSession) -> int:
     """The session's limit, in bytes, for broadcasting a table whose size is known; negative if off."""
-    setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
-    setting = setting or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    adaptive = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    return byte_setting(spark, adaptive if spark.conf.get(adaptive, None) else "spark.sql.autoBroadcastJoinThreshold")
 
 
 def row_bytes(table: DataFrame) -> str:

@@ -1,55 +1,48 @@
-"""Gapless row numbers without a single-task window.
+"""Gapless row numbers without sending the rows through one task.
 
-Rows are stored once with a *slot*: their task's number and their position in that task's output. Each task
-leaves a run of consecutive slots, and shifting the runs end to end closes the gaps. Since the slots are read
-from storage, the numbers are the same after any loss of executors, and identical rows cause no skew.
+Each row gets a *slot*: its task's number and its position in that task's output. Each task leaves runs of
+consecutive slots, and shifting the runs end to end closes the gaps. The shifts are a running sum over one row per
+run. A repeated task fills the same slots again, and identical rows cause no skew.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions import named
 from staymart.operators.joins import Lookup
-from staymart.sources.storage import materialize
-from staymart.sources.tables import from_records
+from staymart.operators.ranking import sum_before
+from staymart.sources.storage import checkpoint, materialize
 
 SLOT = "_slot"
-TASK = f"shiftright({SLOT}, 33)"
-
-
-class Run(NamedTuple):
-    """Consecutive slots written by one task. Runs are numbered in the order of their sections, then tasks."""
-
-    section: int
-    task: int
-    first_slot: int
-    length: int
+_POSITION_BITS = 33
+_TASK = f"shiftright({SLOT}, {_POSITION_BITS})"
 
 
 def with_slots(rows: DataFrame) -> DataFrame:
-    """Add the slot column. The result must be stored before its slots are used."""
+    """Add the slot column. Store the result if the slots are to identify its rows."""
     return rows.withColumn(SLOT, F.monotonically_increasing_id())
 
 
-def close_gaps(stored: DataFrame, runs: Iterable[Run], name: str, start: int, section: str = "0") -> DataFrame:
-    """Turn the slots of ``stored``, which form ``runs``, into the column ``name`` counting from ``start``."""
-    shifts = []
-    for run in sorted(runs):
-        shifts.append({"_section": run.section, "_task": run.task, "_shift": start - run.first_slot})
-        start += run.length
-    per_run = from_records(stored.sparkSession, shifts, "_section bigint, _task bigint, _shift bigint")
-    in_runs = stored.select("*", *named(_section=f"bigint({section})", _task=TASK))
-    shifted = Lookup(per_run, size=3 * 8 * len(shifts)).join(in_runs, ["_section", "_task"], "inner")
-    return shifted.withColumn(name, F.expr(f"{SLOT} + _shift")).drop(SLOT, *per_run.columns)
+def close_gaps(slotted: DataFrame, runs: DataFrame, name: str, first_number: str, section: str = "0") -> DataFrame:
+    """Turn slots into the column ``name``, which counts through each ``section`` of the rows, task after task.
+
+    Every task's slots must start with its rows in the order of their sections. ``runs`` has their ``count`` per
+    ``section`` and ``task``, and ``first_number`` is an expression over that ``section``.
+    """
+    first_slot = f"shiftleft(bigint(task), {_POSITION_BITS}) + {sum_before('count', ['task'], 'section')}"
+    shift = f"{first_number} + {sum_before('count', ['section'], 'task')} - ({first_slot})"
+    shifts = checkpoint(runs.select(*named(_section="bigint(section)", _task="bigint(task)", _shift=shift)))
+    in_runs = slotted.select("*", *named(_section=f"bigint({section})", _task=_TASK))
+    shifted = Lookup(shifts).join(in_runs, ["_section", "_task"], "inner")
+    return shifted.withColumn(name, F.expr(f"{SLOT} + _shift")).drop(SLOT, *shifts.columns)
 
 
 def number_rows(rows: DataFrame, name: str, order_by: Iterable[Column | str], start: int = 0) -> DataFrame:
     """Number the rows consecutively in the given order, which should tell all rows apart."""
     stored = materialize(with_slots(rows.orderBy(*order_by)))
-    runs = stored.groupBy(F.expr(TASK)).agg(*named(first_slot=f"min({SLOT})", length="count(*)"))
-    return close_gaps(stored, [Run(0, *run) for run in runs.collect()], name, start)
+    runs = stored.groupBy(*named(task=_TASK)).count().withColumn("section", F.lit(0))
+    return close_gaps(stored, runs, name, f"{start}L")

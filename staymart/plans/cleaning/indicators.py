@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staymart.functions import literal, named
 from staymart.model import COST_INDICATORS, FILE_HEADERS, HAPPINESS_INDICATORS
 from staymart.operators.joins import stack
-from staymart.sources.csv_files import read_files, require_headers, typed_records
-from staymart.sources.storage import Folder
+from staymart.sources.csv_files import require_headers, typed_records
+from staymart.sources.landing import Landing
+from staymart.sources.storage import checkpoint
 
 COST_FILE = "cost_of_living.csv"
 HAPPINESS_FILE = "happiness.csv"
@@ -24,9 +26,9 @@ HAPPINESS_HEADERS = {
 }
 
 
-def read_indicators(folder: Folder, cost_file: str = COST_FILE, happiness_file: str = HAPPINESS_FILE) -> DataFrame:
+def read_indicators(downloads: Landing, cost_file: str = COST_FILE, happiness_file: str = HAPPINESS_FILE) -> DataFrame:
     """Read and merge the two downloads. Raises if one is missing or has lost a needed header."""
-    files = read_files(folder)
+    files = checkpoint(downloads.read(F.col("file_path").isin(cost_file, happiness_file)))
     require_headers(files, {cost_file: COST_HEADERS.values(), happiness_file: HAPPINESS_HEADERS.values()})
     return merge_indicators(
         _ranking(files, cost_file, COST_HEADERS), _ranking(files, happiness_file, HAPPINESS_HEADERS)

@@ -1,4 +1,8 @@
-"""Jobs that turn raw listings into the master dataset."""
+"""Jobs that turn raw listings into the master dataset.
+
+``listing_dir`` and ``indicator_dir`` name folders of CSV files. Without them, a job unpacks the archives
+``listing_files`` and ``indicator_files``.
+"""
 
 from __future__ import annotations
 
@@ -11,21 +15,33 @@ from staymart.operators.joins import Lookup
 from staymart.operators.numbering import number_rows
 from staymart.operators.parallel import concurrently, spread
 from staymart.plans.cleaning import geocoding, indicators, master, proxies
-from staymart.plans.inputs import geocoder_of, landing_folder, master_sources
-from staymart.sources.archive import with_archived_paths
-from staymart.sources.csv_files import inferred_records, read_files
+from staymart.plans.inputs import geocoder_of, landing, master_sources
+from staymart.sources.csv_scan import scan_files
 from staymart.sources.tables import Outputs, read_table, read_tables
 
 
-def ingest_listing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_listing_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, listing_dir: str | None = None
+) -> DataFrame:
     """Stack the landing folder's CSV files into one typed table, and quarantine over-long records."""
-    files = with_archived_paths(read_files(landing_folder(spark, data_dir, "listing_files")))
-    return master.ingest(files, Outputs(spark, output_dir))
+    return master.ingest(landing(spark, data_dir, "listing_files", listing_dir).read(), Outputs(spark, output_dir))
+
 
+def csv_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, listing_dir: str | None = None
+) -> DataFrame:
+    """Stack the landing files without a declared schema, to see the columns that ingestion would drop.
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the landing files without a declared schema, to see the columns that ingestion would drop."""
-    return with_archived_paths(inferred_records(read_files(landing_folder(spark, data_dir, "listing_files"))))
+    What can't be put into columns is published whole, as ``overlong_records`` and ``unread_files``.
+    """
+    outputs = Outputs(spark, output_dir)
+    scan = scan_files(landing(spark, data_dir, "listing_files", listing_dir).read())
+    concurrently(
+        spark,
+        lambda: outputs.publish("overlong_records", scan.overlong_records),
+        lambda: outputs.publish("unread_files", scan.unread_files),
+    )
+    return scan.records
 
 
 def number_stacked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +51,11 @@ def number_stacked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(rows, "stack_index", order).select("row_id", "stack_index")
 
 
-def prepare_country_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_country_indicators(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, indicator_dir: str | None = None
+) -> DataFrame:
     """Merge the cost-of-living and happiness downloads into a stored table of six indicators per country."""
-    merged = indicators.read_indicators(landing_folder(spark, data_dir, "indicator_files"))
+    merged = indicators.read_indicators(landing(spark, data_dir, "indicator_files", indicator_dir))
     return Outputs(spark, output_dir).publish("country_indicators", merged)
 
 
@@ -86,9 +104,16 @@ def recode_enclaves(spark: SparkSession, data_dir: str) -> DataFrame:
     return proxies.recode(staged.select("stage_id", "city", "country"), enclaves)
 
 
-def build_master_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_master_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    listing_dir: str | None = None,
+    indicator_dir: str | None = None,
+) -> DataFrame:
     """Ingest, geocode, enrich and backfill the landing files, and export the result as CSV."""
-    return master.build(master_sources(spark, data_dir), Outputs(spark, output_dir))
+    sources = master_sources(spark, data_dir, listing_dir, indicator_dir)
+    return master.build(sources, Outputs(spark, output_dir)).drop("file_path")
 
 
 def export_and_stage_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from staymart.model import FILE_HEADERS, LISTING_COLUMNS
 from staymart.sources.csv_files import typed_records
+from staymart.sources.tables import Draft, Table
+
+STACKED_COLUMNS = {"file_path": "string", **LISTING_COLUMNS, "day_type": "string"}
+OVERLONG_COLUMNS = {"file_path": "string", "overlong_record": "string"}
 
 
 def with_day_type(listings: DataFrame, path: str) -> DataFrame:
@@ -14,12 +18,19 @@ def with_day_type(listings: DataFrame, path: str) -> DataFrame:
     return listings.withColumn("day_type", F.expr(f"IF(contains({path}, 'weekday'), 'weekday', 'weekend')"))
 
 
-def stacked_listings(files: DataFrame) -> DataFrame:
-    """The files' well-formed records as ``file_path``, the typed listing columns and ``day_type``."""
-    records = typed_records(files, LISTING_COLUMNS, FILE_HEADERS)
-    return with_day_type(records.where("overlong_record IS NULL").drop("overlong_record"), "file_path")
-
-
-def overlong_records(files: DataFrame) -> DataFrame:
-    """The records with more fields than their header, whose values can't be assigned to columns."""
-    return typed_records(files, {}, {}).where("overlong_record IS NOT NULL")
+def stack_files(files: DataFrame, stacked: Table, quarantine: Table, part: str | None = None) -> None:
+    """Parse the files once. Well-formed records go to ``stacked``, over-long ones to ``quarantine``.
+
+    They replace the tables' content, or are appended to it once under the name ``part``.
+    """
+    records = with_day_type(typed_records(files, LISTING_COLUMNS, FILE_HEADERS), "file_path")
+    judged = records.withColumn("well_formed", F.expr("int(overlong_record IS NULL)"))
+    with stacked.folder.temporary("_records") as scratch:
+        draft = Draft(stacked, judged, "well_formed", scratch / "judged")
+        overlong = draft.rows.where("well_formed = 0").select(*OVERLONG_COLUMNS)
+        if part:
+            quarantine.append(overlong, part)
+            draft.commit(1, part)
+        else:
+            quarantine.replace(overlong)
+            draft.commit_as_table(1)

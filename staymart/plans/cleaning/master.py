@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from staymart.functions import named
-from staymart.model import FILE_HEADERS, MASTER_COLUMNS
+from staymart.functions import literal, named
+from staymart.model import FILE_HEADERS, INDICATORS, MASTER_COLUMNS, ddl
 from staymart.operators import profiling
-from staymart.operators.joins import Lookup
+from staymart.operators.joins import Lookup, stack
 from staymart.operators.parallel import concurrently
 from staymart.plans.cleaning import proxies
 from staymart.plans.cleaning.geocoding import Geocoder
 from staymart.plans.cleaning.indicators import read_indicators
-from staymart.plans.cleaning.listings import overlong_records, stacked_listings
-from staymart.sources.csv_files import export_csv, import_csv, read_files
-from staymart.sources.storage import Folder, materialize
-from staymart.sources.tables import Outputs
+from staymart.plans.cleaning.listings import STACKED_COLUMNS, stack_files
+from staymart.sources.csv_files import export_csv, import_csv
+from staymart.sources.landing import Landing
+from staymart.sources.storage import materialize
+from staymart.sources.tables import Outputs, Table
 
 EXPORT = "master_csv"
 
@@ -26,50 +28,66 @@ EXPORT = "master_csv"
 class Sources:
     """Everything that the master dataset is built from."""
 
-    listing_folder: Folder
-    indicator_folder: Folder
+    listings: Landing
+    downloads: Landing
     places: DataFrame
     country_codes: DataFrame
     ranking_pages: DataFrame
     country_proxies: DataFrame
 
 
+class Stages(NamedTuple):
+    """The data after each step of the cleaning. Listings keep the ``file_path`` they came from."""
+
+    stacked: DataFrame
+    geocoded: DataFrame
+    indicators: DataFrame
+    enriched: DataFrame
+    master: DataFrame
+
+
 def ingest(files: DataFrame, outputs: Outputs) -> DataFrame:
     """Publish the files' records as ``stacked_listings`` and ``overlong_records``; return the former."""
-    stacked, _ = concurrently(
-        files.sparkSession,
-        lambda: outputs.publish("stacked_listings", stacked_listings(files)),
-        lambda: outputs.publish("overlong_records", overlong_records(files)),
-    )
-    return stacked
+    stacked = Table(outputs / "stacked_listings", ddl(STACKED_COLUMNS))
+    stack_files(files, stacked, Table(outputs / "overlong_records"))
+    return stacked.read()
 
 
-def build(sources: Sources, outputs: Outputs) -> DataFrame:
-    """Build and export the master dataset, publishing a report at each step that can lose information."""
-    spark = sources.places.sparkSession
+def clean(sources: Sources, outputs: Outputs, where: Column | None = None) -> Stages:
+    """Ingest, geocode, enrich and backfill all listing files, or those whose ``file_path`` meets ``where``."""
     stacked, geocoder, indicators = concurrently(
-        spark,
-        lambda: ingest(read_files(sources.listing_folder), outputs).drop("file_path"),
+        sources.places.sparkSession,
+        lambda: ingest(sources.listings.read(where), outputs),
         lambda: Geocoder(sources.places, sources.country_codes),
-        lambda: Lookup(outputs.publish("country_indicators", read_indicators(sources.indicator_folder))),
+        lambda: Lookup(outputs.publish("country_indicators", read_indicators(sources.downloads))),
     )
-    enriched = materialize(indicators.join(geocoder.geocode(stacked), ["country"]).select(*MASTER_COLUMNS))
-    unscored = enriched.where("happiness_score IS NULL").groupBy("country").agg(*named(listing_count="count(*)"))
-    donors, _, _ = concurrently(
-        spark,
-        lambda: outputs.publish(
-            "donor_values", proxies.donor_values(enriched, sources.country_proxies, sources.ranking_pages)
-        ),
-        lambda: outputs.publish("duplicate_rows", profiling.duplicate_count(stacked)),
+    geocoded = geocoder.geocode(stacked).select(*stacked.columns, "city", "country")
+    enriched = materialize(indicators.join(geocoded, ["country"]).select(*geocoded.columns, *INDICATORS))
+    donors = proxies.donor_values(enriched, sources.country_proxies, sources.ranking_pages)
+    master = proxies.backfill(enriched, outputs.publish("donor_values", donors))
+    return Stages(stacked, geocoded, indicators.table, enriched, master)
+
+
+def build(sources: Sources, outputs: Outputs, where: Column | None = None) -> DataFrame:
+    """:func:`clean` and export the master rows, publishing a report for each step that can lose information."""
+    stages = clean(sources, outputs, where)
+    unscored = stages.enriched.where("happiness_score IS NULL").groupBy("country").agg(*named(listing_count="count(*)"))
+    concurrently(
+        sources.places.sparkSession,
+        lambda: export(stages.master, outputs),
+        lambda: outputs.publish("duplicate_rows", profiling.duplicate_count(stages.stacked.drop("file_path"))),
         lambda: outputs.publish("countries_without_score", unscored),
+        lambda: outputs.publish("null_counts", profiling.null_counts(stages.master.drop("file_path"))),
     )
-    master = proxies.backfill(enriched, donors)
-    concurrently(
-        spark,
-        lambda: export(master, outputs),
-        lambda: outputs.publish("null_counts", profiling.null_counts(master)),
+    return stages.master
+
+
+def profile(stages: Stages) -> DataFrame:
+    """The schema profile of every stage, under its ``stage_name``."""
+    return stack(
+        profiling.schema_profile(rows.drop("file_path")).selectExpr(f"{literal(name)} AS stage_name", "*")
+        for name, rows in stages._asdict().items()
     )
-    return master
 
 
 def export(master: DataFrame, outputs: Outputs) -> None:

@@ -4,21 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart.model import ddl
 from staymart.operators.parallel import concurrently
 from staymart.plans.cleaning.geocoding import Geocoder
 from staymart.plans.cleaning.master import Sources
 from staymart.plans.warehouse.loading import rebuild
-from staymart.plans.warehouse.schema import CITY, COUNTRY
+from staymart.plans.warehouse.schema import CITY, COUNTRY, DAY_TYPE, HOST, ROOM_TYPE, Dimension
 from staymart.plans.warehouse.staging import facts
 from staymart.plans.warehouse.store import Warehouse
-from staymart.sources.archive import unpack
+from staymart.plans.warehouse.takeover import take_over
+from staymart.sources.archive import Unpacked
+from staymart.sources.landing import Landing
 from staymart.sources.storage import Folder, scratch_root
-from staymart.sources.tables import Outputs, read_table, read_tables
+from staymart.sources.tables import Outputs, from_records, read_table, read_tables
 
+# What the earlier system left: a table for each of these dimensions, and these day types by their keys.
+_STORED_TABLES = {
+    COUNTRY: "stored_countries",
+    CITY: "stored_cities",
+    ROOM_TYPE: "stored_room_types",
+    HOST: "stored_hosts",
+}
+_STORED_DAY_TYPES = {1: "weekend", 3: "weekday", 6: "midweek"}
 
-def landing_folder(spark: SparkSession, data_dir: str, archive: str) -> Folder:
-    """The files archived in the table ``archive``, laid out in a scratch folder."""
-    return unpack(read_table(spark, data_dir, archive), scratch_root(spark).until_exit("landing"))
+
+def landing(spark: SparkSession, data_dir: str, archive: str, folder: str | None = None) -> Landing:
+    """The CSV files in ``folder``, or else those of the table ``archive``, laid out in a scratch folder."""
+    if folder:
+        return Landing(Folder(spark, folder))
+    return Unpacked(scratch_root(spark).until_exit("landing")).add(read_table(spark, data_dir, archive))
 
 
 def geocoder_of(spark: SparkSession, data_dir: str) -> Geocoder:
@@ -30,14 +44,10 @@ def master_sources(
     spark: SparkSession, data_dir: str, listing_dir: str | None = None, indicator_dir: str | None = None
 ) -> Sources:
     """The inputs of the master dataset. CSV folders that aren't given are unpacked from their archives."""
-
-    def csv_folder(given: str | None, archive: str) -> Folder:
-        return Folder(spark, given) if given else landing_folder(spark, data_dir, archive)
-
     listings, indicators, tables = concurrently(
         spark,
-        lambda: csv_folder(listing_dir, "listing_files"),
-        lambda: csv_folder(indicator_dir, "indicator_files"),
+        lambda: landing(spark, data_dir, "listing_files", listing_dir),
+        lambda: landing(spark, data_dir, "indicator_files", indicator_dir),
         lambda: read_tables(spark, data_dir, "places", "country_codes", "ranking_pages", "country_proxies"),
     )
     return Sources(listings, indicators, *tables)
@@ -48,13 +58,31 @@ def staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts(read_table(spark, data_dir, "staged_listings"))
 
 
+def stored_members(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> dict[Dimension, DataFrame]:
+    """The members that the earlier system left in these dimensions."""
+    return dict(zip(dimensions, read_tables(spark, data_dir, *map(_STORED_TABLES.get, dimensions))))
+
+
 def seeded_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None, namespace: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None, *dimensions: Dimension, namespace: str | None = None
 ) -> Warehouse:
-    """A new warehouse that holds ``stored_countries`` and ``stored_cities`` and nothing else."""
-    countries, cities = read_tables(spark, data_dir, "stored_countries", "stored_cities")
+    """A new warehouse that holds the stored members of these dimensions and nothing else."""
     warehouse = Warehouse(Outputs(spark, output_dir) / "warehouse", namespace)
-    return warehouse.create({COUNTRY: countries, CITY: cities})
+    return warehouse.create(stored_members(spark, data_dir, *dimensions))
+
+
+def continued_warehouse(
+    outputs: Outputs, data_dir: str, warehouse_dir: str | None, clustered: bool = False
+) -> Warehouse:
+    """The warehouse in ``warehouse_dir`` or among the outputs. If there is none yet, the stored one is taken over."""
+    spark = outputs.folder.spark
+    warehouse = Warehouse(Folder(spark, warehouse_dir) if warehouse_dir else outputs / "warehouse")
+    if warehouse.exists():
+        return warehouse
+    day_types = [dict(zip(DAY_TYPE.columns, member)) for member in _STORED_DAY_TYPES.items()]
+    members = stored_members(spark, data_dir, *_STORED_TABLES)
+    members[DAY_TYPE] = from_records(spark, day_types, ddl(DAY_TYPE.columns))
+    return take_over(warehouse, members, *read_tables(spark, data_dir, "stored_facts", "stored_batches"), clustered)
 
 
 def loaded_warehouse(

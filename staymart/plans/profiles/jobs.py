@@ -9,17 +9,29 @@ from staymart.functions import named
 from staymart.model import HAPPINESS_INDICATORS, MASTER_COLUMNS
 from staymart.operators import profiling
 from staymart.operators.ranking import over
+from staymart.plans.cleaning import master
 from staymart.plans.cleaning.indicators import merge_indicators
 from staymart.plans.cleaning.listings import with_day_type
-from staymart.plans.inputs import landing_folder
-from staymart.sources.archive import with_archived_paths
-from staymart.sources.csv_files import infer_schemas, read_files
-from staymart.sources.tables import read_table, read_tables
+from staymart.plans.inputs import landing, master_sources
+from staymart.sources.csv_files import infer_schemas
+from staymart.sources.tables import Outputs, read_table, read_tables
 
 
-def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_csv_schemas(spark: SparkSession, data_dir: str, listing_dir: str | None = None) -> DataFrame:
     """Each landing file's headers with the type of their values; shows drift before files are stacked."""
-    return with_archived_paths(infer_schemas(read_files(landing_folder(spark, data_dir, "listing_files"))))
+    return infer_schemas(landing(spark, data_dir, "listing_files", listing_dir).read())
+
+
+def profile_cleaning_stages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    listing_dir: str | None = None,
+    indicator_dir: str | None = None,
+) -> DataFrame:
+    """Profile the data after each step of the cleaning, to see where rows multiply and gaps open or close."""
+    sources = master_sources(spark, data_dir, listing_dir, indicator_dir)
+    return master.profile(master.clean(sources, Outputs(spark, output_dir)))
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staymart.operators.constraints import orphan_counts
 from staymart.operators.parallel import concurrently
 from staymart.plans.inputs import geocoder_of, loaded_warehouse
-from staymart.plans.quality import audits, checks
+from staymart.plans.quality import audits, checks, drift
 from staymart.plans.rankings.extraction import page_values
 from staymart.plans.warehouse import integrity, staging
 from staymart.plans.warehouse.schema import CITY, COUNTRY, DAY_TYPE, HOST, ROOM_TYPE
@@ -70,6 +70,15 @@ def check_warehouse_integrity(spark: SparkSession, data_dir: str, warehouse_dir:
     return integrity.all_checks(loaded_warehouse(spark, data_dir, None, warehouse_dir))
 
 
+def check_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before loading, measure per country how far each waiting batch's measures depart from the stored facts'."""
+    names = ("staged_listings", "stored_batches", "stored_facts", "stored_cities", "stored_countries")
+    staged, receipts, facts, cities, countries = read_tables(spark, data_dir, *names)
+    finished = receipts.selectExpr("collect_set(batch_no)").first()[0]
+    waiting = staging.facts(staged.where(~F.col("batch_no").isin(finished)))
+    return drift.delivery_drift(waiting, facts, cities.join(countries, COUNTRY.key).select(CITY.key, "country"))
+
+
 def audit_day_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that the path rule probably tags wrongly, such as those named ``Weekdays``."""
     return audits.doubtful_day_types(read_table(spark, data_dir, "raw_listings"))

@@ -16,9 +16,9 @@ from staymart.functions import literal, named
 from staymart.operators.joins import stack
 from staymart.operators.parallel import concurrently
 from staymart.plans.cleaning import master
-from staymart.plans.inputs import loaded_warehouse, master_sources, staged_facts
-from staymart.plans.reports import countries, locations, moments, prices, standard
-from staymart.plans.warehouse import integrity, loading, staging
+from staymart.plans.inputs import continued_warehouse, loaded_warehouse, master_sources, staged_facts
+from staymart.plans.reports import countries, locations, moments, prices, slices, standard
+from staymart.plans.warehouse import integrity, layout, loading, staging
 from staymart.plans.warehouse.store import Warehouse
 from staymart.sources.storage import Folder
 from staymart.sources.tables import Outputs, Table, read_table
@@ -82,6 +82,26 @@ def publish_analysis_reports(
     return stack(concurrently(spark, *[partial(publish, *entry) for entry in standard.REPORTS.items()]))
 
 
+def refresh_filtered_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    city: str = "Orrowmere",
+) -> DataFrame:
+    """Add the waiting batches to a clustered warehouse, and publish its prices under four typical filters.
+
+    If there is no warehouse yet, the tables named ``stored_...`` are taken over first.
+    """
+    outputs = Outputs(spark, output_dir)
+    warehouse = continued_warehouse(outputs, data_dir, warehouse_dir, clustered=True)
+    layout.cluster_facts(warehouse)
+    last_old_key = warehouse.last_fact_key
+    loading.load_new_batches(warehouse, read_table(spark, data_dir, "staged_listings"))
+    report = slices.sliced_prices(warehouse, layout.typical_filters(city), last_old_key)
+    return outputs.publish("filtered_prices", report)
+
+
 def files_to_price_report(
     spark: SparkSession,
     data_dir: str,
@@ -95,7 +115,7 @@ def files_to_price_report(
     """
     outputs = Outputs(spark, output_dir)
     listings = master.build(master_sources(spark, data_dir, listing_dir, indicator_dir), outputs)
-    staged = outputs.publish("staging", staging.on_arrival(listings, batch_no=1))
+    staged = outputs.publish("staging", staging.on_arrival(listings, batch_no="1"))
     warehouse = Warehouse(outputs / "warehouse")
     loading.rebuild(warehouse, staged)
     report, _ = concurrently(

@@ -1,31 +1,32 @@
 """Staged rows, checked and counted, ready to be loaded.
 
-The source is read exactly once, into a scratch copy. Every step of a load then reads only the columns it
-needs, and all steps see the same rows even if the source changes or is costly to recompute.
+A first scan of the source stores only each row's verdict and labels, and the few rejected rows whole. That narrow
+table serves the counts, the dimensions and the quarantine. A second scan carries the measures straight into the
+fact table, so they are written once.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.functions import named
+from staymart.functions import named, summed
 from staymart.model import INDICATORS, STAGED_COLUMNS
-from staymart.operators.numbering import SLOT, TASK, Run, close_gaps, with_slots
+from staymart.operators.numbering import close_gaps, with_slots
 from staymart.plans.warehouse import staging
-from staymart.plans.warehouse.schema import FACT_KEY
+from staymart.plans.warehouse.receipts import BATCHES
+from staymart.plans.warehouse.schema import FACT_KEY, LABELS
 from staymart.session import with_settings
-from staymart.sources.storage import scratch_root
-
-BATCHES = "batch"
+from staymart.sources.storage import repeatable, scratch_root
 
 # Fused into one method, the code for rows this wide takes the JVM longer to compile than to run.
-_WIDE_ROWS = {"spark.sql.codegen.maxFields": str(len(STAGED_COLUMNS) - 1)}
+WIDE_ROWS = {"spark.sql.codegen.maxFields": str(len(STAGED_COLUMNS) - 3)}
 
 # What is counted for each delivery.
 _COUNTS = {
@@ -43,18 +44,28 @@ class Deliveries:
     """Numbered sets of rows, each loaded as a unit. The warehouse knows a delivery by series and number."""
 
     series: str
-    rows: DataFrame
     counts: Mapping[int, Counter[str]]
-    loadable_runs: Sequence[Run]
+    are_mixed: bool
+    """Whether the source's tasks mostly hold rows of several deliveries."""
+    _judged: DataFrame
+    _verdicts: DataFrame
+    origins: Mapping[int, str] = field(default_factory=dict)
 
     @property
     def numbers(self) -> list[int]:
         return sorted(self.counts)
 
     def only(self, numbers: Collection[int]) -> Deliveries:
-        counts = {number: self.counts[number] for number in numbers}
-        runs = [run for run in self.loadable_runs if run.section in counts]
-        return Deliveries(self.series, self.rows.where(F.col("delivery").isin(list(counts))), counts, runs)
+        return replace(self, counts={number: self.counts[number] for number in numbers})
+
+    def named_after(self, origins: Mapping[int, str]) -> Deliveries:
+        """The deliveries of these numbers, also those without a row. Their receipts will say where each came from."""
+        return replace(self, counts={number: self.counts.get(number, Counter()) for number in origins}, origins=origins)
+
+    @property
+    def rows(self) -> DataFrame:
+        """Every row's ``delivery``, ``verdict``, arrival, labels and indicators."""
+        return self._verdicts.where(F.col("delivery").isin(self.numbers))
 
     @property
     def sound(self) -> DataFrame:
@@ -68,46 +79,57 @@ class Deliveries:
         return staging.with_reasons(rejected.hint("rebalance", "delivery"))
 
     def numbered_facts(self, first_key: int) -> DataFrame:
-        """The loadable rows with consecutive fact keys, delivery after delivery."""
-        loadable = self.rows.where(_COUNTS["loadable"])
-        return close_gaps(loadable, self.loadable_runs, FACT_KEY, first_key, section="delivery")
+        """The loadable rows in warehouse form with consecutive fact keys, delivery after delivery."""
+        loadable = _COUNTS["loadable"]
+        in_runs = self._judged.withColumn("delivery", F.expr(f"IF({loadable}, delivery, NULL)"))
+        in_runs = in_runs.selectExpr("delivery", *staging.conformed(quickly=staging.LONG_MEASURES))
+        # Filtering only after the slots are given keeps this scan's tasks the same as those that were counted.
+        slotted = with_slots(in_runs.sortWithinPartitions(F.asc_nulls_last("delivery")))
+        runs = self._verdicts.where(loadable).groupBy(*named(section="delivery"), "task").count()
+        firsts = accumulate((self.counts[number]["loadable"] for number in self.numbers), initial=first_key)
+        pairs = ", ".join(f"{number}L, {first}L" for number, first in zip(self.numbers, firsts))
+        first_number = f"CAST(map({pairs}) AS map<bigint, bigint>)[section]"
+        return close_gaps(slotted.where(F.col("delivery").isin(self.numbers)), runs, FACT_KEY, first_number, "delivery")
 
 
 @contextmanager
 def checked(staged: DataFrame, series: str = BATCHES, number: int | None = None) -> Iterator[Deliveries]:
     """One delivery per ``batch_no``, or all rows as the delivery ``number``; usable until the block ends."""
-    with scratch_root(staged.sparkSession).temporary("deliveries") as folder:
-        with with_settings(staged.sparkSession, _WIDE_ROWS):
-            rows = folder.store(_judged(staged, "batch_no" if number is None else str(number)))
-        tallies = rows.groupBy("delivery", *named(task=TASK)).agg(
-            *named(first_slot=f"min(IF({_COUNTS['loadable']}, {SLOT}, NULL))"),
-            *named(**{name: f"count_if({condition})" for name, condition in _COUNTS.items()}),
-        )
-        counts, runs = defaultdict(Counter), []
-        # One tally per delivery in each file written, so about as many as Spark's own file list has entries.
-        for tally in tallies.collect():
-            counts[tally.delivery].update({name: tally[name] for name in _COUNTS})
-            if tally.loadable:
-                runs.append(Run(tally.delivery, tally.task, tally.first_slot, tally.loadable))
-        yield Deliveries(series, rows, dict(counts), runs)
+    spark = staged.sparkSession
+    with repeatable(staged.select(*STAGED_COLUMNS)) as source, scratch_root(spark).temporary("verdicts") as folder:
+        judged = _judged(source, "batch_no" if number is None else str(number))
+        with with_settings(spark, WIDE_ROWS):
+            verdicts = folder.store(_without_measures(judged))
+        tallies = _tallies(verdicts).collect()
+        counts = {tally.delivery: Counter({name: tally[name] for name in _COUNTS}) for tally in tallies}
+        tasks = max((tally.last_task + 1 for tally in tallies), default=0)
+        are_mixed = sum(tally.tasks for tally in tallies) > 2 * (tasks + len(tallies))
+        yield Deliveries(series, counts, are_mixed, judged, verdicts)
 
 
 def _judged(staged: DataFrame, delivery: str) -> DataFrame:
-    """All rows in warehouse form with their verdict; the rejected ones also as they were staged."""
     flags = named(delivery=f"bigint({delivery})", incomplete=staging.INCOMPLETE, overflowing=staging.OVERFLOWING)
     verdict = f"IF(incomplete OR overflowing, 'unsound', IF({staging.UNLABELLED}, 'unlabelled', 'loadable'))"
-    judged = staged.select(*STAGED_COLUMNS, *flags).withColumn("verdict", F.expr(verdict))
-    # Sorted like this, each delivery's loadable rows get consecutive slots within a task.
-    in_runs = judged.sortWithinPartitions(F.expr("IF(verdict = 'loadable', delivery, NULL)"))
-    return with_slots(in_runs).selectExpr(
-        SLOT,
+    return staged.select("*", *flags).withColumn("verdict", F.expr(verdict))
+
+
+def _without_measures(judged: DataFrame) -> DataFrame:
+    return judged.selectExpr(
+        "spark_partition_id() AS task",
         "delivery",
         "verdict",
         "incomplete",
         "overflowing",
         "stage_id",
         "batch_no",
-        *staging.conformed(quickly=staging.LONG_MEASURES),
+        *staging.conformed()[: len(LABELS)],
         *INDICATORS,
         f"IF(verdict = 'loadable', NULL, struct({', '.join(STAGED_COLUMNS)})) AS as_staged",
     )
+
+
+def _tallies(verdicts: DataFrame) -> DataFrame:
+    """One row per delivery, however many tasks hold its rows."""
+    counts = named(**{name: f"count_if({condition})" for name, condition in _COUNTS.items()})
+    per_task = verdicts.groupBy("delivery", "task").agg(*counts)
+    return per_task.groupBy("delivery").agg(*summed(list(_COUNTS)), *named(tasks="count(*)", last_task="max(task)"))

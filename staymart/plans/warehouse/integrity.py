@@ -12,13 +12,14 @@ from staymart.operators.joins import side_by_side, stack
 from staymart.plans.warehouse.schema import DIMENSIONS, FACT_DIMENSIONS, FACT_KEY, FACTS, Dimension
 from staymart.plans.warehouse.staging import REQUIRED_LABELS
 from staymart.plans.warehouse.store import Warehouse
+from staymart.sources.storage import checkpoint
 
 
 def dimension_checks(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     """``table_name``, ``rule_name`` and ``violations`` for each constraint of one dimension."""
     rows = warehouse.read(dimension.name)
     counts = {
-        "not_null": _null_rows(rows, [dimension.key, *dimension.natural_key]),
+        "not_null": rows.where(_any_null([dimension.key, *dimension.natural_key])).selectExpr("count(*)"),
         "unique_key": surplus_ids(rows, dimension.key),
         "unique_member": repeated_keys(rows, dimension.natural_key).selectExpr("count(*)"),
     }
@@ -28,12 +29,14 @@ def dimension_checks(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
 
 
 def all_checks(warehouse: Warehouse) -> DataFrame:
-    """:func:`dimension_checks` for all dimensions, and the same for the fact table."""
-    facts = warehouse.read(FACTS)
+    """:func:`dimension_checks` for all dimensions, and the same for the fact table, which is scanned twice."""
+    facts, keys = warehouse.read(FACTS), [dimension.key for dimension in FACT_DIMENSIONS]
+    tallies = named(n="count(*)", incomplete=f"count_if({_any_null([FACT_KEY, *keys, 'price'])})")
+    usage = checkpoint(facts.groupBy(*keys).agg(*tallies))
     counts = {
-        "not_null": _null_rows(facts, [FACT_KEY, *[dimension.key for dimension in FACT_DIMENSIONS], "price"]),
+        "not_null": usage.selectExpr("coalesce(sum(incomplete), 0)"),
         "unique_key": surplus_ids(facts, FACT_KEY),
-        **{f"refers_to_{parent.name}": _orphans(facts, warehouse, parent) for parent in FACT_DIMENSIONS},
+        **{f"refers_to_{parent.name}": _orphans(usage, warehouse, parent, "n") for parent in FACT_DIMENSIONS},
     }
     return stack([*[dimension_checks(warehouse, dimension) for dimension in DIMENSIONS], _listed(FACTS, counts)])
 
@@ -57,13 +60,13 @@ def reconciliation(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     )
 
 
-def _null_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
-    return rows.where(" OR ".join(f"{name} IS NULL" for name in required)).selectExpr("count(*)")
+def _any_null(columns: Sequence[str]) -> str:
+    return " OR ".join(f"{name} IS NULL" for name in columns)
 
 
-def _orphans(rows: DataFrame, warehouse: Warehouse, parent: Dimension) -> DataFrame:
+def _orphans(rows: DataFrame, warehouse: Warehouse, parent: Dimension, weight: str = "1") -> DataFrame:
     referring = rows.dropna(subset=[parent.key])
-    return orphan_counts(referring, warehouse.read(parent.name), [parent.key]).select("orphan_rows")
+    return orphan_counts(referring, warehouse.read(parent.name), [parent.key], weight).select("orphan_rows")
 
 
 def _listed(table: str, counts: dict[str, DataFrame]) -> DataFrame:

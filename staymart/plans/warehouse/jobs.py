@@ -1,8 +1,8 @@
-"""Jobs that create and load the star schema from ``staged_listings``.
+"""Jobs that create, load and repair the star schema.
 
-The warehouse lies in the folder ``warehouse`` of a job's output. ``load_new_batches`` continues the one it finds
-there, and a job given a ``warehouse_dir`` works on that one. Otherwise a job starts anew, either empty or with
-the dimensions that an earlier system left in ``stored_countries`` and ``stored_cities``.
+The warehouse lies in the folder ``warehouse`` of a job's output, or in ``warehouse_dir`` where a job takes one.
+Jobs that append or correct batches continue the warehouse they find there. The others start anew. A new warehouse
+is empty, or holds what an earlier system left in the tables named ``stored_...``.
 """
 
 from __future__ import annotations
@@ -10,19 +10,41 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.functions import literal, named
+from staymart.functions import literal, named, summed
 from staymart.model import ddl
-from staymart.operators.joins import stack
+from staymart.operators.constraints import ConstraintViolation
+from staymart.operators.joins import lookup, side_by_side, stack
 from staymart.operators.parallel import concurrently
-from staymart.plans.inputs import loaded_warehouse, seeded_warehouse
+from staymart.plans.inputs import (
+    continued_warehouse,
+    loaded_warehouse,
+    master_sources,
+    seeded_warehouse,
+    stored_members,
+)
 from staymart.plans.warehouse import dimensions, integrity, layout, loading, staging
 from staymart.plans.warehouse.deliveries import checked
-from staymart.plans.warehouse.schema import CITY, COUNTRY, DAY_TYPE, HOST, LABELS, ROOM_TYPE, TABLES, Dimension
-from staymart.plans.warehouse.store import Receipt, Warehouse
-from staymart.sources.storage import Folder
+from staymart.plans.warehouse.landed import load_new_folders
+from staymart.plans.warehouse.receipts import Receipt
+from staymart.plans.warehouse.repair import doubled_facts
+from staymart.plans.warehouse.schema import (
+    CITY,
+    COUNTRY,
+    DAY_TYPE,
+    FACT_KEY,
+    FACTS,
+    HOST,
+    LABELS,
+    ROOM_TYPE,
+    TABLES,
+    Dimension,
+)
+from staymart.plans.warehouse.store import Warehouse
+from staymart.sources.storage import Folder, checkpoint
 from staymart.sources.tables import Outputs, from_records, read_table
 
 _TOTAL_PRICE = "CAST(coalesce(total_price, 0) AS decimal(20,2)) AS total_price"
@@ -33,13 +55,22 @@ _NEW_MEMBERS = {
     "new_hosts": HOST,
     "new_day_types": DAY_TYPE,
 }
+_BATCH_LOG = ddl(
+    {"batch_no": "int"}
+    | dict.fromkeys(["staged_rows", "quarantined_rows", *_NEW_MEMBERS, "facts_added", "facts_total"], "bigint")
+)
+_FOLDER_LOG = (
+    "folder_name string, batch_no int, master_rows bigint, quarantined_rows bigint, new_countries bigint,"
+    " new_cities bigint, facts_added bigint, total_price decimal(20,2), facts_total bigint"
+)
 
 
 def create_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Replace a namespace's stored dimensions with six empty tables, and describe them from the catalog."""
-    warehouse = seeded_warehouse(spark, data_dir, output_dir, namespace or _unused_namespace()).create()
+    earlier = seeded_warehouse(spark, data_dir, output_dir, COUNTRY, CITY, namespace=namespace or _unused_namespace())
+    warehouse = earlier.create()
 
     def describe(name: str) -> DataFrame:
         table = spark.table(warehouse.qualified(name))
@@ -54,7 +85,7 @@ def create_star_schema(
 def load_dim_country(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add unseen countries with their earliest indicators, and report those staged with several sets."""
     outputs = Outputs(spark, output_dir)
-    warehouse = seeded_warehouse(spark, data_dir, outputs.folder.path)
+    warehouse = seeded_warehouse(spark, data_dir, outputs.folder.path, COUNTRY)
     before = warehouse.countries()
     merge = dimensions.insert_unseen(warehouse, _sound_rows(spark, data_dir), COUNTRY)
     conflicts, _ = concurrently(
@@ -70,7 +101,7 @@ def load_dim_country(spark: SparkSession, data_dir: str, output_dir: str | None
 def load_dim_city(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add unseen countries, then unseen cities under their keys; report cities whose country key leads nowhere."""
     outputs = Outputs(spark, output_dir)
-    warehouse = seeded_warehouse(spark, data_dir, outputs.folder.path)
+    warehouse = seeded_warehouse(spark, data_dir, outputs.folder.path, COUNTRY, CITY)
     before = warehouse.read(CITY.name)
     dimensions.insert_unseen(warehouse, _sound_rows(spark, data_dir), COUNTRY, CITY)
     members = dimensions.mark_new(warehouse, CITY, before).select(*CITY.columns, "country", "is_new")
@@ -100,7 +131,7 @@ def upsert_country_indicators(
     if warehouse_dir:
         warehouse = Warehouse(Folder(spark, warehouse_dir))
     else:
-        warehouse = seeded_warehouse(spark, data_dir, output_dir)
+        warehouse = seeded_warehouse(spark, data_dir, output_dir, COUNTRY)
     members = dimensions.upsert_countries(warehouse, staging.newest_indicators(_sound_rows(spark, data_dir)))
     integrity.require(integrity.dimension_checks(warehouse, COUNTRY))
     return members
@@ -117,21 +148,27 @@ def build_warehouse(
     """Rebuild and verify the star schema; return the facts' count and total price per set of members."""
     outputs, staged = Outputs(spark, output_dir), _staged(spark, data_dir)
     warehouse = Warehouse(outputs / "warehouse", namespace or _unused_namespace())
-    conflicting = loading.rebuild(warehouse, staged)
+    conflicting = loading.rebuild(warehouse, staged, lambda fresh: integrity.require(integrity.all_checks(fresh)))
     concurrently(
         spark,
         lambda: outputs.publish("conflicting_countries", conflicting),
-        lambda: integrity.require(integrity.all_checks(warehouse)),
         lambda: outputs.publish("reconciliation", integrity.reconciliation(warehouse, staged)),
     )
     totals = warehouse.totals(LABELS, listing_count="1", total_price="price")
     return totals.selectExpr(*LABELS, "listing_count", _TOTAL_PRICE)
 
 
-def append_warehouse_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the batches one after another, and return what each of them added."""
-    warehouse = seeded_warehouse(spark, data_dir, output_dir)
-    return _load_log(spark, loading.load_new_batches(warehouse, _staged(spark, data_dir)))
+def append_warehouse_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, series: str | None = None
+) -> DataFrame:
+    """Append every staged batch, and return what each added. One that is loaded already adds its facts again.
+
+    Each run records its batches as a new series. Naming the ``series`` of a run that failed finishes that run.
+    """
+    warehouse = Warehouse(Outputs(spark, output_dir) / "warehouse")
+    if not warehouse.exists():
+        warehouse.create(stored_members(spark, data_dir, COUNTRY, CITY))
+    return _load_log(spark, loading.append_batches(warehouse, _staged(spark, data_dir), series))
 
 
 def load_new_batches(
@@ -146,9 +183,58 @@ def load_new_batches(
     return _load_log(spark, loading.load_new_batches(warehouse, _staged(spark, data_dir)))
 
 
+def append_files_to_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    listing_dir: str | None = None,
+    indicator_dir: str | None = None,
+) -> DataFrame:
+    """Clean and load each top folder of listing files as the warehouse's next batch, unless it is loaded already.
+
+    ``listing_dir`` and ``indicator_dir`` name folders of CSV files to read in place of the archived ones.
+    """
+    outputs = Outputs(spark, output_dir)
+    warehouse, sources = concurrently(
+        spark,
+        lambda: continued_warehouse(outputs, data_dir, warehouse_dir),
+        lambda: master_sources(spark, data_dir, listing_dir, indicator_dir),
+    )
+    return _load_log(spark, load_new_folders(warehouse, sources, outputs), _FOLDER_LOG)
+
+
+def replace_corrected_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Swap the facts of finished batches that were staged again; compare each batch and city before and after."""
+    warehouse = continued_warehouse(Outputs(spark, output_dir), data_dir, warehouse_dir)
+    by = ["delivery", "country", "city"]
+    before = checkpoint(warehouse.totals(by, old_count="1", old_total="price"))
+    loading.correct_batches(warehouse, _staged(spark, data_dir))
+    both = stack([before, warehouse.totals(by, new_count="1", new_total="price")])
+    kinds = {"old_count": "bigint", "old_total": "decimal(20,2)", "new_count": "bigint", "new_total": "decimal(20,2)"}
+    measures = named(**{name: f"CAST(coalesce({name}, 0) AS {kind})" for name, kind in kinds.items()})
+    totals = both.groupBy(*by).agg(*summed(list(kinds)))
+    return totals.select(*named(batch_no="int(delivery)"), "country", "city", *measures)
+
+
+def remove_doubled_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split ``stored_facts`` into ``repaired_facts`` and ``removed_facts``, which repeat another of their batch."""
+    outputs, facts = Outputs(spark, output_dir), read_table(spark, data_dir, "stored_facts")
+    removed = outputs.publish("removed_facts", doubled_facts(facts))
+    repaired = outputs.publish("repaired_facts", lookup(facts, removed.select(FACT_KEY), [FACT_KEY], "left_anti"))
+    tables = {"rows_before": facts, "rows_removed": removed, "rows_after": repaired}
+    counts = side_by_side(*[rows.selectExpr(f"count(*) AS {name}") for name, rows in tables.items()])
+    before, gone, after = outputs.publish("reconciliation", counts).first()
+    if before != gone + after:
+        raise ConstraintViolation(f"of {before} facts, {gone} were removed but {after} remain; keys must be unique")
+    return removed.select(FACT_KEY, "kept_key", "batch_no", CITY.key, "price")
+
+
 def load_batches_all_or_nothing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load only the batches that break no constraint at all, and say why the others were refused."""
-    warehouse = seeded_warehouse(spark, data_dir, output_dir)
+    warehouse = seeded_warehouse(spark, data_dir, output_dir, COUNTRY, CITY)
     country_count = warehouse.countries().count()
     with checked(_staged(spark, data_dir)) as batches:
         objections = loading.objections(warehouse, batches)
@@ -197,20 +283,11 @@ def clustered_fact_write(
 ) -> DataFrame:
     """Cluster the fact table by its dimension keys, and answer one typical lookup per key from it."""
     warehouse = loaded_warehouse(spark, data_dir, output_dir, warehouse_dir)
-    facts = layout.cluster_facts(warehouse)
-    conditions = {
-        CITY: f"city = {literal(city)}",
-        ROOM_TYPE: "room_type = 'Shared room'",
-        DAY_TYPE: "day_type = 'weekend'",
-        HOST: "host_is_superhost",
-    }
-    lookups = {
-        dimension.subject: layout.facts_where(facts, warehouse, dimension, condition)
-        for dimension, condition in conditions.items()
-    }
+    layout.cluster_facts(warehouse)
+    lookups = layout.slices(warehouse, layout.typical_filters(city)) | {"all": warehouse.read(FACTS)}
     answers = stack(
         rows.select(*named(lookup_name=literal(name), listing_count="count(*)", total_price="sum(price)"))
-        for name, rows in (lookups | {"all": facts}).items()
+        for name, rows in lookups.items()
     )
     return answers.selectExpr("lookup_name", "listing_count", _TOTAL_PRICE)
 
@@ -222,15 +299,15 @@ def _load_in_batch_order(spark: SparkSession, data_dir: str, output_dir: str | N
     return stored.selectExpr(*dimension.columns, "delivery AS first_batch")
 
 
-def _load_log(spark: SparkSession, receipts: Sequence[Receipt]) -> DataFrame:
+def _load_log(spark: SparkSession, receipts: Sequence[Receipt], schema: str = _BATCH_LOG) -> DataFrame:
     records = [
         asdict(receipt)
-        | {"batch_no": receipt.number, "quarantined_rows": receipt.unsound_rows}
-        | {column: receipt.new_members[dimension.name] for column, dimension in _NEW_MEMBERS.items()}
+        | {"batch_no": receipt.number, "folder_name": receipt.origin, "total_price": Decimal(receipt.total_price)}
+        | {"master_rows": receipt.staged_rows, "quarantined_rows": receipt.unsound_rows}
+        | {column: receipt.new_members.get(dimension.name) for column, dimension in _NEW_MEMBERS.items()}
         for receipt in receipts
     ]
-    counts = ["staged_rows", "quarantined_rows", *_NEW_MEMBERS, "facts_added", "facts_total"]
-    return from_records(spark, records, ddl({"batch_no": "int"} | dict.fromkeys(counts, "bigint")))
+    return from_records(spark, records, schema)
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,60 @@
-"""A copy of the fact table laid out so that filters on its dimension keys skip most of it.
+"""The fact table laid out so that filters on its dimension keys skip most of it.
 
-Parquet has no indexes, but it records each row group's least and greatest values. Sorted by the keys with few
-members first, every key is constant or nearly so within a row group.
+Parquet has no indexes, but it records the least and greatest values of each row group and page. Sorted by the keys
+with few members first, every key is constant or nearly so within a page. Every file of facts is sorted like that.
+In a *clustered* table the order also runs across the files of each delivery, so that whole files are skipped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.model import ddl
+from staymart.functions import literal
 from staymart.operators.joins import lookup
-from staymart.plans.warehouse.schema import CITY, DAY_TYPE, FACT_COLUMNS, FACT_KEY, FACTS, HOST, ROOM_TYPE, Dimension
-from staymart.plans.warehouse.store import Warehouse
-from staymart.sources.tables import Table
+from staymart.operators.parallel import concurrently
+from staymart.plans.warehouse.schema import CITY, DAY_TYPE, FACT_KEY, FACTS, HOST, ROOM_TYPE, Dimension
+from staymart.plans.warehouse.store import PART_OF_FACT, Warehouse
 
 CLUSTER_ORDER = (DAY_TYPE.key, HOST.key, ROOM_TYPE.key, CITY.key)
 MOST_PUSHED_KEYS = 1000
 
 
-def cluster_facts(warehouse: Warehouse) -> DataFrame:
-    """Replace the table ``fact_listings_clustered`` with all facts in cluster order, and return it."""
-    table = Table(warehouse.folder / f"{FACTS}_clustered", ddl(FACT_COLUMNS), partitioned_by=[DAY_TYPE.key])
-    # The fact key lets a range boundary fall inside a hot city.
-    table.replace(warehouse.read(FACTS).orderBy(*CLUSTER_ORDER, FACT_KEY))
-    return table.read()
+def arranged(facts: DataFrame, delivery: str, clustered: bool, are_mixed: bool = False) -> DataFrame:
+    """The facts in the order in which they are written, one folder per value of the column ``delivery``."""
+    if clustered:
+        # The fact key lets a range boundary fall inside a hot city.
+        return facts.orderBy(delivery, *CLUSTER_ORDER, FACT_KEY)
+    # Tasks that each hold a little of every delivery would write as many tiny files.
+    together = facts.hint("rebalance", delivery) if are_mixed else facts
+    return together.sortWithinPartitions(delivery, *CLUSTER_ORDER)
+
+
+def cluster_facts(warehouse: Warehouse) -> None:
+    """Rewrite the warehouse's fact table as a clustered one, unless it is. Later loads keep it so."""
+    if not warehouse.is_clustered:
+        facts = warehouse.read(FACTS).withColumn("part", F.expr(PART_OF_FACT))
+        warehouse.replace_facts(arranged(facts, "part", clustered=True), warehouse.receipts, clustered=True)
+
+
+def typical_filters(city: str) -> dict[Dimension, str]:
+    """A dashboard's usual condition on each dimension of the facts."""
+    return {
+        CITY: f"city = {literal(city)}",
+        ROOM_TYPE: "room_type = 'Shared room'",
+        DAY_TYPE: "day_type = 'weekend'",
+        HOST: "host_is_superhost",
+    }
+
+
+def slices(warehouse: Warehouse, filters: Mapping[Dimension, str]) -> dict[str, DataFrame]:
+    """:func:`facts_where` for several conditions, by the subject of their dimension."""
+    filtered = partial(facts_where, warehouse.read(FACTS), warehouse)
+    found = concurrently(warehouse.spark, *[partial(filtered, *entry) for entry in filters.items()])
+    return {dimension.subject: rows for dimension, rows in zip(filters, found)}
 
 
 def facts_where(facts: DataFrame, warehouse: Warehouse, dimension: Dimension, condition: str) -> DataFrame:

@@ -9,9 +9,10 @@ deliveries can simply be offered again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,13 @@ from staymart.functions import named
 from staymart.model import INDICATORS
 from staymart.operators.constraints import ConstraintViolation
 from staymart.operators.parallel import concurrently
-from staymart.plans.warehouse.deliveries import BATCHES, Deliveries, checked
+from staymart.plans.warehouse import layout
+from staymart.plans.warehouse.deliveries import WIDE_ROWS, Deliveries, checked
 from staymart.plans.warehouse.dimensions import Merge
-from staymart.plans.warehouse.layout import CLUSTER_ORDER
-from staymart.plans.warehouse.schema import DIMENSIONS, FACT_COLUMNS, FACT_DIMENSIONS, FACTS
-from staymart.plans.warehouse.store import Receipt, Warehouse, part_name
+from staymart.plans.warehouse.receipts import BATCHES, STREAM, Receipt, part_name
+from staymart.plans.warehouse.schema import DIMENSIONS, FACT_COLUMNS, FACT_DIMENSIONS, FACT_KEY, FACTS
+from staymart.plans.warehouse.store import Warehouse
+from staymart.session import with_settings
 from staymart.sources.storage import Folder, checkpoint
 from staymart.sources.tables import Draft
 
@@ -32,55 +35,74 @@ log = logging.getLogger(__name__)
 
 
 class Load:
-    """Deliveries written as drafts, to be committed in ascending order."""
+    """Deliveries written as drafts, to be committed in ascending order.
 
-    def __init__(self, warehouse: Warehouse, deliveries: Deliveries, drafts: Folder):
+    With ``correcting``, each takes the place of all facts that were loaded under its number.
+    """
+
+    def __init__(self, warehouse: Warehouse, deliveries: Deliveries, drafts: Folder, correcting: bool = False):
+        _require_one_feed(warehouse, deliveries.series)
         self._warehouse, self._deliveries = warehouse, deliveries
-        self.merge, self._rejected = concurrently(
+        revisions = {receipt.number: receipt.revision for receipt in warehouse.receipts}
+        self._revisions = {number: revisions.get(number, 0) + correcting for number in deliveries.numbers}
+        self.merge, self._rejected, facts = concurrently(
             warehouse.spark,
             lambda: Merge(warehouse, deliveries.sound, drafts),
             lambda: Draft(warehouse.quarantine, deliveries.rejected, "delivery", drafts / "quarantine"),
+            lambda: deliveries.numbered_facts(warehouse.last_fact_key + 1),
         )
-        facts = deliveries.numbered_facts(warehouse.last_fact_key + 1)
         for dimension in FACT_DIMENSIONS:
             facts = self.merge.keys(dimension).join(facts, dimension.labels, "inner")
-        in_order = facts.select(*FACT_COLUMNS, "delivery").sortWithinPartitions("delivery", *CLUSTER_ORDER)
-        self._facts = Draft(warehouse.tables[FACTS], in_order, "delivery", drafts / FACTS)
-        self._written = dict(self._facts.rows.groupBy("delivery").count().collect())
-
-    def commit(self, number: int) -> None:
+        facts = facts.select(*FACT_COLUMNS, "delivery")
+        in_order = layout.arranged(facts, "delivery", warehouse.is_clustered, deliveries.are_mixed)
+        with with_settings(warehouse.spark, WIDE_ROWS):
+            self._facts = Draft(warehouse.tables[FACTS], in_order, "delivery", drafts / FACTS)
+        controls = named(n="count(*)", keys=f"sum(CAST({FACT_KEY} AS decimal(28,0)))", price="string(sum(price))")
+        self._written = {row[0]: row[1:] for row in self._facts.rows.groupBy("delivery").agg(*controls).collect()}
+
+    def commit(self, number: int) -> Receipt:
         self.commit_members(number)
-        self.commit_facts(number)
+        return self.commit_facts(number)
 
     def commit_members(self, number: int) -> None:
         """The first half of a commit: the delivery's quarantined rows and new members."""
-        self._rejected.commit(number, part_name(self._deliveries.series, number))
+        self._rejected.commit(number, part_name(self._deliveries.series, number, self._revisions[number]))
         self.merge.commit(number)
 
-    def commit_facts(self, number: int) -> None:
-        """The second half: its facts and its receipt, provided that every loadable row became a fact."""
-        counts, written = self._deliveries.counts[number], self._written.get(number, 0)
+    def commit_facts(self, number: int) -> Receipt:
+        """The second half: its facts and its receipt, provided that every loadable row got one of the next keys."""
+        counts, revision = self._deliveries.counts[number], self._revisions[number]
+        written, key_sum, total_price = self._written.get(number, (0, 0, "0"))
+        last_key = self._warehouse.last_fact_key
         if written != counts["loadable"]:
             raise ConstraintViolation(f"delivery {number} gave {written} facts for {counts['loadable']} loadable rows")
+        if key_sum != written * last_key + written * (written + 1) // 2:
+            raise ConstraintViolation(f"the keys of delivery {number} don't continue after {last_key}")
+        staying = [old for old in self._warehouse.receipts if old.number != number or old.revision == revision]
         receipt = Receipt(
             series=self._deliveries.series,
             number=number,
+            facts_added=written,
+            total_price=total_price,
+            facts_total=sum(old.facts_added for old in staying) + written,
+            last_key=last_key + written,
             staged_rows=counts["staged"],
             unsound_rows=counts["unsound"],
             unlabelled_rows=counts["unlabelled"],
             new_members={dimension.name: self.merge.added(dimension, number) for dimension in DIMENSIONS},
-            facts_added=written,
-            facts_total=self._warehouse.last_fact_key + written,
+            origin=self._deliveries.origins.get(number),
+            revision=revision,
         )
         self._warehouse.commit_facts(self._facts, receipt)
         log.info("loaded %s", receipt)
+        return receipt
 
 
 @contextmanager
-def prepared(warehouse: Warehouse, deliveries: Deliveries) -> Iterator[Load]:
+def prepared(warehouse: Warehouse, deliveries: Deliveries, correcting: bool = False) -> Iterator[Load]:
     """A :class:`Load` whose uncommitted drafts are discarded when the block ends."""
     with warehouse.folder.temporary("drafts") as drafts:
-        yield Load(warehouse, deliveries, drafts)
+        yield Load(warehouse, deliveries, drafts, correcting)
     warehouse.refresh()
 
 
@@ -96,18 +118,44 @@ def load(warehouse: Warehouse, deliveries: Deliveries) -> list[Receipt]:
 
 def load_new_batches(warehouse: Warehouse, staged: DataFrame) -> list[Receipt]:
     """Load the batches that aren't loaded yet, skipping the others already in the scan; return their receipts."""
-    with checked(staged.where(~F.col("batch_no").isin(list(warehouse.loaded(BATCHES))))) as batches:
+    with checked(staged.where(~F.col("batch_no").isin(warehouse.finished_batches))) as batches:
+        return load(warehouse, batches)
+
+
+def append_batches(warehouse: Warehouse, staged: DataFrame, series: str | None = None) -> list[Receipt]:
+    """Load all batches, also those that are loaded already. Naming the ``series`` of a failed attempt resumes it."""
+    names = chain([BATCHES], (f"repeat{attempt}" for attempt in count(1)))
+    with checked(staged, series or next(name for name in names if not warehouse.loaded(name))) as batches:
         return load(warehouse, batches)
 
 
-def rebuild(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Replace the warehouse's content with all staged batches; return the countries with conflicting indicators."""
-    with checked(staged) as batches, prepared(warehouse.create(), batches) as ready:
-        for number in batches.numbers:
-            ready.commit(number)
+def correct_batches(warehouse: Warehouse, staged: DataFrame) -> list[Receipt]:
+    """Replace the facts of each finished batch that is staged again. Each batch changes in one step."""
+    resent = staged.where(F.col("batch_no").isin(warehouse.finished_batches))
+    with checked(resent) as batches, prepared(warehouse, batches, correcting=True) as ready:
+        return [ready.commit(number) for number in batches.numbers]
+
+
+def rebuild(warehouse: Warehouse, staged: DataFrame, verify: Callable[[Warehouse], None] | None = None) -> DataFrame:
+    """Replace the warehouse with one of all staged batches; return the countries with conflicting indicators.
+
+    Readers see the old warehouse until the new one is complete and ``verify`` hasn't raised.
+    """
+    with warehouse.replacement() as fresh:
+        with checked(staged) as batches, prepared(fresh, batches) as ready:
+            for number in batches.numbers:
+                ready.commit(number)
+        if verify:
+            verify(fresh)
     return ready.merge.conflicting_countries
 
 
+def _require_one_feed(warehouse: Warehouse, series: str) -> None:
+    """A stream's increments aren't batches, so neither kind of load could tell which rows the other has brought."""
+    if any(receipt.series.startswith(STREAM) != series.startswith(STREAM) for receipt in warehouse.receipts):
+        raise ConstraintViolation(f"{warehouse.folder.path} can't be fed by both a stream and batch loads")
+
+
 @dataclass(frozen=True)
 class Objections:
     """What a database that enforces the warehouse's constraints would reject in a delivery."""

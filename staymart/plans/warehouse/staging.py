@@ -51,9 +51,9 @@ def conformed(quickly: Collection[str] = ("price",)) -> list[str]:
     return [*labels, *map(rounded, MEASURES)]
 
 
-def on_arrival(master: DataFrame, batch_no: int) -> DataFrame:
-    """Master rows as one staged batch. Store the result before using it, so that its ids stay put."""
-    arrival = named(stage_id="monotonically_increasing_id()", batch_no=str(batch_no), scraped_at="localtimestamp()")
+def on_arrival(master: DataFrame, batch_no: str) -> DataFrame:
+    """Master rows staged in the batch that an expression names. Store the result, so that its ids stay put."""
+    arrival = named(stage_id="monotonically_increasing_id()", batch_no=batch_no, scraped_at="localtimestamp()")
     return master.select(*arrival, *MASTER_COLUMNS)
 
 

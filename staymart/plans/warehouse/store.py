@@ -1,10 +1,13 @@
-"""A warehouse in a folder, and reading from it."""
+"""A warehouse in a folder, and reading from it.
+
+The folder holds numbered versions of the whole warehouse, each with a folder per table. Replacing the warehouse
+adds a version with a single rename, so readers see all the old tables or all the new ones.
+"""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,8 +16,10 @@ from staymart.functions import literal, named, summed
 from staymart.model import STAGED_COLUMNS, ddl
 from staymart.operators.joins import Lookup
 from staymart.operators.parallel import concurrently
+from staymart.plans.warehouse.receipts import PART, RECEIPT_FILE, STREAM, UNFINISHED, Receipt, superseded
 from staymart.plans.warehouse.schema import (
     COUNTRY,
+    FACT_COLUMNS,
     FACT_DIMENSIONS,
     FACT_KEY,
     FACTS,
@@ -24,29 +29,13 @@ from staymart.plans.warehouse.schema import (
     Dimension,
 )
 from staymart.sources.storage import Folder
-from staymart.sources.tables import Draft, Table
-
-_RECEIPT = "_receipt.json"
-_QUARANTINE_COLUMNS = STAGED_COLUMNS | {"verdict": "string", "null_columns": "string", "overflow_columns": "string"}
-
-
-@dataclass(frozen=True)
-class Receipt:
-    """The record of a finished load. It is stored with the load's facts and appears together with them."""
+from staymart.sources.tables import Draft, Table, current_version, is_published, next_version
 
-    series: str
-    number: int
-    staged_rows: int
-    unsound_rows: int
-    unlabelled_rows: int
-    new_members: dict[str, int]
-    facts_added: int
-    facts_total: int
+# The name of the part that a fact is stored in.
+PART_OF_FACT = "split_part(_metadata.file_path, '/', -2)"
 
-
-def part_name(series: str, number: int) -> str:
-    """The folder that holds a delivery's rows within a table."""
-    return f"{series}_{number}"
+_CLUSTERED = "clustered"
+_QUARANTINE_COLUMNS = STAGED_COLUMNS | {"verdict": "string", "null_columns": "string", "overflow_columns": "string"}
 
 
 class Warehouse:
@@ -56,21 +45,40 @@ class Warehouse:
         self.spark = folder.spark
         self.folder = folder
         self.namespace = namespace
-        self.tables = {name: Table(folder / name, ddl(columns)) for name, columns in TABLES.items()}
-        self.quarantine = Table(folder / "quarantine", ddl(_QUARANTINE_COLUMNS))
+        self._open()
+
+    def _open(self) -> None:
+        version = current_version(self.folder) if is_published(self.folder) else next_version(self.folder)
+        self.tables = {name: Table(version / name, ddl(columns)) for name, columns in TABLES.items()}
+        self.quarantine = Table(version / "quarantine", ddl(_QUARANTINE_COLUMNS))
         self._receipts: list[Receipt] | None = None
 
-    def create(self, members: Mapping[Dimension, DataFrame] | None = None) -> Warehouse:
-        """Replace all tables with empty ones, or with the given ``members``. Facts go first, so none dangles."""
-        seeds = {dimension.name: rows.select(*dimension.columns) for dimension, rows in (members or {}).items()}
-        for table in (*[self.tables[name] for name in reversed(TABLES) if name not in seeds], self.quarantine):
-            table.start_empty()
-        if seeds:
-            concurrently(self.spark, *[partial(self.tables[name].replace, rows) for name, rows in seeds.items()])
-        self._receipts = None
+    @contextmanager
+    def replacement(self) -> Iterator[Warehouse]:
+        """A hidden, empty warehouse, which takes this one's place if the block succeeds."""
+        with self.folder.temporary("_draft") as hidden:
+            fresh = Warehouse(hidden)
+            for table in (*fresh.tables.values(), fresh.quarantine):
+                table.start_empty()
+            yield fresh
+            current_version(hidden).rename(next_version(self.folder))
+        self._open()
         self.register()
+
+    def create(self, members: Mapping[Dimension, DataFrame] | None = None) -> Warehouse:
+        """Replace the warehouse with one that is empty but for the given ``members``."""
+        with self.replacement() as fresh:
+            fresh.seed(members or {})
         return self
 
+    def seed(self, members: Mapping[Dimension, DataFrame]) -> None:
+        """Replace some dimensions with the given rows, keys included."""
+
+        def write(dimension: Dimension) -> None:
+            self.tables[dimension.name].replace(members[dimension].select(*dimension.columns))
+
+        concurrently(self.spark, *[partial(write, dimension) for dimension in members])
+
     def exists(self) -> bool:
         return all(table.exists() for table in self.tables.values())
 
@@ -100,7 +108,8 @@ class Warehouse:
         return f"`{self.namespace}`.{name}"
 
     def read(self, name: str) -> DataFrame:
-        return self.tables[name].read()
+        """A table's rows. Of a corrected delivery, only the facts of its last revision count."""
+        return self.tables[name].read(self._current_parts() if name == FACTS else ())
 
     def members(self, dimension: Dimension) -> DataFrame:
         """A dimension's rows, with the labels of their parent; those are null if the parent is missing."""
@@ -124,40 +133,76 @@ class Warehouse:
         """Sum expressions over the facts, grouped by labels or by the number of the ``delivery`` that brought them.
 
         Facts are summed by their keys first, so only those sums meet the dimensions, and a hot member is a
-        single row of the join.
+        single row of the join. A key without a member has null labels.
         """
         dimensions = [dimension for dimension in FACT_DIMENSIONS if set(dimension.labels) & set(by)]
-        file = named(file="_metadata.file_path") if "delivery" in by else []
-        totals = self.read(FACTS).groupBy(*file, *[dimension.key for dimension in dimensions]).agg(*summed(sums))
-        if file:
-            totals = totals.selectExpr("*", "bigint(split_part(split_part(file, '/', -2), '_', -1)) AS delivery")
+        part = named(part=PART_OF_FACT) if "delivery" in by else []
+        totals = self.read(FACTS).groupBy(*part, *[dimension.key for dimension in dimensions]).agg(*summed(sums))
+        if part:
+            totals = totals.selectExpr("*", f"bigint(regexp_extract(part, {literal(PART)})) AS delivery")
+        return self.labelled(totals, dimensions, "left").groupBy(*by).agg(*summed(list(sums)))
+
+    def labelled(self, totals: DataFrame, dimensions: Sequence[Dimension], how: str = "inner") -> DataFrame:
+        """Sums of facts with the labels that their keys in these dimensions lead to."""
         for dimension in dimensions:
-            totals = totals.join(self.members(dimension).select(dimension.key, *dimension.labels), dimension.key)
-        return totals.groupBy(*by).agg(*summed(list(sums)))
+            totals = totals.join(self.members(dimension).select(dimension.key, *dimension.labels), dimension.key, how)
+        return totals
 
     def totals_with_indicators(self, by: Sequence[str], **sums: str) -> DataFrame:
         """:meth:`totals` by labels that include the country, with that country's stored indicators."""
         return self.totals(by, **sums).join(self.countries().drop(COUNTRY.key), "country")
 
+    @property
+    def is_clustered(self) -> bool:
+        """Whether the facts are laid out for filters, as later loads then keep them."""
+        return self.tables[FACTS].is_marked(_CLUSTERED)
+
     @property
     def receipts(self) -> list[Receipt]:
-        """The finished loads, read from storage on first use."""
+        """The loads whose facts count, read from storage on first use."""
         if self._receipts is None:
             facts = self.tables[FACTS].location
-            parts = [name for name in facts.names() if not name.startswith(("_", "."))]
-            self._receipts = [Receipt(**json.loads(facts.read_note(f"{part}/{_RECEIPT}"))) for part in parts]
+            notes = [facts.read_note(f"{part}/{RECEIPT_FILE}") for part in self._current_parts()]
+            self._receipts = list(map(Receipt.from_json, notes))
         return self._receipts
 
     def loaded(self, series: str) -> dict[int, Receipt]:
         """The receipts of one series of deliveries, by number."""
         return {receipt.number: receipt for receipt in self.receipts if receipt.series == series}
 
+    @property
+    def finished_batches(self) -> list[int]:
+        """The staged batches that have been loaded, in whichever series."""
+        others = (UNFINISHED, STREAM)
+        return sorted({receipt.number for receipt in self.receipts if not receipt.series.startswith(others)})
+
     @property
     def last_fact_key(self) -> int:
-        return max((receipt.facts_total for receipt in self.receipts), default=0)
+        """The largest key ever given, also if its fact has been replaced since."""
+        return max((receipt.last_key for receipt in self.receipts), default=0)
 
     def commit_facts(self, draft: Draft, receipt: Receipt) -> None:
-        """Add a delivery's drafted facts and its receipt in one step."""
-        receipts = self.receipts
-        draft.commit(receipt.number, part_name(receipt.series, receipt.number), {_RECEIPT: json.dumps(asdict(receipt))})
-        receipts.append(receipt)
+        """Add a delivery's drafted facts and its receipt in one step, in place of its earlier revisions."""
+        receipts = [*self.receipts, receipt]
+        draft.commit(receipt.number, receipt.part, {RECEIPT_FILE: receipt.to_json()})
+        outdated = superseded(other.part for other in receipts)
+        self._receipts = [other for other in receipts if other.part not in outdated]
+        # SQL users read whole folders. They stop seeing a part once its name starts with an underscore.
+        for table in (self.tables[FACTS], self.quarantine) if receipt.revision else ():
+            for part in superseded([*table.parts(), receipt.part]):
+                (table.location / part).rename(table.location / f"_replaced-{part}")
+
+    def replace_facts(self, facts: DataFrame, receipts: Sequence[Receipt], clustered: bool) -> None:
+        """Replace the fact table with ``facts``, each of which names the ``part`` of one of the receipts."""
+        with self.tables[FACTS].replacing(_CLUSTERED if clustered else None) as draft:
+            facts.select(*FACT_COLUMNS, "part").write.parquet(draft.path, partitionBy="part")
+            for receipt in receipts:
+                written = draft / f"part={receipt.part}"
+                written.write_note(RECEIPT_FILE, receipt.to_json())
+                written.rename(draft / receipt.part)
+        self._receipts = list(receipts)
+        self.register()
+
+    def _current_parts(self) -> list[str]:
+        parts = self.tables[FACTS].parts()
+        return sorted(set(parts) - set(superseded(parts)))

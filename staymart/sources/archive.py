@@ -2,54 +2,44 @@
 
 from __future__ import annotations
 
-import posixpath
-import re
-import sys
-import uuid
-from collections.abc import Iterator
-from functools import partial
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from dataclasses import dataclass
 
-from staymart.sources.storage import Folder
+from pyspark.sql import DataFrame
 
-# Executors get this module's functions with their tasks and needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from staymart.functions import literal, named
+from staymart.operators.parallel import spread
+from staymart.sources.landing import TOP_FOLDER, Landing
 
-# What would hide a file from Spark, break a Hadoop path or lead out of the folder.
-_UNSAFE = re.compile(r"(?:^|(?<=/))[._/]|/\Z|[%+:\\\x00-\x1f]")
+# Spark escapes a byte of a folder name as up to three, and file systems allow 255.
+_NAME_CHARACTERS = 80
 
 
-def unpack(files: DataFrame, folder: Folder) -> Folder:
-    """Write each row of ``file_path`` and ``csv_text`` as a file below ``folder``, from the executors.
+@dataclass(frozen=True)
+class Unpacked(Landing):
+    """A landing folder that is filled from archives, on any file system that Spark writes to.
 
-    Unsafe characters in a path are percent-encoded; :func:`with_archived_paths` undoes that.
+    Spark names the files it writes, so each gets a folder named after its URL-encoded path. No archived path can
+    hide a file or lead out of the landing folder, and reading gives the paths back as the archive spells them.
     """
-    write = partial(_write_files, quote(folder.make().path, safe=":/@"))
-    written = files.select("file_path", "csv_text").mapInArrow(write, "files bigint")
-    written.write.format("noop").mode("append").save()
-    return folder
-
-
-def with_archived_paths(rows: DataFrame) -> DataFrame:
-    """Rows read from an unpacked folder, with ``file_path`` as the archive spells it."""
-    return rows.withColumn("file_path", F.url_decode("file_path"))
-
-
-def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each file appears whole or not at all, so a repeated task does no harm."""
-    store, root = FileSystem.from_uri(folder_uri)
-    for batch in batches:
-        for path, text in zip(batch["file_path"].to_pylist(), batch["csv_text"]):
-            target = posixpath.join(root, _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", path))
-            draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
-            store.create_dir(posixpath.dirname(target))
-            with store.open_output_stream(draft, compression=None) as stream:
-                stream.write(text.as_buffer())
-            store.move(draft, target)
-        yield pa.record_batch({"files": [batch.num_rows]})
+
+    suffix: str = ".txt"
+
+    def add(self, archive: DataFrame) -> Unpacked:
+        """Write the ``csv_text`` of each row whose ``file_path`` names a CSV file."""
+        files = archive.where(f"endswith(file_path, {literal(Landing.suffix)})")
+        files = files.selectExpr("url_encode(file_path) AS name", "csv_text")
+        starts = range(1, files.selectExpr("coalesce(max(length(name)), 1)").first()[0] + 1, _NAME_CHARACTERS)
+        levels = {f"at{start}": f"concat('-', substring(name, {start}, {_NAME_CHARACTERS}))" for start in starts}
+        writer = spread(files).select("csv_text", *named(**levels)).write
+        writer.mode("append").partitionBy(*levels).text(self.folder.path)
+        return self
+
+    def top_folders(self) -> list[str]:
+        with self.listing():
+            files = self.folder.spark.read.load(self.folder.pattern, "binaryFile", recursiveFileLookup=True)
+        paths = files.selectExpr("_metadata.file_path AS path").selectExpr(f"{self._file_path()} AS file_path")
+        return sorted(name for (name,) in paths.selectExpr(TOP_FOLDER).distinct().collect())
+
+    def _file_path(self) -> str:
+        name = f"regexp_replace({super()._file_path()}, '(^|/)at[0-9]+=-|/[^/]*$', '')"
+        return f"url_decode(url_decode(replace({name}, '+', '%2B')))"

@@ -1,30 +1,23 @@
 """Headed CSV files.
 
 Spark's CSV reader matches the columns of many files by position and can't tell an absent field from an empty
-one. Landing files each have a header of their own, so they are read as text and cut into records and fields
-with built-in string functions, which keeps every header beside its records without a join or a shuffle.
+one. Landing files each have a header of their own, so they are read as text, in the pieces that
+:meth:`staymart.sources.landing.Landing.read` gives, and cut into records and fields with built-in string functions.
 Our own exports have one known header and go through Spark's reader and writer.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame
 
 from staymart.functions import literal, named
 from staymart.functions.text import FIELD_PATTERNS, matches_whole, read_as
 from staymart.model import ddl
-from staymart.sources.csv_pieces import read_in_pieces
 from staymart.sources.storage import Folder
 from staymart.sources.tables import committing, current_version, next_version
 
-CSV_NAMES = "*.csv"
-PIECE_BYTES = 4 * 2**20
-MOST_INFERRED_COLUMNS = 1000
-
 # Field texts that stand for a missing value when types are inferred.
 MISSING_MARKERS = ("", "NA", "NaN", "n/a")
 
@@ -32,6 +25,7 @@ MISSING_MARKERS = ("", "NA", "NaN", "n/a")
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf'([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
 _QUOTING = r'^"|"("?)'
+_OVERLONG = "IF(runaway OR size(fields) > width, record, NULL)"
 
 _EXPORT_DIALECT = {
     "header": True,
@@ -44,50 +38,44 @@ _EXPORT_DIALECT = {
 _RECORDS_PER_EXPORT_FILE = 500_000
 
 
-def read_files(folder: Folder, names: str = CSV_NAMES, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """``file_path`` (relative) and ``csv_text`` of the files that match the glob ``names`` at any depth of a folder.
-
-    A file larger than ``piece_bytes`` gives several rows, each with the header and some of the records.
-    """
-    return texts_of(_scan(folder.spark.read, folder, names, piece_bytes), piece_bytes)
-
-
-def watch_files(folder: Folder, names: str = CSV_NAMES) -> DataFrame:
-    """A stream of the CSV files that arrive, however old they look. :func:`texts_of` reads an increment."""
-    return _scan(folder.spark.readStream.option("maxFileAge", "36500d"), folder, names, PIECE_BYTES)
-
-
-def texts_of(scanned: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """``file_path`` and ``csv_text`` of scanned files, of which the large ones are still to be read."""
-    whole, large = scanned.where("is_read").select("file_path", "csv_text"), scanned.where("NOT is_read")
-    return whole.unionByName(read_in_pieces(large, piece_bytes)) if large.count() else whole
-
-
 def typed_records(files: DataFrame, columns: Mapping[str, str], headers: Mapping[str, str]) -> DataFrame:
     """One row per data record, with the declared ``columns`` found by name in each file's own header.
 
     ``headers`` gives the header of the columns that go by another name in the files. Absent columns, the
-    missing end of a short record and unreadable values are null. ``overlong_record`` is null unless the
-    record has more fields than the header; then it is the record's text.
+    missing end of a short record and unreadable values are null. See :func:`records` for ``overlong_record``.
     """
     positions = {
         f"position_{at}": f"int(array_position(header, {literal(headers.get(name, name))})) - 1"
         for at, name in enumerate(columns)
     }
     values = [f"{read_as(f'get(fields, {at})', columns[name])} AS `{name}`" for name, at in zip(columns, positions)]
+    return records(files, **positions).selectExpr("file_path", *values, "overlong_record")
+
+
+def records(files: DataFrame, **from_header: str) -> DataFrame:
+    """Per data record: ``file_path``, its ``fields``, and expressions over its file's ``header``.
+
+    ``overlong_record`` is null unless the record has more fields than the header, or is part of a runaway record.
+    Then it is the record's text.
+    """
+    data = "IF(runaway, array(csv_text), slice(records, 2, size(records)))"
     return (
         _headed(files)
-        .select("file_path", "records", *named(width="size(header)", **positions))
-        .selectExpr("file_path", "width", *positions, "explode(slice(records, 2, size(records))) AS record")
-        .selectExpr("*", f"{_fields('record')} AS fields")
-        .selectExpr("file_path", *values, "IF(size(fields) > width, record, NULL) AS overlong_record")
+        .select("file_path", "runaway", *named(data=data, width="size(header)", **from_header))
+        .selectExpr("* EXCEPT (data)", "explode(data) AS record")
+        .selectExpr("*", f"IF(runaway, NULL, {_fields('record')}) AS fields")
+        .select("file_path", "fields", *from_header, *named(overlong_record=_OVERLONG))
     )
 
 
+def file_headers(files: DataFrame) -> DataFrame:
+    """``file_path`` and the ``header`` fields of each file; null for one that holds only blank lines."""
+    return _headed(files).groupBy("file_path").agg(*named(header="max(header)"))
+
+
 def require_headers(files: DataFrame, needed: Mapping[str, Collection[str]]) -> None:
     """Raise unless each file named in ``needed`` is there and has the headers listed for it."""
-    headed = _headed(files.where(files.file_path.isin(*needed)))
-    found = dict(headed.select("file_path", "header").collect())
+    found = dict(file_headers(files.where(files.file_path.isin(*needed))).collect())
     for path, headers in needed.items():
         if path not in found:
             raise FileNotFoundError(path)
@@ -95,8 +83,21 @@ def require_headers(files: DataFrame, needed: Mapping[str, Collection[str]]) ->
             raise ValueError(f"{path} lacks the headers {absent}")
 
 
-def infer_schemas(files: DataFrame) -> DataFrame:
-    """Per file and header field, the number of values and the narrowest type that suits them all."""
+def field_kind(field: str) -> str:
+    """The name of the narrowest type that suits a field; null if it stands for a missing value."""
+    tests = " ".join(f"WHEN {matches_whole(field, shape)} THEN '{kind}'" for kind, shape in FIELD_PATTERNS.items())
+    return f"CASE WHEN {is_missing(field)} THEN NULL {tests} ELSE 'string' END"
+
+
+def is_missing(field: str) -> str:
+    return f"{field} IN ({', '.join(map(literal, MISSING_MARKERS))})"
+
+
+def kind_counts(files: DataFrame, kind: str) -> DataFrame:
+    """Per file and position ``at`` in its header: the header's ``name``, and ``n`` fields of each ``kind``.
+
+    ``kind`` is an expression over ``field``. The name stands in a row of its own, and over-long records are skipped.
+    """
     fields = (
         _headed(files)
         .selectExpr("file_path", "records", "size(header) AS width")
@@ -104,35 +105,21 @@ def infer_schemas(files: DataFrame) -> DataFrame:
         .selectExpr("file_path", "width", "record_no", f"{_fields('record')} AS fields")
         .selectExpr("file_path", "record_no", "posexplode(IF(size(fields) <= width, fields, NULL)) AS (at, field)")
     )
-    is_value = f"record_no > 0 AND field NOT IN ({', '.join(map(literal, MISSING_MARKERS))})"
-    tests = " ".join(f"WHEN {matches_whole('field', shape)} THEN '{kind}'" for kind, shape in FIELD_PATTERNS.items())
-    classes = named(name="IF(record_no = 0, field, NULL)", kind=f"IF({is_value}, CASE {tests} ELSE 'string' END, NULL)")
+    classes = named(name="IF(record_no = 0, field, NULL)", kind=f"IF(record_no > 0, {kind}, NULL)")
     # Counting first keeps the pass over all fields a plain hash aggregation.
-    counts = fields.groupBy("file_path", "at", *classes).agg(*named(n="count(*)"))
-    return counts.groupBy("file_path", *named(ordinal="at + 1")).agg(
-        *named(header_name="max(name)", value_count="sum(IF(kind IS NULL, 0, n))", inferred_type=_common_type("kind"))
-    )
-
+    return fields.groupBy("file_path", "at", *classes).agg(*named(n="count(*)"))
 
-def inferred_records(files: DataFrame) -> DataFrame:
-    """The well-formed records with every column that any file has, typed to suit its values in all files."""
-    summary = named(kind=_common_type("nullif(inferred_type, 'empty')"), at="avg(ordinal)")
-    per_header = infer_schemas(files).groupBy("header_name").agg(*summary)
-    found = per_header.orderBy("at", "header_name").take(MOST_INFERRED_COLUMNS + 1)
-    if len(found) > MOST_INFERRED_COLUMNS:
-        raise ValueError(f"over {MOST_INFERRED_COLUMNS} different headers; some files probably have none")
-    columns, headers = {}, {}
-    for header, kind, _ in found:
-        name = column_name(header)
-        while name in (*columns, "file_path", "overlong_record"):
-            name += "_"
-        columns[name], headers[name] = "string" if kind == "empty" else kind, header
-    return typed_records(files, columns, headers).where("overlong_record IS NULL").drop("overlong_record")
 
-
-def column_name(header: str) -> str:
-    """A header in lower case with underscores: "Rent Index" gives rent_index and "realSum" real_sum."""
-    return re.sub(r"\W+|(?<=[a-z])(?=[A-Z])", "_", header).strip("_").lower() or "unnamed"
+def infer_schemas(files: DataFrame) -> DataFrame:
+    """Per file and header field, the number of values and the narrowest type that suits them all."""
+    common_type = (
+        "CASE WHEN count(kind) = 0 THEN 'empty' WHEN min(kind) = max(kind) THEN min(kind)"
+        " WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double' ELSE 'string' END"
+    )
+    columns = kind_counts(files, field_kind("field")).groupBy("file_path", *named(ordinal="at + 1"))
+    return columns.agg(
+        *named(header_name="max(name)", value_count="sum(IF(kind IS NULL, 0, n))", inferred_type=common_type)
+    )
 
 
 def export_csv(rows: DataFrame, folder: Folder, headers: Mapping[str, str]) -> None:
@@ -149,34 +136,11 @@ def import_csv(folder: Folder, columns: Mapping[str, str], headers: Mapping[str,
     return reader.csv(current_version(folder).pattern, schema).toDF(*columns)
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, folder: Folder, names: str, piece_bytes: int) -> DataFrame:
-    files = (
-        reader.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(folder.pattern, recursiveFileLookup=True, pathGlobFilter=names)
-    )
-    described = [f"substring(path, {len(folder.path) + 2}) AS file_path", "path", "length"]
-    small, large = files.where(f"length <= {piece_bytes}"), files.where(f"length > {piece_bytes}")
-    return small.selectExpr(*described, "true AS is_read", "string(content) AS csv_text").unionByName(
-        large.selectExpr(*described, "false AS is_read", "string(NULL) AS csv_text")
-    )
-
-
-def _common_type(kind: str) -> str:
-    """An aggregate that names the narrowest type covering all the non-null type names in ``kind``."""
-    return (
-        f"CASE WHEN count({kind}) = 0 THEN 'empty' WHEN min({kind}) = max({kind}) THEN min({kind})"
-        f" WHEN bool_and({kind} IN ('bigint', 'double')) THEN 'double' ELSE 'string' END"
-    )
-
-
 def _headed(files: DataFrame) -> DataFrame:
-    """Each file as its non-blank ``records`` and the ``header`` fields of the first of them."""
-    text = "IF(startswith(csv_text, '\\uFEFF'), substring(csv_text, 2), csv_text)"
-    records = f"filter(regexp_extract_all({text}, {literal(_RECORD)}, 1), record -> trim(record) != '')"
-    return files.selectExpr("file_path", f"{records} AS records").selectExpr(
-        "*", f"{_fields('get(records, 0)')} AS header"
-    )
+    """Each piece with its non-blank ``records`` and the ``header`` fields of the first of them."""
+    non_blank = f"filter(regexp_extract_all(csv_text, {literal(_RECORD)}, 1), record -> trim(record) != '')"
+    with_records = files.selectExpr("*", f"IF(runaway, array(), {non_blank}) AS records")
+    return with_records.selectExpr("*", f"{_fields('get(records, 0)')} AS header")
 
 
 def _fields(record: str) -> str:

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart.session import with_settings
+
 
 class Folder:
     """A directory on any Hadoop-compatible file system."""
@@ -33,9 +35,25 @@ class Folder:
         """The path for Spark's readers, which would take brackets and stars in it for wildcards."""
         return re.sub(r"([\\{}\[\]*?])", r"\\\1", self.path)
 
+    @property
+    def location(self) -> str:
+        """The path without its scheme and host."""
+        return self._path.toUri().getPath()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
+    def holds(self, suffix: str) -> bool:
+        """Whether this is, or has at any depth, a file whose name ends in ``suffix`` and that Spark doesn't skip."""
+        if self._path.getName().startswith(("_", ".")):
+            return False
+        if self.is_file():
+            return self.path.endswith(suffix)
+        return any((self / name).holds(suffix) for name in self.names())
+
     def make(self) -> Folder:
         self._fs.mkdirs(self._path)
         return self
@@ -89,7 +107,11 @@ class Folder:
         try:
             yield folder
         finally:
-            self._fs.delete(folder._path, True)
+            folder.discard()
+
+    def discard(self) -> None:
+        """Remove the folder. Only for one that the caller has itself made in this run."""
+        self._fs.delete(self._path, True)
 
     def until_exit(self, purpose: str) -> Folder:
         """A new folder inside this one, which is removed when the application ends."""
@@ -114,6 +136,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def repeatable(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same rows, such that every scan inside the block finds the same ones in the same task.
+
+    Rows that come straight from files are like that already. Any others are copied to scratch space first.
+    """
+    spark, fewest_splits = rows.sparkSession, "spark.sql.files.minPartitionNum"
+    # Left to its default, the size of a split would follow the number of executors.
+    pinned = {fewest_splits: spark.conf.get(fewest_splits, None) or str(spark.sparkContext.defaultParallelism)}
+    with with_settings(spark, pinned), scratch_root(spark).temporary("copy") as folder:
+        yield rows if _is_file_scan(rows) else folder.store(rows)
+
+
+def _is_file_scan(rows: DataFrame) -> bool:
+    step = plan = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.nodeName() == "LogicalRelation" and plan.deterministic() and len(rows._jdf.inputFiles()) > 0
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
@@ -122,7 +164,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="staymart-")
+        root = Folder(spark, f"file:{tempfile.gettempdir()}").until_exit("staymart").path
     if not in_use:
         context.setCheckpointDir(root)
     return root

@@ -11,7 +11,7 @@ import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import pyarrow as pa
@@ -36,11 +36,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names])
 
 
-def watch_rows(folder: Folder, schema: str) -> DataFrame:
-    """A stream of the rows of the Parquet files that arrive at any depth of a folder."""
-    return folder.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder.pattern)
-
-
 def from_records(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
     """A few bookkeeping records as a DataFrame. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema)
@@ -62,6 +57,11 @@ def current_version(folder: Folder) -> Folder:
     return folder / f"v{number:06d}"
 
 
+def is_published(folder: Folder) -> bool:
+    """Whether ``folder`` holds a version of an output."""
+    return _version_number(folder) > 0
+
+
 def next_version(folder: Folder) -> Folder:
     """Where the output kept in ``folder`` goes when it is replaced."""
     return folder / f"v{_version_number(folder) + 1:06d}"
@@ -77,30 +77,53 @@ class Table:
 
     folder: Folder
     schema: StructType | str | None = None
-    partitioned_by: Sequence[str] = ()
+    own_versions_kept: int | None = None
+    """If set, the versions that this very object has written are removed again once it has written so many more."""
+    _written: list[Folder] = field(default_factory=list, init=False)
 
     @property
     def location(self) -> Folder:
         return current_version(self.folder)
 
     def exists(self) -> bool:
-        return _version_number(self.folder) > 0
+        return is_published(self.folder)
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Later writes don't change the returned DataFrame."""
-        reader = self.folder.spark.read.option("recursiveFileLookup", not self.partitioned_by)
-        return (reader.schema(self.schema) if self.schema else reader).parquet(self.location.pattern)
+    def read(self, parts: Sequence[str] = ()) -> DataFrame:
+        """The rows stored now, or only those of some parts. Later writes don't change the returned DataFrame."""
+        reader, location = self.folder.spark.read.option("recursiveFileLookup", True), self.location.pattern
+        paths = [f"{location}/{part}" for part in parts] or [location]
+        return (reader.schema(self.schema) if self.schema else reader).parquet(*paths)
+
+    def parts(self) -> list[str]:
+        """The names under which rows were appended."""
+        return [name for name in self.location.names() if not name.startswith(("_", "."))]
+
+    def is_marked(self, mark: str) -> bool:
+        """Whether the current version was written with this mark."""
+        return (self.location / f"_{mark}").exists()
 
     def start_empty(self) -> None:
         """Replace the table with one that has no rows."""
         next_version(self.folder).make()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the table with ``rows``, which may be computed from the table itself."""
-        with committing(next_version(self.folder)) as draft:
-            rows.write.parquet(draft.path, partitionBy=list(self.partitioned_by) or None)
+    def replace(self, rows: DataFrame, mark: str | None = None) -> None:
+        """Replace the table with ``rows``, which may be computed from it. A ``mark`` appears together with them."""
+        with self.replacing(mark) as draft:
+            rows.write.parquet(draft.path)
         self.schema = self.schema or rows.schema
 
+    @contextmanager
+    def replacing(self, mark: str | None = None) -> Iterator[Folder]:
+        """A hidden folder to write to, which becomes the table's next version if the block succeeds."""
+        version = next_version(self.folder)
+        with committing(version) as draft:
+            yield draft
+            if mark:
+                draft.write_note(f"_{mark}", "")
+        self._written.append(version)
+        if self.own_versions_kept and len(self._written) > self.own_versions_kept:
+            self._written.pop(0).discard()
+
     def append(self, rows: DataFrame, part: str) -> None:
         """Add all of ``rows`` or none. A ``part`` of one name is added once, however often it is offered."""
         target = self.location / part
@@ -132,6 +155,10 @@ class Draft:
         if source.exists() and not target.exists():
             source.rename(target)
 
+    def commit_as_table(self, value: int) -> None:
+        """Replace the table with the rows that have that value."""
+        (self._folder / f"{self._split_by}={value}").make().rename(next_version(self._table.folder))
+
 
 class Outputs:
     """The folder that a job writes its tables to: the given one, or a new one in the checkpoint folder."""

@@ -2,99 +2,113 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from staymart.model import ddl
 from staymart.operators.parallel import partitions_for
 from staymart.session import with_settings
-from staymart.sources.archive import unpack, with_archived_paths
-from staymart.sources.csv_files import watch_files
+from staymart.sources.archive import Unpacked
+from staymart.sources.landing import Landing
 from staymart.sources.storage import Folder, scratch_root
-from staymart.sources.tables import Outputs, Table, read_table, watch_rows
+from staymart.sources.tables import Outputs, Table, current_version, is_published, next_version, read_table
 
 WAVES = 3
-Flow = Callable[[DataFrame], DataStreamWriter]
+# A backlog is worked off in increments of about this size, and progress is saved after each.
+INCREMENT_BYTES = 64 << 30
+# Of the versions that one run gives a report, so many stay for readers who are still on them.
+VERSIONS_KEPT = 2
+_CHECKPOINTS = "checkpoints"
 
-
-def catch_up(writer: DataStreamWriter, checkpoint: Folder) -> None:
-    """Process everything that has arrived since the query last ran."""
-    writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start().awaitTermination()
+RowFlow = Callable[[DataFrame], DataStreamWriter]
+FileFlow = Callable[[DataFrame, Landing], DataStreamWriter]
 
 
 class Inbox:
-    """Feeds a query the files that have arrived in a folder. Each run continues the tables of the last."""
+    """Feeds a query the files that have arrived in a folder since it last ran from the same checkpoint."""
+
+    def __init__(self, landing: Landing, checkpoint: Folder):
+        self._landing, self._checkpoint = landing, checkpoint
 
-    continues = True
+    def rows(self, columns: Mapping[str, str], flow: RowFlow) -> None:
+        """Run ``flow`` over the new Parquet files at any depth, which have the declared ``columns``."""
+        reader = self._reader().schema(ddl(columns)).option("recursiveFileLookup", True)
+        self._catch_up(flow(reader.parquet(self._landing.folder.pattern)))
 
-    def __init__(self, folder: Folder, checkpoint: Folder):
-        self._folder, self._checkpoint = folder, checkpoint
+    def files(self, flow: FileFlow) -> None:
+        """Run ``flow`` over the lines of the new CSV files."""
+        with self._landing.listing():
+            self._catch_up(flow(self._landing.lines(self._reader()), self._landing))
 
-    def rows(self, columns: Mapping[str, str], flow: Flow) -> None:
-        """Run ``flow`` over the new Parquet files, which have the declared ``columns``."""
-        catch_up(flow(watch_rows(self._folder, ddl(columns))), self._checkpoint)
+    def _reader(self) -> DataStreamReader:
+        # A file counts however old it looks.
+        return self._checkpoint.spark.readStream.options(maxBytesPerTrigger=INCREMENT_BYTES, maxFileAge="36500d")
 
-    def files(self, flow: Flow) -> None:
-        """Run ``flow`` over the new CSV files."""
-        spark = self._folder.spark
-        # Spark would otherwise look up each new file in a task of its own.
-        tasks = str(spark.sparkContext.defaultParallelism)
-        with with_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            catch_up(flow(watch_files(self._folder)), self._checkpoint)
+    def _catch_up(self, writer: DataStreamWriter) -> None:
+        writer.option("checkpointLocation", self._checkpoint.path).trigger(availableNow=True).start().awaitTermination()
 
 
 class Replay:
     """Feeds a query a stored table, to rebuild its tables or to rehearse it before it goes live.
 
-    The rows arrive in a scratch inbox in several waves, and the query is restarted for each.
+    The rows arrive in a scratch inbox in several waves, and the query is restarted for each. An empty table has
+    no waves, and the query doesn't run.
     """
 
-    continues = False
-
     def __init__(self, table: DataFrame, waves: int = WAVES):
         self._table, self._waves = table, waves
 
-    def rows(self, columns: Mapping[str, str], flow: Flow) -> None:
+    def rows(self, columns: Mapping[str, str], flow: RowFlow) -> None:
         """Run ``flow`` over all rows."""
-        self._in_waves(lambda wave, inbox: wave.rename(inbox.unused("wave")), lambda feed: feed.rows(columns, flow))
+        with self._dealt() as (waves, inbox, feed):
+            for wave in waves:
+                wave.rename(inbox.folder.unused("wave"))
+                feed.rows(columns, flow)
 
-    def files(self, flow: Flow) -> None:
+    def files(self, flow: FileFlow) -> None:
         """Run ``flow`` over all CSV files that the table archives."""
-        reader = self._table.sparkSession.read.schema(self._table.schema)
-        self._in_waves(
-            lambda wave, inbox: unpack(reader.parquet(wave.pattern), inbox),
-            lambda feed: feed.files(lambda files: flow(with_archived_paths(files))),
-        )
+        with self._dealt() as (waves, inbox, feed):
+            for wave in waves:
+                inbox.add(wave.spark.read.schema(self._table.schema).parquet(wave.pattern))
+                feed.files(flow)
 
-    def _in_waves(self, deliver: Callable[[Folder, Folder], object], run: Callable[[Inbox], None]) -> None:
+    @contextmanager
+    def _dealt(self) -> Iterator[tuple[list[Folder], Unpacked, Inbox]]:
         # Dealing the rows out in turn makes even waves, in which neither time order nor copies stay together.
         dealt = self._table.selectExpr("*", f"pmod(monotonically_increasing_id(), {self._waves}) AS wave")
-        # Adaptive execution can't merge the partitions of a stateful query, so a small table asks for few.
         settings = {"spark.sql.shuffle.partitions": str(partitions_for(self._table))}
         with scratch_root(dealt.sparkSession).temporary("replay") as folder, with_settings(folder.spark, settings):
-            waves, inbox = folder / "waves", (folder / "inbox").make()
-            dealt.write.parquet(waves.path, partitionBy="wave")
-            for name in waves.names():
-                deliver(waves / name, inbox)
-                run(Inbox(inbox, folder / "checkpoint"))
+            stored, inbox = folder / "waves", Unpacked((folder / "inbox").make())
+            dealt.write.parquet(stored.path, partitionBy="wave")
+            waves = [stored / name for name in stored.names() if name.startswith("wave=")]
+            yield waves, inbox, Inbox(inbox, folder / "checkpoint")
 
 
 class StreamJob:
-    """A streaming job's feed and output tables: the folder ``inbox_dir`` if given, else a replay of ``source``."""
+    """A streaming job's input and output tables: the folder ``inbox_dir`` if given, else a replay of ``source``."""
 
-    def __init__(
-        self, name: str, source: str, spark: SparkSession, data_dir: str, output_dir: str | None, inbox_dir: str | None
-    ):
+    def __init__(self, source: str, spark: SparkSession, data_dir: str, output_dir: str | None, inbox_dir: str | None):
         self.outputs = Outputs(spark, output_dir)
-        if inbox_dir:
-            self.feed = Inbox(Folder(spark, inbox_dir), self.outputs / f"checkpoints/{name}")
-        else:
-            self.feed = Replay(read_table(spark, data_dir, source))
+        self.continues = bool(inbox_dir)
+        self._input = Landing(Folder(spark, inbox_dir)) if inbox_dir else read_table(spark, data_dir, source)
+
+    def feed(self, table: Table) -> Inbox | Replay:
+        """The feed of the query that fills ``table``.
+
+        Its checkpoint is kept with the table and starts anew with it, so it never records files whose rows are gone.
+        """
+        if not self.continues:
+            return Replay(self._input)
+        checkpoints = table.folder / _CHECKPOINTS
+        return Inbox(self._input, (current_version if is_published(checkpoints) else next_version)(checkpoints))
 
     def table(self, name: str, columns: Mapping[str, str]) -> Table:
-        table = Table(self.outputs / name, ddl(columns))
-        if not (self.feed.continues and table.exists()):
+        """An output table. A live job continues it, and a replay starts it anew."""
+        table = Table(self.outputs / name, ddl(columns), VERSIONS_KEPT)
+        if not (self.continues and table.exists()):
             table.start_empty()
+            next_version(table.folder / _CHECKPOINTS).make()
         return table

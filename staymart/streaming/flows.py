@@ -1,8 +1,11 @@
 """Streaming queries, ready to be given a checkpoint location and a trigger.
 
-Spark may offer an increment again after a failure. Appends are named after their query and increment and
-happen once; upserts keep the newest row per key, so repeating one changes nothing. No flow has a watermark,
-because no row is ever too late to count.
+What a flow has to remember lives in the tables it writes, not in its checkpoint. A live query can therefore carry on
+from a replay.
+
+Spark may offer an increment again after a failure. Appends and running totals are named after their query and
+increment and happen once; upserts keep the newest row per key, so repeating one changes nothing. No flow has a
+watermark, because no row is ever too late to count.
 """
 
 from __future__ import annotations
@@ -10,43 +13,33 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from staymart.functions import named
-from staymart.operators.copies import drop_copies
+from staymart.functions import summed
 from staymart.operators.joins import Lookup
-from staymart.operators.parallel import concurrently
+from staymart.plans.cleaning import listings
 from staymart.plans.cleaning.geocoding import Geocoder, enrich
-from staymart.plans.cleaning.listings import overlong_records, stacked_listings
 from staymart.plans.rankings.extraction import page_values
-from staymart.plans.reports.standard import AVG_PRICE
+from staymart.plans.reports.standard import AVG_PRICE, PRICE_SUMS
 from staymart.plans.warehouse import loading, staging
 from staymart.plans.warehouse.deliveries import checked
-from staymart.plans.warehouse.store import Warehouse, part_name
-from staymart.sources.csv_files import texts_of
+from staymart.plans.warehouse.receipts import STREAM, part_name
+from staymart.plans.warehouse.store import Warehouse
+from staymart.sources.landing import Landing
 from staymart.sources.tables import Table
 
-# State with one entry per row ever seen has to live on disk, not on the heap.
-LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# The measures of a running price report. The average follows from the other two, which increments add to.
+PRICE_COLUMNS = {"listing_count": "bigint", "total_price": "decimal(30,2)", "avg_price": "decimal(10,2)"}
 
 
-def stack_files(files: DataFrame, stacked: Table, quarantine: Table) -> DataStreamWriter:
+def stack_files(lines: DataFrame, landing: Landing, stacked: Table, quarantine: Table) -> DataStreamWriter:
     """Append the records of arriving listing files to ``stacked``, and over-long ones to ``quarantine``."""
 
     def append(arrived: DataFrame, increment: int) -> None:
-        texts = texts_of(arrived)
-        concurrently(
-            arrived.sparkSession,
-            lambda: stacked.append(stacked_listings(texts), part_name(_series(arrived), increment)),
-            lambda: quarantine.append(overlong_records(texts), part_name(_series(arrived), increment)),
-        )
+        listings.stack_files(landing.pieces(arrived), stacked, quarantine, part_name(_series(arrived), increment))
 
-    return files.writeStream.foreachBatch(append)
+    return lines.writeStream.foreachBatch(append)
 
 
 def enrich_listings(raw: DataFrame, geocoder: Geocoder, indicators: Lookup, enriched: Table) -> DataStreamWriter:
@@ -69,9 +62,17 @@ def load_warehouse(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def drop_resent(staged: DataFrame, passed: Table) -> DataStreamWriter:
-    """Append each ``stage_id`` once. Start it under :data:`LARGE_STATE_SETTINGS`."""
-    first_copies = drop_copies(staged, "stage_id")
-    return first_copies.writeStream.format("parquet").option("path", passed.location.path)
+    """Append each ``stage_id`` once."""
+
+    def append(arrived: DataFrame, increment: int) -> None:
+        least, greatest = arrived.selectExpr("min(stage_id)", "max(stage_id)").first()
+        # Ids mostly rise with time, so the files' statistics rule out nearly all that has passed.
+        seen = passed.read().where(F.col("stage_id").between(least, greatest)).select("stage_id")
+        # Copies are equal in every column. Each task drops its own before the shuffle, however many there are.
+        new = arrived.dropDuplicates(["stage_id"]).join(seen, "stage_id", "left_anti")
+        passed.append(new, part_name(_series(arrived), increment))
+
+    return staged.writeStream.foreachBatch(append)
 
 
 def city_prices(staged: DataFrame, report: Table) -> DataStreamWriter:
@@ -98,15 +99,17 @@ def latest_indicators(pages: DataFrame, latest: Table) -> DataStreamWriter:
 
 
 def _average_prices(facts: DataFrame, by: Sequence[str], report: Table) -> DataStreamWriter:
-    totals = facts.groupBy(*by).agg(*named(listing_count="count(*)", total_price="sum(price)"))
-    averages = totals.selectExpr(*by, "listing_count", f"{AVG_PRICE} AS avg_price")
-
-    def upsert(changed: DataFrame, increment: int) -> None:
-        report.upsert(changed, by, newest_by=["listing_count"])
+    def add(arrived: DataFrame, increment: int) -> None:
+        if report.is_marked(mark := part_name(_series(arrived), increment)):
+            return
+        both = arrived.groupBy(*by).agg(*summed(PRICE_SUMS)).union(report.read().select(*by, *PRICE_SUMS))
+        totals = both.groupBy(*by).agg(*summed(list(PRICE_SUMS)))
+        totals = totals.withColumn("total_price", F.col("total_price").cast(PRICE_COLUMNS["total_price"]))
+        report.replace(totals.withColumn("avg_price", F.expr(AVG_PRICE)), mark)
 
-    return averages.writeStream.outputMode("update").foreachBatch(upsert)
+    return facts.select(*by, "price").writeStream.foreachBatch(add)
 
 
 def _series(increment: DataFrame) -> str:
     """The running query's id, which lasts as long as its checkpoint and so as long as its numbering."""
-    return f"stream-{increment.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+    return f"{STREAM}{increment.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"

@@ -2,6 +2,7 @@
 
 With ``inbox_dir``, a job processes what has arrived there since its last run into the same ``output_dir``,
 which no other job should write to. Without it, the job starts afresh and replays its input table.
+A later run with an inbox then adds all of that inbox to the replayed rows.
 """
 
 from __future__ import annotations
@@ -9,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.functions import named
-from staymart.model import INDICATORS, LISTING_COLUMNS, PAGE_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
+from staymart.model import INDICATORS, PAGE_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
 from staymart.operators.joins import Lookup
 from staymart.plans.cleaning.indicators import merge_indicators
-from staymart.plans.inputs import geocoder_of, seeded_warehouse
+from staymart.plans.cleaning.listings import OVERLONG_COLUMNS, STACKED_COLUMNS
+from staymart.plans.inputs import geocoder_of, stored_members
 from staymart.plans.warehouse.dimensions import mark_new
-from staymart.plans.warehouse.schema import CITY, FACTS
+from staymart.plans.warehouse.schema import CITY, COUNTRY, FACTS
 from staymart.plans.warehouse.store import Warehouse
-from staymart.session import with_settings
 from staymart.sources.storage import checkpoint
 from staymart.sources.tables import read_tables
 from staymart.streaming import flows
@@ -27,10 +28,10 @@ def stream_listing_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Ingest each listing file once as it lands; return what was stacked from each."""
-    job = StreamJob("stack_files", "listing_files", spark, data_dir, output_dir, inbox_dir)
-    stacked = job.table("stacked_listings", {"file_path": "string", **LISTING_COLUMNS, "day_type": "string"})
-    quarantine = job.table("overlong_records", {"file_path": "string", "overlong_record": "string"})
-    job.feed.files(lambda files: flows.stack_files(files, stacked, quarantine))
+    job = StreamJob("listing_files", spark, data_dir, output_dir, inbox_dir)
+    stacked = job.table("stacked_listings", STACKED_COLUMNS)
+    quarantine = job.table("overlong_records", OVERLONG_COLUMNS)
+    job.feed(stacked).files(lambda lines, landing: flows.stack_files(lines, landing, stacked, quarantine))
     per_file = stacked.read().groupBy("file_path", "day_type")
     return per_file.agg(*named(listing_count="count(*)", priced_count="count(real_sum)", max_price="max(real_sum)"))
 
@@ -39,12 +40,12 @@ def stream_geocode_enrich(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Give raw listings their place and indicators as they arrive; return the enriched table."""
-    job = StreamJob("enrich_listings", "raw_listings", spark, data_dir, output_dir, inbox_dir)
+    job = StreamJob("raw_listings", spark, data_dir, output_dir, inbox_dir)
     geocoder = geocoder_of(spark, data_dir)
     indicators = Lookup(checkpoint(merge_indicators(*read_tables(spark, data_dir, "cost_of_living", "happiness"))))
     columns = {"row_id": "bigint", "day_type": "string", "city": "string", "country": "string"}
     enriched = job.table("enriched_listings", columns | dict.fromkeys(INDICATORS, "double"))
-    job.feed.rows(RAW_COLUMNS, lambda raw: flows.enrich_listings(raw, geocoder, indicators, enriched))
+    job.feed(enriched).rows(RAW_COLUMNS, lambda raw: flows.enrich_listings(raw, geocoder, indicators, enriched))
     return enriched.read()
 
 
@@ -52,14 +53,20 @@ def stream_warehouse_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Feed the star schema as staged rows arrive; return every city with its facts' count and total price."""
-    job = StreamJob("load_warehouse", "staged_listings", spark, data_dir, output_dir, inbox_dir)
-    warehouse = Warehouse(job.outputs / "warehouse")
-    if not (job.feed.continues and warehouse.exists()):
-        warehouse = seeded_warehouse(spark, data_dir, job.outputs.folder.path)
-    before = warehouse.read(CITY.name)
-    job.feed.rows(STAGED_COLUMNS, lambda staged: flows.load_warehouse(staged, warehouse))
+    job = StreamJob("staged_listings", spark, data_dir, output_dir, inbox_dir)
+    warehouse, members = Warehouse(job.outputs / "warehouse"), stored_members(spark, data_dir, COUNTRY, CITY)
+
+    def fill(target: Warehouse) -> None:
+        job.feed(target.tables[FACTS]).rows(STAGED_COLUMNS, lambda staged: flows.load_warehouse(staged, target))
+
+    if job.continues:
+        fill(warehouse if warehouse.exists() else warehouse.create(members))
+    else:
+        with warehouse.replacement() as fresh:
+            fresh.seed(members)
+            fill(fresh)
     totals = warehouse.read(FACTS).groupBy(CITY.key).agg(*named(n="count(*)", total="sum(price)"))
-    cities = mark_new(warehouse, CITY, before).join(totals, CITY.key, "left")
+    cities = mark_new(warehouse, CITY, members[CITY]).join(totals, CITY.key, "left")
     measures = named(listing_count="coalesce(n, 0)", total_price="coalesce(total, 0)")
     return cities.select(CITY.key, *CITY.labels, "is_new", *measures)
 
@@ -68,10 +75,9 @@ def stream_drop_resent_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Pass each staged row on once, however much later its copy arrives, so that it gives one fact."""
-    job = StreamJob("drop_resent", "staged_listings", spark, data_dir, output_dir, inbox_dir)
+    job = StreamJob("staged_listings", spark, data_dir, output_dir, inbox_dir)
     passed = job.table("unique_listings", STAGED_COLUMNS)
-    with with_settings(spark, flows.LARGE_STATE_SETTINGS):
-        job.feed.rows(STAGED_COLUMNS, lambda staged: flows.drop_resent(staged, passed))
+    job.feed(passed).rows(STAGED_COLUMNS, lambda staged: flows.drop_resent(staged, passed))
     return passed.read().select("stage_id", "batch_no", "city", "country", "day_type", "real_sum")
 
 
@@ -79,30 +85,28 @@ def stream_price_by_city_day_type(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Keep the report of average prices per city and day type current as staged rows arrive."""
-    job = StreamJob("city_prices", "staged_listings", spark, data_dir, output_dir, inbox_dir)
-    columns = {"city": "string", "day_type": "string", "avg_price": "decimal(10,2)", "listing_count": "bigint"}
-    report = job.table("price_by_city_day_type", columns)
-    job.feed.rows(STAGED_COLUMNS, lambda staged: flows.city_prices(staged, report))
-    return report.read()
+    job = StreamJob("staged_listings", spark, data_dir, output_dir, inbox_dir)
+    report = job.table("price_by_city_day_type", {"city": "string", "day_type": "string"} | flows.PRICE_COLUMNS)
+    job.feed(report).rows(STAGED_COLUMNS, lambda staged: flows.city_prices(staged, report))
+    return report.read().select("city", "day_type", "avg_price", "listing_count")
 
 
 def stream_weekly_country_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Keep listings and average prices per country and week current, also for rows that arrive weeks late."""
-    job = StreamJob("weekly_prices", "staged_listings", spark, data_dir, output_dir, inbox_dir)
-    columns = {"week_start": "date", "country": "string", "listing_count": "bigint", "avg_price": "decimal(10,2)"}
-    report = job.table("weekly_country_prices", columns)
-    job.feed.rows(STAGED_COLUMNS, lambda staged: flows.weekly_prices(staged, report))
-    return report.read()
+    job = StreamJob("staged_listings", spark, data_dir, output_dir, inbox_dir)
+    report = job.table("weekly_country_prices", {"week_start": "date", "country": "string"} | flows.PRICE_COLUMNS)
+    job.feed(report).rows(STAGED_COLUMNS, lambda staged: flows.weekly_prices(staged, report))
+    return report.read().drop("total_price")
 
 
 def stream_latest_page_indicators(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Keep every country's freshest scraped indicators as pages arrive, in whatever order."""
-    job = StreamJob("latest_indicators", "ranking_pages", spark, data_dir, output_dir, inbox_dir)
+    job = StreamJob("ranking_pages", spark, data_dir, output_dir, inbox_dir)
     columns = {"country": "string", "indicator_name": "string", "latest_value": "double", "page_id": "bigint"}
     latest = job.table("latest_indicators", columns | {"fetched_at": "timestamp_ntz"})
-    job.feed.rows(PAGE_COLUMNS, lambda pages: flows.latest_indicators(pages, latest))
+    job.feed(latest).rows(PAGE_COLUMNS, lambda pages: flows.latest_indicators(pages, latest))
     return latest.read().select(*columns)

@@ -33,6 +33,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -64,6 +66,17 @@ def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "out put [1] 100%"))
 
 
+@pytest.fixture
+def inputs(spark, data_root, tmp_path_factory) -> Callable[..., Dataset]:
+    """Builds an input folder that holds just the given tables."""
+
+    def build(**tables: list[dict]) -> Dataset:
+        folder = tmp_path_factory.mktemp("inputs")
+        return Dataset(spark, made_up.write_tables(folder, tables, like=data_root / "sf0.001"))
+
+    return build
+
+
 @pytest.fixture
 def frame(spark) -> Callable[[str, list], DataFrame]:
     """Builds a DataFrame from a flat schema and tuples."""

@@ -95,19 +95,28 @@ def nearest_places(points: list[tuple], places: list[dict]) -> list[dict | None]
         ]
 
 
-def master_rows(table) -> list[tuple]:
-    """The master dataset; ``table`` gives an input table's rows by name."""
-    listings = [dict(zip([*LISTING_COLUMNS, "day_type"], row[1:])) for row in stacked_listings(table("listing_files"))]
-    places = nearest_places([(row["lat"], row["lng"]) for row in listings], table("places"))
+def cleaning_stages(table) -> dict[str, list[dict]]:
+    """The rows after each step of the cleaning; ``table`` gives an input table's rows by name."""
+    columns = ["file_path", *LISTING_COLUMNS, "day_type"]
+    stacked = [dict(zip(columns, row)) for row in stacked_listings(table("listing_files"))]
+    places = nearest_places([(row["lat"], row["lng"]) for row in stacked], table("places"))
     names = {row["alpha_2"]: row["country_name"] for row in table("country_codes")}
-    downloads = downloaded_indicators(table("indicator_files"))
-    enriched = []
-    for listing, place in zip(listings, places):
-        listing |= {"city": place and place["place_name"], "country": place and names.get(place["cc"])}
-        matches = [row[1:] for row in downloads if row[0] == listing["country"]] or [[None] * 6]
-        enriched += [listing | dict(zip(INDICATORS, match)) for match in matches]
-    filled = backfilled(enriched, table("country_proxies"), table("ranking_pages"))
-    return [tuple(row[name] for name in MASTER_COLUMNS) for row in filled]
+    geocoded = [
+        listing | {"city": place and place["place_name"], "country": place and names.get(place["cc"])}
+        for listing, place in zip(stacked, places)
+    ]
+    downloads = [dict(zip(["country", *INDICATORS], row)) for row in downloaded_indicators(table("indicator_files"))]
+    enriched = [
+        listing | match
+        for listing in geocoded
+        for match in [row for row in downloads if row["country"] == listing["country"]] or [dict.fromkeys(INDICATORS)]
+    ]
+    master = backfilled(enriched, table("country_proxies"), table("ranking_pages"))
+    return {"stacked": stacked, "geocoded": geocoded, "indicators": downloads, "enriched": enriched, "master": master}
+
+
+def master_rows(table) -> list[tuple]:
+    return [tuple(row[name] for name in MASTER_COLUMNS) for row in cleaning_stages(table)["master"]]
 
 
 def backfilled(listings: list[dict], proxies: list[dict], pages: list[dict]) -> list[dict]:

@@ -80,7 +80,7 @@ def empty_tables() -> dict[str, list[dict]]:
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """All twelve input tables."""
+    """All input tables."""
     rng = random.Random(seed)
     ranked = ["Veldrovia", "Éskundia", "Éskundia", "Tol d'Urrask", "veldrovia", None]
     values = [1.5, 6.25, 60.5, None, math.nan]
@@ -119,7 +119,44 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"city_key": 9, "city": "Ghost", "country_key": 70},
             {"city_key": 11, "city": "Orphan", "country_key": 4},
         ],
+        "stored_room_types": [
+            {"room_type_key": 2, "room_type": "Entire home", "room_shared": False, "room_private": False},
+            {"room_type_key": 8, "room_type": "Shared room", "room_shared": True, "room_private": False},
+        ],
+        "stored_hosts": [
+            {"host_key": key, "host_is_superhost": key > 1, "is_multi_listing": False, "is_business_listing": False}
+            for key in (1, 4)
+        ],
+        "stored_facts": _stored_facts(rng),
+        # Batch 2 has two receipts, batch 7 one but no facts, and batch 10 facts but none.
+        "stored_batches": [{"receipt_id": at, "batch_no": number} for at, number in enumerate([0, 2, 2, 7])],
+    }
+
+
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    """Lay out texts as files under their relative paths."""
+    for path, text in texts.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(text.encode())
+    return str(folder)
+
+
+def _stored_facts(rng: random.Random) -> list[dict]:
+    """Facts with few distinct values, so that many are copies. The key 99 leads to no member."""
+    choices = {
+        "batch_no": [0, 2, 10],
+        "city_key": [5] * 6 + [9, 11, 99],
+        "room_type_key": [2] * 6 + [8, 8, 99],
+        "host_key": [1] * 6 + [4, 4, 99],
+        "day_type_key": [1, 3] * 4 + [6, 99],
+        "price": [Decimal(price) for price in ("100.00", "100.00", "0.00", "-3.50", "251.37")],
+        "person_capacity": [None, Decimal(2), Decimal("3.5")],
+        "dist": [None, Decimal("2.1")],
     }
+    rows = [{name: rng.choice(values) for name, values in choices.items()} for _ in range(400)]
+    rows += rows[:1] * 200
+    rng.shuffle(rows)
+    return [row | {"listing_key": 5000 - 3 * at} for at, row in enumerate(rows)]
 
 
 def _spoil(rng: random.Random, row: dict, odd: dict[str, list], columns: list[str]) -> dict:

@@ -1,23 +1,23 @@
 """From landing files to the master dataset. The files written out here are made up for the tests."""
 
 import csv
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from staymart.model import INDICATORS, MASTER_COLUMNS
 from staymart.plans.cleaning import indicators, jobs, proxies
-from staymart.plans.profiles.jobs import infer_csv_schemas
+from staymart.plans.profiles.jobs import infer_csv_schemas, profile_cleaning_stages
 from staymart.plans.reports.jobs import files_to_price_report
-from staymart.sources.archive import unpack
-from staymart.sources.csv_files import inferred_records
+from staymart.sources.csv_scan import scan_files
+from staymart.sources.landing import Landing
+from staymart.sources.storage import Folder
 from staymart.sources.tables import Table, read_tables
 from tests.support import brute_force, made_up
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import Dataset
 
-FILES = "file_path string, csv_text string"
-
 
 def test_ingest(dataset):
     expected = brute_force.stacked_listings(dataset.table("listing_files"))
@@ -34,13 +34,34 @@ def test_scan_without_a_schema_keeps_every_record(dataset):
     assert_same_rows([(row.file_path, row.room_type) for row in scanned], [(row[0], row[2]) for row in declared])
 
 
-def test_scan_without_a_schema_widens_types_and_conforms_names(frame):
-    files = [("a", ",realSum,Rent Index,ok\n0,1,n/a,TRUE\n"), ("b", "real_sum,realSum,Rent Index,ok\n,2.5,3,4\n")]
-    scanned = inferred_records(frame(FILES, files))
+def test_scan_without_a_schema_widens_types_and_conforms_names(inputs, tmp_path):
+    files = {"a.csv": ",realSum,Rent Index,ok\n0,1,n/a,TRUE\n", "b.csv": "real_sum,realSum,Rent Index,ok\n,2.5,3,4\n"}
+    scanned = inputs().run(jobs.csv_scan, listing_dir=made_up.write_files(tmp_path, files))
     assert scanned.schema.simpleString() == (
         "struct<file_path:string,unnamed:bigint,real_sum:string,real_sum_:double,rent_index:bigint,ok:string>"
     )
-    assert_same_rows(scanned, [("a", 0, None, 1.0, None, "TRUE"), ("b", None, None, 2.5, 3, "4")])
+    assert_same_rows(scanned, [("a.csv", 0, None, 1.0, None, "TRUE"), ("b.csv", None, None, 2.5, 3, "4")])
+
+
+def test_scan_without_a_schema_loses_nothing(inputs, folder, tmp_path):
+    huge, odd = "12345678901234567890", str(2**53 + 1)
+    headless = {f"{at}.csv": ",".join(f"{at}.{column}" for column in range(20)) + ",Loft\n" for at in range(110)}
+    files = headless | {"a.csv": f"x,x,id,note,mixed\n1,a,{huge},NA,{odd}\n2,b,7,fine,0.5\n3,c,8,too,many,fields\n"}
+    scanned = inputs().run(jobs.csv_scan, folder.path, made_up.write_files(tmp_path / "landing", files))
+    assert scanned.schema.simpleString() == (
+        "struct<file_path:string,x:bigint,x_:string,id:decimal(38,0),note:string,mixed:string>"
+    )
+    assert_same_rows(scanned, [("a.csv", 1, "a", Decimal(huge), None, odd), ("a.csv", 2, "b", 7, "fine", "0.5")])
+    assert_same_rows(Table(folder / "overlong_records").read(), [("a.csv", "3,c,8,too,many,fields")])
+    unread = [(path, "no_header", text) for path, text in headless.items()]
+    assert_same_rows(Table(folder / "unread_files").read(), unread)
+
+
+def test_a_file_that_would_make_the_scan_too_wide_is_set_aside(spark, tmp_path):
+    files = {"a.csv": "x,y\n1,2\n", "b.csv": "y,x\n3,4\n", "wide.csv": "x,p,q\n5,6,7\n"}
+    scan = scan_files(Landing(Folder(spark, made_up.write_files(tmp_path, files))).read(), most_columns=2)
+    assert_same_rows(scan.records, [("a.csv", 1, 2), ("b.csv", 4, 3)])
+    assert_same_rows(scan.unread_files, [("wide.csv", "rare_columns", files["wide.csv"])])
 
 
 def test_indicator_downloads(dataset):
@@ -48,13 +69,13 @@ def test_indicator_downloads(dataset):
     assert_same_rows(dataset.run(jobs.prepare_country_indicators), expected)
 
 
-def test_a_download_must_be_there_and_have_its_headers(frame, folder):
-    unpack(frame(FILES, [("cost_of_living.csv", ",".join(indicators.COST_HEADERS.values()))]), folder)
+def test_a_download_must_be_there_and_have_its_headers(inputs, tmp_path):
+    downloads = made_up.write_files(tmp_path, {"cost_of_living.csv": ",".join(indicators.COST_HEADERS.values())})
     with pytest.raises(FileNotFoundError, match="happiness.csv"):
-        indicators.read_indicators(folder)
-    unpack(frame(FILES, [("happiness.csv", "Country,Score,Economy (GDP per Capita)\n")]), folder)
+        inputs().run(jobs.prepare_country_indicators, indicator_dir=downloads)
+    made_up.write_files(tmp_path, {"happiness.csv": "Country,Score,Economy (GDP per Capita)\n"})
     with pytest.raises(ValueError, match="Happiness Score"):
-        indicators.read_indicators(folder)
+        inputs().run(jobs.prepare_country_indicators, indicator_dir=downloads)
 
 
 def test_backfill(dataset):
@@ -87,6 +108,18 @@ def test_master_dataset(dataset, folder):
     assert_same_rows(Table(folder / "duplicate_rows").read(), [(len(stacked), len(stacked) - len(set(stacked)))])
 
 
+def test_profiles_of_the_cleaning_stages(dataset):
+    names = list(MASTER_COLUMNS)
+    columns = {"stacked": names[:20], "geocoded": names[:22], "indicators": names[21:]}
+    expected = [
+        (stage, name, at, MASTER_COLUMNS[name], len(rows), sum(row[name] is not None for row in rows))
+        for stage, rows in brute_force.cleaning_stages(dataset.table).items()
+        for at, name in enumerate(columns.get(stage, names), 1)
+    ]
+    assert len(expected) == 105
+    assert_same_rows(dataset.run(profile_cleaning_stages), expected)
+
+
 def test_export_survives_a_round_trip_and_a_rerun_replaces_it(dataset, tmp_path):
     staged = dataset.table("staged_listings")
     expected = [[None if row[name] == "" else row[name] for name in MASTER_COLUMNS] for row in staged]

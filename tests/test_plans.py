@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from staymart.catalog import JOBS
 from staymart.operators import areas, least_squares
 from staymart.session import with_settings
-from staymart.sources import archive, csv_pieces, html_tables
+from staymart.sources import csv_records, html_tables
 from tests.support.compare import plan_of
 
 # HotSpot interprets a longer method instead of compiling it, which makes a stage about ten times slower.
@@ -56,7 +56,7 @@ def test_generated_code_stays_small_enough_to_be_compiled(spark, sample, capsys,
 
 
 def test_executors_need_no_copy_of_the_package(tmp_path):
-    shipped = [archive._write_files, csv_pieces._probe, csv_pieces._cut, html_tables._parse_pages]
+    shipped = [csv_records._summarise, csv_records._chain, csv_records._cut_pieces, html_tables._parse_pages]
     shipped += [areas._merge_areas, least_squares._solve_slopes, least_squares._equations]
     load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'staymart' not in sys.modules"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), cwd=tmp_path, check=True)

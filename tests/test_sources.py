@@ -3,49 +3,102 @@
 import csv
 import io
 import random
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from staymart.session import with_settings
 from staymart.sources import csv_files
-from staymart.sources.archive import unpack, with_archived_paths
-from staymart.sources.storage import Folder, materialize, scratch_root
+from staymart.sources.archive import Unpacked
+from staymart.sources.landing import Landing
+from staymart.sources.storage import Folder, materialize, repeatable, scratch_root
 from staymart.sources.tables import Table
 from tests.support.compare import assert_same_rows
+from tests.support.made_up import write_files
 
 FILES = "file_path string, csv_text string"
 COLUMNS = dict.fromkeys("abc", "string")
 
 
-@pytest.mark.parametrize("piece_bytes", [7, 60, csv_files.PIECE_BYTES])
-def test_any_text_is_read_as_the_standard_library_reads_it(frame, folder, piece_bytes):
+@pytest.fixture
+def mount(spark, tmp_path) -> Folder:
+    """The test's folder under a scheme that only Hadoop's file systems can open."""
+    table = f"mount{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.as_uri())
+    return Folder(spark, f"viewfs://{table}/data")
+
+
+def splits_of(spark, size: int):
+    """A block in which files are cut into splits of this size, many to a task."""
+    settings = {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.maxPartitionNum": "8"}
+    return with_settings(spark, settings)
+
+
+@pytest.mark.parametrize("split_bytes, broadcasts", [(7, True), (60, False), (2**27, True)])
+def test_any_text_is_read_as_the_standard_library_reads_it(spark, tmp_path, mount, request, split_bytes, broadcasts):
     rng = random.Random(8)
-    # Deliberately garbled: stray and unclosed quotes, and quoted line breaks across the ends of pieces.
+    # Deliberately garbled: stray and unclosed quotes, and quoted line breaks across the ends of splits.
     pieces = ["x", "é", ",", ",", "\n", "\r\n", ',"x\ny\r\n,z",', '\n"""\n"\n', ',x"y,']
     bodies = ["".join(rng.choices(pieces, k=80)) + rng.choice(["", '\n"open\nend']) for _ in range(25)]
     header = '\ufeff\n"a",b,"c\nc"\r\n'
-    unpack(frame(FILES, [(f"{at}.csv", header + body) for at, body in enumerate(bodies)]), folder)
+    write_files(tmp_path, {f"a+b 5%/{at}.csv": header + body for at, body in enumerate(bodies)})
 
     expected = [
-        (f"{at}.csv", *[field or None for field in (record + [""] * 3)[:3]], len(record) > 3)
+        (f"a+b 5%/{at}.csv", *[field or None for field in (record + [""] * 3)[:3]], len(record) > 3)
         for at, body in enumerate(bodies)
         for record in csv.reader(io.StringIO(body, newline=""))
         if record
     ]
-    files = csv_files.read_files(folder, piece_bytes=piece_bytes)
-    records = csv_files.typed_records(files, COLUMNS, {"c": "c\nc"})
-    assert_same_rows(records.withColumn("overlong_record", F.isnotnull("overlong_record")), expected)
-    assert (files.count() > len(bodies)) == (piece_bytes < 100)
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    with splits_of(spark, split_bytes):
+        files = Landing(mount).read()
+        records = csv_files.typed_records(files, COLUMNS, {"c": "c\nc"})
+        assert_same_rows(records.withColumn("overlong_record", F.isnotnull("overlong_record")), expected)
+        assert (files.count() > 2 * len(bodies)) == (split_bytes < 100)
+
+
+def test_a_large_file_is_read_by_several_tasks_like_a_small_one(frame, mount):
+    texts = {f"{n}.csv": "a,b\n" + "".join(f'{at},"{"x" * 90}\nx"\n' for at in range(n)) for n in (10, 100_000)}
+    files = Unpacked(mount / "landing").add(frame(FILES, list(texts.items()))).read()
+    records = csv_files.typed_records(files, {"a": "bigint"}, {}).withColumn("task", F.spark_partition_id())
+    found = records.groupBy("file_path").agg(F.count("*"), F.sum("a"), F.size(F.collect_set("task")) >= 3)
+    assert_same_rows(found, [("10.csv", 10, 45, False), ("100000.csv", 100_000, sum(range(100_000)), True)])
+
+
+@pytest.mark.parametrize("split_bytes", [150, 700, 2**27])
+def test_a_runaway_quote_is_passed_on_in_parts(spark, tmp_path, split_bytes):
+    # Deliberately broken: one quote is closed only a thousand lines later, the other never.
+    runaway = '2,"open\n' + "".join(f"{at},swallowed\n" for at in range(1000))
+    write_files(tmp_path, {"late.csv": f'a,b\n1,x\n{runaway}"\n3,y\n', "never.csv": f"a,b\n1,x\n{runaway}"})
+    with splits_of(spark, split_bytes):
+        files = Landing(Folder(spark, tmp_path)).read(longest_record=400)
+        records = csv_files.typed_records(files, {"a": "int"}, {}).collect()
+    good = [(path, a) for path, a, overlong in records if overlong is None]
+    assert_same_rows(good, [("late.csv", 1), ("late.csv", 3), ("never.csv", 1)])
+    parts = [overlong for _, _, overlong in records if overlong]
+    assert max(map(len, parts)) <= 800
+    assert sorted("".join(parts).splitlines()) == sorted([*runaway.splitlines() * 2, '"'])
 
 
 def test_archived_paths_stay_inside_their_folder(spark, frame, tmp_path):
-    files = [(path, path) for path in ("../up.csv", "/root.csv", "a//_b/.c.csv", "d:e+f%2E.csv", ".csv.csv")]
-    folder = unpack(frame(FILES, files), Folder(spark, tmp_path / "landing"))
+    paths = ("../up.csv", "/root.csv", "a//_b/.c.csv", "d:e+f%2E *.csv", ".csv.csv", "é/" * 60 + "long.csv")
+    landing = Unpacked(Folder(spark, tmp_path / "landing")).add(frame(FILES, [(path, path) for path in paths]))
     assert [path.name for path in tmp_path.iterdir()] == ["landing"]
-    assert_same_rows(with_archived_paths(csv_files.read_files(folder)), files)
-    assert_same_rows(with_archived_paths(csv_files.read_files(folder, names="u*")), files[:1])
+    files = [(path, f"{path}\n", False) for path in paths]
+    assert_same_rows(landing.read(), files)
+    assert_same_rows(landing.read(F.col("file_path").contains("up")), files[:1])
+    assert landing.top_folders() == ["", "..", "a", "é"]
+
+
+def test_only_rows_that_could_change_are_copied_to_be_read_twice(spark, folder):
+    stored = folder.store(spark.range(10)).where("id > 3").selectExpr("2 * id AS twice")
+    for rows, is_copied in ((stored, False), (stored.repartition(2), True), (stored.selectExpr("rand() AS x"), True)):
+        with repeatable(rows) as same:
+            assert same.count() == 6 and (set(same.inputFiles()) != set(stored.inputFiles())) == is_copied
 
 
 def test_an_export_with_other_headers_is_refused(frame, folder):
@@ -74,6 +127,14 @@ def test_replacing_keeps_earlier_readers_and_foreign_files(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["notes.txt", "v000001", "v000002"]
 
 
+def test_a_table_expires_only_versions_that_it_wrote_itself(spark, folder):
+    Table(folder).replace(spark.range(1))
+    table = Table(folder, own_versions_kept=1)
+    for mark in ("first", "second"):
+        table.replace(spark.range(2), mark)
+    assert folder.names() == ["v000001", "v000003"] and table.is_marked("second") and not table.is_marked("first")
+
+
 def test_appends_and_upserts_can_be_repeated(frame, folder):
     schema = "key string, value int, seen int"
     table = Table(folder, schema)

@@ -6,23 +6,39 @@ from collections import defaultdict
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from staymart.operators.constraints import ConstraintViolation
 from staymart.plans.warehouse import loading
 from staymart.plans.warehouse.store import Warehouse
 from staymart.sources.tables import Table
-from staymart.streaming import jobs
+from staymart.streaming import feeds, jobs
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
+from tests.support.datasets import Dataset
 
+DEFINITIONS = {
+    jobs.stream_geocode_enrich: "enrich_listings",
+    jobs.stream_drop_resent_rows: "unique_staged_rows",
+    jobs.stream_price_by_city_day_type: "price_by_city_day_type",
+    jobs.stream_weekly_country_prices: "weekly_country_prices",
+}
 
-@pytest.mark.parametrize(
-    "job, definition",
-    [
-        (jobs.stream_geocode_enrich, "enrich_listings"),
-        (jobs.stream_drop_resent_rows, "unique_staged_rows"),
-        (jobs.stream_price_by_city_day_type, "price_by_city_day_type"),
-        (jobs.stream_weekly_country_prices, "weekly_country_prices"),
-    ],
-)
+
+def file_summaries(files: list[dict]) -> list[tuple]:
+    prices = defaultdict(list)
+    for path, price, *_, day_type in brute_force.stacked_listings(files):
+        prices[path, day_type].append(price)
+    known = {file: [price for price in found if price is not None] for file, found in prices.items()}
+    return [(*file, len(prices[file]), len(known[file]), max(known[file], default=None)) for file in prices]
+
+
+def latest_values(dataset: Dataset) -> list[tuple]:
+    pages = sorted(dataset.table("ranking_pages"), key=lambda page: (page["fetched_at"], page["page_id"]))
+    values = brute_force.page_values(pages)
+    latest = {(country, name): (value, page["page_id"]) for page, country, name, value in values}
+    return [key + found for key, found in latest.items()]
+
+
+@pytest.mark.parametrize("job, definition", DEFINITIONS.items())
 def test_stream_matches_its_definition(dataset, job, definition):
     result, expected = dataset.run(job), dataset.defined(definition)
     assert result.columns == expected.columns
@@ -38,21 +54,56 @@ def test_warehouse_stream(dataset):
 
 
 def test_file_stream(dataset):
-    files = defaultdict(list)
-    for path, price, *_, day_type in brute_force.stacked_listings(dataset.table("listing_files")):
-        files[path, day_type].append(price)
-    expected = []
-    for file, prices in files.items():
-        known = [price for price in prices if price is not None]
-        expected.append((*file, len(prices), len(known), max(known, default=None)))
-    assert_same_rows(dataset.run(jobs.stream_listing_files), expected)
+    assert_same_rows(dataset.run(jobs.stream_listing_files), file_summaries(dataset.table("listing_files")))
 
 
 def test_page_stream(dataset):
-    pages = sorted(dataset.table("ranking_pages"), key=lambda page: (page["fetched_at"], page["page_id"]))
-    values = brute_force.page_values(pages)
-    latest = {(country, name): (value, page["page_id"]) for page, country, name, value in values}
-    assert_same_rows(dataset.run(jobs.stream_latest_page_indicators), [key + found for key, found in latest.items()])
+    assert_same_rows(dataset.run(jobs.stream_latest_page_indicators), latest_values(dataset))
+
+
+@pytest.mark.parametrize(
+    "job, source",
+    [
+        (jobs.stream_geocode_enrich, "raw_listings"),
+        (jobs.stream_drop_resent_rows, "staged_listings"),
+        (jobs.stream_price_by_city_day_type, "staged_listings"),
+        (jobs.stream_weekly_country_prices, "staged_listings"),
+        (jobs.stream_warehouse_load, "staged_listings"),
+        (jobs.stream_latest_page_indicators, "ranking_pages"),
+    ],
+)
+def test_a_replay_and_then_an_inbox_give_the_answer_over_both(awkward, inputs, folder, job, source):
+    tables = {path.stem: awkward.table(path.stem) for path in awkward.folder.glob("*.parquet")}
+    # The rows are in no order, so the inbox gets new ones, late ones and copies of replayed ones.
+    third = len(tables[source]) // 3
+    replayed, inbox = inputs(**tables | {source: tables[source][third:]}), inputs(**{source: tables[source][:third]})
+    replayed.run(job, folder.path)
+    result = replayed.run(job, folder.path, str(inbox.folder))
+    if job is jobs.stream_latest_page_indicators:
+        assert_same_rows(result, latest_values(awkward))
+    else:
+        assert_same_rows(result.drop("city_key"), awkward.defined(DEFINITIONS.get(job, "city_totals")).fetchall())
+
+
+def test_totals_count_each_row_once_through_backlogs_failures_and_replays(empty, staged, folder, monkeypatch):
+    inbox, replace, job = (folder / "inbox").path, Table.replace, jobs.stream_price_by_city_day_type
+    staged(*[{"real_sum": price} for price in (1.0, 2.0, 3.0, 6.0)]).write.option("maxRecordsPerFile", 1).parquet(inbox)
+    monkeypatch.setattr(feeds, "INCREMENT_BYTES", 1)
+
+    def replace_then_fail(*arguments) -> None:
+        replace(*arguments)
+        raise OSError("stopped before the checkpoint")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="before the checkpoint"):
+        patched.setattr(Table, "replace", replace_then_fail)
+        empty.run(job, folder.path, inbox)
+    assert_same_rows(empty.run(job, folder.path, inbox), [("Orrowmere", "weekday", 3, 4)])
+    versions = [name for name in (folder / "price_by_city_day_type").names() if name.startswith("v")]
+    assert versions == ["v000001", "v000002", "v000004", "v000005"]
+
+    monkeypatch.undo()
+    assert empty.run(job, folder.path).collect() == []
+    assert_same_rows(empty.run(job, folder.path, inbox), [("Orrowmere", "weekday", 3, 4)])
 
 
 def test_a_file_counts_once_however_old_it_looks(empty, folder, tmp_path):
@@ -80,6 +131,16 @@ def test_an_increment_offered_again_after_a_failure_adds_nothing(empty, staged,
     (city,) = empty.run(jobs.stream_warehouse_load, folder.path, inbox).collect()
     assert city.listing_count == Warehouse(folder / "warehouse").quarantine.read().count() == 1
 
+    with pytest.raises(ConstraintViolation, match="both a stream and batch loads"):
+        loading.load_new_batches(Warehouse(folder / "warehouse"), staged({}))
+
+
+def test_a_stream_refuses_a_warehouse_of_batches(empty, staged, folder):
+    staged({}).write.parquet((folder / "inbox").path)
+    loading.rebuild(Warehouse(folder / "warehouse"), staged({}))
+    with pytest.raises(StreamingQueryException, match="both a stream and batch loads"):
+        empty.run(jobs.stream_warehouse_load, folder.path, (folder / "inbox").path)
+
 
 def test_a_live_stream_continues_a_replayed_table(awkward, folder, tmp_path):
     (tmp_path / "inbox").mkdir()

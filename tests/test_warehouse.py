@@ -1,6 +1,7 @@
 """Keys, restarts and constraints of the star schema."""
 
 from decimal import Decimal
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +14,9 @@ from staymart.plans.reports import standard
 from staymart.plans.reports.jobs import price_by_room_type, warehouse_row_counts
 from staymart.plans.warehouse import dimensions, integrity, jobs, layout, loading, staging
 from staymart.plans.warehouse.deliveries import checked
+from staymart.plans.warehouse.receipts import Receipt
 from staymart.plans.warehouse.schema import CITY, COUNTRY, DAY_TYPE, DIMENSIONS, FACTS, TABLES
-from staymart.plans.warehouse.store import Receipt, Warehouse
+from staymart.plans.warehouse.store import Warehouse
 from staymart.session import with_settings
 from staymart.sources.storage import Folder
 from staymart.sources.tables import read_table
@@ -164,6 +166,55 @@ def test_tasks_that_fail_and_rerun_in_another_order_lose_and_double_nothing(stag
     assert sorted(keys) == list(range(1, 401)) and sorted(bedrooms) == list(range(400))
 
 
+def test_mixed_batches_in_many_tasks_cost_no_collected_row_and_no_file_per_task(
+    spark, staged, folder, warehouse, monkeypatch
+):
+    rows = staged(*[{"bedrooms": at, "batch_no": at % 7, "dist": None if at % 9 else 1e9} for at in range(1800)])
+    stored = (folder / "staged").store(rows.repartition(24))
+    collect, sizes = type(stored).collect, []
+    monkeypatch.setattr(type(stored), "collect", lambda rows: sizes.append(len(found := collect(rows))) or found)
+    with with_settings(spark, {"spark.sql.files.minPartitionNum": "24"}):
+        assert stored.rdd.getNumPartitions() == 24
+        load(warehouse, stored.where("batch_no = 3"))
+        load(warehouse, stored)
+    assert max(sizes) <= 7 and len(warehouse.read(FACTS).inputFiles()) <= 24 + 6
+    keys, bedrooms = zip(*sorted(warehouse.read(FACTS).select("listing_key", "bedrooms").collect()))
+    assert keys == tuple(range(1, 1601)) and sorted(bedrooms) == [at for at in range(1800) if at % 9]
+    assert [batch_no for batch_no, _ in groupby(at % 7 for at in bedrooms)] == [3, 0, 1, 2, 4, 5, 6]
+
+
+def test_readers_see_the_old_warehouse_until_a_rebuild_is_complete(staged, warehouse, monkeypatch):
+    load(warehouse, staged({}))
+    old, rename, sightings = content(warehouse), Folder.rename, []
+
+    def refuse(fresh: Warehouse) -> None:
+        assert fresh.read(FACTS).count() == 2
+        raise ConstraintViolation("refused")
+
+    def look_then_rename(source: Folder, target: Folder) -> None:
+        reader = Warehouse(warehouse.folder)
+        sightings.append([(table.location.path, table.parts()) for table in reader.tables.values()])
+        rename(source, target)
+
+    new_rows = staged({"city": "New"}, {"city": "Newer", "batch_no": 2})
+    with pytest.raises(ConstraintViolation, match="refused"):
+        loading.rebuild(warehouse, new_rows, refuse)
+    assert content(Warehouse(warehouse.folder)) == old
+
+    as_it_was = [(table.location.path, table.parts()) for table in warehouse.tables.values()]
+    monkeypatch.setattr(Folder, "rename", look_then_rename)
+    loading.rebuild(warehouse, new_rows)
+    assert len(sightings) > 8 and all(seen == as_it_was for seen in sightings)
+    assert_same_rows(warehouse.labelled_facts().select("listing_key", "city"), [(1, "New"), (2, "Newer")])
+
+
+def test_appending_the_batches_again_adds_facts_but_no_members(awkward, folder):
+    first, second = (awkward.run(jobs.append_warehouse_batches, folder.path).collect() for _ in range(2))
+    assert [row.facts_added for row in second] == [row.facts_added for row in first]
+    assert second[-1].facts_total == 2 * first[-1].facts_total == Warehouse(folder / "warehouse").read(FACTS).count()
+    assert not any(row[name] for row in second for name in row.asDict() if name.startswith("new_"))
+
+
 def test_quarantined_rows_are_kept_whole(staged, warehouse):
     rows = staged({"real_sum": 1e9, "room_shared": None, "day_type": "public holiday"}, {"city": None, "dist": 1 / 3})
     load(warehouse, rows)
@@ -197,6 +248,7 @@ def test_damage_to_stored_tables_is_found(frame, staged, warehouse):
     warehouse.tables[FACTS].append(damaged, "damage")
     warehouse.tables[DAY_TYPE.name].append(frame(ddl(DAY_TYPE.columns), [(2, "weekday")]), "damage")
     checks = integrity.all_checks(warehouse)
+    assert plan_of(checks).count("listing_key:bigint") == 1 and "price" not in plan_of(checks)
     expected = [(FACTS, rule, 1) for rule in ("not_null", "unique_key", "refers_to_dim_city")]
     assert_same_rows(checks.where("violations > 0"), [*expected, (DAY_TYPE.name, "unique_member", 1)])
     with pytest.raises(ConstraintViolation, match="dim_day_type unique_member: 1"):
@@ -210,16 +262,20 @@ def test_a_member_stored_twice_does_not_double_its_facts(frame, staged, warehous
     assert "dim_day_type" in caplog.text
 
 
-def test_clustered_facts_let_a_key_filter_skip_files(spark, staged, tmp_path, monkeypatch):
+def test_clustered_facts_let_a_key_filter_skip_files_also_after_a_load(spark, staged, tmp_path, monkeypatch):
     warehouse = Warehouse(Folder(spark, tmp_path)).create()
-    load(warehouse, staged(*[{"city": "Hot" if at % 3 == 0 else f"Town {at % 50}"} for at in range(1500)]))
+    rows = staged(*[{"city": "Hot" if at % 3 == 0 else f"Town {at % 50}"} for at in range(1500)])
+    load(warehouse, rows)
     with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        facts = layout.cluster_facts(warehouse)
-    files = [pq.read_table(path)[CITY.key].to_pylist() for path in tmp_path.glob("*_clustered/**/*.parquet")]
-    assert len(files) == 8 and max(map(len, files)) < 300
-    assert sum(min(keys) <= 30 <= max(keys) for keys in files) <= 2
-
+        layout.cluster_facts(warehouse)
+        load(Warehouse(warehouse.folder), rows, "later")
+    for part in ("batch_1", "later_1"):
+        files = [pq.read_table(path)[CITY.key].to_pylist() for path in tmp_path.glob(f"**/v000002/{part}/*.parquet")]
+        assert len(files) == 8 and max(map(len, files)) < 300
+        assert sum(min(keys) <= 30 <= max(keys) for keys in files) <= 2
+
+    facts = warehouse.read(FACTS)
     in_town = layout.facts_where(facts, warehouse, CITY, "city = 'Town 7'")
-    assert "EqualTo(city_key" in plan_of(in_town) and in_town.count() == 20
+    assert "EqualTo(city_key" in plan_of(in_town) and in_town.count() == 2 * 20
     monkeypatch.setattr(layout, "MOST_PUSHED_KEYS", 3)
-    assert layout.facts_where(facts, warehouse, CITY, "city != 'Hot'").count() == 1000
+    assert layout.facts_where(facts, warehouse, CITY, "city != 'Hot'").count() == 2 * 1000
