@@ -83,21 +83,25 @@ def test_price_factors_multiply_to_the_prediction(sample):
     assert by_room["Entire home"] > by_room["Private room"] > by_room["Shared room"]
 
 
-def test_superhost_model_beats_the_training_share(sample):
+def test_superhost_model_beats_the_training_share(sample, folder):
     training, test = split(sample)
-    scored = result_of(sample, jobs.predict_superhost)
+    scored = result_of(sample, jobs.predict_superhost, folder.path)
     assert scored.host_is_superhost.to_dict() == test.host_is_superhost.to_dict()
     error = rmse(scored.superhost_probability - scored.host_is_superhost)
-    assert error**2 <= 0.92 * rmse(training.host_is_superhost.mean() - scored.host_is_superhost) ** 2
+    baseline = rmse(training.host_is_superhost.mean() - scored.host_is_superhost)
+    assert error**2 <= 0.92 * baseline**2
+    assert_same_rows(Table(folder / "superhost_model_errors").read(), [(len(test), error, baseline)])
 
 
-def test_rating_model_beats_the_training_mean(sample):
+def test_rating_model_beats_the_training_mean(sample, folder):
     earlier, newest = split(sample)
-    estimated = result_of(sample, jobs.impute_satisfaction)
+    estimated = result_of(sample, jobs.impute_satisfaction, folder.path)
     assert set(estimated.index) == {*newest.index, *earlier.index[earlier[RATING].isna()]}
     assert estimated.estimated_satisfaction.between(earlier[RATING].min(), earlier[RATING].max()).all()
     known = estimated.known_satisfaction
-    assert rmse(estimated.estimated_satisfaction - known) <= 0.85 * rmse(earlier[RATING].mean() - known)
+    error, baseline = rmse(estimated.estimated_satisfaction - known), rmse(earlier[RATING].mean() - known)
+    assert error <= 0.85 * baseline
+    assert_same_rows(Table(folder / "satisfaction_model_errors").read(), [(known.count(), error, baseline)])
 
 
 @pytest.mark.parametrize(
