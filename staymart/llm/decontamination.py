@@ -49,7 +49,9 @@ _FINDINGS = {
 def build_index(docs: DataFrame, folder: Folder, segment_bytes: int = SEGMENT_BYTES) -> PositionalIndex:
     """Index every word of every row in the new ``folder``.
 
-    Words have A-Z lower-cased and end at every ASCII character that is no letter or digit.
+    Words have A-Z lower-cased and end at every ASCII character that is no letter or digit. A null or empty text has
+    none, and a long one is indexed whole. Repeated rows and rows without an id are documents of their own. Other
+    columns are ignored whatever their names, and an empty table gives an index in which nothing is found.
     """
     postings = spread(texts(docs)).mapInArrow(partial(_invert, segment_bytes), _POSTINGS)
     with committing(folder) as draft:

@@ -26,7 +26,8 @@ def find_copies(docs: DataFrame, carry: Sequence[str] = (), prefix_bytes: int =
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the input columns named in ``carry``.
 
     Of equal texts, the row with the largest id is kept; a null id is the smallest. If that row is repeated,
-    exactly one of its copies is ``kept``.
+    exactly one of its copies is ``kept``. Null and empty texts form one group, and long texts are compared to their
+    last byte. Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     carried = [f"row.c{at}" for at in range(2, 2 + len(carry))]
     rows = _with_signature(boxed(pick(docs, "doc_id", "text", *carry)), prefix_bytes)

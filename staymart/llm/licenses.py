@@ -41,7 +41,10 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     A detection has its ``rule``'s pattern, ``label`` and ``confidence``, and the words from ``start`` up to ``end``.
     Detections are weighed by priority, then length, then the order of ``rules``. One is ``suppressed`` if it lies
     inside a detection that was accepted before it, or overlaps one of higher priority and another label. So
-    "GNU Lesser General Public License" counts as the lesser license only. A text without words has no detections.
+    "GNU Lesser General Public License" counts as the lesser license only.
+
+    A null or empty text has no words and no detections, and a long one is scanned to its end. Repeated rows and rows
+    without an id get their own results. Other columns are ignored whatever their names; an empty table gives no rows.
     """
     return spread(texts(docs)).mapInArrow(partial(_scan, tuple(rules)), from_arrow_schema(_RESULT))
 

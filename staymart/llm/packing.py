@@ -31,7 +31,8 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
     """Encode the documents and cut those longer than ``capacity``; only a first piece is shorter than that.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, packed
-    as the encoder's integers. An empty text is one piece that holds the end id.
+    as the encoder's integers. A null or empty text is one piece that holds the end id. Repeated rows and rows without
+    an id get pieces of their own. Other columns are ignored whatever their names, and an empty table gives no pieces.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +51,8 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
 def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the rows of :func:`cut_pieces`, or to columns derived from them.
 
-    Pieces of equal length are placed in order of ``doc_id``. Only lengths pass through the packer.
+    Pieces of equal length are placed in order of ``doc_id``. Only lengths pass through the packer. Sequence ids
+    are distinct but not consecutive, and no pieces give no sequences.
     """
     stored = materialize(with_slots(pieces))
     # A full piece is a sequence of its own and needn't move.

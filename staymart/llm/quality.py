@@ -46,7 +46,12 @@ class QualityModel(NamedTuple):
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Read every text once, and store ``doc_id``, ``n_words`` and the ``statistics`` that a model scores."""
+    """Read every text once, and store ``doc_id``, ``n_words`` and the ``statistics`` that a model scores.
+
+    A null text counts as empty, and a long one is measured whole. Repeated rows and rows without an id are measured
+    like any other, so equal texts get equal scores. Other columns are ignored whatever their names, and an empty
+    table gives no rows.
+    """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):

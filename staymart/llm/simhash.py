@@ -30,7 +30,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """Per row: ``doc_id`` and its ``fingerprint``, whose bits are those set in over half its shingles' XXH64.
 
     Words end at ASCII white space and have A-Z lower-cased. A text of fewer than ``shingle_words`` words is one
-    shingle, and one without words has the fingerprint 0.
+    shingle, and one without words has the fingerprint 0. A bit set in exactly half the hashes is 0.
     """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +46,8 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int
 
     Fingerprints are linked if they differ in at most ``radius`` bits. Rows with equal fingerprints, such as
     repeated rows and all texts without words, count as one during the search. A row without an id links others
-    like any row; ``component_id`` is null only if no row of its component has an id.
+    like any row; ``component_id`` is null only if no row of its component has an id. A null text counts as empty, and
+    every shingle of a long one counts. Other columns are ignored whatever their names; an empty table gives no rows.
     """
     rows = materialize(fingerprints(docs, shingle_words))
     distinct = materialize(rows.groupBy("fingerprint").agg(*named(first_id="min(doc_id)", copies="count(*)")))

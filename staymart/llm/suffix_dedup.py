@@ -62,7 +62,10 @@ def remove_repeats(
 
     Returns per row ``doc_id``, ``n_bytes``, the maximal ``removed`` spans of its UTF-8 bytes, and the ``kept``
     bytes, which may end or begin inside a character. Strings are judged on the input and never cross documents.
-    Rows that share an id take nothing from each other, and a null id counts as larger than every other.
+
+    Rows that share an id, repeated rows included, take nothing from each other, and a null id counts as larger than
+    every other. A null text counts as empty, one shorter than the window loses nothing, and a long one is searched
+    whole. Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if window < 8:
         raise ValueError("the window must have at least 8 bytes")

@@ -32,7 +32,8 @@ def count_tokens(folder: Folder, end_id: int, id_bytes: int = 2, block_bytes: in
     The columns are ``file``, ``doc_no`` (from 0 in each file), ``start`` (the ids before it in its file),
     ``n_tokens`` (without the end id) and ``terminated``. Two end ids in a row enclose an empty document. Ids after
     a file's last end id form a document that isn't ``terminated``; bytes that don't fill an id are ignored.
-    An empty file or folder has no documents.
+    An empty file or folder has no documents, a document may span any number of blocks, and equal documents or files
+    each count. Flat files have neither nulls nor other columns.
     """
     marker = end_id.to_bytes(id_bytes, "little")
     # Cutting at a byte that the marker lacks leaves every marker whole inside one block.

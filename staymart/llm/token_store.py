@@ -51,9 +51,12 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every row into the new ``folder``, which appears only when it is complete.
 
-    Rows without an id come first, and rows that share one are ordered by text. The dictionary is trained on at
-    most ``sample_docs`` documents; it affects the size of the store, never its content. A corpus too small to
-    train on, such as an empty one, gets an empty dictionary.
+    Rows without an id come first. Rows that share one, repeated rows included, are all stored, in order of text.
+    A null or empty text is just the end id, and a long one is still a single frame. Other columns are ignored
+    whatever their names, and an empty table gives an empty store.
+
+    The dictionary is trained on at most ``sample_docs`` documents; it affects the size of the store, never its
+    content. A corpus with too little to train on gets an empty dictionary.
     """
     rows = texts(docs)
     dictionary = _train_dictionary(rows, encoder, sample_docs)

@@ -32,8 +32,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """Per row of ``pages``: ``page_id``, ``host``, ``path``, the deciding ``rule``, its ``priority``, the ``verdict``.
 
     The host follows the first ``://`` of ``url`` and has A-Z lower-cased; the path ends before the query or
-    fragment. Both are empty for a null URL or one without ``://``. Other columns are ignored, and repeated rows or
-    rows without an id are judged like any other.
+    fragment. Both are empty for a null URL or one without ``://``. Long URLs, repeated rows and rows without an id
+    are judged like any other. Other columns are ignored whatever their names, and an empty table gives no rows.
 
     ``rules`` has the columns of ``RULES``. A rule fits its host and all subdomains if the URL's path starts with
     the rule's. ``*`` stands for any text within the host or the path, and so does null. The highest priority wins,
