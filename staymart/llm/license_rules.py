@@ -43,27 +43,46 @@ _NON_COMMERCIAL, _SHARE_ALIKE, _NO_DERIVATIVES = "non ?commercial", "share ?alik
 
 # Machine-readable tags say exactly what the author meant.
 TAGS = tier(5, 1.0, {
+    "afl": [f"{_TAG} afl [1-3] [0-2]"],
     "agpl": [f"{_TAG} agpl [13] 0{_LATER}"],
     "apache": [f"{_TAG} apache (?:1 [01]|2 0)(?: with llvm exception)?"],
     "artistic": [f"{_TAG} artistic [12] 0(?: perl)?"],
+    "blue-oak": [f"{_TAG} blueoak 1 0 0"],
     "boost": [f"{_TAG} bsl 1 0"],
     "bsd": [f"{_TAG} bsd [1-4] clause(?: clear| patent)?", f"{_TAG} 0bsd"],
     "busl": [f"{_TAG} busl 1 1"],
     "cc-by": [f"{_TAG} cc by [1-4] [05]"],
     "cc-by-nc": [f"{_TAG} cc by nc [1-4] [05]"],
+    "cc-by-nc-nd": [f"{_TAG} cc by nc nd [1-4] [05]"],
+    "cc-by-nc-sa": [f"{_TAG} cc by nc sa [1-4] [05]"],
+    "cc-by-nd": [f"{_TAG} cc by nd [1-4] [05]"],
     "cc-by-sa": [f"{_TAG} cc by sa [1-4] [05]"],
     "cc0": [f"{_TAG} cc0 1 0"],
     "cddl": [f"{_TAG} cddl 1 [01]"],
+    "cecill": [f"{_TAG} cecill (?:[12] [01]|b|c)"],
+    "elastic": [f"{_TAG} elastic 2 0"],
     "epl": [f"{_TAG} epl [12] 0"],
     "eupl": [f"{_TAG} eupl 1 [0-2]"],
     "gfdl": [f"{_TAG} gfdl 1 [1-3]{_LATER}"],
     "gpl": [f"{_TAG} gpl [1-3] 0{_LATER}(?: with linux syscall note)?"],
     "isc": [f"{_TAG} isc"],
     "lgpl": [f"{_TAG} lgpl (?:2 [01]|3 0){_LATER}"],
+    "lppl": [f"{_TAG} lppl 1 [0-3][ac]?"],
     "mit": [f"{_TAG} mit(?: 0)?"],
     "mpl": [f"{_TAG} mpl (?:1 [01]|2 0)"],
+    "ms-pl": [f"{_TAG} ms pl"],
+    "mulan": [f"{_TAG} mulanpsl [12] 0"],
+    "ncsa": [f"{_TAG} ncsa"],
+    "odbl": [f"{_TAG} odbl 1 0"],
     "ofl": [f"{_TAG} ofl 1 [01]"],
+    "openssl": [f"{_TAG} openssl"],
+    "osl": [f"{_TAG} osl [1-3] [01]"],
+    "postgresql": [f"{_TAG} postgresql"],
+    "psf": [f"{_TAG} (?:psf|python) 2 0"],
+    "sspl": [f"{_TAG} sspl 1 0"],
     "unlicense": [f"{_TAG} unlicense"],
+    "upl": [f"{_TAG} upl 1 0"],
+    "wtfpl": [f"{_TAG} wtfpl"],
     "zlib": [f"{_TAG} zlib"],
 })
 
@@ -96,6 +115,8 @@ WORDING = tier(4, 0.95, {
         "all <advertising materials> mentioning features or use of this software must display",
     ],
     "busl": ["effective on the <change date> or the fourth anniversary of the first publicly available distribution"],
+    "cc-by": [f"this work is licensed under (?:a|the) {_COMMONS} [1-4] [05]"],
+    "cc-by-sa": [f"text is available under the {_COMMONS} {_SHARE_ALIKE}"],
     "cc0": [r"to the extent possible under law (?:\w+ ){1,12}<waived all copyright> and related"],
     "cddl": [f"subject to the terms of the <common development> and distribution {_LICENSE}"],
     "commons-clause": [f"the {_LICENSE} does not grant to you the <right to sell> the software"],
@@ -126,7 +147,10 @@ WORDING = tier(4, 0.95, {
         f"this source code form is subject to the terms of the <mozilla> public {_LICENSE}",
         "if a copy of the <mpl> was not distributed with this file",
     ],
+    "ms-pl": [f"this {_LICENSE} governs use of the <accompanying software> if you use the software you accept"],
+    "ncsa": ["to <deal with the software> without restriction including without limitation the rights"],
     "ofl": ["the <font software> modified or unmodified in part or in whole must be distributed entirely under"],
+    "ogl": [f"contains public sector information licensed under the <open government> {_LICENSE}"],
     "openssl": ["includes software developed by the <openssl> project for use in the openssl toolkit"],
     "postgresql": ["for any purpose without fee and without a <written agreement> is hereby granted"],
     "proprietary": [
@@ -134,7 +158,9 @@ WORDING = tier(4, 0.95, {
         r"<no part of this> (?:\w+ ){1,3}may be (?:reproduced|copied|distributed)",
         r"may not be (?:\w+ ){1,8}without (?:the )?(?:prior |express )+<written> (?:permission|consent)",
     ],
+    "psf": ["<psf> hereby grants licensee a nonexclusive royalty free world wide license"],
     "sspl": ["you must make the <service source code> available via network download to everyone"],
+    "unicode": ["to any person obtaining a copy of the <unicode data files> and any associated documentation"],
     "unlicense": ["this is free and <unencumbered> software released into the public domain"],
     "zlib": [
         "the origin of this software must not be <misrepresented>",
@@ -156,18 +182,29 @@ LINKS = tier(3, 0.9, {
     "cc-by-nd": ["<creativecommons> org licenses by nd [1-4] [05]"],
     "cc-by-sa": ["<creativecommons> org licenses by sa [1-4] [05]"],
     "cc0": ["<creativecommons> org publicdomain zero 1 0"],
+    "cddl": ["<opensource org> licenses? cddl(?: 1 0)?"],
+    "cdla": ["<cdla> (?:dev|io) (?:permissive|sharing) [12] 0"],
+    "cecill": ["<cecill> info"],
+    "elastic": ["<elastic> co licensing elastic license"],
     "epl": ["<eclipse org> legal epl (?:v10|v20|2 0)"],
     "gfdl": ["<gnu org> (?:licenses|copyleft) fdl(?: 1 [1-3])?"],
     "gpl": ["<gnu org> (?:licenses|copyleft) (?:old licenses )?gpl(?: [1-3] 0)?"],
     "isc": ["<opensource org> licenses? isc"],
     "lgpl": ["<gnu org> (?:licenses|copyleft) (?:old licenses )?(?:lgpl|lesser)(?: [23] [01])?"],
+    "lppl": ["<latex project> org lppl"],
     "mit": ["<opensource org> licenses? mit(?: license)?", "<choosealicense> com licenses mit"],
     "mpl": ["<mozilla> org (?:en us )?mpl(?: [12] [01])?"],
     "odbl": ["<opendatacommons> org licenses odbl"],
     "odc-by": ["<opendatacommons> org licenses by"],
     "ofl": ["scripts <sil org> ofl", "<openfontlicense> org"],
+    "ogl": ["<nationalarchives> gov uk doc open government licence"],
+    "pddl": ["<opendatacommons> org licenses pddl"],
+    "polyform": ["<polyformproject> org licenses"],
     "public-domain": ["<creativecommons> org publicdomain mark 1 0"],
     "unlicense": ["<unlicense> org"],
+    "w3c": [r"<w3 org> consortium legal (?:20\d\d )?copyright (?:software|documents)"],
+    "wtfpl": ["<wtfpl> net"],
+    "zlib": ["<opensource org> licenses? zlib"],
 })
 
 # Full names, and short ones that a version or a verb makes unambiguous.
@@ -215,6 +252,9 @@ NAMES = tier(2, 0.8, {
         f"<gpl> ?{_VERSION}[1-3](?: 0)?{_LATER}",
         "(?:licensed|released|distributed) under the (?:gnu )?<gpl>",
     ],
+    "hippocratic": [f"<hippocratic> {_LICENSE}"],
+    "hpnd": ["<historical permission> notice and disclaimer"],
+    "ipl": [f"<ibm public> {_LICENSE}"],
     "isc": [f"<isc> {_LICENSE}d?"],
     "lgpl": [
         f"(?:gnu )?(?:lesser|library) {_GNU}(?: {_PUBLISHED}{_VERSION}[23](?: [01])?)?",
@@ -250,7 +290,10 @@ NAMES = tier(2, 0.8, {
         "(?:released|placed|dedicated) (?:into|in|to) the <public domain>",
         "this (?:work|file|code|software|text) is in the <public domain>",
     ],
+    "qpl": [f"<q public> {_LICENSE}"],
+    "sleepycat": [f"<sleepycat> {_LICENSE}"],
     "sspl": [f"<server side public> {_LICENSE}"],
+    "unicode": [f"<unicode> (?:inc )?{_LICENSE}(?: agreement)?"],
     "unlicense": ["the <unlicense>"],
     "upl": [f"<universal permissive> {_LICENSE}"],
     "w3c": [f"<w3c> (?:software|document)(?: and document)?(?: notice and)? {_LICENSE}"],
