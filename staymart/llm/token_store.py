@@ -41,7 +41,8 @@ MAGIC = b"TOKENS01"
 SHARD_BYTES = 16 << 20
 DICTIONARY_BYTES = 110 << 10
 SAMPLE_DOCS = 4000
-_SAMPLE_BYTES_PER_DOC = 8 << 10
+# Longer texts gain little from a dictionary, so it isn't trained on them.
+_SHORT_TEXT_BYTES = 8 << 10
 _LEVEL = 6
 _INDEX = "doc_id bigint, shard string, offset bigint, size bigint, n_tokens bigint, start bigint"
 
@@ -55,8 +56,8 @@ def write_token_store(
     A null or empty text is just the end id, and a long one is still a single frame. Other columns are ignored
     whatever their names, and an empty table gives an empty store.
 
-    The dictionary is trained on at most ``sample_docs`` documents; it affects the size of the store, never its
-    content. A corpus with too little to train on gets an empty dictionary.
+    The dictionary is trained on at most ``sample_docs`` short documents; it affects the size of the store, never
+    its content. A corpus with too little to train on gets an empty dictionary.
     """
     rows = texts(docs)
     dictionary = _train_dictionary(rows, encoder, sample_docs)
@@ -108,9 +109,8 @@ def _train_dictionary(rows: DataFrame, encoder: Encoder, sample_docs: int) -> by
         for encoded in encoder.encode(batches):
             yield pa.record_batch({"ids": binary_column(encoded.ids, encoded.offsets)})
 
-    # Only short documents and the beginnings of long ones gain from a dictionary.
-    beginnings = rows.withColumn("text", F.substring("text", 1, _SAMPLE_BYTES_PER_DOC))
-    sample = bounded_sample(beginnings, sample_docs, rows.count()).mapInArrow(serialize, "ids binary")
+    short = rows.where(F.length("text") <= _SHORT_TEXT_BYTES)
+    sample = bounded_sample(short, sample_docs, rows.count()).mapInArrow(serialize, "ids binary")
     arrays = sample.toArrow()["ids"].to_pylist()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays, k=200, d=6, level=_LEVEL).as_bytes()
