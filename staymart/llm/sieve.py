@@ -24,7 +24,8 @@ class Sieve:
     def __init__(self, keys: DataFrame, most_words: int = MOST_WORDS):
         self.keys = checkpoint(keys)
         words = min(self.keys.count() // _KEYS_PER_WORD + 1, most_words)
-        hashed = f"xxhash64({', '.join(keys.columns)})"
+        # Equal numbers of different types hash differently.
+        hashed = f"xxhash64({', '.join(f'try_cast({name} AS {kind})' for name, kind in keys.dtypes)})"
         self._word = f"pmod({hashed}, {words})"
         self._bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {field}) & 63))" for field in _BIT_FIELDS)
         self._words = self.keys.groupBy(*named(_word=self._word)).agg(*named(_set=f"bit_or({self._bits})"))

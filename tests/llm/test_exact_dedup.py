@@ -55,7 +55,7 @@ def test_empty_table(documents):
 
 @pytest.mark.parametrize("most_words, most_others", [(1000, 200), (1, 9000)])
 def test_a_sieve_misses_no_key_even_when_it_is_full(spark, most_words, most_others):
-    passed, cleared = Sieve(spark.range(1000), most_words).split(spark.range(10_000))
+    passed, cleared = Sieve(spark.range(1000).selectExpr("int(id)"), most_words).split(spark.range(10_000))
     passed = {row.id for row in passed.collect()}
     assert set(range(1000)) <= passed and len(passed) <= 1000 + most_others
     assert cleared.count() == 10_000 - len(passed)
