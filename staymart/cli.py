@@ -5,30 +5,34 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from staymart.catalog import JOBS
 from staymart.session import get_session
 from staymart.sources.tables import Outputs
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    options = vars(_parser(jobs).parse_args(argv))
     name, save_in = options.pop("job"), options.pop("save_in")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("staymart").setLevel(logging.INFO)
 
     spark = get_session()
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if save_in:
         result = Outputs(spark, save_in).publish(name, result)
     result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="staymart", description="Run a job and show the start of its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of input tables")
