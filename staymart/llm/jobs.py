@@ -20,9 +20,11 @@ from staymart.llm.license_rules import MENTIONS
 from staymart.llm.licenses import scan_licenses
 from staymart.llm.simhash import near_copies
 from staymart.llm.suffix_dedup import remove_repeats
+from staymart.llm.token_counts import count_tokens
 from staymart.llm.token_store import write_token_store
 from staymart.llm.url_filter import judge_urls
 from staymart.llm.url_rules import SITE_PRIORITY, default_rules
+from staymart.sources.storage import Folder
 from staymart.sources.tables import Outputs, next_version, read_table
 
 SEQUENCE_TOKENS = 2048
@@ -33,6 +35,11 @@ LEAST_GOOD_SCORE = 0.5
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
 
 
+def flat_token_counts(spark: SparkSession, data_dir: str, end_id: int = 50256, id_bytes: int = 2) -> DataFrame:
+    """The place and length of each document in a folder that holds flat token files in place of tables."""
+    return count_tokens(Folder(spark, data_dir), end_id, id_bytes)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: its group of identical texts, the one that stays, and the SHA-256 of its text."""
     docs = texts(read_table(spark, data_dir, "documents")).withColumn("text_sha256", F.sha2("text", 256))
