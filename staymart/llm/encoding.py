@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -12,14 +13,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from staymart.llm.arrays import binary_column, chunks, flat_bytes, offsets_of, slices
+from staymart.llm.arrays import binary_column, changes, chunks, flat_bytes, offsets_of, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# A task forgets the fragments it has encoded once they take this much memory, counting each entry's overhead.
-_CACHE_BYTES, _ENTRY_BYTES = 96 << 20, 120
-_CALL_BYTES = 1 << 15
+_CHUNK_BYTES = 4 << 20
+# A task forgets the fragments it has encoded once they take this much memory.
+_CACHE_BYTES = 16 << 20
+# The tokenizer is quickest on strings of about this size, and gets so many bytes of them in one call.
+_STRING_BYTES, _CALL_BYTES = 1 << 9, 1 << 16
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -37,41 +40,27 @@ class Encoder:
 
     ``path`` is read on the machine that submits the job; it defaults to a file in the folder that the variable
     ``TOKENIZER_DIR`` names. Ids are little-endian unsigned integers of ``id_bytes`` bytes, by default the fewest
-    that hold them. With ``plain_specials``, the name of a special token in a text is ordinary text.
-
-    A byte-level BPE never merges across the end of a word. Its texts are therefore cut into fragments there, and
-    a task sends each distinct fragment to the tokenizer once. Other tokenizers get whole texts.
+    that hold them. With ``plain_specials``, the name of a special token in a text is ordinary text. Bytes that
+    aren't UTF-8 count as the replacement character.
     """
 
     def __init__(self, end_id: int, path: str | None = None, id_bytes: int | None = None, plain_specials: bool = False):
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
         settings = json.loads(self._definition)
-        added = settings["added_tokens"]
-        largest_id = max(len(settings["model"]["vocab"]) - 1, end_id, *[token["id"] for token in added])
+        added_ids = [token["id"] for token in settings["added_tokens"]]
+        largest_id = max(len(settings["model"]["vocab"]) - 1, end_id, *added_ids)
         self.end_id = end_id
         self.dtype = np.dtype(f"<u{id_bytes or (2 if largest_id < 1 << 16 else 4)}")
         self._plain_specials = plain_specials
-        self._added_tokens = [token["content"] for token in added]
-        self._may_cut = _is_plain_byte_level(settings)
+        self._method = _ByFragments if _is_plain_byte_level(settings) else _WholeTexts
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         """Encode a task's batches of ``doc_id`` and binary ``text``, a few megabytes at a time."""
-        tokenizer, known, known_bytes = self._load(), {}, 0
-        for batch in chunks(batches):
-            data, offsets = flat_bytes(batch["text"])
-            cuts = self._cuts(batch["text"], data, offsets)
-            fragments = binary_column(data, cuts).dictionary_encode()
-            distinct = fragments.dictionary.to_numpy(zero_copy_only=False)
-            if known_bytes > _CACHE_BYTES:
-                known, known_bytes = {}, 0
-            new = [fragment for fragment in distinct if fragment not in known]
-            known.update(zip(new, self._tokenize(tokenizer, new)))
-            known_bytes += sum(map(len, new)) * (1 + self.dtype.itemsize) + _ENTRY_BYTES * len(new)
-
-            packed, ends = flat_bytes(pa.array(map(known.get, distinct), pa.large_binary()).take(fragments.indices))
-            bounds = ends[np.searchsorted(cuts, offsets)] // self.dtype.itemsize
-            ids = np.insert(packed.view(self.dtype), bounds[1:], self.end_id)
-            yield Encoded(batch["doc_id"], ids, bounds + np.arange(len(bounds)))
+        method = self._method(self._load(), self.dtype)
+        for batch in chunks(batches, _CHUNK_BYTES):
+            ids, offsets = method.encode(_as_strings(batch["text"]))
+            closed = np.insert(ids, offsets[1:], self.end_id)
+            yield Encoded(batch["doc_id"], closed, offsets + np.arange(len(offsets)))
 
     def _load(self) -> Tokenizer:
         # Spark already runs one task per core.
@@ -82,36 +71,88 @@ class Encoder:
         tokenizer.encode_special_tokens = self._plain_specials
         return tokenizer
 
-    def _tokenize(self, tokenizer: Tokenizer, fragments: list[bytes]) -> Iterator[bytes]:
-        """The packed ids of each fragment."""
-        for part in slices(np.fromiter(map(len, fragments), np.int64), _CALL_BYTES):
-            strings = [fragment.decode(errors="replace") for fragment in fragments[part]]
-            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-            yield from binary_column(np.fromiter(chain(*ids), self.dtype), offsets).to_numpy(zero_copy_only=False)
+
+class _WholeTexts:
+    """Hands each text to the tokenizer as it is."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+        self._tokenizer, self._dtype = tokenizer, dtype
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and their offsets."""
+        parts, lengths = [np.empty(0, self._dtype)], []
+        for part in slices(pc.binary_length(texts).to_numpy(), _CALL_BYTES):
+            encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
+            ids = [encoding.ids for encoding in encodings]
+            parts.append(np.fromiter(chain(*ids), self._dtype))
+            lengths += map(len, ids)
+        return np.concatenate(parts), offsets_of(lengths)
+
+
+class _ByFragments(_WholeTexts):
+    """Cuts texts at the ends of words, across which a byte-level BPE never merges, and encodes each fragment once."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+        super().__init__(tokenizer, dtype)
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._known = self._known_ids = pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._known.nbytes > _CACHE_BYTES:
+            self._known = self._known_ids = pa.array([], pa.binary())
+        data, offsets = flat_bytes(texts)
+        cuts, n_known = self._cuts(texts, data, offsets), len(self._known)
+        # Known fragments come first and so keep their numbers.
+        numbered = pa.concat_arrays([self._known, binary_column(data, cuts)]).dictionary_encode()
+        self._known = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_new(self._known[n_known:])])
+        packed, ends = flat_bytes(self._known_ids.take(numbered.indices[n_known:]))
+        return packed.view(self._dtype), ends[np.searchsorted(cuts, offsets)] // self._dtype.itemsize
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The offsets of fragments that have the same ids alone as inside their texts."""
-        cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
-            earlier, last, following = data[:-2], data[1:-1], data[2:]
-            letters_end = _is_letter(last) & (following < 0x80) & ~_is_letter(following)
-            maybe_space = (last <= ord(" ")) | ((last >= 0x80) & np.isin(earlier, _WIDE_SPACE_BYTES, kind="sort"))
-            spaces_begin = ~maybe_space & ((following == ord(" ")) | (following == ord("\n")))
-            cut[2:-1] = letters_end | spaces_begin
-            for token in self._added_tokens:
-                for text in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
-                    cut[offsets[text] : offsets[text + 1]] = False
+        cut, is_letter = _where_spaces_begin(data), (data | 0x20) - ord("a") < 26
+        cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+        for token in self._added_tokens:
+            for text in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
+                cut[offsets[text] : offsets[text + 1]] = False
         cut[offsets] = True
         return np.flatnonzero(cut)
 
+    def _encode_new(self, fragments: pa.Array) -> pa.Array:
+        """The packed ids of each fragment. Words travel many to a string, and are told apart again by their sizes."""
+        data, offsets = flat_bytes(fragments)
+        apart = ~_where_spaces_begin(data)[offsets] | changes(offsets // _STRING_BYTES)
+        ids, _ = super().encode(binary_column(data, offsets[apart]).cast(pa.string()))
+        return binary_column(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+
+def _where_spaces_begin(data: np.ndarray) -> np.ndarray:
+    """For each offset up to the end: whether a blank or line feed there certainly follows no other white space."""
+    begins = np.zeros(len(data) + 1, bool)
+    at = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    earlier, last = data[at - 2], data[at - 1]
+    begins[at] = (last > ord(" ")) & ~((last >= 0x80) & np.isin(earlier, _WIDE_SPACE_BYTES))
+    return begins
+
 
-def _is_letter(data: np.ndarray) -> np.ndarray:
-    return (data | 0x20) - ord("a") < 26
+def _as_strings(texts: pa.Array) -> pa.Array:
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
+    """Whether the tokenizer splits at words, and its tokens stand for exactly one byte per character."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    extras = [settings["normalizer"], splitter.get("add_prefix_space")]
+    extras += [model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    for token in settings["added_tokens"]:
+        extras += [token["lstrip"], token["rstrip"], not re.fullmatch("[!-~]+", token["content"])]
     splits_at_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    unchanged = not settings["normalizer"] and not splitter.get("add_prefix_space")
-    return splits_at_words and unchanged and not settings["model"].get("dropout")
+    has_all_bytes = all(byte in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
+    return splits_at_words and has_all_bytes and not any(extras)
