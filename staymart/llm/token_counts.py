@@ -35,10 +35,12 @@ def count_tokens(folder: Folder, end_id: int, id_bytes: int = 2, block_bytes: in
     An empty file or folder has no documents, a document may span any number of blocks, and equal documents or files
     each count. Flat files have neither nulls nor other columns.
     """
+    if id_bytes < 2:
+        raise ValueError("an id has at least two bytes")
     marker = end_id.to_bytes(id_bytes, "little")
-    # Cutting at a byte that the marker lacks leaves every marker whole inside one block.
-    cut = bytes([next(byte for byte in range(ord("\n"), 128) if byte not in marker)])
-    source = folder.spark.read.text(folder.pattern, lineSep=cut.decode(), recursiveFileLookup=True)
+    cut = _cutting_byte(marker)
+    reader = folder.spark.read.options(encoding="ISO-8859-1", recursiveFileLookup=True)
+    source = reader.text(folder.pattern, lineSep=cut.decode("latin-1"))
     origin = ["_metadata.file_path AS file", "_metadata.file_size", "_metadata.file_block_start AS split"]
     runs = source.selectExpr(*origin, "binary(value) AS run")
     search = partial(_search_blocks, marker=marker, cut=cut, block_bytes=block_bytes)
@@ -61,22 +63,42 @@ def count_tokens(folder: Folder, end_id: int, id_bytes: int = 2, block_bytes: in
     return terminated.union(unterminated).toDF("file", "doc_no", "start", "n_tokens", "terminated")
 
 
+def _cutting_byte(marker: bytes) -> bytes:
+    """Where the text source may cut without hiding a marker from the block that follows.
+
+    The marker's first byte is best, since no run can then be longer than a document. If the marker repeats that
+    byte, one that it lacks has to do.
+    """
+    if marker.count(marker[0]) == 1:
+        return marker[:1]
+    return bytes([next(byte for byte in range(ord("\n"), 256) if byte not in marker)])
+
+
 def _search_blocks(
     batches: Iterator[pa.RecordBatch], marker: bytes, cut: bytes, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Per block, its size and the byte offsets at which the marker's bytes end."""
+    previous = None
     for number, batch in enumerate(chunks(batches, block_bytes, by="run")):
         new_split = changes(batch["file"].dictionary_encode().indices.to_numpy()) | changes(batch["split"].to_numpy())
         for first, stop in pairwise([*np.flatnonzero(new_split), len(batch)]):
-            data, _ = flat_bytes(batch["run"][first:stop], suffix=cut)
-            found = np.flatnonzero(data == marker[0])
-            for step, byte in enumerate(marker[1:], 1):
-                found = found[data[found + step] == byte]
-            place = {name: batch[name][first : first + 1] for name in ("file", "file_size", "split")}
+            place = batch[first : first + 1].select(["file", "file_size", "split"]).to_pydict()
+            # Every block but a file's first comes right after a cutting byte, which may have begun a marker.
+            before = b"" if place["split"] == [0] and place != previous else cut
+            data, previous = flat_bytes(batch["run"][first:stop], suffix=cut)[0], place
+            found = _matches(np.append(np.frombuffer(before, np.uint8), data), marker) - len(before)
             ends = list_column(found + len(marker), np.array([0, len(found)]))
             yield pa.record_batch(place | {"block": [number], "size": [len(data)], "ends": ends})
 
 
+def _matches(data: np.ndarray, marker: bytes) -> np.ndarray:
+    """Every offset at which the marker's bytes stand."""
+    found = np.flatnonzero(data[: 1 - len(marker)] == marker[0])
+    for step, byte in enumerate(marker[1:], 1):
+        found = found[data[found + step] == byte]
+    return found
+
+
 def _prefix_scan(blocks: DataFrame, id_bytes: int) -> DataFrame:
     """Per block: its byte ``origin``, the documents before and in it, and the token offsets of open documents."""
     by_phase = f"transform(sequence(0, {id_bytes - 1}), phase -> filter(ends, end -> end % {id_bytes} = phase))"

@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from staymart.llm import token_counts
 from staymart.llm.token_counts import count_tokens
 from staymart.session import with_settings
 from staymart.sources.storage import Folder
@@ -25,7 +26,7 @@ def scanned(folder: Folder, *arguments: int, **options: int) -> list[tuple]:
     return [(Path(file).name, *rest) for file, *rest in count_tokens(folder, *arguments, **options).collect()]
 
 
-@pytest.mark.parametrize("end_id, id_bytes", [(50256, 2), (0, 2), (10, 4)])
+@pytest.mark.parametrize("end_id, id_bytes", [(50256, 2), (0, 2), (10, 4), (0xC4, 2)])
 def test_documents_are_stitched_across_blocks(spark, tmp_path, end_id, id_bytes):
     draw = random.Random(end_id)
     # Neighbours whose bytes spell the end id out of step, and ids that hold the bytes of line breaks.
@@ -37,6 +38,7 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, end_id, id_bytes)
         "cut_off.bin": [end_id, end_id, 5, end_id] + draw.choices(others, k=900),
         "no_separator.bin": draw.choices(others, k=700),
         "like_a_byte_order_mark.bin": [*byte_order_mark, end_id, 0xA0A, end_id, 0xA00],
+        "like_the_end_of_a_separator.bin": [end_id >> 8, 5, end_id],
         "empty.bin": [],
     }
     files["copy.bin"] = files["mixed.bin"]
@@ -51,3 +53,12 @@ def test_an_empty_folder_and_a_stray_byte(folder):
     assert scanned(folder.make(), 2) == []
     folder.write_bytes("torn.bin", bytes([7, 0, 2, 0, 2]))
     assert scanned(folder, 2) == [("torn.bin", 0, 0, 1, True)]
+
+
+def test_a_file_of_few_distinct_ids_is_still_read_in_parallel(spark, tmp_path, monkeypatch):
+    np.array([7, 7, 7, 50256] * 3000, "<u2").tofile(tmp_path / "plain.bin")
+    blocks = []
+    monkeypatch.setattr(token_counts, "materialize", lambda rows: blocks.extend(rows.collect()) or rows)
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        assert count_tokens(Folder(spark, str(tmp_path)), 50256).where("n_tokens = 3").count() == 3000
+    assert len(blocks) == 6 and max(block["size"] for block in blocks) < 4010
