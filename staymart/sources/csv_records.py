@@ -84,7 +84,8 @@ def as_pieces(lines: DataFrame, longest_record: int = LONGEST_RECORD) -> DataFra
         headers = seams.groupBy("path").agg(F.max("header").alias("file_header"))
         inner = lookup(_with_beginnings(lines, seams).mapInArrow(cut, from_arrow_schema(_PIECE)), headers, ["path"])
         inner = inner.withColumn("header", F.coalesce("header", "file_header"))
-        pieces = inner.select(*_PIECE.names).union(seams.where("length(text) > 0").select(*_PIECE.names))
+        crossing = seams.where("length(text) > 0 OR NOT runaway")
+        pieces = inner.select(*_PIECE.names).union(crossing.select(*_PIECE.names))
     return pieces.selectExpr("path", "string(IF(runaway, text, concat(header, text))) AS csv_text", "runaway")
 
 
