@@ -92,6 +92,7 @@ class Merge:
             unseen = self.keys(parent).join(unseen, parent.labels, "inner")
         if count := sum(tally.n for tally in self._of(dimension) if tally.delivery is not None):
             last_key = next((tally.last_key for tally in self._of(dimension) if tally.delivery is None), 0)
+            last_key = max(last_key, self._warehouse.last_used_key(dimension) or last_key)
             keyed = _numbered(unseen, dimension.key, ["delivery", *dimension.natural_key], last_key + 1, count)
             table, rows = self._warehouse.tables[dimension.name], keyed.select(*dimension.columns, "delivery")
             self._drafts[dimension] = Draft(table, rows, "delivery", drafts / dimension.name)

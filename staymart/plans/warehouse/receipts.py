@@ -28,6 +28,8 @@ class Receipt:
     unsound_rows: int | None = None
     unlabelled_rows: int | None = None
     new_members: dict[str, int] = field(default_factory=dict)
+    used_keys: dict[str, int] = field(default_factory=dict)
+    """For facts from another system, the largest key of each dimension that they refer to, member or not."""
     origin: str | None = None
     revision: int = 0
     """How often the delivery has been corrected. Only the highest revision of a number counts."""

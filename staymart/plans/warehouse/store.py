@@ -181,6 +181,10 @@ class Warehouse:
         """The largest key ever given, also if its fact has been replaced since."""
         return max((receipt.last_key for receipt in self.receipts), default=0)
 
+    def last_used_key(self, dimension: Dimension) -> int:
+        """New members get keys above this one, so that none of them adopts facts whose own member is missing."""
+        return max((receipt.used_keys.get(dimension.key, 0) for receipt in self.receipts), default=0)
+
     def commit_facts(self, draft: Draft, receipt: Receipt) -> None:
         """Add a delivery's drafted facts and its receipt in one step, in place of its earlier revisions."""
         receipts = [*self.receipts, receipt]

@@ -12,7 +12,7 @@ from staymart.operators.joins import stack
 from staymart.operators.parallel import concurrently
 from staymart.plans.warehouse import layout
 from staymart.plans.warehouse.receipts import BATCHES, UNFINISHED, Receipt
-from staymart.plans.warehouse.schema import FACT_KEY, Dimension
+from staymart.plans.warehouse.schema import FACT_DIMENSIONS, FACT_KEY, Dimension
 from staymart.plans.warehouse.store import Warehouse
 
 
@@ -28,17 +28,20 @@ def take_over(
     Each ``batch_no`` of ``finished_batches`` counts as loaded, with or without facts. Facts of any other batch
     are kept too, but their batch still waits for its load.
     """
+    keys = [dimension.key for dimension in FACT_DIMENSIONS]
     summary = named(
         n=f"count({FACT_KEY})",
         total_price="string(coalesce(sum(price), 0))",
         last_key=f"coalesce(max({FACT_KEY}), 0)",
         finished="count(finished) > 0",
+        **{key: f"coalesce(max({key}), 0)" for key in keys},
     )
-    mentions = [facts.select("batch_no", FACT_KEY, "price"), finished_batches.selectExpr("batch_no", "1 AS finished")]
+    mentions = [facts, finished_batches.selectExpr("batch_no", "1 AS finished")]
     receipts, total = [], 0
     for batch in sorted(stack(mentions).groupBy("batch_no").agg(*summary).collect()):
         series, total = BATCHES if batch.finished else UNFINISHED, total + batch.n
-        receipts.append(Receipt(series, batch.batch_no, batch.n, batch.total_price, total, batch.last_key))
+        counts = (batch.n, batch.total_price, total, batch.last_key)
+        receipts.append(Receipt(series, batch.batch_no, *counts, used_keys={key: batch[key] for key in keys}))
 
     parts = F.create_map(*[F.lit(value) for receipt in receipts for value in (receipt.number, receipt.part)])
     in_parts = facts.withColumn("part", parts.cast("map<int, string>")[F.col("batch_no")])

@@ -62,13 +62,16 @@ def test_landed_folders_load_once_and_earlier_keys_stay(awkward, folder, tmp_pat
     assert warehouse.quarantine.read().count() == 1 and Table(folder / "master_csv").exists()
 
 
-def test_taking_over_keeps_every_row_and_key(awkward, folder):
+def test_taking_over_keeps_every_row_and_key(awkward, staged, folder):
     continued_warehouse(Outputs(awkward.spark, folder.path), str(awkward.folder), None)
     warehouse = Warehouse(folder / "warehouse")
     for table, name, columns in ((FACTS, "stored_facts", FACT_COLUMNS), (CITY.name, "stored_cities", CITY.columns)):
         assert_same_rows(warehouse.read(table), [map(row.get, columns) for row in awkward.table(name)])
     assert (warehouse.finished_batches, warehouse.last_fact_key) == ([0, 2, 7], 5000)
 
+    loading.load_new_batches(warehouse, staged({"city": "New"}))
+    assert_same_rows(warehouse.read(FACTS).where("listing_key > 5000").select("listing_key", CITY.key), [(5001, 100)])
+
 
 def test_a_failed_correction_leaves_each_batch_wholly_old_or_wholly_new(spark, staged, tmp_path, monkeypatch):
     warehouse, rename = Warehouse(Folder(spark, tmp_path), "corrected"), Folder.rename
