@@ -58,11 +58,12 @@ def records(files: DataFrame, **from_header: str) -> DataFrame:
     ``overlong_record`` is null unless the record has more fields than the header, or is part of a runaway record.
     Then it is the record's text.
     """
+    # Exploding a plain column would make Spark add a filter that cuts each text into records once more.
     data = "IF(runaway, array(csv_text), slice(records, 2, size(records)))"
     return (
         _headed(files)
-        .select("file_path", "runaway", *named(data=data, width="size(header)", **from_header))
-        .selectExpr("* EXCEPT (data)", "explode(data) AS record")
+        .select("*", *named(width="size(header)", **from_header))
+        .selectExpr("file_path", "runaway", "width", *from_header, f"explode({data}) AS record")
         .selectExpr("*", f"IF(runaway, NULL, {_fields('record')}) AS fields")
         .select("file_path", "fields", *from_header, *named(overlong_record=_OVERLONG))
     )
