@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -87,12 +89,15 @@ def fit(
     thresholds, accepted = pu.prior_thresholds(positives @ weights)
     prior = pu.estimate_prior(accepted, corpus_mean(partial(_counts_above, thresholds, weights)), len(positives))
 
-    weights, tried = pu.minimise_risk(positives, sample, prior, weights, steps=300, rate=0.1), []
-    for _ in range(passes):
-        exact = corpus_mean(partial(pu.score_sums, weights=weights))
-        tried.append((pu.risk(prior, pu.scores(positives, weights).mean(), exact[0], weights), weights))
-        weights = pu.minimise_risk(positives, sample, prior, weights, steps=50, rate=0.05, exact=exact)
-    return QualityModel(basis, min(tried, key=lambda attempt: attempt[0])[1], prior)
+    def descend(weights: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+        while True:
+            exact = corpus_mean(partial(pu.score_sums, weights=weights))
+            yield pu.risk(prior, pu.scores(positives, weights).mean(), exact[0], weights), weights
+            weights = pu.minimise_risk(positives, sample, prior, weights, steps=50, rate=0.05, exact=exact)
+
+    models = descend(pu.minimise_risk(positives, sample, prior, weights, steps=300, rate=0.1))
+    _, best = min(islice(models, passes), key=itemgetter(0))
+    return QualityModel(basis, best, prior)
 
 
 def _corpus_mean(
