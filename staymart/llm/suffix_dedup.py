@@ -82,7 +82,7 @@ def remove_repeats(
         "key int, text binary, doc_id bigint, shard int, places array<int>, size int",
     )
     removals = (
-        shipped.withColumn("key", F.expr("coalesce(key, hash(text))"))
+        shipped.withColumn("key", F.expr("coalesce(key, IF(text IS NULL, hash(shard, places), hash(text)))"))
         .repartition("key")
         .sortWithinPartitions(*_ORDER)
         .mapInArrow(partial(_find_removals, window), "shard int, start int, size int")
@@ -188,7 +188,7 @@ def _settled(shard: _Shard, starts: np.ndarray, sizes: np.ndarray) -> pa.RecordB
     starts, ends = arrays.merge_spans(starts, starts + sizes, shard.offsets)
     numbers, nothing = pa.repeat(shard.number, len(starts)), pa.nulls(len(starts))
     one_place_each = arrays.list_column(starts, np.arange(len(starts) + 1))
-    return _shipped([numbers, nothing, nothing, numbers, one_place_each, ends - starts])
+    return _shipped([nothing, nothing, nothing, numbers, one_place_each, ends - starts])
 
 
 def _shipped(columns: list) -> pa.RecordBatch:
