@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from staymart.operators.joins import Lookup, lookup
 from staymart.session import byte_setting
-from staymart.sources.storage import checkpoint
+from staymart.sources.storage import checkpoint, with_fixed_splits
 
 # Executors get this module's functions with their tasks and needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,24 +71,31 @@ def as_lines(text_source: DataFrame) -> DataFrame:
 
 def as_pieces(lines: DataFrame, longest_record: int = LONGEST_RECORD) -> DataFrame:
     """``path``, ``csv_text`` and ``runaway`` of the pieces of all files in :func:`as_lines`."""
-    cut = partial(_cut_pieces, longest_record)
     settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
     # Spark makes no split smaller than this, so the first pass needn't open smaller files.
-    may_be_divided = lines.where(f"file_size > {min(byte_setting(lines.sparkSession, key) for key in settings)}")
-    summaries = _starting(may_be_divided).mapInArrow(partial(_summarise, longest_record), from_arrow_schema(_SUMMARY))
-    if may_be_divided.where("NOT is_last").isEmpty():
-        pieces = _starting(lines).mapInArrow(cut, from_arrow_schema(_PIECE))
-    else:
-        in_order = summaries.repartition("path").sortWithinPartitions("path", "split")
-        seams = checkpoint(in_order.mapInArrow(partial(_chain, longest_record), from_arrow_schema(_SEAM)))
-        headers = seams.groupBy("path").agg(F.max("header").alias("file_header"))
-        inner = lookup(_with_beginnings(lines, seams).mapInArrow(cut, from_arrow_schema(_PIECE)), headers, ["path"])
-        inner = inner.withColumn("header", F.coalesce("header", "file_header"))
-        crossing = seams.where("length(text) > 0 OR NOT runaway")
-        pieces = inner.select(*_PIECE.names).union(crossing.select(*_PIECE.names))
+    may_be_divided = F.col("file_size") > min(byte_setting(lines.sparkSession, key) for key in settings)
+    pieces = _cut(_starting(with_fixed_splits(lines.where(~may_be_divided))), longest_record)
+    if not lines.where(may_be_divided).isEmpty():
+        pieces = pieces.union(_chain_and_cut(with_fixed_splits(lines.where(may_be_divided)), longest_record))
     return pieces.selectExpr("path", "string(IF(runaway, text, concat(header, text))) AS csv_text", "runaway")
 
 
+def _cut(lines: DataFrame, longest: int) -> DataFrame:
+    return lines.mapInArrow(partial(_cut_pieces, longest), from_arrow_schema(_PIECE))
+
+
+def _chain_and_cut(lines: DataFrame, longest: int) -> DataFrame:
+    """Both passes, which must find the same splits."""
+    summaries = _starting(lines).mapInArrow(partial(_summarise, longest), from_arrow_schema(_SUMMARY))
+    in_order = summaries.repartition("path").sortWithinPartitions("path", "split")
+    seams = checkpoint(in_order.mapInArrow(partial(_chain, longest), from_arrow_schema(_SEAM)))
+    headers = seams.groupBy("path").agg(F.max("header").alias("file_header"))
+    inner = lookup(_cut(_with_beginnings(lines, seams), longest), headers, ["path"])
+    inner = inner.withColumn("header", F.coalesce("header", "file_header"))
+    crossing = seams.where("length(text) > 0 OR NOT runaway")
+    return inner.select(*_PIECE.names).union(crossing.select(*_PIECE.names))
+
+
 def _starting(lines: DataFrame, in_quotes: str = "false", before_header: str = "split = 0") -> DataFrame:
     """The lines with the fields of their :class:`_Split`."""
     return lines.selectExpr("path", "split", "is_last", in_quotes, before_header, "line")

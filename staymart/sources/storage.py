@@ -136,6 +136,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """A scan of files, cut into splits once and for all. Filters and column choices no longer reach the files.
+
+    Spark otherwise sizes splits anew for each query, by the files it selects and the executors there are.
+    """
+    planned, spark = scan._jdf.queryExecution().toRdd(), scan.sparkSession
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, scan._jdf.schema(), False), spark)
+
+
 @contextmanager
 def repeatable(rows: DataFrame) -> Iterator[DataFrame]:
     """The same rows, such that every scan inside the block finds the same ones in the same task.

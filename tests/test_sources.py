@@ -61,9 +61,11 @@ def test_any_text_is_read_as_the_standard_library_reads_it(spark, tmp_path, moun
         assert (files.count() > 2 * len(bodies)) == (split_bytes < 100)
 
 
-def test_a_large_file_is_read_by_several_tasks_like_a_small_one(frame, mount):
+def test_a_large_file_is_read_by_several_tasks_like_a_small_one(spark, frame, mount):
     texts = {f"{n}.csv": "a,b\n" + "".join(f'{at},"{"x" * 90}\nx"\n' for at in range(n)) for n in (10, 100_000)}
-    files = Unpacked(mount / "landing").add(frame(FILES, list(texts.items()))).read()
+    # With this setting the size of a split depends on the files selected, and it changes once the block ends.
+    with with_settings(spark, {"spark.sql.files.minPartitionNum": "3"}):
+        files = Unpacked(mount / "landing").add(frame(FILES, list(texts.items()))).read()
     records = csv_files.typed_records(files, {"a": "bigint"}, {}).withColumn("task", F.spark_partition_id())
     found = records.groupBy("file_path").agg(F.count("*"), F.sum("a"), F.size(F.collect_set("task")) >= 3)
     assert_same_rows(found, [("10.csv", 10, 45, False), ("100000.csv", 100_000, sum(range(100_000)), True)])
