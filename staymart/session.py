@@ -16,6 +16,10 @@ SETTINGS = {
     # Applies to measured sizes only; estimated sizes keep Spark's lower default.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load generates several hundred classes. With room for all, the next load reuses their machine code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Under isolation, every copy of the session has a class loader of its own and generates its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column operation makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
