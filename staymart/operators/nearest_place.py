@@ -21,7 +21,8 @@ from staymart.functions.grid import cell_key, z_order
 from staymart.operators.joins import Lookup, lookup, row_bytes
 from staymart.operators.parallel import shuffle_partitions
 from staymart.operators.ranking import over
-from staymart.sources.storage import checkpoint
+from staymart.sources.storage import Folder, checkpoint
+from staymart.sources.tables import Table
 
 CELLS_PER_DEGREE = 64
 LONGEST_SHORTLIST = 32
@@ -35,21 +36,15 @@ _EXTENT = {"south": "min(lat)", "north": "max(lat)", "west": "min(lng)", "east":
 
 
 class PlaceTree:
-    """Places with ``place_id``, ``lat`` and ``lng``, prepared once for any number of joins."""
-
-    def __init__(self, places: DataFrame):
-        # A box is named by a prefix of its places' codes; the leading bit keeps the levels apart.
-        y, x = (f"floor(({_clamped(axis, 180)} + 256) * {2**21})" for axis in ("lat", "lng"))
-        sites = places.where(_LOCATED).groupBy("lat", "lng").agg(*named(place_id="min(place_id)"))
-        sites = checkpoint(sites.withColumn("code", F.expr(f"{_ROOT << 6 * _LEVELS} + {z_order(y, x)}")))
-        depth = _depth(sites)
-        boxes = _per_level(sites, depth).groupBy("node").agg(*named(parent="shiftright(node, 6)", **_EXTENT))
-        leaves = sites.select(
-            *named(node="place_id", parent=f"shiftright(code, {6 * (_LEVELS - depth)})"),
-            *named(south="lat", north="lat", west="lng", east="lng"),
-        )
-        self._children = Lookup(checkpoint(boxes.unionByName(leaves)))
-        self._levels = depth + 1
+    """Places with ``place_id``, ``lat`` and ``lng``, prepared once for any number of joins.
+
+    A tree that is ``kept_in`` a folder also serves later runs. It is rebuilt when a place is added, moved or removed.
+    """
+
+    def __init__(self, places: DataFrame, kept_in: Folder | None = None):
+        nodes = _stored_nodes(places, Table(kept_in)) if kept_in else checkpoint(_nodes(places))
+        self._levels, size = nodes.selectExpr("nvl(max(level), 1)", f"nvl(sum({row_bytes(nodes)}), 0)").collect()[0]
+        self._children = Lookup(nodes.drop("level"), size)
 
     def nearest(self, points: DataFrame) -> DataFrame:
         """Add the ``place_id`` nearest to each row's ``lat`` and ``lng``; null if either is missing.
@@ -109,6 +104,30 @@ class PlaceTree:
         return found
 
 
+def _nodes(places: DataFrame) -> DataFrame:
+    """Every box and, on the last ``level``, every place, with its ``parent`` and its extent."""
+    # A box is named by a prefix of its places' codes; the leading bit keeps the levels apart.
+    y, x = (f"floor(({_clamped(axis, 180)} + 256) * {2**21})" for axis in ("lat", "lng"))
+    sites = places.where(_LOCATED).groupBy("lat", "lng").agg(*named(place_id="min(place_id)"))
+    sites = checkpoint(sites.withColumn("code", F.expr(f"{_ROOT << 6 * _LEVELS} + {z_order(y, x)}")))
+    depth = _depth(sites)
+    boxes = _per_level(sites, depth).groupBy("level", "node").agg(*named(parent="shiftright(node, 6)", **_EXTENT))
+    leaves = sites.select(
+        *named(level=str(depth + 1), node="place_id", parent=f"shiftright(code, {6 * (_LEVELS - depth)})"),
+        *named(south="lat", north="lat", west="lng", east="lng"),
+    )
+    return boxes.unionByName(leaves)
+
+
+def _stored_nodes(places: DataFrame, table: Table) -> DataFrame:
+    """The nodes in ``table``, which is replaced unless it bears the checksum of these very places."""
+    checksum = "nvl(sum(CAST(xxhash64(place_id, lat, lng) AS decimal(28,0))), 0)"
+    mark = f"places_{places.where(_LOCATED).selectExpr(checksum).collect()[0][0]}"
+    if not (table.exists() and table.is_marked(mark)):
+        table.replace(_nodes(places), mark)
+    return table.read()
+
+
 def _depth(sites: DataFrame) -> int:
     """The first level at which no box holds more places than a leaf should."""
     boxes = _per_level(sites, _LEVELS - 1).groupBy("level", "node").count()

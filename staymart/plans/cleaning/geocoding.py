@@ -10,15 +10,21 @@ from staymart.operators.joins import Lookup
 from staymart.operators.nearest_place import PlaceTree
 from staymart.operators.parallel import concurrently
 from staymart.plans.cleaning.listings import with_day_type
+from staymart.sources.storage import Folder
 
 
 class Geocoder:
-    """A gazetteer and its country names, prepared once for any number of listing tables."""
+    """A gazetteer and its country names, prepared once for any number of listing tables.
 
-    def __init__(self, places: DataFrame, country_codes: DataFrame):
+    With ``tree_dir``, the search tree over the places is kept in that folder from run to run.
+    """
+
+    def __init__(self, places: DataFrame, country_codes: DataFrame, tree_dir: str | None = None):
+        spark = places.sparkSession
+        kept_in = Folder(spark, tree_dir) if tree_dir else None
         countries = country_codes.selectExpr("alpha_2 AS cc", "country_name AS country")
         names = places.selectExpr("place_id", "place_name AS city", "cc").join(countries, "cc", "left")
-        self._tree, self._names = concurrently(places.sparkSession, lambda: PlaceTree(places), lambda: Lookup(names))
+        self._tree, self._names = concurrently(spark, lambda: PlaceTree(places, kept_in), lambda: Lookup(names))
 
     def geocode(self, listings: DataFrame) -> DataFrame:
         """Add ``place_id``, ``city``, ``cc`` and ``country`` of the nearest place; nulls without coordinates."""

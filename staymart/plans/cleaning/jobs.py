@@ -1,7 +1,7 @@
 """Jobs that turn raw listings into the master dataset.
 
 ``listing_dir`` and ``indicator_dir`` name folders of CSV files. Without them, a job unpacks the archives
-``listing_files`` and ``indicator_files``.
+``listing_files`` and ``indicator_files``. In ``tree_dir``, geocoding keeps its search tree for later runs.
 """
 
 from __future__ import annotations
@@ -59,20 +59,25 @@ def prepare_country_indicators(
     return Outputs(spark, output_dir).publish("country_indicators", merged)
 
 
-def geocode_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def geocode_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tree_dir: str | None = None
+) -> DataFrame:
     """Name each raw listing's nearest place and its country, and report country codes without a name."""
     outputs = Outputs(spark, output_dir)
     points = read_table(spark, data_dir, "raw_listings").select("row_id", "lat", "lng")
-    geocoded = outputs.publish("geocoded_listings", geocoder_of(spark, data_dir).geocode(points).drop("lat", "lng"))
+    located = geocoder_of(spark, data_dir, tree_dir).geocode(points)
+    geocoded = outputs.publish("geocoded_listings", located.drop("lat", "lng"))
     outputs.publish("unnamed_country_codes", geocoding.unnamed_codes(geocoded))
     return geocoded
 
 
-def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_listings(spark: SparkSession, data_dir: str, tree_dir: str | None = None) -> DataFrame:
     """Give each raw listing its day type, city, country and that country's indicators."""
     raw, cost, happiness = read_tables(spark, data_dir, "raw_listings", "cost_of_living", "happiness")
     geocoder, merged = concurrently(
-        spark, lambda: geocoder_of(spark, data_dir), lambda: Lookup(indicators.merge_indicators(cost, happiness))
+        spark,
+        lambda: geocoder_of(spark, data_dir, tree_dir),
+        lambda: Lookup(indicators.merge_indicators(cost, happiness)),
     )
     return geocoding.enrich(raw, geocoder, merged)
 
@@ -110,9 +115,10 @@ def build_master_dataset(
     output_dir: str | None = None,
     listing_dir: str | None = None,
     indicator_dir: str | None = None,
+    tree_dir: str | None = None,
 ) -> DataFrame:
     """Ingest, geocode, enrich and backfill the landing files, and export the result as CSV."""
-    sources = master_sources(spark, data_dir, listing_dir, indicator_dir)
+    sources = master_sources(spark, data_dir, listing_dir, indicator_dir, tree_dir)
     return master.build(sources, Outputs(spark, output_dir)).drop("file_path")
 
 

@@ -34,6 +34,7 @@ class Sources:
     country_codes: DataFrame
     ranking_pages: DataFrame
     country_proxies: DataFrame
+    tree_dir: str | None = None
 
 
 class Stages(NamedTuple):
@@ -58,7 +59,7 @@ def clean(sources: Sources, outputs: Outputs, where: Column | None = None) -> St
     stacked, geocoder, indicators = concurrently(
         sources.places.sparkSession,
         lambda: ingest(sources.listings.read(where), outputs),
-        lambda: Geocoder(sources.places, sources.country_codes),
+        lambda: Geocoder(sources.places, sources.country_codes, sources.tree_dir),
         lambda: Lookup(outputs.publish("country_indicators", read_indicators(sources.downloads))),
     )
     geocoded = geocoder.geocode(stacked).select(*stacked.columns, "city", "country")

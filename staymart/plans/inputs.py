@@ -35,13 +35,17 @@ def landing(spark: SparkSession, data_dir: str, archive: str, folder: str | None
     return Unpacked(scratch_root(spark).until_exit("landing")).add(read_table(spark, data_dir, archive))
 
 
-def geocoder_of(spark: SparkSession, data_dir: str) -> Geocoder:
+def geocoder_of(spark: SparkSession, data_dir: str, tree_dir: str | None = None) -> Geocoder:
     """A geocoder over the tables ``places`` and ``country_codes``."""
-    return Geocoder(*read_tables(spark, data_dir, "places", "country_codes"))
+    return Geocoder(*read_tables(spark, data_dir, "places", "country_codes"), tree_dir)
 
 
 def master_sources(
-    spark: SparkSession, data_dir: str, listing_dir: str | None = None, indicator_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    listing_dir: str | None = None,
+    indicator_dir: str | None = None,
+    tree_dir: str | None = None,
 ) -> Sources:
     """The inputs of the master dataset. CSV folders that aren't given are unpacked from their archives."""
     listings, indicators, tables = concurrently(
@@ -50,7 +54,7 @@ def master_sources(
         lambda: landing(spark, data_dir, "indicator_files", indicator_dir),
         lambda: read_tables(spark, data_dir, "places", "country_codes", "ranking_pages", "country_proxies"),
     )
-    return Sources(listings, indicators, *tables)
+    return Sources(listings, indicators, *tables, tree_dir)
 
 
 def staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,13 +108,15 @@ def files_to_price_report(
     output_dir: str | None = None,
     listing_dir: str | None = None,
     indicator_dir: str | None = None,
+    tree_dir: str | None = None,
 ) -> DataFrame:
     """Do everything: raw CSV files, master dataset, staging table, star schema, and the city price report.
 
-    ``listing_dir`` and ``indicator_dir`` name folders of CSV files to read in place of the archived ones.
+    ``listing_dir`` and ``indicator_dir`` name folders of CSV files to read in place of the archived ones. In
+    ``tree_dir``, geocoding keeps its search tree for later runs.
     """
     outputs = Outputs(spark, output_dir)
-    listings = master.build(master_sources(spark, data_dir, listing_dir, indicator_dir), outputs)
+    listings = master.build(master_sources(spark, data_dir, listing_dir, indicator_dir, tree_dir), outputs)
     staged = outputs.publish("staging", staging.on_arrival(listings, batch_no="1"))
     warehouse = Warehouse(outputs / "warehouse")
     loading.rebuild(warehouse, staged)

@@ -190,16 +190,18 @@ def append_files_to_warehouse(
     warehouse_dir: str | None = None,
     listing_dir: str | None = None,
     indicator_dir: str | None = None,
+    tree_dir: str | None = None,
 ) -> DataFrame:
     """Clean and load each top folder of listing files as the warehouse's next batch, unless it is loaded already.
 
-    ``listing_dir`` and ``indicator_dir`` name folders of CSV files to read in place of the archived ones.
+    ``listing_dir`` and ``indicator_dir`` name folders of CSV files to read in place of the archived ones. In
+    ``tree_dir``, geocoding keeps its search tree for later runs.
     """
     outputs = Outputs(spark, output_dir)
     warehouse, sources = concurrently(
         spark,
         lambda: continued_warehouse(outputs, data_dir, warehouse_dir),
-        lambda: master_sources(spark, data_dir, listing_dir, indicator_dir),
+        lambda: master_sources(spark, data_dir, listing_dir, indicator_dir, tree_dir),
     )
     return _load_log(spark, load_new_folders(warehouse, sources, outputs), _FOLDER_LOG)
 

@@ -37,11 +37,18 @@ def stream_listing_files(
 
 
 def stream_geocode_enrich(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox_dir: str | None = None,
+    tree_dir: str | None = None,
 ) -> DataFrame:
-    """Give raw listings their place and indicators as they arrive; return the enriched table."""
+    """Give raw listings their place and indicators as they arrive; return the enriched table.
+
+    In ``tree_dir``, geocoding keeps its search tree for later runs.
+    """
     job = StreamJob("raw_listings", spark, data_dir, output_dir, inbox_dir)
-    geocoder = geocoder_of(spark, data_dir)
+    geocoder = geocoder_of(spark, data_dir, tree_dir)
     indicators = Lookup(checkpoint(merge_indicators(*read_tables(spark, data_dir, "cost_of_living", "happiness"))))
     columns = {"row_id": "bigint", "day_type": "string", "city": "string", "country": "string"}
     enriched = job.table("enriched_listings", columns | dict.fromkeys(INDICATORS, "double"))

@@ -118,6 +118,19 @@ def test_nearest_place(frame, either_join):
     assert_same_rows(found, [(at, place and place["place_id"]) for at, place in enumerate(expected)])
 
 
+def test_a_kept_tree_is_reused_until_the_places_change(frame, folder):
+    point = frame("lat double, lng double", [(1.0, 1.0)])
+
+    def nearest(*places: tuple) -> tuple:
+        tree = PlaceTree(frame("place_id bigint, lat double, lng double", list(places)), kept_in=folder)
+        return tree.nearest(point).first().place_id, len(folder.names())
+
+    assert nearest((1, 0.0, 0.0), (2, 5.0, 5.0)) == (1, 1)
+    assert nearest((2, 5.0, 5.0), (1, 0.0, 0.0), (3, None, 1.0)) == (1, 1)
+    assert nearest((1, 5.0, 5.0), (2, 0.0, 0.0)) == (2, 2)
+    assert nearest() == (None, 3)
+
+
 def test_nearest_neighbours(frame, either_join):
     rng = random.Random(5)
     spots = [(round(rng.gauss(0, spread)), round(rng.gauss(0, spread))) for spread in (2, 40, 900) for _ in range(200)]
