@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions import named
 from staymart.llm.arrays import CHUNK_BYTES, binary_column, chunks, flat_bytes, offsets_of, slices
 from staymart.llm.corpus import bounded_sample, texts
 from staymart.llm.encoding import Encoder
@@ -43,6 +44,7 @@ DICTIONARY_BYTES = 110 << 10
 SAMPLE_DOCS = 4000
 # Longer texts gain little from a dictionary, so it isn't trained on them.
 _SHORT_TEXT_BYTES = 8 << 10
+_OPENING_BYTES = 16
 _LEVEL = 6
 _INDEX = "doc_id bigint, shard string, offset bigint, size bigint, n_tokens bigint, start bigint"
 
@@ -52,7 +54,8 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every row into the new ``folder``, which appears only when it is complete.
 
-    Rows without an id come first. Rows that share one, repeated rows included, are all stored, in order of text.
+    Rows without an id come first. Rows that share one, repeated rows included, are all stored, in order of the
+    opening of their text and then of its hash; several tasks share them if they are many.
     A null or empty text is just the end id, and a long one is still a single frame. Other columns are ignored
     whatever their names, and an empty table gives an empty store.
 
@@ -62,9 +65,8 @@ def write_token_store(
     rows = texts(docs)
     dictionary = _train_dictionary(rows, encoder, sample_docs)
     manifest = {"dtype": encoder.dtype.str, "end_id": encoder.end_id, "dictionary_sha256": _sha256(dictionary)}
-    in_order = rows.repartitionByRange(max(partitions_for(rows), rows.rdd.getNumPartitions()), "doc_id")
     build = partial(_build_shards, encoder=encoder, dictionary=dictionary, shard_bytes=shard_bytes)
-    shards = in_order.sortWithinPartitions("doc_id", "text").mapInArrow(build, "shard binary")
+    shards = _in_order(rows).mapInArrow(build, "shard binary")
     with committing(folder) as draft:
         # The text sink writes a value's bytes as they are, on any file system and under Spark's commit protocol.
         shards.selectExpr("string(shard)").write.option("maxRecordsPerFile", 1).text((draft / "shards").path)
@@ -104,6 +106,14 @@ class TokenStore:
         return np.frombuffer(_decompressor(self._dictionary).decompress(frame), self._dtype)
 
 
+def _in_order(rows: DataFrame) -> DataFrame:
+    """The rows sorted by id. Short tie-breakers let a range end inside any run of rows, even of identical ones."""
+    ties = dict(opening=f"substring(text, 1, {_OPENING_BYTES})", hash="xxhash64(text)", task="spark_partition_id()")
+    n_tasks = max(partitions_for(rows), rows.rdd.getNumPartitions())
+    ranges = rows.select("*", *named(**ties)).repartitionByRange(n_tasks, "doc_id", *ties)
+    return ranges.sortWithinPartitions("doc_id", *ties).drop(*ties)
+
+
 def _train_dictionary(rows: DataFrame, encoder: Encoder, sample_docs: int) -> bytes:
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for encoded in encoder.encode(batches):

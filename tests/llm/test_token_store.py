@@ -1,6 +1,7 @@
 """Ids come back from the store exactly, in bulk and one document at a time."""
 
 import zlib
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
@@ -43,6 +44,13 @@ def test_odd_rows_in_many_shards(documents, folder, no_broadcasts):
     assert entry["size"] < 0.9 * len(zstandard.compress(store.fetch(345).tobytes(), 6))
 
 
+def test_one_repeated_row_is_shared_between_tasks(spark, folder):
+    docs = spark.range(0, 800, numPartitions=8).selectExpr("bigint(NULL) AS doc_id", "'the same row' AS text")
+    index = write_token_store(docs, folder, Encoder(2)).index().collect()
+    assert sorted(entry.start for entry in index) == [start for _, start, _ in laid_out([(None, "the same row")] * 800)]
+    assert max(Counter(entry.shard for entry in index).values()) <= 200
+
+
 def test_a_foreign_dictionary_is_refused(spark, documents, tmp_path):
     folder = Folder(spark, str(tmp_path / "store"))
     store = write_token_store(documents([(1, "too little to train on")]), folder, Encoder(2))
