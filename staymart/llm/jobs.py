@@ -92,10 +92,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each page: whether its URL is allowed, and the site ``rule`` or else the general ``pattern`` that says so."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), default_rules(spark))
-    by_site = f"priority = {SITE_PRIORITY}"
+def url_verdicts(spark: SparkSession, data_dir: str, rules_file: str | None = None) -> DataFrame:
+    """For each page: whether its URL is allowed, and the site ``rule`` or else the general ``pattern`` that says so.
+
+    ``rules_file`` names a Parquet table of ``host``, ``path``, ``verdict`` and ``priority`` to use in place of the
+    built-in rules. Those with a positive priority count as site rules.
+    """
+    rules = spark.read.parquet(rules_file) if rules_file else default_rules(spark)
+    judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
+    by_site = f"priority >= {SITE_PRIORITY}"
     rule, pattern = named(rule=f"IF({by_site}, rule, NULL)", pattern=f"IF({by_site}, NULL, rule)")
     return judged.select("page_id", "host", "path", rule, "verdict", pattern)
 

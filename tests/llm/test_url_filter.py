@@ -92,3 +92,14 @@ def test_no_pages_or_no_rules(spark, frame):
     assert judge_urls(frame("page_id bigint, url string", []), default_rules(spark)).collect() == []
     judged = judge_urls(frame("page_id bigint, url string", [(1, "a://b/c")]), frame(RULES, []))
     assert_same_rows(judged, [(1, "b", "/c", None, None, "allow")])
+
+
+def test_job_takes_its_rules_from_a_file(spark, frame, tmp_path):
+    # Hosts made up for the test.
+    pages = [(1, "https://a.example.org/es/1"), (2, "https://b.test/x"), (3, "https://b.test/open/x")]
+    rules = [("b.test", None, "block", 0), ("b.test", "/open/", "allow", 5)]
+    frame("page_id bigint, url string", pages).write.parquet(str(tmp_path / "pages.parquet"))
+    frame(RULES, rules).write.parquet(str(tmp_path / "rules"))
+    judged = jobs.url_verdicts(spark, str(tmp_path), rules_file=str(tmp_path / "rules"))
+    expected = [(1, None, "allow", None), (2, None, "block", "b.test"), (3, "b.test/open/", "allow", None)]
+    assert_same_rows(judged.drop("host", "path"), expected)
