@@ -17,8 +17,8 @@ from staymart.llm.decontamination import build_index
 from staymart.llm.exact_dedup import drop_copies
 from staymart.llm.packing import pack_pieces
 from staymart.llm.simhash import near_copies
-from staymart.sources.storage import checkpoint, materialize, scratch_root
-from staymart.sources.tables import read_table
+from staymart.sources.storage import Folder, checkpoint, scratch_root
+from staymart.sources.tables import committing, current_version, is_published, next_version, read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +59,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents`` in ``sf_dir``, storing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents`` in ``sf_dir``, storing each result as Parquet for the next.
+
+    In ``output_dir``, the results outlast the application. A run that finds some there which were made from the very
+    same input files goes on after the last finished stage.
+    """
+    folder = _results_of(sf_dir, Folder(spark, output_dir)) if output_dir else scratch_root(spark).until_exit("stages")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not (folder / name).exists():
+            with committing(folder / name) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft.path)
+        docs = spark.read.parquet((folder / name).pattern)
     return docs
+
+
+def _results_of(sf_dir: str, output: Folder) -> Folder:
+    """The current version of ``output``, or a new one if an input file has changed since that was begun."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark")]
+    files = output.spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    mark = f"_inputs_{files.selectExpr('bit_xor(xxhash64(path, length, modificationTime))').first()[0]}"
+    if not (is_published(output) and (current_version(output) / mark).exists()):
+        next_version(output).write_note(mark, "")
+    return current_version(output)

@@ -43,6 +43,29 @@ def test_a_verdict_holds_for_all_rows_of_an_id(spark, documents, tmp_path, stage
     assert_same_rows(kept, [(*doc, *CLASHING_NAMES) for doc in ODD_DOCS if doc[0] in kept_ids])
 
 
+def test_a_run_resumes_after_its_last_finished_stage_unless_the_input_changed(spark, tmp_path, folder, monkeypatch):
+    calls = []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("drop")
+        return docs.where("doc_id > 1")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("fail")
+        return docs.where("assert_true(doc_id < 0) IS NULL") if calls.count("fail") == 1 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("dropped", drop_first), ("result", fail_once)])
+    tables = input_folder(tmp_path, [(1, "a"), (2, "b")], range(0), [])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, tables, folder.path)
+    assert_same_rows(corpus_pipeline.run(spark, tables, folder.path), [(2, "b")])
+    assert calls == ["drop", "fail", "fail"]
+
+    write_tables(tmp_path, [(3, "a new delivery")])
+    assert_same_rows(corpus_pipeline.run(spark, tables, folder.path), [(3, "a new delivery")])
+    assert folder.names() == ["v000001", "v000002"]
+
+
 def test_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, input_folder(tmp_path, [], range(0), []))
     assert result.collect() == [] and {"doc_id", "ids", "sequence_id", "offset"} <= set(result.columns)
