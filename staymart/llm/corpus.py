@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions import named
 from staymart.llm.sieve import Sieve
+from staymart.operators.joins import Lookup
+from staymart.sources.storage import checkpoint
 
 _ID = "bigint({}) AS doc_id"
 _TEXT = "binary(coalesce(string({}), '')) AS text"
+# Where an id lies in a bitmap. Null has a word to itself, beyond those of all ids.
+_NULL_WORD = f"{1 << 62}L"
+_ID_WORD = f"coalesce(shiftright(bigint(doc_id), 6), {_NULL_WORD})"
+_ID_BIT = "shiftleft(1L, int(coalesce(doc_id, 0) & 63))"
 
 
 def pick(rows: DataFrame, *names: str) -> DataFrame:
@@ -35,13 +42,21 @@ def unboxed(rows: DataFrame, like: DataFrame) -> DataFrame:
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` isn't in ``rejected``. Null counts as an id like any other.
 
-    Only the rows that a sieve can't clear are shuffled; the bulk of a corpus goes from its scan to the result.
+    The rejected ids become a bitmap with 64 of them to a row. If that may be broadcast, one scan does all the work.
+    Otherwise the rows that a sieve can't clear meet it in a shuffle, which salts ids that many rows share.
     """
-    ids = rejected.select("doc_id").distinct()
-    sieve = Sieve(ids)
-    suspects, cleared = sieve.split(boxed(docs).drop("text"))
-    spared = suspects.join(sieve.keys.toDF("rejected"), F.expr("doc_id <=> rejected"), "left_anti")
-    return unboxed(cleared.unionByName(spared), docs)
+    bitmap = checkpoint(rejected.groupBy(*named(word=_ID_WORD)).agg(*named(bits=f"bit_or({_ID_BIT})")))
+    words, rows = Lookup(bitmap), boxed(docs).selectExpr("doc_id", "row", f"{_ID_WORD} AS word")
+
+    def spared(suspects: DataFrame) -> DataFrame:
+        return words.join(suspects, ["word"]).where(f"(coalesce(bits, 0L) & {_ID_BIT}) = 0").select("row")
+
+    if words.is_broadcast:
+        return unboxed(spared(rows), docs)
+    places = bitmap.selectExpr("*", "explode(sequence(0, 63)) AS place").where("getbit(bits, place) = 1")
+    ids = places.selectExpr(f"shiftleft(nullif(word, {_NULL_WORD}), 6) + place AS doc_id")
+    suspects, cleared = Sieve(ids).split(rows)
+    return unboxed(cleared.select("row").union(spared(suspects)), docs)
 
 
 def bounded_sample(rows: DataFrame, size: int, total: int) -> DataFrame:

@@ -11,6 +11,8 @@ from staymart.sources.storage import checkpoint
 # The broadcast has at most this many rows of two longs.
 MOST_WORDS = 1 << 21
 _KEYS_PER_WORD = 4
+# With this many keys to a word, over nine in ten other keys pass.
+_KEYS_PER_FULL_WORD = 64
 # Four fields of a key's hash each choose one bit of its word.
 _BIT_FIELDS = (40, 46, 52, 58)
 
@@ -18,20 +20,25 @@ _BIT_FIELDS = (40, 46, 52, 58)
 class Sieve:
     """A summary of a set of keys that never misses one of them and lets about 1% of other keys through.
 
-    Its size is capped. Beyond eight million keys it lets more others through, which costs time only.
+    Its size is capped. Beyond eight million keys it lets more others through, which costs time only. Once it
+    would stop hardly any, it isn't built at all, and nothing is scanned for rows that it might clear.
     """
 
     def __init__(self, keys: DataFrame, most_words: int = MOST_WORDS):
-        self.keys = checkpoint(keys)
-        words = min(self.keys.count() // _KEYS_PER_WORD + 1, most_words)
+        keys = checkpoint(keys)
+        n_keys = keys.count()
+        words = min(n_keys // _KEYS_PER_WORD + 1, most_words)
+        self._is_full = n_keys > words * _KEYS_PER_FULL_WORD
         # Equal numbers of different types hash differently.
         hashed = f"xxhash64({', '.join(f'try_cast({name} AS {kind})' for name, kind in keys.dtypes)})"
         self._word = f"pmod({hashed}, {words})"
         self._bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {field}) & 63))" for field in _BIT_FIELDS)
-        self._words = self.keys.groupBy(*named(_word=self._word)).agg(*named(_set=f"bit_or({self._bits})"))
+        self._words = keys.groupBy(*named(_word=self._word)).agg(*named(_set=f"bit_or({self._bits})"))
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: whether the row's key may be in the set."""
+        if self._is_full:
+            return rows.withColumn(name, F.lit(True))
         probed = rows.join(F.broadcast(self._words), F.expr(f"{self._word} = _word"), "left")
         return probed.withColumn(name, F.expr(f"(({self._bits}) & ~coalesce(_set, 0L)) = 0")).drop("_word", "_set")
 

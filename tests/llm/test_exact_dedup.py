@@ -59,3 +59,8 @@ def test_a_sieve_misses_no_key_even_when_it_is_full(spark, most_words, most_othe
     passed = {row.id for row in passed.collect()}
     assert set(range(1000)) <= passed and len(passed) <= 1000 + most_others
     assert cleared.count() == 10_000 - len(passed)
+
+
+def test_a_full_sieve_costs_neither_a_broadcast_nor_a_second_scan(spark):
+    passed, cleared = Sieve(spark.range(1000), most_words=2).split(spark.range(10_000))
+    assert "Broadcast" not in plan_of(passed) and "Range" not in plan_of(cleared)
