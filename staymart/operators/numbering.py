@@ -31,7 +31,7 @@ def close_gaps(slotted: DataFrame, runs: DataFrame, name: str, first_number: str
     """Turn slots into the column ``name``, which counts through each ``section`` of the rows, task after task.
 
     Every task's slots must start with its rows in the order of their sections. ``runs`` has their ``count`` per
-    ``section`` and ``task``, and ``first_number`` is an expression over that ``section``.
+    ``section`` and ``task``, and ``first_number`` is an expression over its columns.
     """
     first_slot = f"shiftleft(bigint(task), {_POSITION_BITS}) + {sum_before('count', ['task'], 'section')}"
     shift = f"{first_number} + {sum_before('count', ['section'], 'task')} - ({first_slot})"

@@ -13,21 +13,26 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions import named, summed
 from staymart.model import INDICATORS, STAGED_COLUMNS
+from staymart.operators.joins import Lookup
 from staymart.operators.numbering import close_gaps, with_slots
 from staymart.plans.warehouse import staging
 from staymart.plans.warehouse.receipts import BATCHES
 from staymart.plans.warehouse.schema import FACT_KEY, LABELS
 from staymart.session import with_settings
 from staymart.sources.storage import repeatable, scratch_root
+from staymart.sources.tables import from_records
 
 # Fused into one method, the code for rows this wide takes the JVM longer to compile than to run.
 WIDE_ROWS = {"spark.sql.codegen.maxFields": str(len(STAGED_COLUMNS) - 3)}
 
+_FILES_PER_TASK = 32
+_REJECTED_PER_TASK = 500_000
+
 # What is counted for each delivery.
 _COUNTS = {
     "staged": "true",
@@ -65,7 +70,7 @@ class Deliveries:
     @property
     def rows(self) -> DataFrame:
         """Every row's ``delivery``, ``verdict``, arrival, labels and indicators."""
-        return self._verdicts.where(F.col("delivery").isin(self.numbers))
+        return self._verdicts.where(self._is_included())
 
     @property
     def sound(self) -> DataFrame:
@@ -74,9 +79,16 @@ class Deliveries:
     @property
     def rejected(self) -> DataFrame:
         """The rows that give no fact, as they were staged, with their reasons."""
-        rejected = self.rows.where("verdict != 'loadable'").select("delivery", "as_staged.*")
+        rejected = self.rows.where("verdict != 'loadable'")
+        cores = rejected.sparkSession.sparkContext.defaultParallelism
         # Left where they are, they would become one tiny file per task.
-        return staging.with_reasons(rejected.hint("rebalance", "delivery"))
+        if len(self.counts) <= _FILES_PER_TASK:
+            together = rejected.hint("rebalance", "delivery")
+        else:
+            # Rebalancing goes by bytes, and would leave the small files of all deliveries to one task.
+            rows = sum(counts["staged"] - counts["loadable"] for counts in self.counts.values())
+            together = rejected.repartitionByRange(max(cores, rows // _REJECTED_PER_TASK), "delivery", "task")
+        return staging.with_reasons(together.select("delivery", "as_staged.*"))
 
     def numbered_facts(self, first_key: int) -> DataFrame:
         """The loadable rows in warehouse form with consecutive fact keys, delivery after delivery."""
@@ -87,9 +99,15 @@ class Deliveries:
         slotted = with_slots(in_runs.sortWithinPartitions(F.asc_nulls_last("delivery")))
         runs = self._verdicts.where(loadable).groupBy(*named(section="delivery"), "task").count()
         firsts = accumulate((self.counts[number]["loadable"] for number in self.numbers), initial=first_key)
-        pairs = ", ".join(f"{number}L, {first}L" for number, first in zip(self.numbers, firsts))
-        first_number = f"CAST(map({pairs}) AS map<bigint, bigint>)[section]"
-        return close_gaps(slotted.where(F.col("delivery").isin(self.numbers)), runs, FACT_KEY, first_number, "delivery")
+        starts = [{"section": number, "first_key": first} for number, first in zip(self.numbers, firsts)]
+        first_keys = from_records(runs.sparkSession, starts, "section bigint, first_key bigint")
+        runs = Lookup(first_keys, size=16 * len(starts)).join(runs, ["section"])
+        return close_gaps(slotted.where(self._is_included()), runs, FACT_KEY, "first_key", "delivery")
+
+    def _is_included(self) -> Column:
+        numbers, delivery = self.numbers, F.col("delivery")
+        are_consecutive = numbers and numbers[-1] - numbers[0] < len(numbers)
+        return delivery.between(numbers[0], numbers[-1]) if are_consecutive else delivery.isin(numbers)
 
 
 @contextmanager

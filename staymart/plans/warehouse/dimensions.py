@@ -42,6 +42,7 @@ class Merge:
         summary = named(n="count(*)", last_key="max(key)", copies="max(copies)", size=f"sum({size})")
         # The stored members are tallied under a null delivery.
         self._tallies = self._members.groupBy("dimension", "delivery").agg(*summary).collect()
+        self._added = {(tally.dimension, tally.delivery): tally.n for tally in self._tallies}
         if repeating := {tally.dimension for tally in self._tallies if tally.copies > 1}:
             log.warning("%s store some member twice; its facts get its highest key", sorted(repeating))
 
@@ -66,7 +67,7 @@ class Merge:
 
     def added(self, dimension: Dimension, delivery: int) -> int:
         """How many members a delivery brings to a dimension."""
-        return sum(tally.n for tally in self._of(dimension) if tally.delivery == delivery)
+        return self._added.get((dimension.name, delivery), 0)
 
     def keys(self, dimension: Dimension) -> Lookup:
         """The key of every stored and new member, to be looked up by labels."""

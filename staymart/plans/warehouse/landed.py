@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from staymart.functions import literal
+from staymart.operators.joins import lookup
 from staymart.plans.cleaning import master
 from staymart.plans.warehouse import loading, staging
 from staymart.plans.warehouse.deliveries import checked
 from staymart.plans.warehouse.receipts import Receipt
 from staymart.plans.warehouse.store import Warehouse
 from staymart.sources.landing import TOP_FOLDER
-from staymart.sources.tables import Outputs
+from staymart.sources.tables import Outputs, from_records
 
 
 def load_new_folders(warehouse: Warehouse, sources: master.Sources, outputs: Outputs) -> list[Receipt]:
@@ -26,7 +26,9 @@ def load_new_folders(warehouse: Warehouse, sources: master.Sources, outputs: Out
     if not folders:
         return []
     listings = master.build(sources, outputs, F.expr(TOP_FOLDER).isin(*folders.values()))
-    numbers = ", ".join(f"{literal(name)}, {number}" for number, name in folders.items())
-    staged = outputs.publish("staging", staging.on_arrival(listings, f"map({numbers})[{TOP_FOLDER}]"))
+    pairs = [{"folder_name": name, "batch_no": number} for number, name in folders.items()]
+    numbers = from_records(warehouse.spark, pairs, "folder_name string, batch_no int")
+    numbered = lookup(listings.withColumn("folder_name", F.expr(TOP_FOLDER)), numbers, ["folder_name"])
+    staged = outputs.publish("staging", staging.on_arrival(numbered, "batch_no"))
     with checked(staged) as batches:
         return loading.load(warehouse, batches.named_after(folders))

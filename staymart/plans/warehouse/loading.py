@@ -28,7 +28,7 @@ from staymart.plans.warehouse.receipts import BATCHES, STREAM, Receipt, part_nam
 from staymart.plans.warehouse.schema import DIMENSIONS, FACT_COLUMNS, FACT_DIMENSIONS, FACT_KEY, FACTS
 from staymart.plans.warehouse.store import Warehouse
 from staymart.session import with_settings
-from staymart.sources.storage import Folder, checkpoint
+from staymart.sources.storage import Folder, bulk_listing, checkpoint
 from staymart.sources.tables import Draft
 
 log = logging.getLogger(__name__)
@@ -78,13 +78,12 @@ class Load:
             raise ConstraintViolation(f"delivery {number} gave {written} facts for {counts['loadable']} loadable rows")
         if key_sum != written * last_key + written * (written + 1) // 2:
             raise ConstraintViolation(f"the keys of delivery {number} don't continue after {last_key}")
-        staying = [old for old in self._warehouse.receipts if old.number != number or old.revision == revision]
         receipt = Receipt(
             series=self._deliveries.series,
             number=number,
             facts_added=written,
             total_price=total_price,
-            facts_total=sum(old.facts_added for old in staying) + written,
+            facts_total=self._warehouse.ledger.facts_staying(number, revision) + written,
             last_key=last_key + written,
             staged_rows=counts["staged"],
             unsound_rows=counts["unsound"],
@@ -101,7 +100,7 @@ class Load:
 @contextmanager
 def prepared(warehouse: Warehouse, deliveries: Deliveries, correcting: bool = False) -> Iterator[Load]:
     """A :class:`Load` whose uncommitted drafts are discarded when the block ends."""
-    with warehouse.folder.temporary("drafts") as drafts:
+    with warehouse.folder.temporary("drafts") as drafts, bulk_listing(warehouse.spark):
         yield Load(warehouse, deliveries, drafts, correcting)
     warehouse.refresh()
 

@@ -46,6 +46,32 @@ class Receipt:
         return cls(**json.loads(text))
 
 
+class Ledger:
+    """The receipts whose facts count. Totals are kept running, so adding one doesn't go through all the others."""
+
+    def __init__(self, receipts: Iterable[Receipt]):
+        self._by_number: dict[int, list[Receipt]] = {}
+        self.facts_total = self.last_key = 0
+        for receipt in receipts:
+            self.add(receipt)
+
+    @property
+    def receipts(self) -> list[Receipt]:
+        return [receipt for receipts in self._by_number.values() for receipt in receipts]
+
+    def facts_staying(self, number: int, revision: int) -> int:
+        """How many facts still count once a delivery has this revision."""
+        replaced = [old for old in self._by_number.get(number, ()) if old.revision < revision]
+        return self.facts_total - sum(old.facts_added for old in replaced)
+
+    def add(self, receipt: Receipt) -> None:
+        """Enter a receipt, in place of the earlier revisions of its number."""
+        self.facts_total = self.facts_staying(receipt.number, receipt.revision) + receipt.facts_added
+        self.last_key = max(self.last_key, receipt.last_key) if self._by_number else receipt.last_key
+        staying = [old for old in self._by_number.get(receipt.number, ()) if old.revision >= receipt.revision]
+        self._by_number[receipt.number] = [*staying, receipt]
+
+
 def part_name(series: str, number: int, revision: int = 0) -> str:
     """The folder that holds a delivery's rows within a table."""
     name = f"{series}_{number}" + (f".r{revision}" if revision else "")

@@ -16,7 +16,7 @@ from staymart.functions import literal, named, summed
 from staymart.model import STAGED_COLUMNS, ddl
 from staymart.operators.joins import Lookup
 from staymart.operators.parallel import concurrently
-from staymart.plans.warehouse.receipts import PART, RECEIPT_FILE, STREAM, UNFINISHED, Receipt, superseded
+from staymart.plans.warehouse.receipts import PART, RECEIPT_FILE, STREAM, UNFINISHED, Ledger, Receipt, superseded
 from staymart.plans.warehouse.schema import (
     COUNTRY,
     FACT_COLUMNS,
@@ -51,7 +51,7 @@ class Warehouse:
         version = current_version(self.folder) if is_published(self.folder) else next_version(self.folder)
         self.tables = {name: Table(version / name, ddl(columns)) for name, columns in TABLES.items()}
         self.quarantine = Table(version / "quarantine", ddl(_QUARANTINE_COLUMNS))
-        self._receipts: list[Receipt] | None = None
+        self._ledger: Ledger | None = None
 
     @contextmanager
     def replacement(self) -> Iterator[Warehouse]:
@@ -158,13 +158,17 @@ class Warehouse:
         return self.tables[FACTS].is_marked(_CLUSTERED)
 
     @property
-    def receipts(self) -> list[Receipt]:
+    def ledger(self) -> Ledger:
         """The loads whose facts count, read from storage on first use."""
-        if self._receipts is None:
+        if self._ledger is None:
             facts = self.tables[FACTS].location
             notes = [facts.read_note(f"{part}/{RECEIPT_FILE}") for part in self._current_parts()]
-            self._receipts = list(map(Receipt.from_json, notes))
-        return self._receipts
+            self._ledger = Ledger(map(Receipt.from_json, notes))
+        return self._ledger
+
+    @property
+    def receipts(self) -> list[Receipt]:
+        return self.ledger.receipts
 
     def loaded(self, series: str) -> dict[int, Receipt]:
         """The receipts of one series of deliveries, by number."""
@@ -179,7 +183,7 @@ class Warehouse:
     @property
     def last_fact_key(self) -> int:
         """The largest key ever given, also if its fact has been replaced since."""
-        return max((receipt.last_key for receipt in self.receipts), default=0)
+        return self.ledger.last_key
 
     def last_used_key(self, dimension: Dimension) -> int:
         """New members get keys above this one, so that none of them adopts facts whose own member is missing."""
@@ -187,10 +191,9 @@ class Warehouse:
 
     def commit_facts(self, draft: Draft, receipt: Receipt) -> None:
         """Add a delivery's drafted facts and its receipt in one step, in place of its earlier revisions."""
-        receipts = [*self.receipts, receipt]
+        ledger = self.ledger
         draft.commit(receipt.number, receipt.part, {RECEIPT_FILE: receipt.to_json()})
-        outdated = superseded(other.part for other in receipts)
-        self._receipts = [other for other in receipts if other.part not in outdated]
+        ledger.add(receipt)
         # SQL users read whole folders. They stop seeing a part once its name starts with an underscore.
         for table in (self.tables[FACTS], self.quarantine) if receipt.revision else ():
             for part in superseded([*table.parts(), receipt.part]):
@@ -204,7 +207,7 @@ class Warehouse:
                 written = draft / f"part={receipt.part}"
                 written.write_note(RECEIPT_FILE, receipt.to_json())
                 written.rename(draft / receipt.part)
-        self._receipts = list(receipts)
+        self._ledger = Ledger(receipts)
         self.register()
 
     def _current_parts(self) -> list[str]:

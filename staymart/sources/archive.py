@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
+import sys
+import tempfile
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from pathlib import Path
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
 from staymart.functions import literal, named
 from staymart.operators.parallel import spread
 from staymart.sources.landing import TOP_FOLDER, Landing
 
+# Executors get this module's functions with their tasks and needn't have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Spark escapes a byte of a folder name as up to three, and file systems allow 255.
 _NAME_CHARACTERS = 80
+# All that either way of writing puts around the parts of an encoded path.
+_WRAPPING = r"(^|/)(part-[^/]*|at[0-9]+=-)|\.[0-9]+\.txt$"
 
 
 @dataclass(frozen=True)
 class Unpacked(Landing):
     """A landing folder that is filled from archives, on any file system that Spark writes to.
 
-    Spark names the files it writes, so each gets a folder named after its URL-encoded path. No archived path can
-    hide a file or lead out of the landing folder, and reading gives the paths back as the archive spells them.
+    Each file is stored under its URL-encoded path. No archived path can hide a file or lead out of the landing
+    folder, and reading gives the paths back as the archive spells them.
     """
 
     suffix: str = ".txt"
@@ -28,18 +41,60 @@ class Unpacked(Landing):
         """Write the ``csv_text`` of each row whose ``file_path`` names a CSV file."""
         files = archive.where(f"endswith(file_path, {literal(Landing.suffix)})")
         files = files.selectExpr("url_encode(file_path) AS name", "csv_text")
-        starts = range(1, files.selectExpr("coalesce(max(length(name)), 1)").first()[0] + 1, _NAME_CHARACTERS)
-        levels = {f"at{start}": f"concat('-', substring(name, {start}, {_NAME_CHARACTERS}))" for start in starts}
-        writer = spread(files).select("csv_text", *named(**levels)).write
-        writer.mode("append").partitionBy(*levels).text(self.folder.path)
+        if self.folder.is_mounted:
+            self._write_in_tasks(files)
+        else:
+            self._write_through_sink(files)
         return self
 
     def top_folders(self) -> list[str]:
+        spark = self.folder.spark
         with self.listing():
-            files = self.folder.spark.read.load(self.folder.pattern, "binaryFile", recursiveFileLookup=True)
-        paths = files.selectExpr("_metadata.file_path AS path").selectExpr(f"{self._file_path()} AS file_path")
+            files = spark.read.load(self.folder.pattern, "binaryFile", recursiveFileLookup=True)
+        urls = files.selectExpr("_metadata.file_path AS path").coalesce(spark.sparkContext.defaultParallelism)
+        paths = urls.selectExpr(f"{self._file_path()} AS file_path")
         return sorted(name for (name,) in paths.selectExpr(TOP_FOLDER).distinct().collect())
 
+    def _write_in_tasks(self, files: DataFrame) -> None:
+        """Each task publishes a folder of files with one rename, where Spark's sink would move them one by one."""
+        write = partial(_write_files, self.folder.make().unused("part").location)
+        contents = spread(files).selectExpr("name", "binary(coalesce(csv_text, '')) AS content")
+        contents.mapInArrow(write, "folder string").collect()
+
+    def _write_through_sink(self, files: DataFrame) -> None:
+        """Spark names the files it writes, so each gets a folder with its name."""
+        starts = range(1, files.selectExpr("coalesce(max(length(name)), 1)").first()[0] + 1, _NAME_CHARACTERS)
+        levels = {f"at{start}": f"concat('-', substring(name, {start}, {_NAME_CHARACTERS}))" for start in starts}
+        writer = spread(files).select("csv_text", *named(**levels)).write
+        writer.mode("append").partitionBy(*levels).text(self.folder.path)
+
     def _file_path(self) -> str:
-        name = f"regexp_replace({super()._file_path()}, '(^|/)at[0-9]+=-|/[^/]*$', '')"
+        name = f"regexp_replace({super()._file_path()}, {literal(_WRAPPING)}, '')"
         return f"url_decode(url_decode(replace({name}, '+', '%2B')))"
+
+
+def _write_files(prefix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One file per row, in a folder named after the task. Of several attempts, the first to finish counts."""
+    target = Path(f"{prefix}-{TaskContext.get().partitionId()}")
+    with tempfile.TemporaryDirectory(prefix="_draft-", dir=target.parent) as hidden:
+        draft = Path(hidden, "files")
+        draft.mkdir()
+        for number, (name, content) in enumerate(row for batch in batches for row in zip(*batch.columns)):
+            *folders, last = _levels(name.as_py())
+            if folders:
+                draft.joinpath(*folders).mkdir(parents=True, exist_ok=True)
+            # Like Spark's sink, this ends with a line break, so that not even an empty file is overlooked.
+            with open(draft.joinpath(*folders, f"{last}.{number}.txt"), "xb") as file:
+                file.writelines([content.as_buffer(), b"\n"])
+        try:
+            draft.rename(target)
+        except OSError:
+            if not target.is_dir():
+                raise
+    yield pa.record_batch({"folder": [target.name]})
+
+
+def _levels(name: str) -> list[str]:
+    """An encoded path in parts that are short enough for a file system, spelled as Spark's sink spells them."""
+    starts = range(0, len(name), _NAME_CHARACTERS)
+    return [f"at{start + 1}=-{quote(name[start : start + _NAME_CHARACTERS], safe='+')}" for start in starts]

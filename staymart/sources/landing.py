@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -11,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from staymart.functions import literal
-from staymart.session import with_settings
 from staymart.sources.csv_records import LONGEST_RECORD, as_lines, as_pieces
-from staymart.sources.storage import Folder
+from staymart.sources.storage import Folder, bulk_listing
 
 # The part of a relative path before its first slash, and empty text if it has none.
 TOP_FOLDER = "regexp_extract(file_path, '^([^/]*)/')"
@@ -51,12 +49,9 @@ class Landing:
         holding = [name for name in self.folder.names() if (self.folder / name).holds(self.suffix)]
         return sorted({"" if (self.folder / name).is_file() else name for name in holding})
 
-    @contextmanager
-    def listing(self) -> Iterator[None]:
-        """A block in which Spark lists many paths with one task per core, not one per path."""
-        tasks = str(self.folder.spark.sparkContext.defaultParallelism)
-        with with_settings(self.folder.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            yield
+    def listing(self) -> AbstractContextManager[None]:
+        """The block in which to let Spark list the folder."""
+        return bulk_listing(self.folder.spark)
 
     def _file_path(self) -> str:
         """From the URL in the column ``path`` to the path below the folder."""

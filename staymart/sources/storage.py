@@ -7,6 +7,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +27,10 @@ class Folder:
         self.path: str = self._path.toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        entry = copy(self)
+        entry._path = self._as_path(f"{self.path}/{name}")
+        entry.path = entry._path.toString()
+        return entry
 
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
@@ -40,6 +45,14 @@ class Folder:
         """The path without its scheme and host."""
         return self._path.toUri().getPath()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the operating system can open :attr:`location`.
+
+        Small files are best written that way: without its native library, Hadoop starts processes to create each.
+        """
+        return self.path.startswith("file:")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -86,7 +99,13 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, text: str) -> None:
-        self.write_bytes(name, text.encode())
+        if self.is_mounted:
+            folder = Path(self.location)
+            folder.mkdir(parents=True, exist_ok=True)
+            with open(folder / name, "xb") as note:
+                note.write(text.encode())
+        else:
+            self.write_bytes(name, text.encode())
 
     def read_note(self, name: str) -> str:
         return self.read_bytes(name).decode()
@@ -136,6 +155,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def bulk_listing(spark: SparkSession) -> Iterator[None]:
+    """A block in which Spark lists many paths with one task per core, not one per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with with_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        yield
+
+
 def with_fixed_splits(scan: DataFrame) -> DataFrame:
     """A scan of files, cut into splits once and for all. Filters and column choices no longer reach the files.
 

@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -146,9 +146,13 @@ class Draft:
         self._table, self._split_by, self._folder = table, split_by, folder
         self.rows = folder.store(rows, partition_by=[split_by])
 
+    @cached_property
+    def _location(self) -> Folder:
+        return self._table.location
+
     def commit(self, value: int, part: str | None = None, notes: Mapping[str, str] | None = None) -> None:
         """Append the rows with that value, and small text files with them. A named ``part`` is added once."""
-        source, location = self._folder / f"{self._split_by}={value}", self._table.location
+        source, location = self._folder / f"{self._split_by}={value}", self._location
         for name, text in (notes or {}).items():
             source.write_note(name, text)
         target = location / part if part else location.unused("part")

@@ -5,14 +5,17 @@ import io
 import random
 import uuid
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staymart.session import with_settings
 from staymart.sources import csv_files
-from staymart.sources.archive import Unpacked
+from staymart.sources.archive import Unpacked, _write_files
 from staymart.sources.landing import Landing
 from staymart.sources.storage import Folder, materialize, repeatable, scratch_root
 from staymart.sources.tables import Table
@@ -96,6 +99,40 @@ def test_archived_paths_stay_inside_their_folder(spark, frame, tmp_path):
     assert landing.top_folders() == ["", "..", "a", "é"]
 
 
+def test_archived_files_share_the_folder_of_their_task(spark, frame, tmp_path):
+    texts = {f"drop{at}/a.csv": f"a\n{at}" for at in range(5 * spark.sparkContext.defaultParallelism)}
+    landing = Unpacked(Folder(spark, tmp_path)).add(frame(FILES, list(texts.items())))
+    entries = list(tmp_path.rglob("*"))
+    assert sum(entry.is_file() for entry in entries) == len(texts) > sum(entry.is_dir() for entry in entries)
+    assert_same_rows(landing.read(), [(path, f"{text}\n", False) for path, text in texts.items()])
+
+
+def test_an_archive_unpacks_alike_on_every_file_system(frame, folder, mount):
+    paths = ("../up.csv", "part-1/at1=-x.7.txt.csv", "a//_b/.c.csv", "d:e+f%2E *.csv", "*" * 156 + ".csv", "é.csv")
+    archive = frame(FILES, [*[(path, path) for path in paths], ("none/a.csv", None), ("empty/a.csv", ""), (None, "x")])
+    expected = [*[(path, f"{path}\n", False) for path in paths], ("none/a.csv", "", False), ("empty/a.csv", "", False)]
+    for place in (folder, mount / "landing"):
+        landing = Unpacked(place).add(archive)
+        assert_same_rows(landing.read(), expected)
+        assert landing.top_folders() == ["", "..", "a", "empty", "none", "part-1"]
+
+
+def test_a_repeated_task_unpacks_its_files_once(spark, folder, monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    batch, prefix = pa.record_batch({"name": ["a.csv"], "content": [b"x"]}), (folder.make() / "part-0").location
+
+    def interrupted():
+        yield batch
+        raise OSError("lost")
+
+    with pytest.raises(OSError, match="lost"):
+        list(_write_files(prefix, interrupted()))
+    assert folder.names() == []
+    for _ in range(2):
+        list(_write_files(prefix, iter([batch])))
+    assert_same_rows(Unpacked(folder).read(), [("a.csv", "x\n", False)])
+
+
 def test_only_rows_that_could_change_are_copied_to_be_read_twice(spark, folder):
     stored = folder.store(spark.range(10)).where("id > 3").selectExpr("2 * id AS twice")
     for rows, is_copied in ((stored, False), (stored.repartition(2), True), (stored.selectExpr("rand() AS x"), True)):
