@@ -35,6 +35,9 @@ from staymart.sources.storage import checkpoint, with_fixed_splits
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LONGEST_RECORD = 2 << 20
+# Files up to this size are read by the hundred. Spark counts each as 4 MiB, which leaves a task next to nothing to do.
+SMALL_FILE = 256 << 10
+_SMALL_FILES_PER_TASK = 512
 
 # A quoted part that is closed, or a quote in the middle of a field.
 _QUOTES = rb'(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])"'
@@ -72,14 +75,24 @@ def as_lines(text_source: DataFrame) -> DataFrame:
 def as_pieces(lines: DataFrame, longest_record: int = LONGEST_RECORD) -> DataFrame:
     """``path``, ``csv_text`` and ``runaway`` of the pieces of all files in :func:`as_lines`."""
     settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    task_bytes, open_cost = (byte_setting(lines.sparkSession, key) for key in settings)
     # Spark makes no split smaller than this, so the first pass needn't open smaller files.
-    may_be_divided = F.col("file_size") > min(byte_setting(lines.sparkSession, key) for key in settings)
-    pieces = _cut(_starting(with_fixed_splits(lines.where(~may_be_divided))), longest_record)
+    may_be_divided = F.col("file_size") > min(task_bytes, open_cost)
+    pieces = _cut(_starting(_in_full_tasks(lines.where(~may_be_divided), task_bytes, open_cost)), longest_record)
     if not lines.where(may_be_divided).isEmpty():
         pieces = pieces.union(_chain_and_cut(with_fixed_splits(lines.where(may_be_divided)), longest_record))
     return pieces.selectExpr("path", "string(IF(runaway, text, concat(header, text))) AS csv_text", "runaway")
 
 
+def _in_full_tasks(lines: DataFrame, task_bytes: int, open_cost: int) -> DataFrame:
+    """The lines of undivided files, with the tasks that read small ones merged."""
+    is_small = F.col("file_size") <= SMALL_FILE
+    small = with_fixed_splits(lines.where(is_small))
+    files = small.rdd.getNumPartitions() * max(task_bytes // max(open_cost, SMALL_FILE), 1)
+    small = small.coalesce(max(files // _SMALL_FILES_PER_TASK, lines.sparkSession.sparkContext.defaultParallelism))
+    return small.union(with_fixed_splits(lines.where(~is_small))) if min(task_bytes, open_cost) > SMALL_FILE else small
+
+
 def _cut(lines: DataFrame, longest: int) -> DataFrame:
     return lines.mapInArrow(partial(_cut_pieces, longest), from_arrow_schema(_PIECE))
 
