@@ -43,3 +43,8 @@ def run(spark, awkward, inputs, prices, monkeypatch):
 
 def test_many_files_are_ingested(run, prices):
     assert_same_rows(run("ingest_listing_files").select("file_path", "real_sum"), list(prices.items()))
+
+
+def test_many_files_are_profiled_at_each_stage(run, prices):
+    counts = run("profile_cleaning_stages").where("column_name = 'real_sum'").select("stage_name", "non_null_count")
+    assert_same_rows(counts, [(stage, len(prices)) for stage in ("stacked", "geocoded", "enriched", "master")])
