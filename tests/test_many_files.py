@@ -48,3 +48,8 @@ def test_many_files_are_ingested(run, prices):
 def test_many_files_are_profiled_at_each_stage(run, prices):
     counts = run("profile_cleaning_stages").where("column_name = 'real_sum'").select("stage_name", "non_null_count")
     assert_same_rows(counts, [(stage, len(prices)) for stage in ("stacked", "geocoded", "enriched", "master")])
+
+
+def test_many_files_each_get_a_schema(run, prices):
+    types = run("infer_csv_schemas").where("ordinal = 1").select("file_path", "value_count", "inferred_type")
+    assert_same_rows(types, [(path, 1, "bigint") for path in prices])
