@@ -53,3 +53,7 @@ def test_many_files_are_profiled_at_each_stage(run, prices):
 def test_many_files_each_get_a_schema(run, prices):
     types = run("infer_csv_schemas").where("ordinal = 1").select("file_path", "value_count", "inferred_type")
     assert_same_rows(types, [(path, 1, "bigint") for path in prices])
+
+
+def test_many_files_reach_the_master_dataset(run, prices):
+    assert_same_rows(run("build_master_dataset").select("real_sum"), [(price,) for price in prices.values()])
