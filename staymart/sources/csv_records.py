@@ -141,6 +141,17 @@ def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Split, bytearr
         yield split, text
 
 
+def _read_ahead(splits: Iterator[tuple[_Split, bytearray]]) -> Iterator[tuple[_Split, bytearray]]:
+    """Take in a task's worth of small files before passing any on, so the worker's socket isn't full both ways."""
+    held, size = [], 0
+    for split, text in splits:
+        held.append((split, text))
+        if (size := size + len(text)) >= SMALL_FILE * _SMALL_FILES_PER_TASK:
+            yield from held
+            held, size = [], 0
+    yield from held
+
+
 def _stretches(text: bytearray, in_quotes: bool, longest: int) -> Iterator[tuple[bytes, bool, bool]]:
     """Cut a split where records end. Tells of each stretch whether it opens and whether it closes a record.
 
@@ -207,7 +218,7 @@ def _chain(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def _cut_pieces(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All text that :func:`_chain` doesn't pass on. The header is null where an earlier split holds it."""
     pieces, size = [], 0
-    for split, text in _splits(batches):
+    for split, text in _read_ahead(_splits(batches)):
         header, undivided = b"" if split.before_header else None, split.is_last and not split.split
         for stretch, opens, closes in _stretches(text, split.in_quotes, longest):
             if len(stretch) > longest:

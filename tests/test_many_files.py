@@ -57,3 +57,7 @@ def test_many_files_each_get_a_schema(run, prices):
 
 def test_many_files_reach_the_master_dataset(run, prices):
     assert_same_rows(run("build_master_dataset").select("real_sum"), [(price,) for price in prices.values()])
+
+
+def test_many_files_are_scanned_without_a_schema(run, prices):
+    assert_same_rows(run("csv_scan").select("file_path", "real_sum"), list(prices.items()))

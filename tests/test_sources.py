@@ -4,6 +4,7 @@ import csv
 import io
 import random
 import uuid
+from operator import length_hint
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staymart.session import with_settings
-from staymart.sources import csv_files
+from staymart.sources import csv_files, csv_records
 from staymart.sources.archive import Unpacked, _write_files
 from staymart.sources.landing import Landing
 from staymart.sources.storage import Folder, materialize, repeatable, scratch_root
@@ -133,6 +134,14 @@ def test_a_repeated_task_unpacks_its_files_once(spark, folder, monkeypatch):
     assert_same_rows(Unpacked(folder).read(), [("a.csv", "x\n", False)])
 
 
+def test_a_task_reads_a_bounded_number_of_files_ahead():
+    text = bytearray(csv_records.SMALL_FILE)
+    waiting = iter([(at, text) for at in range(1100)])
+    passed = csv_records._read_ahead(waiting)
+    assert next(passed)[0] == 0 and length_hint(waiting) == 1100 - 512
+    assert [at for at, _ in passed] == list(range(1, 1100))
+
+
 def test_only_rows_that_could_change_are_copied_to_be_read_twice(spark, folder):
     stored = folder.store(spark.range(10)).where("id > 3").selectExpr("2 * id AS twice")
     for rows, is_copied in ((stored, False), (stored.repartition(2), True), (stored.selectExpr("rand() AS x"), True)):
