@@ -61,3 +61,8 @@ def test_many_files_reach_the_master_dataset(run, prices):
 
 def test_many_files_are_scanned_without_a_schema(run, prices):
     assert_same_rows(run("csv_scan").select("file_path", "real_sum"), list(prices.items()))
+
+
+def test_many_files_reach_the_price_report(run, prices):
+    report = run("files_to_price_report").selectExpr("day_type", "double(avg_price)", "listing_count")
+    assert_same_rows(report, [("weekend", sum(prices.values()) / len(prices), len(prices))])
