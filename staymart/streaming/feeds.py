@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from staymart.model import ddl
 from staymart.operators.parallel import partitions_for
-from staymart.session import with_settings
+from staymart.session import byte_setting, with_settings
 from staymart.sources.archive import Unpacked
+from staymart.sources.csv_records import SMALL_FILE
 from staymart.sources.landing import Landing
 from staymart.sources.storage import Folder, scratch_root
 from staymart.sources.tables import Outputs, Table, current_version, is_published, next_version, read_table
@@ -40,7 +41,10 @@ class Inbox:
 
     def files(self, flow: FileFlow) -> None:
         """Run ``flow`` over the lines of the new CSV files."""
-        with self._landing.listing():
+        spark, open_cost = self._checkpoint.spark, "spark.sql.files.openCostInBytes"
+        # An increment comes cut into tasks already, so its small files must be packed when the query starts.
+        packed = {open_cost: str(min(byte_setting(spark, open_cost), SMALL_FILE))}
+        with self._landing.listing(), with_settings(spark, packed):
             self._catch_up(flow(self._landing.lines(self._reader()), self._landing))
 
     def _reader(self) -> DataStreamReader:

@@ -66,3 +66,16 @@ def test_many_files_are_scanned_without_a_schema(run, prices):
 def test_many_files_reach_the_price_report(run, prices):
     report = run("files_to_price_report").selectExpr("day_type", "double(avg_price)", "listing_count")
     assert_same_rows(report, [("weekend", sum(prices.values()) / len(prices), len(prices))])
+
+
+def test_many_files_arrive_in_a_stream(spark, run, prices, monkeypatch):
+    pieces, tasks = Landing.pieces, []
+
+    def watched(landing: Landing, arrived):
+        tasks.append(arrived.rdd.getNumPartitions())
+        return pieces(landing, arrived)
+
+    monkeypatch.setattr(Landing, "pieces", watched)
+    stacked = run("stream_listing_files").select("file_path", "listing_count", "max_price")
+    assert_same_rows(stacked, [(path, 1, price) for path, price in prices.items()])
+    assert len(tasks) > 1 and max(tasks) <= spark.sparkContext.defaultParallelism + 1
