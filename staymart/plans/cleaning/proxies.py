@@ -21,7 +21,8 @@ def donor_values(listings: DataFrame, proxies: DataFrame, pages: DataFrame) -> D
     needed = checkpoint(targets.join(listings.select("country").distinct(), "country", "left_semi"))
     if needed.isEmpty():
         return from_records(listings.sparkSession, [], ddl(_DONOR_COLUMNS))
-    scraped = merged_indicators(pages).withColumnRenamed("country", "on_page")
+    donors = needed.selectExpr("lower(donor_country) AS country")
+    scraped = merged_indicators(pages, donors).withColumnRenamed("country", "on_page")
     return needed.join(scraped, F.expr("lower(donor_country) = on_page"), "left").select(*_DONOR_COLUMNS)
 
 

@@ -6,10 +6,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staymart.functions import named
 from staymart.functions.text import first_number
 from staymart.model import COST_INDICATORS, INDICATORS
+from staymart.operators.joins import lookup
 from staymart.operators.ranking import over
 from staymart.plans.rankings.headers import headed_tables
 
@@ -41,10 +43,13 @@ HAPPINESS = Ranking(
 )
 
 
-def extract(pages: DataFrame, rankings: Sequence[Ranking] = (COST, HAPPINESS)) -> DataFrame:
+def extract(
+    pages: DataFrame, rankings: Sequence[Ranking] = (COST, HAPPINESS), countries: DataFrame | None = None
+) -> DataFrame:
     """One row per page and listed country with the indicators of the given rankings, null where unreadable.
 
-    The pages are parsed once. Only the numbers read are shuffled, once, by page.
+    The pages are parsed once. Only the numbers read are shuffled, once, by page. ``countries`` narrows the result,
+    before that shuffle, to the names in its column ``country``.
     """
     indicators = [name for ranking in rankings for name in ranking.positions]
     ranking, country = ["page_id", "layout"], ["page_id", "layout", "country"]
@@ -52,7 +57,7 @@ def extract(pages: DataFrame, rankings: Sequence[Ranking] = (COST, HAPPINESS)) -
     in_order = "table_idx, row_idx"
     earlier = over(country, in_order, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     return (
-        _table_rows(headed_tables(pages), rankings, indicators)
+        _table_rows(headed_tables(pages), rankings, indicators, countries)
         .repartition("page_id")
         .selectExpr(
             "*",
@@ -74,13 +79,16 @@ def page_values(pages: DataFrame) -> DataFrame:
     return values.where("value IS NOT NULL")
 
 
-def merged_indicators(pages: DataFrame) -> DataFrame:
+def merged_indicators(pages: DataFrame, countries: DataFrame | None = None) -> DataFrame:
     """One row per country with any value; each indicator comes from the lowest page id that gives it."""
     first_found = {name: f"min_by({name}, page_id) FILTER (WHERE {name} IS NOT NULL)" for name in INDICATORS}
-    return extract(pages).groupBy("country").agg(*named(**first_found)).dropna("all", subset=list(INDICATORS))
+    merged = extract(pages, countries=countries).groupBy("country").agg(*named(**first_found))
+    return merged.dropna("all", subset=list(INDICATORS))
 
 
-def _table_rows(tables: DataFrame, rankings: Sequence[Ranking], indicators: Sequence[str]) -> DataFrame:
+def _table_rows(
+    tables: DataFrame, rankings: Sequence[Ranking], indicators: Sequence[str], countries: DataFrame | None
+) -> DataFrame:
     """Every row of every qualifying table. Header rows stay, so a table without data still counts as first."""
 
     def reading(ranking: Ranking) -> str:
@@ -92,19 +100,21 @@ def _table_rows(tables: DataFrame, rankings: Sequence[Ranking], indicators: Sequ
         )
 
     keep_last = f"(last, at) -> coalesce({first_number('get(cells, at)')}, last)"
-    return (
+    rows = (
         tables.selectExpr(
             "page_id", "table_idx", "rows", f"inline(array_compact(array({', '.join(map(reading, rankings))})))"
         )
         .selectExpr("* EXCEPT (rows)", "posexplode(rows) AS (row_idx, all_cells)")
         .selectExpr("*", "filter(all_cells, cell -> cell.tag = 'td').text AS cells")
-        .selectExpr(
-            "page_id",
-            "layout",
-            "falls_back",
-            "table_idx",
-            "row_idx",
-            "IF(size(cells) > last_needed, lower(cells[country_pos]), '') AS country",
-            *[f"aggregate({name}, double(NULL), {keep_last}) AS {name}" for name in indicators],
-        )
+        .selectExpr("*", "IF(size(cells) > last_needed, lower(cells[country_pos]), '') AS country")
     )
+    if countries is not None:
+        rows = _of_countries(rows, countries)
+    numbers = [f"aggregate({name}, double(NULL), {keep_last}) AS {name}" for name in indicators]
+    return rows.selectExpr("page_id", "layout", "falls_back", "table_idx", "row_idx", "country", *numbers)
+
+
+def _of_countries(rows: DataFrame, countries: DataFrame) -> DataFrame:
+    """The rows of these countries. Each table's top row stays, unnamed, so one without them still counts as first."""
+    marked = lookup(rows, countries.selectExpr("country", "true AS wanted").distinct(), ["country"])
+    return marked.where("wanted OR row_idx = 0").withColumn("country", F.expr("IF(wanted, country, '')"))
