@@ -94,21 +94,24 @@ def is_missing(field: str) -> str:
     return f"{field} IN ({', '.join(map(literal, MISSING_MARKERS))})"
 
 
-def kind_counts(files: DataFrame, kind: str) -> DataFrame:
+def kind_counts(files: DataFrame, kind: str, any_digits: bool = False) -> DataFrame:
     """Per file and position ``at`` in its header: the header's ``name``, and ``n`` fields of each ``kind``.
 
     ``kind`` is an expression over ``field``. The name stands in a row of its own, and over-long records are skipped.
+    ``any_digits`` says that to ``kind`` one run of digits is like another, so records that differ in nothing else are
+    judged together.
     """
-    fields = (
-        _headed(files)
-        .selectExpr("file_path", "records", "size(header) AS width")
-        .selectExpr("file_path", "width", "posexplode(records) AS (record_no, record)")
-        .selectExpr("file_path", "width", "record_no", f"{_fields('record')} AS fields")
-        .selectExpr("file_path", "record_no", "posexplode(IF(size(fields) <= width, fields, NULL)) AS (at, field)")
+    pieces = _headed(files).selectExpr("file_path", "records", "size(header) AS width")
+    if any_digits:
+        rows = _record_shapes(pieces)
+    else:
+        rows = pieces.selectExpr("file_path", "width", "posexplode(records) AS (record_no, record)", "1 AS copies")
+    fields = rows.selectExpr("*", f"{_fields('record')} AS fields").selectExpr(
+        "file_path", "record_no", "copies", "posexplode(IF(size(fields) <= width, fields, NULL)) AS (at, field)"
     )
     classes = named(name="IF(record_no = 0, field, NULL)", kind=f"IF(record_no > 0, {kind}, NULL)")
     # Counting first keeps the pass over all fields a plain hash aggregation.
-    return fields.groupBy("file_path", "at", *classes).agg(*named(n="count(*)"))
+    return fields.groupBy("file_path", "at", *classes).agg(*named(n="sum(copies)"))
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:
@@ -117,7 +120,7 @@ def infer_schemas(files: DataFrame) -> DataFrame:
         "CASE WHEN count(kind) = 0 THEN 'empty' WHEN min(kind) = max(kind) THEN min(kind)"
         " WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double' ELSE 'string' END"
     )
-    columns = kind_counts(files, field_kind("field")).groupBy("file_path", *named(ordinal="at + 1"))
+    columns = kind_counts(files, field_kind("field"), any_digits=True).groupBy("file_path", *named(ordinal="at + 1"))
     return columns.agg(
         *named(header_name="max(name)", value_count="sum(IF(kind IS NULL, 0, n))", inferred_type=common_type)
     )
@@ -144,6 +147,21 @@ def _headed(files: DataFrame) -> DataFrame:
     return with_records.selectExpr("*", f"{_fields('get(records, 0)')} AS header")
 
 
+def _record_shapes(pieces: DataFrame) -> DataFrame:
+    """Each piece's header, and its distinct records once every run of digits is a zero, with their ``copies``."""
+    shapes = "sort_array(transform(slice(records, 2, size(records)), record -> regexp_replace(record, '[0-9]+', '0')))"
+    ends = "array_compact(transform(shapes, (shape, at) -> IF(shape = get(shapes, at + 1), NULL, at + 1)))"
+    header = "transform(slice(records, 1, 1), record -> struct(record AS record, 1 AS copies))"
+    run = "struct(shapes[stop - 1] AS record, stop - coalesce(get(ends, at - 1), 0) AS copies)"
+    counted = f"posexplode(concat({header}, transform(ends, (stop, at) -> {run}))) AS (record_no, shape)"
+    return (
+        pieces.selectExpr("*", f"{shapes} AS shapes")
+        .selectExpr("*", f"{ends} AS ends")
+        .selectExpr("file_path", "width", counted)
+        .select("file_path", "width", "record_no", "shape.*")
+    )
+
+
 def _fields(record: str) -> str:
     written = f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}, 1)"
     unquoted = f"""IF(startswith(field, '"'), regexp_replace(field, {literal(_QUOTING)}, '$1'), field)"""
