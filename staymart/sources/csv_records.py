@@ -15,7 +15,7 @@ import re
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -127,16 +127,17 @@ def _with_beginnings(lines: DataFrame, seams: DataFrame) -> DataFrame:
 def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Split, bytearray]]:
     """Each split of a task with its text."""
 
-    def runs() -> Iterator[tuple[_Split, pa.Array]]:
+    def runs() -> Iterator[tuple[_Split, pa.BinaryScalar]]:
         for batch in batches:
             differs = pc.or_(*[pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("path", "split")])
-            for start, stop in pairwise([0, *np.flatnonzero(differs) + 1, len(batch)]):
-                yield _Split(*[column[start].as_py() for column in batch.columns[:-1]]), batch["line"][start:stop]
+            bounds = pa.array(np.r_[0, np.flatnonzero(differs) + 1, len(batch)], pa.int32())
+            fields = [column.take(bounds[:-1]).to_pylist() for column in batch.columns[:-1]]
+            yield from zip(map(_Split, *fields), pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"]), b"\n"))
 
     for split, parts in groupby(runs(), key=itemgetter(0)):
         text = bytearray()
         for _, lines in parts:
-            text += pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), b"\n")[0].as_buffer()
+            text += lines.as_buffer()
             text += b"\n"
         yield split, text
 
