@@ -161,7 +161,7 @@ def _stretches(text: bytearray, in_quotes: bool, longest: int) -> Iterator[tuple
     text, start = b'"' + text if in_quotes else text, 0
     while start < len(text):
         opens = start > 0 or not in_quotes
-        stop = _RECORDS.match(text, start, start + longest).end() if opens else start
+        stop = _end_of_records(text, start, start + longest) if opens else start
         record = _RECORD.match(text, start)
         if stop == start:
             stop = record.end() if record else len(text)
@@ -169,6 +169,13 @@ def _stretches(text: bytearray, in_quotes: bool, longest: int) -> Iterator[tuple
         start = stop
 
 
+def _end_of_records(text: bytearray, start: int, limit: int) -> int:
+    """Where the whole records between ``start`` and ``limit`` end. Up to the first quote, each line is one."""
+    quote = text.find(b'"', start, limit)
+    unquoted = text.rfind(b"\n", start, limit if quote < 0 else quote) + 1
+    return _RECORDS.match(text, max(start, unquoted), limit).end()
+
+
 def _first_record(records: bytes) -> tuple[bytes, bytes]:
     """The first record that isn't blank, and the records after it."""
     first = _RECORD.match(records, _BLANK_LINES.match(records).end())

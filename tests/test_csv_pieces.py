@@ -29,3 +29,12 @@ def test_the_files_of_a_batch_are_joined_at_once(monkeypatch):
     batches = batches_of(files, 125)
     assert pieces_of(batches) == list(files.items())
     assert join.call_count == len(batches)
+
+
+def test_lines_before_the_first_quote_are_not_matched_as_records(monkeypatch):
+    records = Mock(wraps=csv_records._RECORDS)
+    monkeypatch.setattr(csv_records, "_RECORDS", records)
+    plain = b"a,b\n" + b"1,2\n" * 500
+    files = {"plain.csv": plain, "quoted.csv": plain + b'3,"x\ny"\n4,5\n'}
+    assert pieces_of(batches_of(files, 300)) == list(files.items())
+    assert [call.args[1] for call in records.match.call_args_list] == [len(plain)] * 2
